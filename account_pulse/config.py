@@ -6,7 +6,6 @@ from calendar import monthrange
 from dataclasses import astuple, dataclass
 from datetime import date
 from decimal import Decimal
-from hashlib import sha256
 
 DIMENSIONS = ("consumption", "deployment", "stability", "expansion", "trend")
 
@@ -141,10 +140,6 @@ class ScoringConfig:
         """Whether trend and anomaly flag follow from the monthly consumption alone."""
         return self.trend == "monthly" and self.anomaly == "rule"
 
-    def fingerprint(self) -> str:
-        """A short text that is equal exactly for equal settings."""
-        return sha256(repr(self).encode()).hexdigest()[:16]
-
 
 @dataclass(frozen=True)
 class QualityRules:

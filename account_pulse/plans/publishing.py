@@ -46,6 +46,7 @@ class ScoreStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
+        self._folder = folder
         self._release_folder = f"{folder}/releases"
         self._usage_totals = LatestTable(spark, f"{folder}/usage_totals", ACCOUNT_MONTH)
         self._book = LatestTable(spark, f"{folder}/account_scores_monthly", ACCOUNT_MONTH)
@@ -56,6 +57,12 @@ class ScoreStore:
         names = (name.split(".", 2) for name in files.list_names(self._spark, self._release_folder))
         return sorted(Release(int(number), kind, label) for number, kind, label in names)
 
+    def latest_release(self) -> Release:
+        releases = self.releases()
+        if not releases:
+            raise FileNotFoundError(f"nothing has been published to {self._folder}")
+        return releases[-1]
+
     def account_scores(self, release: int | None = None) -> DataFrame:
         """The account scores of the latest or the given release."""
         return self._book.read(before=self._end_of(release)).select(*ACCOUNT_SCORE_COLUMNS)
@@ -66,12 +73,12 @@ class ScoreStore:
 
     def publish(self, sources: Sources, config: ScoringConfig = DEFAULT_CONFIG) -> Release:
         """Score the sources and replace everything that was published."""
-        number = self._end_of(None)
+        number = len(self.releases())
         self._usage_totals.replace(needed_totals(usage.monthly_totals(sources.daily_usage_logs, config.period), config), number)
         plan = ScoringPlan(sources, config, usage_totals=self._usage_totals.read())
         self._book.replace(plan.book.select(*_BOOK_COLUMNS), number)
         self._rep_scores.replace(rollups.rep_scores(self._book.read(), sources.csm_reps), number)
-        return self._commit(Release(number, FULL_RUN, config.fingerprint()))
+        return self._commit(Release(number, FULL_RUN, files.name_for(config)))
 
     def merge_late_usage(self, delivery: str, late_usage: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> Release:
         """Add usage rows that the published scores lack. A ``delivery`` name that was merged before is skipped.
@@ -81,9 +88,9 @@ class ScoreStore:
         """
         releases = self.releases()
         settings = [release.label for release in releases if release.kind == FULL_RUN]
-        if settings[-1:] != [config.fingerprint()]:
+        if settings[-1:] != [files.name_for(config)]:
             raise ValueError("late usage needs scores that were published with the same settings")
-        merge = Release(releases[-1].number + 1, LATE_USAGE, files.safe_name(delivery))
+        merge = Release(len(releases), LATE_USAGE, files.name_for(delivery))
         for release in releases:
             if (release.kind, release.label) == (merge.kind, merge.label):
                 log.info("delivery %s is already part of release %d", delivery, release.number)
@@ -110,12 +117,10 @@ class ScoreStore:
 
     def _end_of(self, release: int | None) -> int:
         """The first batch number that is not part of the given or the latest release."""
-        numbers = [committed.number for committed in self.releases()]
-        if release is None:
-            return max(numbers, default=-1) + 1
-        if release not in numbers:
+        latest = self.latest_release().number
+        if release is not None and not 0 <= release <= latest:
             raise ValueError(f"there is no release {release}")
-        return release + 1
+        return 1 + (latest if release is None else release)
 
     def _commit(self, release: Release) -> Release:
         files.write_text(self._spark, f"{self._release_folder}/{release.number}.{release.kind}.{release.label}")

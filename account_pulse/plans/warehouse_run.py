@@ -48,7 +48,7 @@ def store_stages(
     for the same version and settings is kept.
     """
     spark = sources.accounts.sparkSession
-    marker = f"_FINISHED.{files.safe_name(version)}.{config.fingerprint()}"
+    marker = f"_FINISHED.{files.name_for(version, config)}"
     stored: dict[str, DataFrame] = {}
 
     def stage(name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -93,4 +93,5 @@ def token_usage_audit(
     """The months whose deployment score rests on days of token usage, a sign of gaming."""
     sources = read_sources(spark, data_dir)
     daily = usage.daily_totals(sources.daily_usage_logs, period)
-    return usage.token_usage(daily, contracts.active_contracts(sources.contracts, period), token_share)
+    suspicious = usage.token_usage(daily, contracts.active_contracts(sources.contracts, period), token_share)
+    return of_known_accounts(suspicious, sources.accounts)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from string import Template
 
 from pyspark.sql import DataFrame
 
@@ -11,8 +12,6 @@ from account_pulse.queries import audits, contracts, dashboard, outcomes, qualit
 
 SQL_FOLDER = Path(__file__).with_name("sql")
 
-_USES = "-- Uses:"
-
 
 def reports() -> dict[str, Callable[..., DataFrame]]:
     """Every report function under its own name."""
@@ -21,22 +20,7 @@ def reports() -> dict[str, Callable[..., DataFrame]]:
 
 
 def defining_sql(name: str, folders: Sequence[Path] = (SQL_FOLDER,)) -> str:
-    """The statement of ``<name>.sql``, to be run over the input tables.
-
-    A file lists the other files that it builds on in a ``-- Uses:`` comment, and they are put in
-    front of it as common table expressions.
-    """
+    """The statement of ``<name>.sql``, to be run over the input tables. ``$other`` stands for another file."""
     paths = {path.stem: path for folder in folders for path in folder.glob("*.sql")}
-    statements: dict[str, str] = {}
-
-    def include(part: str) -> None:
-        text = paths[part].read_text(encoding="utf-8")
-        for line in text.splitlines():
-            if line.startswith(_USES):
-                for used in line.removeprefix(_USES).split(","):
-                    include(used.strip())
-        statements.setdefault(part, text)
-
-    include(name)
-    parts = ",\n".join(f"{part} AS (\n{text})" for part, text in statements.items())
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    template = Template(paths[name].read_text(encoding="utf-8"))
+    return template.substitute({other: f"(\n{defining_sql(other, folders)})" for other in template.get_identifiers()})

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
 from typing import Any
-from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -43,6 +43,6 @@ def size(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def safe_name(text: str) -> str:
-    """A part of a file name that stands for exactly this text, whatever characters it has."""
-    return quote(text, safe="")
+def name_for(*values: object) -> str:
+    """A short part of a file name that is the same exactly for values which print the same."""
+    return sha256(repr(values).encode()).hexdigest()[:32]
