@@ -6,6 +6,10 @@ aggregation, combine before the shuffle and make compact streaming state.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +21,15 @@ def bit(position: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), position)
 
 
+def weighted_count(word: Column, weights: Sequence[int]) -> Column:
+    """The sum of ``weights[position]`` over the bits set in one word, by one bit count per binary digit."""
+    terms = []
+    for digit in range(max(weights).bit_length()):
+        positions = sum(1 << position for position, weight in enumerate(weights) if weight >> digit & 1)
+        terms.append(F.shiftleft(F.bit_count(word.bitwiseAND(positions)), digit))
+    return reduce(add, terms)
+
+
 def collect(number: Column, size: int) -> Column:
     """Aggregate: the set of the values of ``number``, which lie from 0 to ``size - 1``."""
     words = [

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from account_pulse.config import CHURNING, STATUSES, StatusBands, Weights
 from account_pulse.functions.choices import banded, translated
-from account_pulse.functions.exact import or_zero, ratio_above, rounded_ratio
+from account_pulse.functions.exact import or_zero, ratio_above, rounded_count_ratio, rounded_ratio
 
 # Consumption earns full marks at 110% of the commitment and drops to a fixed score beyond 120%.
 FULL_CONSUMPTION_RATIO = Decimal("1.10")
@@ -46,7 +46,7 @@ SCORE = "decimal(24,2)"
 
 def percent(part: Column, whole: Column) -> Column:
     """A count as a percentage of a count that includes it, to 2 decimals; 0 when there is no whole."""
-    return or_zero(rounded_ratio(part * 100, whole, 2)).cast(PERCENT)
+    return or_zero(rounded_count_ratio(part * 100, whole)).cast(PERCENT)
 
 
 def _progress(achieved: Column, base: Column, full_ratio: Decimal) -> Column:

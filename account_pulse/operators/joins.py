@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from account_pulse.functions.choices import filled
 from account_pulse.functions.exact import or_zero, total
+from account_pulse.operators.partitioning import shuffle_partitions
 from account_pulse.sources.workspace import checkpointed
 
 ACCOUNT_MONTH = ["account_id", "month_start"]
@@ -34,8 +35,12 @@ def side_by_side(*single_rows: DataFrame) -> DataFrame:
 
 
 def of_known_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The rows, a bounded number per account, whose account is listed. Repeated listings multiply nothing."""
-    return rows.join(account_ids(accounts), "account_id", "left_semi")
+    """The rows, a bounded number per account, whose account is listed. Repeated listings multiply nothing.
+
+    Spark would move a semi join below an aggregation, where it probes every log row and no longer
+    shares that aggregation with the rest of the plan. An inner join stays where it is.
+    """
+    return rows.join(account_ids(accounts), "account_id")
 
 
 def account_ids(rows: DataFrame) -> DataFrame:
@@ -89,7 +94,7 @@ def _fits_broadcast(table: DataFrame) -> bool:
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that exceed a task's fair share, so fewer rows than there are shuffle partitions."""
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(facts)
     counts = facts.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
     load = F.col("count") * tasks / counts.agg(F.sum("count")).scalar()
     hot = counts.select("_key_hash", F.ceil(load * _PIECES_PER_TASK).cast("int").alias("_pieces"))

@@ -20,10 +20,12 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def excluded_usage_count(usage: DataFrame, scored_totals: DataFrame) -> DataFrame:
-    """A :func:`row_counts` row for the log rows that are not in the monthly totals which were scored."""
-    both = side_by_side(usage.agg(F.count("*").alias("logged")), scored_totals.agg(total("log_rows").alias("scored")))
-    return both.select(F.lit("excluded_usage").alias("table_name"), (F.col("logged") - F.col("scored")).alias("row_count"))
+def usage_row_counts(all_totals: DataFrame, scored_totals: DataFrame) -> DataFrame:
+    """Two :func:`row_counts` rows from monthly totals: the whole usage log, and the rows that were not scored."""
+    logged = all_totals.agg(total("log_rows").alias("daily_usage_logs"))
+    both = side_by_side(logged, scored_totals.agg(total("log_rows").alias("scored")))
+    counts = both.select("daily_usage_logs", (F.col("daily_usage_logs") - F.col("scored")).alias("excluded_usage"))
+    return counts.unpivot([], None, "table_name", "row_count")
 
 
 def control_totals(table: str, rows: DataFrame, id_column: str, summed_column: str) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from account_pulse.config import DEFAULT_SEED, NOMINAL_MONTH_DAYS, Period
+from account_pulse.functions import bitsets
 from account_pulse.functions.choices import banded, filled
-from account_pulse.functions.dates import day_at, in_period, month_of
-from account_pulse.functions.exact import or_zero, ratio, rounded_ratio, total
+from account_pulse.functions.dates import day_at, day_index, in_period, month_of
+from account_pulse.functions.exact import or_zero, ratio, rounded_count_ratio, total
 from account_pulse.functions.scores import PERCENT, color_points
-from account_pulse.operators.contracts import largest_commitment
-from account_pulse.operators.joins import account_ids, join_aggregates
+from account_pulse.operators.joins import account_ids, join_aggregates, union_all
+from account_pulse.operators.partitioning import spread
 from account_pulse.operators.usage import CREDITS
 
 SNAPSHOTS_PER_ACCOUNT = 50
@@ -33,7 +34,7 @@ _ACCOUNT_DAY = ["account_id", "snapshot_date"]
 
 def stability_score(snapshots: DataFrame, period: Period) -> DataFrame:
     """Per account and month with snapshots, the mean points of their colours."""
-    mean_points = rounded_ratio(F.sum(color_points(F.col("health_color"))), F.count("*"), 2)
+    mean_points = rounded_count_ratio(F.sum(color_points(F.col("health_color"))), F.count("*"))
     return (
         snapshots.where(filled("account_id") & in_period("snapshot_date", period))
         .groupBy("account_id", month_of("snapshot_date").alias("month_start"))
@@ -41,48 +42,71 @@ def stability_score(snapshots: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def account_commitments(accounts: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Every listed account with the monthly ``commitment`` against which its days are coloured."""
-    return (
-        account_ids(accounts)
-        .join(largest_commitment(contracts), "account_id", "left")
-        .select("account_id", F.coalesce("max_commitment", F.lit(DEFAULT_COMMITMENT)).alias("commitment"))
-    )
+def sampled_days(period: Period, size: int = SNAPSHOTS_PER_ACCOUNT, seed: int = DEFAULT_SEED) -> Column:
+    """The sorted array of ``size`` distinct random days of the period for the row's ``account_id``.
+
+    This is Floyd's sampling algorithm. Its random numbers are hashes of the seed, the account and the
+    step, so a sample depends neither on row order nor on the other accounts.
+    """
+
+    def draw(drawn: Column, last: Column) -> Column:
+        day = F.pmod(F.xxhash64(F.lit(seed), "account_id", last), last + 1).cast("int")
+        return F.concat(drawn, F.array(F.when(F.array_contains(drawn, day), last).otherwise(day)))
 
+    if not 0 < size <= period.day_count:
+        raise ValueError(f"cannot draw {size} distinct days from {period.day_count}")
+    steps = F.sequence(F.lit(period.day_count - size), F.lit(period.day_count - 1))
+    drawn = F.aggregate(steps, F.array().cast("array<int>"), draw)
+    # Were the array nullable, a join would add a null check that draws it all over again in the scan.
+    return F.coalesce(F.transform(F.sort_array(drawn), lambda day: day_at(day, period)), F.array())
 
-def on_every_day(accounts: DataFrame, period: Period) -> DataFrame:
-    """Repeat each account's single row for every ``snapshot_date`` of the period."""
-    return accounts.withColumn("snapshot_date", F.explode(F.sequence(F.lit(period.start), F.lit(period.end))))
+
+def sample_snapshot_dates(accounts: DataFrame, days: Column) -> DataFrame:
+    """One row per listed account and each of its :func:`sampled_days`, numbered by ``sample_no``."""
+    drawn = spread(account_ids(accounts), "account_id").select("*", F.posexplode(days).alias("sample_no", "snapshot_date"))
+    return drawn.withColumn("sample_no", F.col("sample_no").cast("long") + 1)
 
 
-def on_sampled_days(
-    accounts: DataFrame, period: Period, size: int = SNAPSHOTS_PER_ACCOUNT, seed: int = DEFAULT_SEED
+def derive_snapshots(
+    accounts: DataFrame, contracts: DataFrame, daily: DataFrame, period: Period, days: Column | None = None
 ) -> DataFrame:
-    """Repeat each account's single row for ``size`` distinct random days, numbered by ``sample_no``.
+    """Colour every day of each listed account, or only its :func:`sampled_days`, by the day's use.
 
-    Every day draws a lot from the seed, the account and itself, and the lowest lots win. So the
-    sample needs no shuffle and does not depend on row order or on the other accounts.
+    The measure is a day's share of the account's largest commitment. Idle days are generated from each
+    account's set of used days, so the calendar is never shuffled.
     """
-    day_bits = (1 << period.day_count.bit_length()) - 1
-    # A lot carries its day in its lowest bits, so that plain numbers are sorted.
-    lots = F.transform(
-        F.sequence(F.lit(0), F.lit(period.day_count - 1)),
-        lambda day: F.xxhash64(F.lit(seed), "account_id", day).bitwiseAND(~day_bits) + day,
+    listed = _commitments(accounts, contracts)
+    commitment, credits, day = F.col("commitment"), F.col("credits"), day_index("snapshot_date", period)
+    used = daily.withColumnRenamed("usage_date", "snapshot_date").where(credits != 0)
+    if days is None:
+        days = F.sequence(F.lit(period.start), F.lit(period.end))
+        busy = used.join(listed, "account_id")
+    else:
+        sampled = spread(listed, "account_id").withColumn("days", days)
+        busy = used.join(sampled, "account_id").where(F.array_contains("days", F.col("snapshot_date")))
+
+    used_days = used.groupBy("account_id").agg(bitsets.collect(day, period.day_count).alias("used_days"))
+    idle = (
+        spread(listed.join(used_days, "account_id", "left"), "account_id")
+        .withColumn("snapshot_date", F.explode(days))
+        .where(F.col("used_days").isNull() | ~bitsets.contains(F.col("used_days"), day))
+    )
+    floors = [(commitment * F.lit(share), color) for share, color in COLOR_FLOORS]
+    color = F.when(commitment > 0, banded(credits * NOMINAL_MONTH_DAYS, floors, LOWEST_COLOR)).otherwise(LOWEST_COLOR)
+    return busy.select(color.alias("health_color"), *_ACCOUNT_DAY, credits.alias(CREDITS)).unionByName(
+        idle.select(F.lit(LOWEST_COLOR).alias("health_color"), *_ACCOUNT_DAY, F.lit(0).alias(CREDITS))
     )
-    days = F.transform(F.slice(F.sort_array(lots), 1, size), lambda lot: day_at(lot.bitwiseAND(day_bits), period))
-    drawn = accounts.select("*", F.posexplode(F.sort_array(days)).alias("sample_no", "snapshot_date"))
-    return drawn.withColumn("sample_no", F.col("sample_no").cast("long") + 1)
 
 
-def derive_snapshots(account_days: DataFrame, daily: DataFrame) -> DataFrame:
-    """Colour the given days of :func:`account_commitments` by their use against a day's commitment."""
-    commitment = F.col("commitment")
-    floors = [(commitment * F.lit(share), color) for share, color in COLOR_FLOORS]
-    color = banded(or_zero("credits") * NOMINAL_MONTH_DAYS, floors, LOWEST_COLOR)
-    return join_aggregates(account_days, daily.withColumnRenamed("usage_date", "snapshot_date"), _ACCOUNT_DAY).select(
-        F.when(commitment > 0, color).otherwise(LOWEST_COLOR).alias("health_color"),
-        *_ACCOUNT_DAY,
-        or_zero("credits").alias(CREDITS),
+def _commitments(accounts: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Every listed account with the monthly ``commitment`` against which its days are coloured."""
+    committed = contracts.select("account_id", F.col("included_monthly_compute_credits").alias("commitment"))
+    return (
+        union_all([accounts.select("account_id", F.lit(True).alias("listed")), committed])
+        .where(filled("account_id"))
+        .groupBy("account_id")
+        .agg(F.max("listed").alias("listed"), F.coalesce(F.max("commitment"), F.lit(DEFAULT_COMMITMENT)).alias("commitment"))
+        .where("listed")
     )
 
 

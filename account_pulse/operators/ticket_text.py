@@ -6,7 +6,8 @@ The whole text is matched, inside the JVM.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+import unicodedata
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -18,98 +19,40 @@ from account_pulse.config import Period
 from account_pulse.functions.choices import first_match, translated
 from account_pulse.functions.exact import or_zero, ratio
 from account_pulse.operators.joins import ACCOUNT_MONTH, join_aggregates
-from account_pulse.operators.signals import PRIORITY_WEIGHTS, TICKET_BASELINE, load_score, open_at_month_end
+from account_pulse.operators.signals import PRIORITY_WEIGHTS, TICKET_BASELINE, load_score, months_open, open_at_month_end
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Lower-case regular expressions for each signal. English comes first, then German and Japanese."""
-
-    negative: tuple[str, ...] = (
-        "fail(?:s|ed|ing|ures?)?",
-        "errors?",
-        "broken",
-        "crash(?:es|ed|ing)?",
-        "outages?",
-        "stopped",
-        "tim(?:es|ed|ing) out",
-        "timeouts?",
-        "slow(?:er)?",
-        "stale",
-        "drop(?:s|ped|ping)",
-        "data loss",
-        "block(?:s|ed|ing)",
-        "(?:not|never) work(?:s|ed|ing)?",
-        "unacceptable",
-        "frustrat(?:ed|ing)",
-        "disappoint(?:ed|ing)",
-        "unhappy",
-        "störung(?:en)?",
-        "fehler",
-        "ausfall",
-        "障害",
-        "エラー",
-    )
-    positive: tuple[str, ...] = (
-        "thanks",
-        "thank you",
-        "appreciated?",
-        "quick help",
-        "helpful",
-        "happy",
-        "great",
-        "resolved",
-        "works again",
-        "danke",
-        "ありがとう",
+    """Comma-separated lower-case phrases for each signal, in English, German and Japanese.
+
+    A phrase matches whole words; a final ``*`` allows any ending. A phrase does not count directly
+    after one of the ``negations``, unless it begins with that word itself.
+    """
+
+    negative: str = (
+        "fail*, error*, broken, crash*, outage*, stopped, times out, timed out, timing out, timeout*, slow*, "
+        "stale, drops, dropped, dropping, data loss, blocks, blocked, blocking, not work*, not happy, unhappy, "
+        "unacceptable, frustrat*, disappoint*, störung*, fehler, ausfall, 障害, エラー"
     )
-    urgent: tuple[str, ...] = (
-        "urgent(?:ly)?",
-        "asap",
-        "immediately",
-        "right away",
-        "today",
-        "emergency",
-        "critical",
-        "block(?:s|ed|ing|er)",
-        "production is down",
-        "escalat(?:e|ed|ing|ion)",
-        "dringend",
-        "sofort",
-        "größere störung",
-        "至急",
-        "緊急",
+    positive: str = (
+        "thanks, thank you, appreciat*, quick help, helpful, happy, great, resolved, works again, danke, ありがとう"
     )
-    relaxed: tuple[str, ...] = (
-        "no (?:hurry|rush)",
-        "not urgent",
-        "low priority",
-        "when you have time",
-        "workaround",
-        "keine eile",
-        "急ぎません",
+    urgent: str = (
+        "urgent*, asap, immediately, right away, today, emergency, critical, blocks, blocked, blocking, blocker, "
+        "production is down, escalat*, dringend*, sofort, größere störung, 至急, 緊急"
     )
-    churn: tuple[str, ...] = (
-        "(?:other|another|alternative) (?:supplier|vendor|provider)s?",
-        "competitors?",
-        "(?:cancel(?:l?ing)?|terminat(?:e|ing)) (?:our|the|my) (?:contract|subscription|account)",
-        "(?:not|won['’]t) (?:be )?renew(?:ing)?",
-        "(?:switch|move|migrate|switching|moving|migrating) away",
-        "refund",
-        "kündig(?:en|ung)",
-        "andere[nr]? anbieter",
-        "解約",
+    relaxed: str = "no hurry, no rush, not urgent, low priority, when you have time, workaround, keine eile, 急ぎません"
+    churn: str = (
+        "other supplier*, another supplier, other vendor*, another vendor, other provider*, another provider, "
+        "competitor*, cancel our, cancelling our, terminate our, not renew*, won't renew, not be renewing, "
+        "switching away, moving away, refund, kündig*, anderen anbieter, andere anbieter, 解約"
     )
-    recurring: tuple[str, ...] = (
-        "(?:second|third|fourth|fifth) time",
-        "(?:yet|once|happened) again",
-        "keeps (?:happening|failing)",
-        "recurring",
-        "schon wieder",
-        "再発",
+    recurring: str = (
+        "second time, third time, fourth time, fifth time, yet again, once again, happened again, "
+        "keeps happening, keeps failing, recurring, schon wieder, 再発"
     )
-    # A phrase does not count directly after one of these words.
-    negations: tuple[str, ...] = ("no", "not", "never", "without", "isn't", "kein", "keine", "nicht")
+    negations: str = "no, not, never, without, isn't, kein, keine, nicht"
 
 
 DEFAULT_LEXICON = Lexicon()
@@ -117,15 +60,36 @@ DEFAULT_LEXICON = Lexicon()
 # Ticket weight that each signal adds to that of the priority.
 SIGNAL_WEIGHTS = {"urgent_open": 1, "recurring_open": 1, "churn_open": 3}
 
-# Word boundaries apply to Latin letters only, because Japanese is written without spaces.
-_WORD_EDGE = r"(?!(?<=\p{IsLatin})\p{IsLatin})"
 
+def _entries(phrases: str) -> list[str]:
+    return [phrase.strip() for phrase in phrases.split(",") if phrase.strip()]
+
+
+def _negation(lexicon: Lexicon) -> str:
+    return f" ({'|'.join(map(re.escape, _entries(lexicon.negations)))}) "
+
+
+def _words(text: Column, lexicon: Lexicon) -> Column:
+    """The text as lower-case words between single spaces, with each negation tied to the word after it.
+
+    Punctuation becomes a word of its own, so neither a phrase nor a negation reaches across it.
+    """
+    lowered = F.concat(F.lit(" "), F.replace(F.lower(text), F.lit("’"), F.lit("'")), F.lit(" "))
+    unpunctuated = F.regexp_replace(lowered, r"[^\p{L}\p{N}'\s]+", " . ")
+    return F.regexp_replace(F.regexp_replace(unpunctuated, r"\s{2,}|[^\S ]", " "), _negation(lexicon), " $1_")
+
+
+def _cues(words: Column, phrases: str, lexicon: Lexicon) -> Column:
+    """The phrases that occur in the :func:`_words`."""
+
+    def needle(phrase: str) -> str:
+        # Japanese is written without spaces.
+        if unicodedata.east_asian_width(phrase[0]) == "W":
+            return phrase
+        return re.sub(_negation(lexicon), r" \1_", f" {phrase} ").replace("* ", "")
 
-def _cues(text: Column, phrases: Iterable[str], negations: Iterable[str]) -> Column:
-    """The distinct phrases that occur in the text as whole words and are not negated."""
-    unnegated = "".join(rf"(?<!\b{word} )" for word in negations)
-    pattern = f"{_WORD_EDGE}{unnegated}(?:{'|'.join(phrases)}){_WORD_EDGE}"
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0))
+    needles = F.lit([needle(phrase) for phrase in _entries(phrases)]).cast("array<string>")
+    return F.filter(needles, lambda cue: words.contains(cue))
 
 
 def with_text_signals(tickets: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
@@ -135,11 +99,11 @@ def with_text_signals(tickets: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) ->
     and ``recurring_issue`` are flags, and ``evidence`` lists the phrases that were found.
     """
     kinds = ("negative", "positive", "urgent", "relaxed", "churn", "recurring")
-    text = F.regexp_replace(F.lower(F.coalesce("ticket_text", F.lit(""))), r"\s+", " ")
+    found = F.transform(F.array_distinct(F.concat(*kinds)), lambda cue: F.translate(F.trim(cue), "_", " "))
     negative, positive, urgent, relaxed, churn, recurring = (F.size(kind) for kind in kinds)
     return (
-        tickets.withColumn("ticket_text", text)
-        .withColumns({kind: _cues(F.col("ticket_text"), getattr(lexicon, kind), lexicon.negations) for kind in kinds})
+        tickets.withColumn("ticket_text", _words(F.coalesce("ticket_text", F.lit("")), lexicon))
+        .withColumns({kind: _cues(F.col("ticket_text"), getattr(lexicon, kind), lexicon) for kind in kinds})
         .withColumns(
             {
                 "sentiment_score": or_zero(ratio(positive - negative, positive + negative)),
@@ -147,7 +111,7 @@ def with_text_signals(tickets: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) ->
                 "urgency": first_match([(urgent > relaxed, "high"), (relaxed > urgent, "low")], "normal"),
                 "churn_language": churn > 0,
                 "recurring_issue": recurring > 0,
-                "evidence": F.array_join(F.array_distinct(F.concat(*kinds)), ", "),
+                "evidence": F.array_join(found, ", "),
             }
         )
         .drop("ticket_text", *kinds)
@@ -163,7 +127,7 @@ def text_adjusted_stability(
 ) -> DataFrame:
     """Per contracted month, stability from the open tickets' priorities alone and with their wording added."""
     counts = (
-        open_at_month_end(with_text_signals(tickets, lexicon), period)
+        open_at_month_end(with_text_signals(tickets.where(F.size(months_open(period)) > 0), lexicon), period)
         .groupBy(ACCOUNT_MONTH)
         .agg(
             F.count("*").alias("open_tickets"),

@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from account_pulse.config import NOMINAL_MONTH_DAYS, Period
-from account_pulse.functions import regression
+from account_pulse.functions import bitsets, regression
 from account_pulse.functions.dates import day_index, month_index, month_of, months_ending_within
 from account_pulse.functions.exact import or_zero, ratio, ratio_above, total
 from account_pulse.functions.scores import damped_trend, or_neutral
 from account_pulse.operators.joins import ACCOUNT_MONTH, join_aggregates
+from account_pulse.operators.usage import monthly_totals
 
 # An account is a spike when more than this share of its credits fell in the period's first month.
 SPIKE_SHARE = Decimal("0.70")
@@ -87,11 +88,12 @@ def _with_trend_score(trend: DataFrame) -> DataFrame:
     return trend.withColumn("trend_score", damped_trend(F.col("raw_trend_score"), F.col("anomaly_flag")))
 
 
-def trailing_usage(daily: DataFrame, period: Period, window_days: int = TRAILING_DAYS) -> DataFrame:
+def trailing_usage(usage: DataFrame, period: Period, window_days: int = TRAILING_DAYS) -> DataFrame:
     """Per account and month, the line through the daily totals of the ``window_days`` up to the month's end.
 
-    The month's own consumption comes along, so that a point-in-time score reads the log only once.
-    Days that feed the same windows are summed before they are copied to those windows.
+    The log is reduced straight to stretches of days that feed the same windows, about two a month, and
+    only those are copied to their windows. The month's own consumption comes along, so that a
+    point-in-time score reads the log once.
     """
     if window_days < 31:
         raise ValueError(f"the window must hold a whole month, which {window_days} days do not")
@@ -99,12 +101,12 @@ def trailing_usage(daily: DataFrame, period: Period, window_days: int = TRAILING
     def of_own_month(value: str) -> Column:
         return total(F.when(F.col("own_month") == F.col("month_start"), F.col(value)))
 
-    expiry_month = month_of(F.date_add("usage_date", window_days))
+    expiring = usage.withColumn("expiry_month", month_of(F.date_add("usage_date", window_days)))
     return (
-        # An account has one row per day by now, and both aggregations reuse this one narrow shuffle.
-        daily.repartition("account_id")
-        .groupBy("account_id", month_of("usage_date").alias("own_month"), expiry_month.alias("expiry_month"))
-        .agg(*regression.line_sums(day_index("usage_date", period), F.col("credits")))
+        monthly_totals(expiring, period, split_by=["expiry_month"])
+        # Gathering an account's few stretches first is cheaper than shuffling their copies.
+        .repartition("account_id")
+        .withColumns({"own_month": F.col("month_start"), **_daily_line_sums(period)})
         .withColumn("month_start", F.explode(months_ending_within(F.col("own_month"), F.col("expiry_month"), period)))
         .groupBy(ACCOUNT_MONTH)
         .agg(
@@ -125,6 +127,22 @@ def trailing_usage(daily: DataFrame, period: Period, window_days: int = TRAILING
     )
 
 
+def _daily_line_sums(period: Period) -> dict[str, Column]:
+    """The line sums of a row of monthly totals when each day in its mask, not each log row, is a point."""
+    mask, days_of_month = F.col("day_mask"), range(32)
+    points = F.bit_count(mask)
+    day_sum = bitsets.weighted_count(mask, days_of_month)
+    square_sum = bitsets.weighted_count(mask, [day * day for day in days_of_month])
+    day_zero = day_index("month_start", period).cast("long") - 1
+    return {
+        "points": points,
+        "sum_x": day_sum + points * day_zero,
+        "sum_xx": square_sum + (2 * day_sum + points * day_zero) * day_zero,
+        "sum_y": F.col("credits"),
+        "sum_xy": F.col("day_credit_sum"),
+    }
+
+
 def trailing_trend(active: DataFrame, trailing: DataFrame) -> DataFrame:
     """The :func:`trailing_usage` line of every contracted month; a window without usage scores neutral."""
     return join_aggregates(active, trailing).select(

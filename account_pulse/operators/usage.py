@@ -34,19 +34,16 @@ def usage_in_period(usage: DataFrame, period: Period) -> DataFrame:
     return usage.where(filled("account_id") & in_period("usage_date", period))
 
 
-def monthly_totals(usage: DataFrame, period: Period, with_history: bool = False, split_by: Sequence[str] = ()) -> DataFrame:
-    """One row per account, known or not, and month of the period; ``with_history`` adds earlier months.
+def totals_by_month(usage: DataFrame, period: Period, split_by: Sequence[str] = ()) -> DataFrame:
+    """All the given log rows, reduced to one row per account, month and value of the ``split_by`` columns.
 
-    ``credits`` and ``log_rows`` count repeats and refunds. ``day_mask`` has a bit for each day of the
-    month with a row. The ``DAY_SUMS`` suffice to fit a line through the individual rows.
-    Spark computes only the columns that are used.
+    ``credits`` and ``log_rows`` count repeats and refunds. Bit ``d`` of ``day_mask`` tells whether day
+    ``d`` of the month has a row. The ``DAY_SUMS``, over days since the start of the period, suffice to
+    fit a line through the rows. Spark computes only the columns that are used.
     """
-    dated = F.col("usage_date") <= period.end if with_history else in_period("usage_date", period)
     day = day_index("usage_date", period)
     return (
         usage.withColumn("month_start", month_of("usage_date"))
-        # Stating what later joins would infer keeps this plan identical, and so shared, for all its readers.
-        .where(dated & filled("account_id", "month_start"))
         .groupBy(*ACCOUNT_MONTH, *split_by)
         .agg(
             total(CREDITS).alias("credits"),
@@ -59,6 +56,22 @@ def monthly_totals(usage: DataFrame, period: Period, with_history: bool = False,
     )
 
 
+def monthly_totals(usage: DataFrame, period: Period, split_by: Sequence[str] = ()) -> DataFrame:
+    """The :func:`totals_by_month` of the period, for known and unknown accounts."""
+    # Stating what later joins would infer keeps this plan identical, and so shared, for all its readers.
+    return totals_by_month(usage_in_period(usage, period), period, split_by).where(filled("month_start"))
+
+
+def lifetime_totals(usage: DataFrame, period: Period) -> DataFrame:
+    """The :func:`totals_by_month` of the period and of all earlier months."""
+    return totals_by_month(usage.where(filled("account_id") & (F.col("usage_date") <= period.end)), period)
+
+
+def totals_in_period(totals: DataFrame, period: Period) -> DataFrame:
+    """Cut wider totals down to the :func:`monthly_totals`."""
+    return totals.where(filled("account_id") & in_period("month_start", period))
+
+
 def merged_totals(totals: DataFrame) -> DataFrame:
     """Combine :func:`monthly_totals` rows that describe different log rows of the same account and month."""
     additive = [column for column in totals.schema if column.name in ("credits", "log_rows", *DAY_SUMS)]

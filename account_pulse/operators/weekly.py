@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from account_pulse.config import NOMINAL_MONTH_DAYS, Period, ScoringConfig
 from account_pulse.functions import bitsets, regression, scores
 from account_pulse.functions.choices import filled
-from account_pulse.functions.exact import or_zero, rounded_ratio, total
+from account_pulse.functions.exact import or_zero, rounded_count_ratio, total
 from account_pulse.operators.contracts import baseline_terms
 from account_pulse.operators.joins import join_facts, union_all, unique_accounts
 from account_pulse.operators.scoring import DIMENSION_SCORES, HEALTH, with_health
@@ -115,7 +115,7 @@ def weekly_scores(sources: Sources, config: ScoringConfig, segment: str = ENTERP
             {
                 "consumption_score": scores.consumption_score(credits, commitment),
                 "deployment_score": scores.percent(F.col("active_days"), days),
-                "stability_score": scores.or_neutral(rounded_ratio(F.col("color_points"), F.col("snapshots"), 2)),
+                "stability_score": scores.or_neutral(rounded_count_ratio(F.col("color_points"), F.col("snapshots"))),
                 "expansion_score": scores.expansion_score(F.col("current_arr"), F.col("original_arr")),
                 "trend_score": scores.or_neutral(F.when(F.col("points") > 1, regression.trend_band())),
             }

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from account_pulse.config import DEFAULT_CONFIG, ScoringConfig
 from account_pulse.operators import cohorts, contracts, profiles, usage
@@ -13,23 +12,30 @@ from account_pulse.sources.tables import Sources
 from account_pulse.sources.workspace import checkpointed
 
 
-def run_row_counts(sources: Sources, stages: dict[str, DataFrame], usage_totals: DataFrame) -> DataFrame:
-    """The rows of every source and stage, and ``excluded_usage``: the log rows that scoring left out."""
-    excluded = profiles.excluded_usage_count(sources.daily_usage_logs, of_known_accounts(usage_totals, sources.accounts))
-    return profiles.row_counts({**sources.by_name(), **stages}).unionByName(excluded)
+class CountedPlan(ScoringPlan):
+    """A scoring plan that totals the whole usage log once, so that it can also account for every row."""
 
+    def __init__(self, sources: Sources, config: ScoringConfig = DEFAULT_CONFIG) -> None:
+        all_totals = usage.totals_by_month(sources.daily_usage_logs, config.period)
+        self._all_totals = checkpointed(needed_totals(all_totals, config))
+        super().__init__(sources, config, usage_totals=usage.totals_in_period(self._all_totals, config.period))
 
-def row_counts(sources: Sources, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The :func:`run_row_counts` of scoring the sources, with one pass over the log for all stages."""
-    totals = checkpointed(needed_totals(usage.monthly_totals(sources.daily_usage_logs, config.period), config))
-    return run_row_counts(sources, ScoringPlan(sources, config, usage_totals=totals).stages(), totals)
+    def row_counts(self, **computed: DataFrame) -> DataFrame:
+        """The rows of every source and stage, and ``excluded_usage``: the log rows that scoring left out.
+
+        A stage that the caller has already ``computed`` is counted from that copy.
+        """
+        tables = {**self.sources.by_name(), **self.stages(), **computed}
+        del tables["daily_usage_logs"]
+        scored = of_known_accounts(self.usage_totals, self.sources.accounts)
+        return profiles.row_counts(tables).unionByName(profiles.usage_row_counts(self._all_totals, scored))
 
 
 def cohort_score_audit(sources: Sources, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """How the score treats unused, spiking, overrunning and expanding accounts, with one pass over the log."""
     period = config.period
-    history = checkpointed(needed_totals(usage.monthly_totals(sources.daily_usage_logs, period, with_history=True), config))
-    plan = ScoringPlan(sources, config, usage_totals=history.where(F.col("month_start") >= period.start))
+    history = checkpointed(needed_totals(usage.lifetime_totals(sources.daily_usage_logs, period), config))
+    plan = ScoringPlan(sources, config, usage_totals=usage.totals_in_period(history, period))
     shape = cohorts.usage_shape(history, period)
     return cohorts.score_audit(
         plan.account_scores,

@@ -11,8 +11,7 @@ from account_pulse.config import ScoringConfig
 from account_pulse.operators import profiles, rollups
 from account_pulse.operators.joins import ACCOUNT_MONTH
 from account_pulse.operators.scoring import DIMENSION_SCORES, FLAGS, HEALTH
-from account_pulse.plans.audits import run_row_counts
-from account_pulse.plans.scoring import ScoringPlan
+from account_pulse.plans.audits import CountedPlan
 from account_pulse.sources.csv_files import STANDARD_LAYOUT, CsvLayout, read_csv_sources, write_csv
 from account_pulse.sources.json_files import write_document
 from account_pulse.sources.workspace import cached
@@ -45,13 +44,13 @@ def run_file_scoring(
     The report holds row counts, status shares, score ranges and flag counts.
     """
     sources = read_csv_sources(spark, input_folder, layout)
-    plan = ScoringPlan(sources, config)
+    plan = CountedPlan(sources, config)
     with cached(plan.book.select(*_COLUMNS, "current_arr")) as book:
         account_scores = write_csv(book.drop("current_arr"), output_folder, "account_scores_monthly")
         rep_scores = write_csv(rollups.rep_scores(book, sources.csm_reps), output_folder, "rep_scores_monthly")
-        stages = {**plan.stages(), "account_scores_monthly": book, "rep_scores_monthly": rep_scores}
+        row_counts = plan.row_counts(account_scores_monthly=book, rep_scores_monthly=rep_scores)
         report = {
-            "row_counts": dict(run_row_counts(sources, stages, plan.usage_totals).collect()),
+            "row_counts": dict(row_counts.collect()),
             "status_shares": [row.asDict() for row in sorted(profiles.status_distribution(book).collect())],
             "low_consumption_statuses": dict(sorted(profiles.low_consumption_status(book).collect())),
             "profile": profiles.score_profile(book, plan.engagement_trend, rep_scores).first().asDict(),

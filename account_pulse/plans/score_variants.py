@@ -17,17 +17,14 @@ from account_pulse.sources.tables import Sources
 from account_pulse.sources.workspace import checkpointed
 
 
-def _trailing_usage(sources: Sources, config: ScoringConfig) -> DataFrame:
-    return trend.trailing_usage(usage.daily_totals(sources.daily_usage_logs, config.period), config.period)
-
-
 def point_in_time_scores(sources: Sources, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Account scores as they could have been known at each month's end.
 
     The standard score gives every month the trend and the anomaly flag of the whole period. Here the
     trend is the trailing one, and there is no flag.
     """
-    dimensions = scoring.with_consumption(ScoringPlan(sources, config).standing, _trailing_usage(sources, config))
+    trailing = trend.trailing_usage(sources.daily_usage_logs, config.period)
+    dimensions = scoring.with_consumption(ScoringPlan(sources, config).standing, trailing)
     scored = scoring.with_health(dimensions.withColumn("trend_score", scores.or_neutral("trend_score")), config)
     return of_known_accounts(scored.select(*ACCOUNT_MONTH, *DIMENSION_SCORES, *HEALTH), sources.accounts)
 
@@ -42,7 +39,7 @@ def full_signal_scores(
     period = config.period
     plan = ScoringPlan(sources, config)
     trailing = checkpointed(
-        _trailing_usage(sources, config).select(
+        trend.trailing_usage(sources.daily_usage_logs, period).select(
             *ACCOUNT_MONTH, "actual_credits_consumed", "active_days", F.col("trend_score").alias("trailing_score")
         )
     )

@@ -16,13 +16,13 @@ from account_pulse.sources.tables import Sources, read_source, read_sources
 
 
 def _lifetime_shape(sources: Sources, period: Period) -> DataFrame:
-    return cohorts.usage_shape(usage.monthly_totals(sources.daily_usage_logs, period, with_history=True), period)
+    return cohorts.usage_shape(usage.lifetime_totals(sources.daily_usage_logs, period), period)
 
 
 @report
 def row_counts(spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """The rows in every source and scoring stage, and the usage rows that scoring leaves out."""
-    return audits.row_counts(read_sources(spark, data_dir), config)
+    return audits.CountedPlan(read_sources(spark, data_dir), config).row_counts()
 
 
 @report

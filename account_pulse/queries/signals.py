@@ -8,11 +8,16 @@ from account_pulse.config import DEFAULT_SEED, REPORTING_YEAR, Period
 from account_pulse.operators import anomaly, isolation_forest, signals, ticket_text, trend, usage
 from account_pulse.operators.contracts import active_contracts
 from account_pulse.operators.joins import of_known_accounts
+from account_pulse.operators.partitioning import spread_small_scan
 from account_pulse.queries.report import report
 from account_pulse.sources.tables import read_source, read_sources
 from account_pulse.sources.workspace import checkpointed
 
 
+def _tickets_to_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_small_scan(read_source(spark, data_dir, "support_tickets"), "ticket_id")
+
+
 @report
 def daily_trend(spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR) -> DataFrame:
     """Each known account's usage trend fitted to its individual log rows, as the file-based run scores it."""
@@ -26,7 +31,7 @@ def trailing_trend(
 ) -> DataFrame:
     """The usage trend of each contracted month from the 120 days up to its end, so without looking ahead."""
     sources = read_sources(spark, data_dir)
-    trailing = trend.trailing_usage(usage.daily_totals(sources.daily_usage_logs, period), period, window_days)
+    trailing = trend.trailing_usage(sources.daily_usage_logs, period, window_days)
     return of_known_accounts(trend.trailing_trend(active_contracts(sources.contracts, period), trailing), sources.accounts)
 
 
@@ -102,7 +107,7 @@ def ticket_stability(
 @report
 def ticket_text_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment, urgency and churn language of every support ticket, with the phrases that show them."""
-    return ticket_text.with_text_signals(read_source(spark, data_dir, "support_tickets"))
+    return ticket_text.with_text_signals(_tickets_to_read(spark, data_dir))
 
 
 @report
@@ -111,4 +116,4 @@ def text_adjusted_stability(
 ) -> DataFrame:
     """Ticket stability per contracted month, lowered further where open tickets are urgent or threaten churn."""
     active = active_contracts(read_source(spark, data_dir, "contracts"), period)
-    return ticket_text.text_adjusted_stability(active, read_source(spark, data_dir, "support_tickets"), period, baseline)
+    return ticket_text.text_adjusted_stability(active, _tickets_to_read(spark, data_dir), period, baseline)

@@ -11,8 +11,8 @@ from account_pulse.sources.schemas import SCHEMAS
 
 
 def read_usage_stream(spark: SparkSession, landing_folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The usage in the Parquet files that land in a folder, oldest files first."""
-    reader = spark.readStream.schema(SCHEMAS["daily_usage_logs"])
+    """The usage in the Parquet files that land in a folder or below it, oldest files first."""
+    reader = spark.readStream.schema(SCHEMAS["daily_usage_logs"]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing_folder)

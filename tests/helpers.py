@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, DecimalType, StructType, TimestampNTZType
 
+from account_pulse.sources import files
 from account_pulse.sources.schemas import SCHEMAS
 from account_pulse.sources.tables import SOURCE_TABLES, Sources, source_path
 
@@ -60,16 +63,36 @@ def _sort_key(row: tuple) -> list:
     return [exact, [float(f"{value:.9g}") for value in row if isinstance(value, float)]]
 
 
-def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
-    """The rows in a fixed order, with decimals as floats and dates as text."""
+def plain_rows(rows: Iterable[Sequence]) -> list[tuple]:
+    """Rows in a fixed order, with decimals as floats and dates as text."""
 
     def plain(value):
         if isinstance(value, Decimal):
             return float(value)
         return str(value) if isinstance(value, date) else value
 
-    collected = (rows.select(*columns) if columns else rows).collect()
-    return sorted((tuple(map(plain, row)) for row in collected), key=lambda row: [(v is not None, v) for v in row])
+    return sorted((tuple(map(plain, row)) for row in rows), key=lambda row: [(v is not None, v) for v in row])
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The :func:`plain_rows` of a DataFrame, or of some of its columns."""
+    return plain_rows((rows.select(*columns) if columns else rows).collect())
+
+
+class Stop(Exception):
+    """Stands for the loss of the whole application."""
+
+
+def stop_before_marker(path_part: str):
+    """Within this context a job stops at the worst moment: with its data written but not yet marked as complete."""
+    write_text = files.write_text
+
+    def write_or_stop(spark, path, text=""):
+        if path_part in path:
+            raise Stop(path)
+        write_text(spark, path, text)
+
+    return patch.object(files, "write_text", write_or_stop)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

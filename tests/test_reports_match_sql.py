@@ -27,3 +27,8 @@ def test_on_awkward_tables_with_the_plans_of_huge_ones(spark, at_scale, awkward_
 @pytest.mark.parametrize("name", STATED_REPORTS)
 def test_on_empty_tables(spark, empty_dir, name):
     check(spark, name, empty_dir)
+
+
+@pytest.mark.parametrize("name", [name for name in catalog.reports() if name not in STATED_REPORTS])
+def test_the_other_reports_are_empty_on_empty_tables(spark, empty_dir, name):
+    assert catalog.reports()[name](spark, empty_dir).collect() == []
