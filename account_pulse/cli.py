@@ -66,12 +66,11 @@ def _publish(spark: SparkSession, args: Namespace) -> int | None:
     if args.drop_quarantined:
         sources = quality.without_quarantined(sources, args.period)
     try:
-        _show(run_gated_scoring(sources, args.store, args.run_at, _config(args), _rules(args)).verdicts)
+        run = run_gated_scoring(sources, args.store, args.run_at, _config(args), _rules(args))
     except QualityGateError as halt:
-        _show(halt.run.verdicts)
         log.error("%s", halt)
-        return CHECK_FAILED
-    return None
+        run = halt.run
+    return _conclude(spark, run)
 
 
 def _merge_late(spark: SparkSession, args: Namespace) -> None:
@@ -96,13 +95,13 @@ def _check_files(spark: SparkSession, args: Namespace) -> int | None:
     run = quality_runs.run_csv_quality_suite(
         spark, args.input_folder, args.output_folder, args.run_at, args.period, _rules(args), _LAYOUTS[args.layout]
     )
-    _show(run.verdicts)
-    return CHECK_FAILED if run.failed_checks else None
+    return _conclude(spark, run)
 
 
 def _check_tables(spark: SparkSession, args: Namespace) -> int | None:
     """Run the six warehouse assertions on the stored sources, writing their failing rows."""
-    results = quality_runs.run_assertions(read_sources(spark, args.data_dir), args.output_folder, args.period, _rules(args))
+    sources = read_sources(spark, args.data_dir)
+    results = quality_runs.run_assertions(sources, args.output_folder, args.period, _rules(args))
     _show(results)
     return None if results.where("not passed").isEmpty() else CHECK_FAILED
 
@@ -148,6 +147,11 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     _show(rows)
 
 
+def _conclude(spark: SparkSession, run: quality_runs.QualityRun) -> int | None:
+    _show(run.verdicts.as_table(spark))
+    return CHECK_FAILED if run.verdicts.failed_checks else None
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 

@@ -44,12 +44,24 @@ def contains(members: Column, number: Column) -> Column:
     return F.bit_get(word, number % _WORD_BITS) == 1
 
 
-def gaps(members: Column, size: int) -> Column:
-    """The maximal runs of numbers below ``size`` that the set lacks, as structs of ``first`` and ``last``."""
-    present = F.filter(F.sequence(F.lit(0), F.lit(size - 1)), lambda number: contains(members, number))
-    between = F.zip_with(
-        F.array_prepend(present, -1),
-        F.array_append(present, size),
-        lambda before, after: F.struct((before + 1).alias("first"), (after - 1).alias("last")),
-    )
-    return F.filter(between, lambda run: run["first"] <= run["last"])
+def _digits(members: Column, size: int) -> Column:
+    """The set as ``size`` ones and zeros. String functions find runs far faster than a loop over the bits."""
+    words = F.transform(members, lambda word: F.reverse(F.lpad(F.bin(word), _WORD_BITS, "0")))
+    return F.substring(F.array_join(words, ""), 1, size)
+
+
+def longest_gap(members: Column, size: int) -> Column:
+    """The length of the longest run of numbers below ``size`` that the set lacks."""
+    return F.length(F.array_max(F.split(_digits(members, size), "1"))).cast("long")
+
+
+def gaps(members: Column, size: int, min_length: int) -> Column:
+    """The maximal runs of at least ``min_length`` numbers that the set lacks, as ``first`` and ``last``."""
+    # Each piece ends with a gap, and the pieces follow each other from position 0.
+    pieces = F.regexp_extract_all(_digits(members, size), F.lit(rf"\G.*?0{{{min_length},}}"), 0)
+
+    def final_gap(_piece: Column, index: Column) -> Column:
+        so_far = F.array_join(F.slice(pieces, 1, index + 1), "")
+        return F.struct(F.length(F.rtrim(so_far, F.lit("0"))).alias("first"), (F.length(so_far) - 1).alias("last"))
+
+    return F.transform(pieces, final_gap)

@@ -21,6 +21,16 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def totals_of(*columns: str) -> list[Column]:
+    """Aggregates: the :func:`total` of each column, under its own name."""
+    return [total(name).alias(name) for name in columns]
+
+
+def zero_filled(*columns: str) -> list[Column]:
+    """The columns with 0 in place of null, under their own names."""
+    return [or_zero(name).alias(name) for name in columns]
+
+
 def or_zero(value: Column | str) -> Column:
     """The value, with 0 in place of null."""
     return F.coalesce(value, F.lit(0))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from account_pulse.config import Period
 from account_pulse.functions import bitsets
@@ -14,6 +13,7 @@ from account_pulse.functions.scores import is_overage
 from account_pulse.operators.joins import ACCOUNT_MONTH, join_aggregates, join_facts, union_all
 from account_pulse.operators.ranking import running_total
 from account_pulse.operators.usage import CREDITS, usage_in_period
+from account_pulse.sources.tables import summary_table
 from account_pulse.sources.workspace import checkpointed
 
 # An account has gone dark after this many days without use.
@@ -29,7 +29,7 @@ _WATCH_SCHEMA = (
 
 def empty_overage_watch(spark: SparkSession) -> DataFrame:
     """The watch before any usage has arrived."""
-    return spark.range(0).to(StructType.fromDDL(_WATCH_SCHEMA))
+    return summary_table(spark, [], _WATCH_SCHEMA)
 
 
 def advance_overage_watch(watch: DataFrame, usage: DataFrame, commitments: DataFrame, period: Period) -> DataFrame:
@@ -77,7 +77,7 @@ def advance_overage_watch(watch: DataFrame, usage: DataFrame, commitments: DataF
 def _first_overages(arrivals: DataFrame, commitments: DataFrame) -> DataFrame:
     """Per account-month, the ``crossing``: the first instant at which its running total was an overage."""
     instants = (
-        join_facts(arrivals, commitments, ACCOUNT_MONTH, "inner")
+        join_facts(arrivals, commitments, "inner", spread_by="received_at", keys=ACCOUNT_MONTH)
         .groupBy(*ACCOUNT_MONTH, _COMMITMENT, F.col("received_at").alias("alert_at"))
         .agg(total("credits").alias("credits"))
     )
@@ -97,10 +97,7 @@ def live_days(usage: DataFrame, period: Period) -> DataFrame:
 
 def silences(live: DataFrame, period: Period, min_days: int = SILENCE_DAYS) -> DataFrame:
     """Per account of :func:`live_days`, the array of its runs of at least ``min_days`` idle days after a live one."""
-    long_gaps = F.filter(
-        bitsets.gaps(F.col("live_days"), period.day_count),
-        lambda gap: (gap["first"] > 0) & (gap["last"] - gap["first"] + 1 >= min_days),
-    )
+    long_gaps = F.filter(bitsets.gaps(F.col("live_days"), period.day_count, min_days), lambda gap: gap["first"] > 0)
     described = F.transform(
         long_gaps,
         lambda gap: F.struct(

@@ -49,24 +49,20 @@ def daily_features(daily: DataFrame, period: Period) -> DataFrame:
     peak = F.greatest(F.max(credits), F.when(F.count("*") < days, 0))
     first_month = total(F.when(F.col("usage_date") <= Period.month_of(period.start).end, credits))
     used_days = bitsets.collect(F.when(credits != 0, day_index("usage_date", period)), period.day_count)
-    zero_runs = F.transform(bitsets.gaps(F.col("used_days"), period.day_count), lambda run: run["last"] - run["first"] + 1)
-    return (
-        daily.groupBy("account_id")
-        .agg(
-            population_variance(credits, days).alias("daily_variance"),
-            _peak_to_mean(peak, F.sum(credits), days).alias("max_mean_ratio"),
-            _smoothed_share(first_month, F.sum(credits)).alias("m1_share"),
-            used_days.alias("used_days"),
-        )
-        .withColumn("longest_zero_run", or_zero(F.array_max(zero_runs)).cast("long"))
-        .drop("used_days")
+    return daily.groupBy("account_id").agg(
+        population_variance(credits, days).alias("daily_variance"),
+        _peak_to_mean(peak, F.sum(credits), days).alias("max_mean_ratio"),
+        _smoothed_share(first_month, F.sum(credits)).alias("m1_share"),
+        bitsets.longest_gap(used_days, period.day_count).alias("longest_zero_run"),
     )
 
 
 def detector_agreement(trend: DataFrame, forest_flags: DataFrame) -> DataFrame:
     """Per account with usage, the first-month rule's verdict beside the forest's."""
     rule, forest = F.col("rule_flag"), F.col("forest_flag")
-    learned = forest_flags.select("account_id", F.lit(True).alias("eligible"), F.col("anomaly_flag").alias("forest_flag"))
+    learned = forest_flags.select(
+        "account_id", F.lit(True).alias("eligible"), F.col("anomaly_flag").alias("forest_flag")
+    )
     return (
         trend.select("account_id", F.col("anomaly_flag").alias("rule_flag"))
         .join(learned, "account_id", "left")

@@ -19,6 +19,7 @@ from account_pulse.functions.choices import filled
 from account_pulse.functions.exact import or_zero, ratio
 from account_pulse.operators.ranking import running_total
 from account_pulse.operators.scoring import DIMENSION_SCORES
+from account_pulse.sources.tables import summary_table
 from account_pulse.sources.workspace import checkpointed
 
 TOP_THRESHOLD = 100
@@ -41,7 +42,9 @@ class RenewalModel:
         """The positive coefficients as shares of their sum; the ``current`` weights if there is none."""
         positive = {dimension: max(coefficient, 0.0) for dimension, coefficient in self.coefficients.items()}
         whole = sum(positive.values())
-        return {dimension: positive[dimension] / whole if whole else float(weight) for dimension, weight in current.items()}
+        if whole == 0:
+            return {dimension: float(weight) for dimension, weight in current.items()}
+        return {dimension: coefficient / whole for dimension, coefficient in positive.items()}
 
 
 def _features() -> list[Column]:
@@ -70,7 +73,7 @@ def calibrate_weights(labelled: DataFrame, current: Weights) -> DataFrame:
         refitted = model.weights(current)
         terms.append(("intercept", model.intercept, None, None))
         terms += [(name, model.coefficients[name], float(weight), refitted[name]) for name, weight in current.items()]
-    return labelled.sparkSession.createDataFrame(terms, _WEIGHT_TABLE)
+    return summary_table(labelled.sparkSession, terms, _WEIGHT_TABLE)
 
 
 def roc_auc(labelled: DataFrame, predictors: Sequence[str]) -> DataFrame:

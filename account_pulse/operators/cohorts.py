@@ -76,7 +76,7 @@ def high_value_shelfware(portfolio: DataFrame, unused: DataFrame) -> DataFrame:
 
 def score_audit(scores: DataFrame, cohorts: dict[str, DataFrame]) -> DataFrame:
     """How the accounts of each named cohort score, by status. An account counts in all its cohorts."""
-    members = union_all(accounts.select("account_id", F.lit(name).alias("cohort")) for name, accounts in cohorts.items())
+    members = union_all(rows.select("account_id", F.lit(name).alias("cohort")) for name, rows in cohorts.items())
     return (
         scores.join(members, "account_id", "left")
         .groupBy(F.coalesce("cohort", F.lit(NO_COHORT)).alias("cohort"), "health_status")

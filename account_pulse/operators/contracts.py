@@ -103,7 +103,7 @@ def contract_sequence(contracts: DataFrame, period: Period) -> DataFrame:
     The predecessor is joined by rank, as ``lag`` would need all of an account's contracts in one task.
     """
     current = current_contracts(contracts, period).drop(_CREDITS)
-    several = join_facts(current, accounts_with_several(current), ["account_id"], "inner")
+    several = join_facts(current, accounts_with_several(current), "inner", spread_by="contract_id")
     ranked = number_rows(several, "contract_rank", CONTRACT_ORDER, within=["account_id"])
     predecessors = ranked.select(
         "account_id",
@@ -141,7 +141,7 @@ def legitimate_expansions(contracts: DataFrame, period: Period) -> DataFrame:
     additions = current_contracts(contracts, period).where(starts_midway(period))
     earliest = F.min(F.struct("start_date", _ARR))
     return (
-        join_facts(additions, expanded, ["account_id"], "inner")
+        join_facts(additions, expanded, "inner", spread_by="contract_id")
         .where(F.col(_ARR) > F.col("first_arr"))
         .groupBy("account_id", "first_arr")
         .agg(
@@ -192,8 +192,9 @@ def with_gap_credits(spans: DataFrame, usage: DataFrame) -> DataFrame:
     gap_months = spans.where(has_gap).select(
         "account_id", "span_start", "span_end", "gap_days", F.explode(months).alias("month_start")
     )
+    dated = usage.withColumn("month_start", month_of("usage_date"))
     used = (
-        join_facts(usage.withColumn("month_start", month_of("usage_date")), gap_months, ACCOUNT_MONTH, "inner")
+        join_facts(dated, gap_months, "inner", spread_by="usage_date", keys=ACCOUNT_MONTH)
         .where(F.col("usage_date").between(gap_start, gap_end))
         .groupBy("account_id", "span_start")
         .agg(F.sum("compute_credits_consumed").alias("gap_credits"))

@@ -6,13 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from account_pulse.config import Period
 from account_pulse.functions.choices import filled
-from account_pulse.functions.exact import total
+from account_pulse.functions.exact import or_zero, total, totals_of, zero_filled
 from account_pulse.operators.joins import account_ids, union_all
-from account_pulse.sources.tables import Sources
+from account_pulse.sources.tables import Sources, summary_table
 
 # The documented key of each source table. Nothing enforces it.
 KEYS = {
@@ -26,6 +25,8 @@ KEYS = {
 # A row that is sent again later is a repeat and not a conflict.
 _ARRIVAL = "received_at"
 
+_COLUMN_LIST = "number int, table_name string, column_name string, is_text boolean"
+
 
 def key_integrity(sources: Sources) -> DataFrame:
     """Per source table: rows with a null key, repeated and conflicting keys, and links that find nothing."""
@@ -40,7 +41,7 @@ def key_integrity(sources: Sources) -> DataFrame:
     audits = [(table, _key_audit(rows, KEYS[table])) for table, rows in tables.items()]
     audits += [(table, _link_audit(tables[table], targets)) for table, targets in link_targets.items()]
     stacked = union_all(audit.withColumn("table_name", F.lit(table)) for table, audit in audits)
-    return stacked.groupBy("table_name").agg(*(total(name).alias(name) for name in stacked.columns if name != "table_name"))
+    return stacked.groupBy("table_name").agg(*totals_of(*stacked.drop("table_name").columns))
 
 
 def _key_audit(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -89,21 +90,29 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
     Equal profiles before and after a load show that it lost and altered nothing.
     """
-    return union_all(_profile(rows).select(F.lit(table).alias("table_name"), "*") for table, rows in tables.items())
-
-
-def _profile(rows: DataFrame) -> DataFrame:
-    profiles = []
-    for column in rows.schema:
-        is_text = isinstance(column.dataType, StringType)
-        value = F.nullif(F.col(column.name), F.lit("")) if is_text else F.col(column.name)
-        profiles.append(
-            F.struct(
-                F.lit(column.name).alias("column_name"),
-                F.count("*").alias("row_count"),
-                F.count_if(value.isNull()).alias("missing_count"),
-                F.count_distinct(value).alias("distinct_count"),
-                (total(F.length(value)) if is_text else F.lit(None).cast("long")).alias("total_chars"),
-            )
+    columns = [(table, name, kind == "string") for table, rows in tables.items() for name, kind in rows.dtypes]
+    # One narrow scan per column feeds a single aggregation, where distinct counts would copy whole rows.
+    cells = union_all(
+        tables[table].select(F.lit(number).alias("number"), F.col(name).cast("string").alias("value"))
+        for number, (table, name, _) in enumerate(columns)
+    )
+    copies, present = F.col("count"), F.col("value") != ""
+    profiles = (
+        cells.groupBy("number", "value")
+        .count()
+        .groupBy("number")
+        .agg(
+            F.sum(copies).alias("row_count"),
+            F.sum(F.when(present, 0).otherwise(copies)).alias("missing_count"),
+            F.count_if(present).alias("distinct_count"),
+            F.sum(copies * F.length("value")).alias("total_chars"),
         )
-    return rows.agg(F.array(*profiles).alias("columns")).select(F.inline("columns"))
+    )
+    numbered = [(number, *column) for number, column in enumerate(columns)]
+    names = summary_table(cells.sparkSession, numbered, _COLUMN_LIST)
+    return names.join(profiles, "number", "left").select(
+        "table_name",
+        "column_name",
+        *zero_filled("row_count", "missing_count", "distinct_count"),
+        F.when(F.col("is_text"), or_zero("total_chars")).alias("total_chars"),
+    )

@@ -51,7 +51,7 @@ def _with_lagging_dimension(scores: DataFrame, weights: Weights) -> DataFrame:
     return scores.withColumn("points_lost", F.greatest(*losses.values())).withColumn("lagging_dimension", lagging)
 
 
-def _with_previous_month(scores: DataFrame) -> DataFrame:
+def with_previous_month(scores: DataFrame) -> DataFrame:
     """Add the account's previous scored month. An account has at most one row per month of the period."""
     by_month = Window.partitionBy("account_id").orderBy("month_start")
     previous = {"previous_month": "month_start", "previous_status": "health_status", "previous_score": "health_score"}
@@ -80,7 +80,7 @@ def status_transitions(scores: DataFrame) -> DataFrame:
     """The months in which an account's status differs from that of its previous scored month."""
     before, now = F.col("previous_status"), F.col("health_status")
     return (
-        _with_previous_month(scores)
+        with_previous_month(scores)
         .where(before != now)
         .select(
             *ACCOUNT_MONTH,
@@ -101,7 +101,7 @@ def health_narratives(scores: DataFrame, accounts: DataFrame, config: ScoringCon
 
     The sentences are templates filled from the row, so they repeat exactly and never contradict the score.
     """
-    weak = _with_previous_month(scores).where(F.col("health_score") < config.bands.healthy)
+    weak = with_previous_month(scores).where(F.col("health_score") < config.bands.healthy)
     named = weak.join(unique_accounts(accounts, "company_name"), "account_id")
     return _with_lagging_dimension(named, config.weights).select(
         *ACCOUNT_MONTH,
@@ -139,7 +139,10 @@ def _narrative() -> Column:
         ),
         movement,
         F.format_string(
-            "It loses most on %s, %s points, because %s.", lagging, F.round("points_lost", 2), translated(lagging, _DIAGNOSES)
+            "It loses most on %s, %s points, because %s.",
+            lagging,
+            F.round("points_lost", 2),
+            translated(lagging, _DIAGNOSES),
         ),
         F.when(
             F.col("consumption_ratio").isNotNull(),

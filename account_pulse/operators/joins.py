@@ -64,12 +64,15 @@ def join_aggregates(
     return left.join(right.hint("merge"), list(keys), how)
 
 
-def join_facts(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def join_facts(
+    facts: DataFrame, lookup: DataFrame, how: str, spread_by: str, keys: Sequence[str] = ("account_id",)
+) -> DataFrame:
     """Join unaggregated rows to a table with few rows per key, by an inner, left, semi or anti join.
 
     A lookup table of at most ``MAX_BROADCAST_BYTES`` is broadcast, unless the session forbids that.
-    Otherwise the keys with more rows than one task should get are salted, and only their lookup
-    rows are copied. Adaptive execution would not split them, because the lookup is an aggregate.
+    Otherwise the keys with more rows than one task should get are salted by ``spread_by``, a column
+    that varies within a key, and only their lookup rows are copied. Adaptive execution would not
+    split them, because the lookup is an aggregate.
     """
     if _fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
@@ -77,8 +80,9 @@ def join_facts(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     hot = F.broadcast(_hot_keys(facts, keys))
     is_hot = F.xxhash64(*keys) == F.col("_key_hash")
     pieces = F.coalesce("_pieces", F.lit(1))
-    # Salting by input partition spreads even identical rows, and gives the same salt when a task is retried.
-    salted = facts.join(hot, is_hot, "left").withColumn("_salt", F.spark_partition_id() % pieces)
+    # The input partition spreads even identical rows. Unlike a random salt, it survives the retry of a task.
+    salt = F.pmod(F.hash(spread_by).cast("long") + F.spark_partition_id(), pieces).cast("int")
+    salted = facts.join(hot, is_hot, "left").withColumn("_salt", salt)
     copied = lookup.join(hot, is_hot, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.drop(*hot.columns).join(copied.drop(*hot.columns), [*keys, "_salt"], how).drop("_salt")
 
@@ -110,8 +114,8 @@ def join_as_of(
     With ``forward`` it is the earliest row at or after it. Both sides are sorted into one timeline
     per account and never paired, so each should be reduced to at most one row per account and day.
     """
-    history_columns = [name for name in history.columns if name != "account_id"]
-    entries = history.select("account_id", F.col(history_time).alias(probe_time), F.struct(*history_columns).alias("_entry"))
+    entry = F.struct(*history.drop("account_id").columns)
+    entries = history.select("account_id", F.col(history_time).alias(probe_time), entry.alias("_entry"))
     time_order = F.desc(probe_time) if forward else F.asc(probe_time)
     so_far = (
         Window.partitionBy("account_id")

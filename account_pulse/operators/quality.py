@@ -1,4 +1,4 @@
-"""The six quality checks on the sources: their failing rows, their verdicts and the quarantine log.
+"""The six quality checks on the sources: their failing rows, the quarantine log, and usage without them.
 
 Each check can be run alone. A whole suite uses :func:`usage_findings`, which applies all five
 checks that concern usage in one pass over the log.
@@ -6,13 +6,13 @@ checks that concern usage in one pass over the log.
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from account_pulse.config import Period, QualityRules
-from account_pulse.functions.choices import filled, first_match, translated
+from account_pulse.functions.choices import filled, first_match
 from account_pulse.functions.dates import in_period
 from account_pulse.functions.exact import or_zero
 from account_pulse.operators import contracts as terms
@@ -28,12 +28,11 @@ OUTSIDE_CONTRACT = "contract_date_usage_check"
 NULL_ID = "null_account_id_check"
 CHECKS = (ORPHANED, OVERLAPPING, NEGATIVE, FUTURE, OUTSIDE_CONTRACT, NULL_ID)
 
-PASS = "PASS"
-FLAGGED = "FLAGGED"
-FAIL = "FAIL"
-
 ACCEPTED = "accepted"
 
+# The source tables that carry an account id.
+ACCOUNT_TABLES = ("accounts", "contracts", "daily_usage_logs", "health_snapshots")
+
 USAGE_COLUMNS = ("log_id", "account_id", "usage_date", CREDITS)
 
 _REASONS = {
@@ -79,7 +78,7 @@ def _failing(rows: DataFrame, check: str, *columns: Column | str) -> DataFrame:
 
 def orphaned_usage(usage: DataFrame, accounts: DataFrame, rules: QualityRules) -> DataFrame:
     """Usage rows whose account id is not listed, and whether the id is an ``expected`` stray."""
-    orphans = join_facts(usage.where(filled("account_id")), account_ids(accounts), ["account_id"], "left_anti")
+    orphans = join_facts(usage.where(filled("account_id")), account_ids(accounts), "left_anti", spread_by="usage_date")
     return _failing(orphans, ORPHANED, *USAGE_COLUMNS, _is_expected(rules).alias("expected"))
 
 
@@ -95,7 +94,7 @@ def future_usage(usage: DataFrame, period: Period) -> DataFrame:
 
 def with_contract_fault(usage: DataFrame, contracts: DataFrame, period: Period) -> DataFrame:
     """Add ``failure_reason`` to usage: why the row lies outside its account's contracts, else null."""
-    bounded = join_facts(usage, terms.contract_bounds(contracts, period), ["account_id"], "left")
+    bounded = join_facts(usage, terms.contract_bounds(contracts, period), "left", spread_by="usage_date")
     return bounded.select(*usage.columns, _contract_fault(period).alias("failure_reason"))
 
 
@@ -127,11 +126,11 @@ def unexplained_overlaps(contracts: DataFrame, period: Period) -> DataFrame:
     """All current contracts of the accounts that hold several without having expanded."""
     unexplained = terms.expansion_summary(contracts, period).where(~F.col("expanded")).select("account_id")
     current = terms.current_contracts(contracts, period)
-    return join_facts(current, unexplained, ["account_id"], "left_semi").select(*contracts.columns)
+    return join_facts(current, unexplained, "left_semi", spread_by="contract_id").select(*contracts.columns)
 
 
-def null_account_ids(tables: dict[str, DataFrame]) -> DataFrame:
-    """The rows without an account id, of those of the named source tables that have the column."""
+def null_account_ids(sources: Sources, tables: Sequence[str] = ACCOUNT_TABLES) -> DataFrame:
+    """The rows of the given source tables that have no account id."""
     record_ids = {"contracts": F.col("contract_id"), "daily_usage_logs": F.col("log_id")}
     return union_all(
         _failing(
@@ -140,8 +139,7 @@ def null_account_ids(tables: dict[str, DataFrame]) -> DataFrame:
             F.lit(table).alias("source_table"),
             record_ids.get(table, F.lit(None).cast("string")).alias("record_id"),
         )
-        for table, rows in tables.items()
-        if "account_id" in rows.columns
+        for table, rows in sources.by_name(tables).items()
     )
 
 
@@ -153,7 +151,7 @@ def _with_standing(usage: DataFrame, accounts: DataFrame, contracts: DataFrame,
         .groupBy("account_id")
         .agg(F.max("listed").alias("listed"), *terms.outer_dates())
     )
-    return join_facts(usage, standing, ["account_id"], "left")
+    return join_facts(usage, standing, "left", spread_by="usage_date")
 
 
 def _usage_faults(period: Period) -> dict[str, Column]:
@@ -171,7 +169,9 @@ def _usage_faults(period: Period) -> dict[str, Column]:
 def usage_findings(sources: Sources, period: Period, rules: QualityRules) -> DataFrame:
     """One row per usage row and check that it fails. ``expected`` marks the orphans that are known strays."""
     faults = _usage_faults(period)
-    per_check = [F.struct(F.lit(check).alias("test_name"), why.alias("failure_reason")) for check, why in faults.items()]
+    per_check = [
+        F.struct(F.lit(check).alias("test_name"), reason.alias("failure_reason")) for check, reason in faults.items()
+    ]
     return (
         _with_standing(sources.daily_usage_logs, sources.accounts, sources.contracts, period)
         .where(F.coalesce(*faults.values()).isNotNull())
@@ -183,13 +183,14 @@ def usage_findings(sources: Sources, period: Period, rules: QualityRules) -> Dat
 
 def other_null_ids(sources: Sources) -> DataFrame:
     """The rows without an account id that :func:`usage_findings` does not cover."""
-    return null_account_ids({name: rows for name, rows in sources.by_name().items() if name != "daily_usage_logs"})
+    return null_account_ids(sources, [table for table in ACCOUNT_TABLES if table != "daily_usage_logs"])
 
 
 def quarantine(findings: DataFrame, contracts: DataFrame, period: Period) -> DataFrame:
     """The failing usage and contract rows in one log, once per failed check. Missing ids alone add no rows."""
-    usage_rows = findings.where(F.col("test_name") != NULL_ID).select(F.col("test_name").alias("dq_test"), *USAGE_COLUMNS)
-    return union_all([usage_rows, unexplained_overlaps(contracts, period).withColumn("dq_test", F.lit(OVERLAPPING))])
+    usage_rows = findings.where(F.col("test_name") != NULL_ID).withColumnRenamed("test_name", "dq_test")
+    contract_rows = unexplained_overlaps(contracts, period).withColumn("dq_test", F.lit(OVERLAPPING))
+    return union_all([usage_rows.select("dq_test", *USAGE_COLUMNS), contract_rows])
 
 
 def assertion_failures(findings: DataFrame, sources: Sources, period: Period) -> DataFrame:
@@ -208,68 +209,13 @@ def assertion_failures(findings: DataFrame, sources: Sources, period: Period) ->
 def assertion_results(failures: DataFrame) -> DataFrame:
     """One row per check, also without :func:`assertion_failures`: ``failing_rows`` and whether it ``passed``."""
     counts = failures.agg(*(F.count_if(F.col("test_name") == check).alias(check) for check in CHECKS))
-    return counts.unpivot([], list(CHECKS), "test_name", "failing_rows").withColumn("passed", F.col("failing_rows") == 0)
-
-
-def verdicts(findings: DataFrame, sources: Sources, period: Period, rules: QualityRules) -> DataFrame:
-    """One row per check: ``status``, ``finding_count``, ``detail``, and whether the sources are ``safe_to_run``.
-
-    ``FLAGGED`` marks findings that scoring copes with; only ``FAIL`` makes the sources unsafe.
-    """
-    multi_contract_accounts = terms.expansion_summary(sources.contracts, period).select(
-        F.lit(OVERLAPPING).alias("test_name"), F.col("expanded").alias("expected")
-    )
-    everything = union_all([findings, multi_contract_accounts, other_null_ids(sources)])
-
-    def count(check: str, expected: bool = False) -> Column:
-        return F.count_if((F.col("test_name") == check) & (F.col("expected").eqNullSafe(True) == expected))
-
-    def outcome(status: str, findings: Column, detail: str, over: int = 0) -> tuple[Column, Column]:
-        described = F.format_string(f"%d {detail}", findings)
-        return findings > over, F.struct(F.lit(status).alias("status"), findings.alias("finding_count"), described.alias("detail"))
-
-    tolerance = rules.future_row_tolerance
-    outcomes = {
-        ORPHANED: [
-            outcome(FAIL, count(ORPHANED), "usage row(s) of unknown accounts that are not expected strays."),
-            outcome(FLAGGED, count(ORPHANED, expected=True), "usage row(s) of expected stray accounts."),
-        ],
-        OVERLAPPING: [
-            outcome(FAIL, count(OVERLAPPING), "account(s) with several current contracts but no expansion."),
-            outcome(PASS, count(OVERLAPPING, expected=True), "account(s) with several current contracts; all expanded."),
-        ],
-        NEGATIVE: [outcome(FAIL, count(NEGATIVE), "usage row(s) with negative credits.")],
-        FUTURE: [
-            outcome(FAIL, count(FUTURE), f"usage row(s) after {period.end}; only {tolerance} are tolerated.", tolerance),
-            outcome(FLAGGED, count(FUTURE), f"usage row(s) after {period.end}."),
-        ],
-        OUTSIDE_CONTRACT: [outcome(FLAGGED, count(OUTSIDE_CONTRACT), "usage row(s) outside their account's contracts.")],
-        NULL_ID: [outcome(FAIL, count(NULL_ID), "row(s) without an account id.")],
-    }
-    _, nothing_found = outcome(PASS, F.lit(0).cast("long"), "findings.")
-    decided = everything.agg(*(first_match(cases, nothing_found).alias(check) for check, cases in outcomes.items()))
-    any_failed = F.array_contains(F.array(*(F.col(check)["status"] for check in CHECKS)), FAIL)
-    return (
-        decided.withColumn("safe_to_run", ~any_failed)
-        .unpivot("safe_to_run", list(CHECKS), "test_name", "verdict")
-        .select("test_name", "verdict.*", "safe_to_run")
-    )
-
-
-def gate(check_verdicts: DataFrame) -> DataFrame:
-    """One row: how many of the :func:`verdicts` passed, were flagged and failed, and whether scoring may run."""
-    status = F.col("status")
-    return check_verdicts.agg(
-        F.count_if(status == PASS).alias("passed"),
-        F.count_if(status == FLAGGED).alias("flagged"),
-        F.count_if(status == FAIL).alias("failed"),
-        F.bool_and("safe_to_run").alias("safe_to_run"),
-    )
+    results = counts.unpivot([], list(CHECKS), "test_name", "failing_rows")
+    return results.withColumn("passed", F.col("failing_rows") == 0)
 
 
 def clean_usage(usage: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
     """The usage rows that scoring counts: those of listed accounts, dated in the period."""
-    known = join_facts(usage_in_period(usage, period), account_ids(accounts), ["account_id"], "left_semi")
+    known = join_facts(usage_in_period(usage, period), account_ids(accounts), "left_semi", spread_by="usage_date")
     return known.select(*usage.columns)
 
 
@@ -298,8 +244,7 @@ def without_quarantined(sources: Sources, period: Period) -> Sources:
     faultless = F.coalesce(*_usage_faults(period).values()).isNull()
     overlaps = unexplained_overlaps(sources.contracts, period)
     has_account = filled("account_id")
-    return replace(
-        sources,
+    return sources.replace(
         accounts=sources.accounts.where(has_account),
         contracts=sources.contracts.where(has_account).join(overlaps, "contract_id", "left_anti"),
         daily_usage_logs=_with_standing(usage, sources.accounts, sources.contracts, period)

@@ -27,6 +27,11 @@ def running_total(rows: DataFrame, name: str, weight: Column, order: Order, with
     """
     # Range boundaries come from a sample, so they are frozen before two branches depend on them.
     ranges = checkpointed(rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id()))
+    so_far = Window.partitionBy("_range", *within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_range = F.sum(weight).over(so_far)
+    if ranges.rdd.getNumPartitions() <= 1:
+        # Adaptive execution found the rows few enough for one range, so there is nothing to carry.
+        return ranges.coalesce(1).select(*rows.columns, in_range.alias(name))
 
     earlier_ranges = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     piece = F.struct("_range", *within)
@@ -37,13 +42,10 @@ def running_total(rows: DataFrame, name: str, weight: Column, order: Order, with
         .select(piece.alias("_piece"), F.sum("_subtotal").over(earlier_ranges).alias("_carried"))
         .where(filled("_carried"))
     )
-    so_far = (
-        Window.partitionBy("_range", *within).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
     return (
-        ranges.withColumns({"_piece": piece, "_local": F.sum(weight).over(so_far)})
+        ranges.withColumns({"_piece": piece, "_in_range": in_range})
         .join(F.broadcast(carried), "_piece", "left")
-        .select(*rows.columns, (F.col("_local") + or_zero("_carried")).alias(name))
+        .select(*rows.columns, (F.col("_in_range") + or_zero("_carried")).alias(name))
     )
 
 

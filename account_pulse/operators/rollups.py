@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from account_pulse.config import CHURNING, STATUSES, ScoringConfig, Weights
 from account_pulse.functions.choices import translated
-from account_pulse.functions.exact import ratio, rounded_ratio, total
+from account_pulse.functions.exact import ratio, rounded_ratio, total, totals_of
 from account_pulse.functions.scores import LOWEST_PAYOUT, RISK_SCORE, SCORE, payout_pct
 from account_pulse.operators.scoring import with_health
 
@@ -42,8 +42,8 @@ def _arr_at_risk() -> Column:
     return total(F.when(is_at_risk(), F.col("current_arr")))
 
 
-def _book_score(score: str) -> Column:
-    return rounded_ratio(F.sum(F.col(score) * F.col("current_arr")), F.sum("current_arr"), 2).cast(SCORE)
+def _book_score(score: str, arr: str = "current_arr") -> Column:
+    return rounded_ratio(F.sum(F.col(score) * F.col(arr)), F.sum(arr), 2).cast(SCORE)
 
 
 def _per_rep(book: DataFrame, reps: DataFrame, *measures: Column) -> DataFrame:
@@ -91,18 +91,15 @@ def executive_summary(book: DataFrame, reps: DataFrame) -> DataFrame:
         *(F.count_if(F.col("health_status") == status).alias(name) for name, status in status_columns.items()),
     )
     slices = [["month_start", *filters] for filters in ([], ["region"], ["segment"], ["region", "segment"])]
-    sums = ("total_arr", "arr_at_risk", *status_columns)
-    return (
-        per_rep.groupingSets(slices, "month_start", "region", "segment")
-        .agg(
-            translated(F.grouping_id(), _SLICE_LEVELS).alias("slice_level"),
-            F.sum("accounts").alias("total_accounts"),
-            ratio(F.sum("score_sum"), F.sum("accounts")).alias("mean_score"),
-            ratio(F.sum("weighted_sum"), F.sum("total_arr")).alias("weighted_score"),
-            *(F.sum(name).alias(name) for name in sums),
-        )
-        .select("month_start", "slice_level", "region", "segment", "total_accounts", "mean_score", "weighted_score", *sums)
+    summary = per_rep.groupingSets(slices, "month_start", "region", "segment").agg(
+        translated(F.grouping_id(), _SLICE_LEVELS).alias("slice_level"),
+        F.sum("accounts").alias("total_accounts"),
+        ratio(F.sum("score_sum"), F.sum("accounts")).alias("mean_score"),
+        ratio(F.sum("weighted_sum"), F.sum("total_arr")).alias("weighted_score"),
+        *totals_of("total_arr", "arr_at_risk", *status_columns),
     )
+    leading = ("month_start", "slice_level")
+    return summary.select(*leading, *summary.drop(*leading).columns)
 
 
 def compensation_tier(reps: DataFrame) -> DataFrame:
@@ -113,6 +110,24 @@ def compensation_tier(reps: DataFrame) -> DataFrame:
     )
 
 
+def arr_floor_impact(book: DataFrame, reps: DataFrame, floor: int) -> DataFrame:
+    """Each rep's score, pay and risk count now, and if accounts paying less than ``floor`` were left out."""
+    arr, counted = F.col("current_arr"), F.col("current_arr") >= floor
+    return _per_rep(
+        book.withColumn("counted_arr", F.when(counted, arr)),
+        reps.select("csm_id"),
+        F.count_if(~counted).alias("excluded_accounts"),
+        F.count_if(~counted & is_at_risk()).alias("excluded_at_risk"),
+        total(F.when(~counted, arr)).alias("excluded_arr"),
+        _book_score("health_score").alias("current_score"),
+        _book_score("health_score", "counted_arr").alias("proposed_score"),
+    ).select("*", *_both_payouts())
+
+
+def _both_payouts() -> list[Column]:
+    return [payout_pct(F.col(f"{case}_score")).alias(f"{case}_payout_pct") for case in ("current", "proposed")]
+
+
 def weight_change_impact(book: DataFrame, reps: DataFrame, proposed: Weights, config: ScoringConfig) -> DataFrame:
     """Each rep's score and pay under the current and the ``proposed`` weights, in one pass over the book."""
     current = book.withColumnsRenamed({"health_score": "current_score", "health_status": "current_status"})
@@ -126,7 +141,6 @@ def weight_change_impact(book: DataFrame, reps: DataFrame, proposed: Weights, co
         *REP_MONTH,
         "current_score",
         "proposed_score",
-        payout_pct(F.col("current_score")).alias("current_payout_pct"),
-        payout_pct(F.col("proposed_score")).alias("proposed_payout_pct"),
+        *_both_payouts(),
         "accounts_changing_status",
     )

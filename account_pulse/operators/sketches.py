@@ -32,14 +32,16 @@ def active_accounts(clean_usage: DataFrame, period: Period) -> DataFrame:
     The period's estimate is the union of the monthly sketches, so the log is read once.
     """
     labels = F.array(F.date_format("month_start", "yyyy-MM"), F.lit(_label(period)))
+    # The sketch would skip an empty id, but not its hash.
+    sketch = F.hll_sketch_agg(F.xxhash64("account_id"), _REGISTER_BITS)
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
         clean_usage.where(filled("product_id"))
         .groupBy("product_id", month_of("usage_date").alias("month_start"))
-        # The sketch would skip an empty id, but not its hash.
-        .agg(F.count("*").alias("usage_rows"), F.hll_sketch_agg(F.xxhash64("account_id"), _REGISTER_BITS).alias("sketch"))
+        .agg(F.count("*").alias("usage_rows"), sketch.alias("sketch"))
         .withColumn("period_label", F.explode(labels))
         .groupBy("product_id", "period_label")
-        .agg(F.sum("usage_rows").alias("usage_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active_accounts"))
+        .agg(F.sum("usage_rows").alias("usage_rows"), estimate.alias("active_accounts"))
     )
 
 

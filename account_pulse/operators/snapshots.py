@@ -11,11 +11,11 @@ from account_pulse.config import DEFAULT_SEED, NOMINAL_MONTH_DAYS, Period
 from account_pulse.functions import bitsets
 from account_pulse.functions.choices import banded, filled
 from account_pulse.functions.dates import day_at, day_index, in_period, month_of
-from account_pulse.functions.exact import or_zero, ratio, rounded_count_ratio, total
+from account_pulse.functions.exact import ratio, rounded_count_ratio, total
 from account_pulse.functions.scores import PERCENT, color_points
-from account_pulse.operators.joins import account_ids, join_aggregates, union_all
+from account_pulse.operators.joins import account_ids, union_all
 from account_pulse.operators.partitioning import spread
-from account_pulse.operators.usage import CREDITS
+from account_pulse.operators.usage import CREDITS, usage_in_period
 
 SNAPSHOTS_PER_ACCOUNT = 50
 
@@ -63,7 +63,8 @@ def sampled_days(period: Period, size: int = SNAPSHOTS_PER_ACCOUNT, seed: int =
 
 def sample_snapshot_dates(accounts: DataFrame, days: Column) -> DataFrame:
     """One row per listed account and each of its :func:`sampled_days`, numbered by ``sample_no``."""
-    drawn = spread(account_ids(accounts), "account_id").select("*", F.posexplode(days).alias("sample_no", "snapshot_date"))
+    listed = spread(account_ids(accounts), "account_id")
+    drawn = listed.select("account_id", F.posexplode(days).alias("sample_no", "snapshot_date"))
     return drawn.withColumn("sample_no", F.col("sample_no").cast("long") + 1)
 
 
@@ -105,25 +106,30 @@ def _commitments(accounts: DataFrame, contracts: DataFrame) -> DataFrame:
         union_all([accounts.select("account_id", F.lit(True).alias("listed")), committed])
         .where(filled("account_id"))
         .groupBy("account_id")
-        .agg(F.max("listed").alias("listed"), F.coalesce(F.max("commitment"), F.lit(DEFAULT_COMMITMENT)).alias("commitment"))
+        .agg(F.max("listed").alias("listed"), F.max("commitment").alias("commitment"))
+        .fillna({"commitment": DEFAULT_COMMITMENT})
         .where("listed")
     )
 
 
-def reconcile(snapshots: DataFrame, daily: DataFrame, period: Period, tolerance: Decimal = METER_TOLERANCE) -> DataFrame:
+def reconcile(
+    snapshots: DataFrame, usage: DataFrame, period: Period, tolerance: Decimal = METER_TOLERANCE
+) -> DataFrame:
     """Per account, the snapshots' meter against the log on the days that have a reading.
 
-    Of several readings of one day the largest counts.
+    Of several readings of one day the largest counts. Both tables meet in one aggregation by account
+    and day, which spares the log the sort of a join.
     """
-    readings = (
-        snapshots.where(filled("account_id", CREDITS) & in_period("snapshot_date", period))
-        .groupBy(_ACCOUNT_DAY)
-        .agg(F.max(CREDITS).alias("reading"))
+    readings = snapshots.select(
+        "account_id", F.col("snapshot_date").alias("usage_date"), F.col(CREDITS).alias("reading")
     )
     difference = F.abs(F.col("snapshot_credits") - F.col("logged_credits"))
     logged = F.abs("logged_credits")
     return (
-        join_aggregates(readings, daily.withColumnRenamed("usage_date", "snapshot_date"), _ACCOUNT_DAY)
+        usage_in_period(union_all([readings, usage]), period)
+        .groupBy("account_id", "usage_date")
+        .agg(F.max("reading").alias("reading"), F.sum(CREDITS).alias("credits"))
+        .where(filled("reading"))
         .groupBy("account_id")
         .agg(
             F.count("*").alias("compared_days"),

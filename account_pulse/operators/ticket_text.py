@@ -17,9 +17,15 @@ from pyspark.sql import functions as F
 
 from account_pulse.config import Period
 from account_pulse.functions.choices import first_match, translated
-from account_pulse.functions.exact import or_zero, ratio
+from account_pulse.functions.exact import or_zero, ratio, zero_filled
 from account_pulse.operators.joins import ACCOUNT_MONTH, join_aggregates
-from account_pulse.operators.signals import PRIORITY_WEIGHTS, TICKET_BASELINE, load_score, months_open, open_at_month_end
+from account_pulse.operators.signals import (
+    PRIORITY_WEIGHTS,
+    TICKET_BASELINE,
+    load_score,
+    months_open,
+    open_at_month_end,
+)
 
 
 @dataclass(frozen=True)
@@ -101,13 +107,14 @@ def with_text_signals(tickets: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) ->
     kinds = ("negative", "positive", "urgent", "relaxed", "churn", "recurring")
     found = F.transform(F.array_distinct(F.concat(*kinds)), lambda cue: F.translate(F.trim(cue), "_", " "))
     negative, positive, urgent, relaxed, churn, recurring = (F.size(kind) for kind in kinds)
+    balance = positive - negative
     return (
         tickets.withColumn("ticket_text", _words(F.coalesce("ticket_text", F.lit("")), lexicon))
         .withColumns({kind: _cues(F.col("ticket_text"), getattr(lexicon, kind), lexicon) for kind in kinds})
         .withColumns(
             {
-                "sentiment_score": or_zero(ratio(positive - negative, positive + negative)),
-                "sentiment": first_match([(negative > positive, "negative"), (positive > negative, "positive")], "neutral"),
+                "sentiment_score": or_zero(ratio(balance, positive + negative)),
+                "sentiment": first_match([(balance < 0, "negative"), (balance > 0, "positive")], "neutral"),
                 "urgency": first_match([(urgent > relaxed, "high"), (relaxed > urgent, "low")], "normal"),
                 "churn_language": churn > 0,
                 "recurring_issue": recurring > 0,
@@ -141,7 +148,7 @@ def text_adjusted_stability(
     by_wording = reduce(add, (F.col(signal) * weight for signal, weight in SIGNAL_WEIGHTS.items()))
     return (
         join_aggregates(active, counts)
-        .select(*ACCOUNT_MONTH, *(or_zero(name).alias(name) for name in counts.columns if name not in ACCOUNT_MONTH))
+        .select(*ACCOUNT_MONTH, *zero_filled(*counts.drop(*ACCOUNT_MONTH).columns))
         .withColumns(
             {
                 "stability_score": load_score(by_priority, baseline),

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from account_pulse.config import AT_RISK, HEALTHY, MONITOR, Period, StatusBands
-from account_pulse.functions.choices import filled
+from account_pulse.functions.choices import filled, translated
 from account_pulse.functions.dates import month_of, months_ending_within, week_of
 from account_pulse.functions.exact import or_zero, ratio
+from account_pulse.functions.scores import status_worsened
+from account_pulse.operators.interventions import with_previous_month
 from account_pulse.operators.joins import ACCOUNT_MONTH, join_as_of
 from account_pulse.operators.rollups import REP_MONTH, is_at_risk
 from account_pulse.operators.scoring import DIMENSION_SCORES, HEALTH
@@ -29,6 +31,9 @@ RENEWAL_LEAD_DAYS = 90
 # A rep who inherits a book is judged by its change over this many days.
 INHERITANCE_DAYS = 180
 
+# What a rep can do about a score, from the weakest response to the strongest.
+RESPONSES = ("dismissed", "acted", "escalated")
+
 
 def inherited_book_delta(
     rep_scores: DataFrame, reps: DataFrame, assignments: DataFrame, period: Period, days: int = INHERITANCE_DAYS
@@ -78,7 +83,8 @@ def expert_disagreement(scores: DataFrame, reviews: DataFrame) -> DataFrame:
             F.count_if(expert & ~score).alias("expert_only"),
             F.count_if(score & ~expert).alias("score_only"),
         )
-        .withColumns({"disagreement_rate": differing / reviewed, "meets_target": differing < reviewed * F.lit(MAX_DISAGREEMENT)})
+        .withColumn("disagreement_rate", differing / reviewed)
+        .withColumn("meets_target", differing < reviewed * F.lit(MAX_DISAGREEMENT))
     )
 
 
@@ -167,6 +173,33 @@ def time_to_intervention(transitions: DataFrame, actions: DataFrame) -> DataFram
     )
 
 
+def action_outcomes(point_in_time: DataFrame, actions: DataFrame) -> DataFrame:
+    """How accounts moved from one month end to the next, by their status and the reps' ``response`` in between.
+
+    The response is the strongest action logged in the second month, or ``none``. Reps choose where to
+    act, so the differences describe what happened and do not prove an effect.
+    """
+    strength = translated(F.col("action_type"), {response: rank for rank, response in enumerate(RESPONSES)})
+    responses = (
+        actions.where(filled("account_id", "action_date"))
+        .groupBy("account_id", month_of("action_date").alias("month_start"))
+        .agg(F.max(strength).alias("strength"))
+    )
+    before, after = F.col("previous_status"), F.col("health_status")
+    return (
+        with_previous_month(point_in_time)
+        .where(F.add_months("previous_month", 1) == F.col("month_start"))
+        .join(responses, ACCOUNT_MONTH, "left")
+        .groupBy(before, translated(F.col("strength"), dict(enumerate(RESPONSES)), "none").alias("response"))
+        .agg(
+            F.count("*").alias("account_months"),
+            ratio(F.sum(F.col("health_score") - F.col("previous_score")), F.count("*")).alias("mean_score_change"),
+            F.count_if(status_worsened(after, before)).alias("improved"),
+            F.count_if(status_worsened(before, after)).alias("worsened"),
+        )
+    )
+
+
 def rep_adoption(reps: DataFrame, actions: DataFrame, period: Period) -> DataFrame:
     """For every week that touches the period, the share of the listed reps who logged an action."""
     first_week, last_week = week_of(F.lit(period.start)), week_of(F.lit(period.end))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from account_pulse.config import AT_RISK, CHURNING, CRITICAL
-from account_pulse.functions.exact import or_zero, rounded_ratio, total
+from account_pulse.functions.exact import or_zero, rounded_ratio, total, totals_of
 from account_pulse.operators.joins import union_all, unique_accounts
 from account_pulse.operators.ranking import number_rows, number_statuses
 from account_pulse.operators.rollups import is_at_risk
@@ -102,7 +102,7 @@ def portfolio_kpis(scores: DataFrame) -> DataFrame:
 def regional_summary(reps: DataFrame) -> DataFrame:
     """Per region, the unweighted mean of its rep scores and its totals, numbered from the best."""
     sums = ("total_arr", "arr_at_risk", "accounts_at_risk", "upsell_opportunities")
-    regions = reps.groupBy(_MONTH, "region").agg(_mean_score().alias("avg_score"), *(F.sum(name).alias(name) for name in sums))
+    regions = reps.groupBy(_MONTH, "region").agg(_mean_score().alias("avg_score"), *totals_of(*sums))
     numbered = number_rows(regions, _POSITION, [F.desc("avg_score"), F.asc_nulls_last("region")], within=[_MONTH])
     return numbered.select(_POSITION, *regions.columns)
 

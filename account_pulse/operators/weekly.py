@@ -9,18 +9,19 @@ from __future__ import annotations
 from datetime import date, timedelta
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from account_pulse.config import NOMINAL_MONTH_DAYS, Period, ScoringConfig
 from account_pulse.functions import bitsets, regression, scores
 from account_pulse.functions.choices import filled
 from account_pulse.functions.exact import or_zero, rounded_count_ratio, total
-from account_pulse.operators.contracts import baseline_terms
+from account_pulse.operators.contracts import baseline_terms, current_contracts
 from account_pulse.operators.joins import join_facts, union_all, unique_accounts
 from account_pulse.operators.scoring import DIMENSION_SCORES, HEALTH, with_health
 from account_pulse.operators.usage import CREDITS
 from account_pulse.sources.tables import Sources
+from account_pulse.sources.workspace import checkpointed
 
 # The accounts that are scored weekly: those of this segment's reps, in weeks with at least this ARR.
 ENTERPRISE = "Enterprise"
@@ -51,6 +52,19 @@ class _Weeks:
         return dated.withColumn("week", self.number(day))
 
 
+def _watch_list(sources: Sources, period: Period, segment: str, min_arr: int) -> DataFrame:
+    """The accounts of the segment's reps whose contracts, if all were active at once, would reach ``min_arr``."""
+    large = (
+        current_contracts(sources.contracts, period)
+        .groupBy("account_id")
+        .agg(F.sum(F.greatest("annual_commit_dollars", F.lit(0))).alias("most_arr"))
+        .where(F.col("most_arr") >= min_arr)
+    )
+    candidates = unique_accounts(sources.accounts, "rep_id").join(large, "account_id", "left_semi")
+    reps = sources.csm_reps.where(F.col("segment") == segment).select(F.col("csm_id").alias("rep_id"))
+    return checkpointed(join_facts(candidates, reps, "left_semi", spread_by="account_id", keys=["rep_id"]))
+
+
 def _weekly_facts(sources: Sources, watched: DataFrame, weeks: _Weeks) -> DataFrame:
     """One row per watched account and week with any contract, usage or snapshot."""
     first_day = F.greatest("start_date", F.lit(weeks.start))
@@ -61,10 +75,11 @@ def _weekly_facts(sources: Sources, watched: DataFrame, weeks: _Weeks) -> DataFr
         .groupBy(_ACCOUNT_WEEK)
         .agg(*baseline_terms())
     )
+    weekdays_used = F.bit_or(bitsets.bit(F.weekday("usage_date")))
     used = (
         weeks.within(sources.daily_usage_logs, "usage_date")
         .groupBy(_ACCOUNT_WEEK)
-        .agg(total(CREDITS).alias("credits"), F.bit_count(F.bit_or(bitsets.bit(F.weekday("usage_date")))).alias("active_days"))
+        .agg(total(CREDITS).alias("credits"), F.bit_count(weekdays_used).alias("active_days"))
     )
     observed = (
         weeks.within(sources.health_snapshots, "snapshot_date")
@@ -77,32 +92,36 @@ def _weekly_facts(sources: Sources, watched: DataFrame, weeks: _Weeks) -> DataFr
     return facts.repartition("account_id").groupBy(_ACCOUNT_WEEK).agg(*measures)
 
 
-def _last(weeks: int) -> WindowSpec:
-    return Window.partitionBy("account_id").orderBy("week").rangeBetween(1 - weeks, 0)
+def _sum_of_last(weeks: int, value: Column) -> Column:
+    """The difference of two running totals, as Spark adds up a sliding frame afresh for every row."""
+
+    def until(week: int) -> Column:
+        so_far = Window.partitionBy("account_id").orderBy("week").rangeBetween(Window.unboundedPreceding, week)
+        return or_zero(F.sum(value).over(so_far))
+
+    return until(0) - until(-weeks)
 
 
 def _with_trailing_sums(facts: DataFrame) -> DataFrame:
     """Sum the facts over the score's weeks, and fit a line to the weekly credits of the trend's weeks."""
-    x, y = F.when(filled("credits"), F.col("week")), F.col("credits")
-    line_sums = (F.count(x), F.sum(x), F.sum(x * x), F.sum(y), F.sum(x * y))
+    point, y = filled("credits").cast("int"), F.col("credits")
+    x = point * F.col("week")
+    line_terms = dict(zip(regression.LINE_SUMS, (point, x, x * x, y, x * y)))
+    line_sums = {name: _sum_of_last(TREND_WEEKS, term) for name, term in line_terms.items()}
     recent = ("credits", "active_days", "color_points", "snapshots")
-    return facts.withColumns(
-        {
-            **{name: aggregate.over(_last(TREND_WEEKS)) for name, aggregate in zip(regression.LINE_SUMS, line_sums)},
-            **{name: or_zero(F.sum(name).over(_last(SCORE_WEEKS))) for name in recent},
-        }
-    )
+    return facts.withColumns(line_sums | {name: _sum_of_last(SCORE_WEEKS, F.col(name)) for name in recent})
 
 
-def weekly_scores(sources: Sources, config: ScoringConfig, segment: str = ENTERPRISE, min_arr: int = MIN_ARR) -> DataFrame:
+def weekly_scores(
+    sources: Sources, config: ScoringConfig, segment: str = ENTERPRISE, min_arr: int = MIN_ARR
+) -> DataFrame:
     """Score each whole week in which an account of the ``segment`` has at least ``min_arr`` under contract.
 
     ``early_warning`` marks a worse status or a sharp ``score_change`` since the previous scored week.
     The trend is neutral until two weeks have usage.
     """
     weeks = _Weeks(config.period)
-    segment_reps = sources.csm_reps.where(F.col("segment") == segment).select(F.col("csm_id").alias("rep_id"))
-    watched = join_facts(unique_accounts(sources.accounts, "rep_id"), segment_reps, ["rep_id"], "left_semi")
+    watched = _watch_list(sources, config.period, segment, min_arr)
 
     days = F.least(F.col("week") + 1, F.lit(SCORE_WEEKS)) * 7
     credits = F.col("credits") * NOMINAL_MONTH_DAYS

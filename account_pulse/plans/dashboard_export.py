@@ -15,6 +15,7 @@ from account_pulse.operators.contracts import largest_contract_arr
 from account_pulse.operators.joins import union_all
 from account_pulse.operators.scoring import ACCOUNT_SCORE_COLUMNS
 from account_pulse.plans.scoring import ScoringPlan
+from account_pulse.sources.concurrency import for_each_table
 from account_pulse.sources.json_files import write_records
 from account_pulse.sources.tables import Sources
 from account_pulse.sources.workspace import checkpointed
@@ -35,7 +36,7 @@ def export_dashboard(
         "rep_leaderboard": views.rep_leaderboard(rep_scores).orderBy(_MONTH, "list_position"),
         "portfolio_by_status": views.portfolio_by_status(account_scores).orderBy(_MONTH, "list_position"),
     }
-    return {name: write_records(rows, folder, name, partition_by=_MONTH) for name, rows in ordered.items()}
+    return for_each_table(ordered, lambda name, rows: write_records(rows, folder, name, partition_by=_MONTH))
 
 
 def score_and_export(sources: Sources, folder: str, config: ScoringConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
@@ -55,5 +56,9 @@ def export_manifest(exported: dict[str, DataFrame]) -> DataFrame:
     return (
         union_all(per_record(name, rows) for name, rows in exported.items())
         .groupBy("view_name", _MONTH)
-        .agg(F.count("*").alias("record_count"), total("score").alias("score_total"), F.sum("nulls").alias("null_fields"))
+        .agg(
+            F.count("*").alias("record_count"),
+            total("score").alias("score_total"),
+            F.sum("nulls").alias("null_fields"),
+        )
     )

@@ -12,15 +12,25 @@ from account_pulse.operators import profiles, rollups
 from account_pulse.operators.joins import ACCOUNT_MONTH
 from account_pulse.operators.scoring import DIMENSION_SCORES, FLAGS, HEALTH
 from account_pulse.plans.audits import CountedPlan
+from account_pulse.sources.concurrency import for_each_table
 from account_pulse.sources.csv_files import STANDARD_LAYOUT, CsvLayout, read_csv_sources, write_csv
 from account_pulse.sources.json_files import write_document
-from account_pulse.sources.workspace import cached
+from account_pulse.sources.workspace import checkpointed
 
 FILE_RUN_CONFIG = ScoringConfig(trend="daily", anomaly="forest")
 
 REPORT_FILE = "scoring_report.json"
 
-_COLUMNS = (*ACCOUNT_MONTH, *HEALTH, *DIMENSION_SCORES, "raw_trend_score", *FLAGS, "consumption_ratio", "industry", "rep_id")
+_COLUMNS = (
+    *ACCOUNT_MONTH,
+    *HEALTH,
+    *DIMENSION_SCORES,
+    "raw_trend_score",
+    *FLAGS,
+    "consumption_ratio",
+    "industry",
+    "rep_id",
+)
 
 
 @dataclass(frozen=True)
@@ -45,15 +55,29 @@ def run_file_scoring(
     """
     sources = read_csv_sources(spark, input_folder, layout)
     plan = CountedPlan(sources, config)
-    with cached(plan.book.select(*_COLUMNS, "current_arr")) as book:
-        account_scores = write_csv(book.drop("current_arr"), output_folder, "account_scores_monthly")
-        rep_scores = write_csv(rollups.rep_scores(book, sources.csm_reps), output_folder, "rep_scores_monthly")
-        row_counts = plan.row_counts(account_scores_monthly=book, rep_scores_monthly=rep_scores)
-        report = {
-            "row_counts": dict(row_counts.collect()),
-            "status_shares": [row.asDict() for row in sorted(profiles.status_distribution(book).collect())],
-            "low_consumption_statuses": dict(sorted(profiles.low_consumption_status(book).collect())),
-            "profile": profiles.score_profile(book, plan.engagement_trend, rep_scores).first().asDict(),
-        }
+    book = checkpointed(plan.book.select(*_COLUMNS, "current_arr"))
+    outputs = {
+        "account_scores_monthly": book.drop("current_arr"),
+        "rep_scores_monthly": rollups.rep_scores(book, sources.csm_reps),
+    }
+    written = for_each_table(outputs, lambda name, rows: write_csv(rows, output_folder, name))
+    report = _report(plan, book, written["rep_scores_monthly"])
     write_document(spark, f"{output_folder}/{REPORT_FILE}", report)
-    return FileRun(account_scores, rep_scores, report)
+    return FileRun(written["account_scores_monthly"], written["rep_scores_monthly"], report)
+
+
+def _report(plan: CountedPlan, book: DataFrame, rep_scores: DataFrame) -> dict[str, Any]:
+    sections = {
+        "row_counts": plan.row_counts(account_scores_monthly=book, rep_scores_monthly=rep_scores),
+        "status_shares": profiles.status_distribution(book),
+        "low_consumption_statuses": profiles.low_consumption_status(book),
+        "profile": profiles.score_profile(book, plan.engagement_trend, rep_scores),
+    }
+    # No section has more than a dozen rows.
+    rows = for_each_table(sections, lambda _, section: sorted(section.collect()))
+    return {
+        "row_counts": dict(rows["row_counts"]),
+        "status_shares": [share.asDict() for share in rows["status_shares"]],
+        "low_consumption_statuses": dict(rows["low_consumption_statuses"]),
+        "profile": rows["profile"][0].asDict(),
+    }

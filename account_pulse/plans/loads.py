@@ -40,7 +40,8 @@ def ingest_usage_lines(lines: DataFrame, output_folder: str) -> IngestedLines:
     """Parse raw usage lines into the tables ``usage_records`` and ``rejected_lines``. No line stops the load."""
     is_ok = F.col("outcome") == OK
     with cached(parse_lines(lines).withColumn("line_text", F.when(~is_ok, F.col("line_text")))) as parsed:
+        records = parsed.where(is_ok).select(*_LINE_KEY, *USAGE_COLUMNS)
+        rejects = parsed.where(~is_ok).select(*_LINE_KEY, "outcome", "line_text")
         return IngestedLines(
-            write_table(parsed.where(is_ok).select(*_LINE_KEY, *USAGE_COLUMNS), output_folder, "usage_records"),
-            write_table(parsed.where(~is_ok).select(*_LINE_KEY, "outcome", "line_text"), output_folder, "rejected_lines"),
+            write_table(records, output_folder, "usage_records"), write_table(rejects, output_folder, "rejected_lines")
         )

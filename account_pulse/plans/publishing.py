@@ -74,7 +74,8 @@ class ScoreStore:
     def publish(self, sources: Sources, config: ScoringConfig = DEFAULT_CONFIG) -> Release:
         """Score the sources and replace everything that was published."""
         number = len(self.releases())
-        self._usage_totals.replace(needed_totals(usage.monthly_totals(sources.daily_usage_logs, config.period), config), number)
+        totals = usage.monthly_totals(sources.daily_usage_logs, config.period)
+        self._usage_totals.replace(needed_totals(totals, config), number)
         plan = ScoringPlan(sources, config, usage_totals=self._usage_totals.read())
         self._book.replace(plan.book.select(*_BOOK_COLUMNS), number)
         self._rep_scores.replace(rollups.rep_scores(self._book.read(), sources.csm_reps), number)
@@ -131,7 +132,7 @@ class QualityGateError(RuntimeError):
     """A quality check failed, so nothing was scored. ``run`` holds the verdicts and the quarantine log."""
 
     def __init__(self, run: QualityRun) -> None:
-        super().__init__(f"scoring halted by {', '.join(run.failed_checks)}")
+        super().__init__(f"scoring halted by {', '.join(run.verdicts.failed_checks)}")
         self.run = run
 
 
@@ -148,7 +149,7 @@ def run_gated_scoring(
     :class:`QualityGateError` and leaves the published scores as they were.
     """
     run = run_quality_suite(sources, f"{folder}/quality", run_at, config.period, rules)
-    if run.failed_checks:
+    if run.verdicts.failed_checks:
         raise QualityGateError(run)
     ScoreStore(sources.accounts.sparkSession, folder).publish(sources, config)
     return run

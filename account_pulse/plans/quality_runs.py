@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from account_pulse.config import DEFAULT_RULES, REPORTING_YEAR, Period, QualityRules
 from account_pulse.operators import quality
+from account_pulse.operators.verdicts import Verdicts, judge
 from account_pulse.sources.csv_files import STANDARD_LAYOUT, CsvLayout, read_csv_sources, write_csv
 from account_pulse.sources.json_files import write_document
 from account_pulse.sources.tables import Sources, write_table
@@ -24,14 +25,10 @@ FAILURES_TABLE = "assertion_failures"
 class QualityRun:
     """What a run of the suite found: the six verdicts, the written quarantine log and the written report."""
 
-    verdicts: DataFrame
+    verdicts: Verdicts
     quarantine: DataFrame
     report: dict[str, Any]
 
-    @property
-    def failed_checks(self) -> list[str]:
-        return [verdict["test"] for verdict in self.report["tests"] if verdict["status"] == quality.FAIL]
-
 
 def write_quarantine_log(
     sources: Sources, output_folder: str, period: Period = REPORTING_YEAR, rules: QualityRules = DEFAULT_RULES
@@ -51,20 +48,9 @@ def run_quality_suite(
     """Run all six checks, and replace the quarantine log and the JSON report in ``output_folder``."""
     findings = checkpointed(quality.usage_findings(sources, period, rules))
     quarantine = write_csv(quality.quarantine(findings, sources.contracts, period), output_folder, QUARANTINE_LOG)
-    verdicts = checkpointed(quality.verdicts(findings, sources, period, rules))
-
-    rows = sorted(verdicts.collect(), key=lambda row: quality.CHECKS.index(row.test_name))
-    statuses = [row.status for row in rows]
-    timestamp = run_at.isoformat()
-    report = {
-        "run_timestamp": timestamp,
-        "summary": {status.lower(): statuses.count(status) for status in (quality.PASS, quality.FLAGGED, quality.FAIL)},
-        "tests": [
-            {"test": row.test_name, "status": row.status, "count": row.finding_count, "detail": row.detail, "timestamp": timestamp}
-            for row in rows
-        ],
-    }
-    write_document(verdicts.sparkSession, f"{output_folder}/{REPORT_FILE}", report)
+    verdicts = judge(findings, sources, period, rules)
+    report = verdicts.as_report(run_at)
+    write_document(findings.sparkSession, f"{output_folder}/{REPORT_FILE}", report)
     return QualityRun(verdicts, quarantine, report)
 
 

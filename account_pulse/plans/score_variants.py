@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,7 +81,8 @@ def strict_cleaning_impact(sources: Sources, config: ScoringConfig = DEFAULT_CON
     affected = account_ids(totals.where(~F.col("kept")))
     totals = totals.join(affected, "account_id", "left_semi")
 
-    affected_sources = replace(sources, contracts=join_facts(sources.contracts, affected, ["account_id"], "left_semi"))
+    their_contracts = join_facts(sources.contracts, affected, "left_semi", spread_by="contract_id")
+    affected_sources = sources.replace(contracts=their_contracts)
     standard = ScoringPlan(affected_sources, config, usage_totals=usage.merged_totals(totals)).book
     both = rescore(
         standard.withColumnsRenamed({"health_score": "standard_score", "health_status": "standard_status"}),
@@ -91,4 +90,6 @@ def strict_cleaning_impact(sources: Sources, config: ScoringConfig = DEFAULT_CON
         config,
     ).withColumnsRenamed({"health_score": "strict_score", "health_status": "strict_status"})
     moved = (F.col("standard_score") != F.col("strict_score")) | (F.col("standard_status") != F.col("strict_status"))
-    return both.where(moved).select(*ACCOUNT_MONTH, "standard_score", "strict_score", "standard_status", "strict_status")
+    return both.where(moved).select(
+        *ACCOUNT_MONTH, "standard_score", "strict_score", "standard_status", "strict_status"
+    )

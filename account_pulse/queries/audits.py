@@ -45,7 +45,9 @@ def low_consumption_status(spark: SparkSession, data_dir: str, config: ScoringCo
 
 
 @report
-def approx_portfolio_percentiles(spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+def approx_portfolio_percentiles(
+    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Estimated monthly percentiles of score, consumption ratio and revenue, for setting relative bars."""
     return sketches.portfolio_percentiles(ScoringPlan(read_sources(spark, data_dir), config).book)
 
@@ -62,7 +64,8 @@ def high_value_shelfware(spark: SparkSession, data_dir: str, period: Period = RE
     """The months in which an unused account pays more than the portfolio's median account."""
     sources = read_sources(spark, data_dir)
     portfolio = of_known_accounts(contracts.active_contracts(sources.contracts, period), sources.accounts)
-    return cohorts.high_value_shelfware(portfolio, cohorts.shelfware(_lifetime_shape(sources, period), sources.accounts))
+    unused = cohorts.shelfware(_lifetime_shape(sources, period), sources.accounts)
+    return cohorts.high_value_shelfware(portfolio, unused)
 
 
 @report

@@ -16,7 +16,8 @@ SQL_FOLDER = Path(__file__).with_name("sql")
 def reports() -> dict[str, Callable[..., DataFrame]]:
     """Every report function under its own name."""
     modules = (scores, quality, dashboard, audits, contracts, usage, signals, outcomes)
-    return {name: member for module in modules for name, member in vars(module).items() if getattr(member, "is_report", False)}
+    members = (member for module in modules for member in vars(module).values())
+    return {member.__name__: member for member in members if getattr(member, "is_report", False)}
 
 
 def defining_sql(name: str, folders: Sequence[Path] = (SQL_FOLDER,)) -> str:

@@ -50,10 +50,11 @@ def health_narratives(spark: SparkSession, data_dir: str, config: ScoringConfig
 
 @report
 def inherited_book_delta(spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
-    """How a book's score changed in a rep's first 180 days with it, so that nobody is blamed for what they took over."""
+    """How a book's score changed in a rep's first 180 days with it, which is fairer than its inherited level."""
     sources = read_sources(spark, data_dir)
     assignments = read_source(spark, data_dir, "book_assignments")
-    return validation.inherited_book_delta(ScoringPlan(sources, config).rep_scores, sources.csm_reps, assignments, config.period)
+    rep_scores = ScoringPlan(sources, config).rep_scores
+    return validation.inherited_book_delta(rep_scores, sources.csm_reps, assignments, config.period)
 
 
 @report
@@ -90,6 +91,13 @@ def time_to_intervention(spark: SparkSession, data_dir: str, config: ScoringConf
     return validation.time_to_intervention(transitions, read_source(spark, data_dir, "csm_actions"))
 
 
+@report
+def action_outcomes(spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How scores moved in the month after reps escalated, acted on, dismissed or ignored each status."""
+    scores = point_in_time_scores(read_sources(spark, data_dir), config)
+    return validation.action_outcomes(scores, read_source(spark, data_dir, "csm_actions"))
+
+
 @report
 def rep_adoption(spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR) -> DataFrame:
     """The share of reps who log an action in each week; the target is 70%."""
@@ -112,6 +120,8 @@ def calibration_backtest(
 
 
 @report
-def calibrate_healthy_threshold(spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+def calibrate_healthy_threshold(
+    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """How well each score from 0 to 100 separates renewed from lost accounts, to confirm or move the healthy bar."""
     return calibration.healthy_thresholds(_labelled(spark, data_dir, config))

@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from account_pulse.config import DEFAULT_RULES, REPORTING_YEAR, Period, QualityRules
-from account_pulse.operators import integrity, quality
+from account_pulse.operators import integrity, quality, verdicts
 from account_pulse.plans import quality_runs
 from account_pulse.queries.report import report
 from account_pulse.sources.tables import read_source, read_sources
 from account_pulse.sources.workspace import new_folder
 
 
+def _verdicts(spark: SparkSession, data_dir: str, period: Period, rules: QualityRules) -> verdicts.Verdicts:
+    sources = read_sources(spark, data_dir)
+    return verdicts.judge(quality.usage_findings(sources, period, rules), sources, period, rules)
+
+
 @report
 def dq_orphaned_usage(spark: SparkSession, data_dir: str, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """Usage of account ids that are not in the account list, telling expected strays from the others."""
@@ -53,7 +58,7 @@ def dq_usage_outside_contract(spark: SparkSession, data_dir: str, period: Period
 @report
 def dq_null_account_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows without an account id in the account list, the contracts, the usage and the snapshots."""
-    return quality.null_account_ids(read_sources(spark, data_dir).by_name())
+    return quality.null_account_ids(read_sources(spark, data_dir))
 
 
 @report
@@ -87,8 +92,7 @@ def dq_verdicts(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR, rules: QualityRules = DEFAULT_RULES
 ) -> DataFrame:
     """The verdict of each of the six checks on the stored sources, as a dry run that writes nothing."""
-    sources = read_sources(spark, data_dir)
-    return quality.verdicts(quality.usage_findings(sources, period, rules), sources, period, rules)
+    return _verdicts(spark, data_dir, period, rules).as_table(spark)
 
 
 @report
@@ -96,7 +100,7 @@ def dq_gate(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR, rules: QualityRules = DEFAULT_RULES
 ) -> DataFrame:
     """Whether the stored sources are safe to score, with the number of checks that passed, flagged and failed."""
-    return quality.gate(dq_verdicts(spark, data_dir, period, rules))
+    return _verdicts(spark, data_dir, period, rules).gate(spark)
 
 
 @report

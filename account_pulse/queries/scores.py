@@ -17,6 +17,9 @@ from account_pulse.sources.workspace import new_folder
 # A proposal that doubles the weight of the trend.
 TREND_HEAVY_WEIGHTS = Weights(Decimal("0.20"), Decimal("0.20"), Decimal("0.15"), Decimal("0.15"), Decimal("0.30"))
 
+# A proposal for the least revenue at which an account counts towards its rep's score.
+PROPOSED_ARR_FLOOR = 250_000
+
 
 @report
 def active_contracts_monthly(spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -91,6 +94,15 @@ def weight_change_impact(
     return rollups.weight_change_impact(ScoringPlan(sources, config).book, sources.csm_reps, proposed, config)
 
 
+@report
+def arr_floor_impact(
+    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT_CONFIG, floor: int = PROPOSED_ARR_FLOOR
+) -> DataFrame:
+    """How leaving small accounts out of the rollup would move each rep's score and pay, and what risk it would hide."""
+    sources = read_sources(spark, data_dir)
+    return rollups.arr_floor_impact(ScoringPlan(sources, config).book, sources.csm_reps, floor)
+
+
 @report
 def point_in_time_scores(spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Monthly account scores that use nothing from after the month, for backtests and calibration."""

@@ -22,7 +22,8 @@ def _tickets_to_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_trend(spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR) -> DataFrame:
     """Each known account's usage trend fitted to its individual log rows, as the file-based run scores it."""
     sources = read_sources(spark, data_dir)
-    return of_known_accounts(trend.daily_trend(usage.monthly_totals(sources.daily_usage_logs, period)), sources.accounts)
+    totals = usage.monthly_totals(sources.daily_usage_logs, period)
+    return of_known_accounts(trend.daily_trend(totals), sources.accounts)
 
 
 @report
@@ -32,7 +33,8 @@ def trailing_trend(
     """The usage trend of each contracted month from the 120 days up to its end, so without looking ahead."""
     sources = read_sources(spark, data_dir)
     trailing = trend.trailing_usage(sources.daily_usage_logs, period, window_days)
-    return of_known_accounts(trend.trailing_trend(active_contracts(sources.contracts, period), trailing), sources.accounts)
+    active = active_contracts(sources.contracts, period)
+    return of_known_accounts(trend.trailing_trend(active, trailing), sources.accounts)
 
 
 @report
@@ -48,7 +50,8 @@ def trend_method_comparison(spark: SparkSession, data_dir: str, period: Period =
 def anomaly_features(spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR) -> DataFrame:
     """The four features of each known account's monthly usage from which the anomaly model learns."""
     sources = read_sources(spark, data_dir)
-    return of_known_accounts(anomaly.monthly_features(usage.monthly_totals(sources.daily_usage_logs, period)), sources.accounts)
+    totals = usage.monthly_totals(sources.daily_usage_logs, period)
+    return of_known_accounts(anomaly.monthly_features(totals), sources.accounts)
 
 
 @report
@@ -92,7 +95,8 @@ def product_deployment(spark: SparkSession, data_dir: str, period: Period = REPO
     """Deployment per contracted month as the share of purchased products used in the last thirty days."""
     sources = read_sources(spark, data_dir)
     purchases = read_source(spark, data_dir, "product_purchases")
-    return signals.product_deployment(active_contracts(sources.contracts, period), sources.daily_usage_logs, purchases, period)
+    active = active_contracts(sources.contracts, period)
+    return signals.product_deployment(active, sources.daily_usage_logs, purchases, period)
 
 
 @report

@@ -16,12 +16,14 @@ WITH stability AS (
 SELECT account_id, month_start,
        CASE WHEN commitment IS NULL THEN 0
             WHEN used * sign(commitment) > 120 * abs(commitment) THEN 8500
-            ELSE least(10000, sign(used * commitment) * ((2000 * abs(used) + 11 * abs(commitment)) // (22 * abs(commitment))))
+            ELSE least(10000, sign(used * commitment)
+                       * ((2000 * abs(used) + 11 * abs(commitment)) // (22 * abs(commitment))))
        END / 100 AS consumption_score,
        ((20000 * coalesce(active_days, 0) + days) // (2 * days)) / 100 AS deployment_score,
        coalesce((200 * points + snapshots) // (2 * snapshots), 5000) / 100 AS stability_score,
        CASE WHEN arr_first IS NULL THEN 6667
-            ELSE least(10000, sign(arr_now * arr_first) * ((40000 * abs(arr_now) + 3 * abs(arr_first)) // (6 * abs(arr_first))))
+            ELSE least(10000, sign(arr_now * arr_first)
+                       * ((40000 * abs(arr_now) + 3 * abs(arr_first)) // (6 * abs(arr_first))))
        END / 100 AS expansion_score,
        coalesce(trend_score, 50) AS trend_score,
        used * sign(commitment) > 120 * abs(commitment) AS overage_flag,

@@ -2,8 +2,8 @@ WITH everything(table_name, key, content, link) AS (
     SELECT 'csm_reps', csm_id, to_json(csm_reps), NULL FROM csm_reps
     UNION ALL SELECT 'accounts', account_id, to_json(accounts), rep_id FROM accounts
     UNION ALL SELECT 'contracts', contract_id, to_json(contracts), account_id FROM contracts
-    UNION ALL SELECT 'daily_usage_logs', log_id, json_array(account_id, usage_date, compute_credits_consumed, product_id),
-                     account_id
+    UNION ALL SELECT 'daily_usage_logs', log_id,
+                     json_array(account_id, usage_date, compute_credits_consumed, product_id), account_id
     FROM daily_usage_logs
     UNION ALL SELECT 'health_snapshots', snapshot_date || account_id, to_json(health_snapshots), account_id
     FROM health_snapshots

@@ -14,7 +14,8 @@ WITH outcomes(test_name, status, finding_count, subject) AS (
     UNION ALL SELECT 'future_usage_check', if(count(*) > 200, 'FAIL', 'FLAGGED'), count(*),
                      'usage row(s) after 2025-12-31' || if(count(*) > 200, '; only 200 are tolerated.', '.')
     FROM $dq_future_usage
-    UNION ALL SELECT 'contract_date_usage_check', 'FLAGGED', count(*), 'usage row(s) outside their account''s contracts.'
+    UNION ALL SELECT 'contract_date_usage_check', 'FLAGGED', count(*),
+                     'usage row(s) outside their account''s contracts.'
     FROM $dq_usage_outside_contract
     UNION ALL SELECT 'null_account_id_check', 'FAIL', count(*), 'row(s) without an account id.'
     FROM $dq_null_account_ids

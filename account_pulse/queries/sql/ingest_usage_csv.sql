@@ -11,7 +11,8 @@ WITH lines AS (
 )
 SELECT line_id, file_name,
        CASE WHEN NOT well_formed THEN 'bad_shape'
-            WHEN fields[3] IS DISTINCT FROM try_cast(fields[3] AS DATE)::VARCHAR OR length(fields[3]) <> 10 THEN 'bad_date'
+            WHEN fields[3] IS DISTINCT FROM try_cast(fields[3] AS DATE)::VARCHAR
+              OR length(fields[3]) <> 10 THEN 'bad_date'
             WHEN NOT regexp_full_match(fields[4], '-?[0-9]{1,16}(\.[0-9][0-9]?)?') THEN 'bad_number'
             ELSE 'ok' END AS outcome,
        CASE WHEN outcome = 'ok' THEN fields[1] END AS log_id,

@@ -13,5 +13,6 @@ WITH sums AS (
 )
 SELECT csm_id, month_start, csm_name, region, segment,
        sign(n) * sign(d) * ((2 * abs(n) + abs(d)) // (2 * abs(d))) / 100 AS health_score,
-       total_accounts, accounts_at_risk, accounts_churning, total_arr, arr_at_risk, upsell_opportunities, anomaly_accounts
+       total_accounts, accounts_at_risk, accounts_churning, total_arr, arr_at_risk, upsell_opportunities,
+       anomaly_accounts
 FROM sums

@@ -34,7 +34,8 @@ WITH weeks AS (
     SELECT account_id, week_start, rep_id, arr_now / 100 AS current_arr,
            CASE WHEN commitment IS NULL THEN 0
                 WHEN cents * sign(commitment) > 120 * abs(commitment) THEN 8500
-                ELSE least(10000, sign(cents * commitment) * ((2000 * abs(cents) + 11 * abs(commitment)) // (22 * abs(commitment))))
+                ELSE least(10000, sign(cents * commitment)
+                           * ((2000 * abs(cents) + 11 * abs(commitment)) // (22 * abs(commitment))))
            END / 100 AS consumption_score,
            ((20000 * days_used + days) // (2 * days)) / 100 AS deployment_score,
            coalesce((200 * points + snapshots) // (2 * snapshots), 5000) / 100 AS stability_score,

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from account_pulse.sources.schemas import SCHEMAS
-from account_pulse.sources.tables import SOURCE_TABLES, Sources
+from account_pulse.sources.tables import Sources
 
 _FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# A file whose values may hold line breaks is read by a single task, so written files are kept moderate.
+ROWS_PER_FILE = 2_000_000
+
 # Spark reads empty text as null unless its null marker is something else that never occurs.
 _IMPOSSIBLE_TEXT = chr(0xFFFF) + "null"
 
@@ -69,11 +72,11 @@ def read_csv(
     )
 
 
-def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def write_csv(rows: DataFrame, folder: str, name: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Replace ``<name>.csv`` in ``folder``, a folder of CSV files with headers, and return its rows."""
     path = f"{folder}/{name}.csv"
-    writer = rows.write.options(**_FORMAT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    writer.csv(path, mode="overwrite")
+    options = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "maxRecordsPerFile": rows_per_file}
+    rows.write.options(**_FORMAT, **options).csv(path, mode="overwrite")
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
@@ -94,4 +97,4 @@ def read_csv_source(spark: SparkSession, folder: str, table: str, layout: CsvLay
 
 def read_csv_sources(spark: SparkSession, folder: str, layout: CsvLayout = STANDARD_LAYOUT) -> Sources:
     """The five scoring sources of a CSV delivery."""
-    return Sources(**{table: read_csv_source(spark, folder, table, layout) for table in SOURCE_TABLES})
+    return Sources(lambda table: read_csv_source(spark, folder, table, layout))

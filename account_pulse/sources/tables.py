@@ -2,31 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from collections.abc import Callable, Sequence
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from account_pulse.sources.concurrency import for_each_table
 from account_pulse.sources.schemas import SCHEMAS
 
+SOURCE_TABLES = ("csm_reps", "accounts", "contracts", "daily_usage_logs", "health_snapshots")
+
 
-@dataclass(frozen=True)
 class Sources:
-    """The five tables from which scores are computed."""
+    """The five tables from which scores are computed, as attributes of their names.
+
+    A table that is not given is opened through ``open_table`` when it is first used. So a job on
+    contracts alone never lists the files of the usage log.
+    """
 
-    csm_reps: DataFrame
-    accounts: DataFrame
-    contracts: DataFrame
-    daily_usage_logs: DataFrame
-    health_snapshots: DataFrame
+    def __init__(self, open_table: Callable[[str], DataFrame] | None = None, **tables: DataFrame) -> None:
+        if unknown := tables.keys() - SOURCE_TABLES:
+            raise TypeError(f"not among the source tables: {sorted(unknown)}")
+        self._open_table = open_table
+        vars(self).update(tables)
 
-    def by_name(self) -> dict[str, DataFrame]:
-        return {table: getattr(self, table) for table in SOURCE_TABLES}
+    def __getattr__(self, table: str) -> DataFrame:
+        if table not in SOURCE_TABLES or self._open_table is None:
+            raise AttributeError(f"these sources have no table {table!r}")
+        return vars(self).setdefault(table, self._open_table(table))
 
+    def by_name(self, tables: Sequence[str] = SOURCE_TABLES) -> dict[str, DataFrame]:
+        return {table: getattr(self, table) for table in tables}
 
-SOURCE_TABLES = tuple(field.name for field in fields(Sources))
+    def replace(self, **tables: DataFrame) -> Sources:
+        """The same sources with some tables exchanged."""
+        return Sources(partial(getattr, self), **tables)
 
 
 def source_path(folder: str, table: str) -> str:
@@ -41,12 +54,12 @@ def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def read_sources(spark: SparkSession, folder: str) -> Sources:
     """The five scoring sources of a data folder."""
-    return Sources(**{table: read_source(spark, folder, table) for table in SOURCE_TABLES})
+    return Sources(partial(read_source, spark, folder))
 
 
 def read_catalog_sources(spark: SparkSession, database: str) -> Sources:
     """The five scoring sources from a catalog database that holds tables of their names."""
-    return Sources(**{table: spark.table(f"{database}.{table}").to(SCHEMAS[table]) for table in SOURCE_TABLES})
+    return Sources(lambda table: spark.table(f"{database}.{table}").to(SCHEMAS[table]))
 
 
 def sources_version(spark: SparkSession, folder: str) -> str:
@@ -66,6 +79,13 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
+def summary_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
+    """A handful of computed figures as a DataFrame. Going through Arrow starts no Python workers."""
+    schema = StructType.fromDDL(ddl)
+    columns = {name: [row[number] for row in rows] for number, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(columns), schema)
+
+
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table ``name`` in ``folder`` and return what is now stored."""
     path = f"{folder}/{name}"
@@ -75,6 +95,5 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[
 
 def write_sources(sources: Sources, folder: str) -> Sources:
     """Replace the five scoring sources of a data folder and return what is now stored."""
-    for table, rows in sources.by_name().items():
-        rows.write.parquet(source_path(folder, table), mode="overwrite")
+    for_each_table(sources.by_name(), lambda table, rows: rows.write.parquet(source_path(folder, table), "overwrite"))
     return read_sources(sources.accounts.sparkSession, folder)

@@ -13,8 +13,6 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from account_pulse.sources import files
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
@@ -42,18 +40,6 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid4().hex}"
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession) -> Iterator[str]:
-    """A new folder in the shared folder, removed when the block ends."""
-    folder = new_folder(spark, "temporary")
-    file_system, location = files.locate(spark, folder)
-    file_system.mkdirs(location)
-    try:
-        yield folder
-    finally:
-        file_system.delete(location, True)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows at hand while a block writes them to several places. Lost blocks are recomputed."""

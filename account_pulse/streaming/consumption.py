@@ -46,7 +46,9 @@ class DailyUsageStream(UsageStreamJob):
     and would discard the late rows, which are kept in ``late_rows`` instead.
     """
 
-    def __init__(self, folder: str, spark: SparkSession, period: Period = REPORTING_YEAR, grace_days: int = GRACE_DAYS) -> None:
+    def __init__(
+        self, folder: str, spark: SparkSession, period: Period = REPORTING_YEAR, grace_days: int = GRACE_DAYS
+    ) -> None:
         super().__init__(folder)
         self._period = period
         self._grace_days = grace_days
@@ -58,11 +60,13 @@ class DailyUsageStream(UsageStreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         def tally(name: str, counts: Column) -> list[Column]:
-            return [F.count_if(counts).alias(f"{name}_rows"), total(F.when(counts, F.col(CREDITS))).alias(f"{name}_credits")]
+            credits = total(F.when(counts, F.col(CREDITS)))
+            return [F.count_if(counts).alias(f"{name}_rows"), credits.alias(f"{name}_credits")]
 
         is_late = F.datediff(F.col("received_at").cast("date"), "usage_date") > self._grace_days
         self.late_rows.append(batch.where(is_late), number)
-        self.totals.upsert(batch.groupBy(*self.totals.key).agg(*tally("on_time", ~is_late), *tally("late", is_late)), number)
+        additions = batch.groupBy(*self.totals.key).agg(*tally("on_time", ~is_late), *tally("late", is_late))
+        self.totals.upsert(additions, number)
 
     def result(self) -> DataFrame:
         return self.totals.read()

@@ -41,7 +41,7 @@ class UsageStreamJob(ABC):
         """What the job's tables hold so far."""
 
     def start(self, usage: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume. The stream ends once it has caught up, unless an ``interval`` such as "5 minutes" is given."""
+        """Start or resume. The stream ends once it has caught up, or goes on at an ``interval`` like "5 minutes"."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.transform(usage)

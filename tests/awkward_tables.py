@@ -16,6 +16,11 @@ NAMES = [None, "", "Plain", " padded ", 'The "Quoted", Ltd.', "Two\nlines", "Bac
 CREDITS = [None, 0, 0, "0.01", "0.5", 1, 10, 10, 30, 50, 55, 60, 100, 110, 120, "120.01", -1, -10, -100]
 AMOUNTS = [None, 0, 100, 100, "100.50", 200, 1_000_000, 3_000_000, -100]
 COMMITMENTS = [None, 0, 1, 100, 100, 300, 750, 1500, -100]
+REGIONS = [None, "", "EMEA", "EMEA", "emea", "West"]
+SEGMENTS = [None, "Enterprise", "Enterprise", "Mid-Market"]
+INDUSTRIES = [None, "", "Software", "Software", "software "]
+COLORS = ["Green"] * 4 + ["Yellow", "Red", "green", None]
+TICKET_TEXTS = [*NAMES, "Urgent: export fails"]
 LINE_FIELDS = [
     ["L1", "", '"L,1"', '"L ""1"""', 'L"1', '"L1', '""', '""""', "log_id"],
     ["A1", "", " A1 ", '"A1"', '"A1"x', "Süd\r"],
@@ -58,7 +63,9 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
 
     def usage_row(number: int) -> tuple:
         used_on = any_day()
-        received = datetime.combine((used_on or any_day(0)) + timedelta(pick([-1, 1, 1, 7, 8, 60])), pick([time.min, time.max]))
+        received = datetime.combine(
+            (used_on or any_day(0)) + timedelta(pick([-1, 1, 1, 7, 8, 60])), pick([time.min, time.max])
+        )
         log_id = f"L{number - pick([0, 0, 0, 0, 1])}"
         return log_id, any_account(), used_on, pick(CREDITS), pick(products), received
 
@@ -70,11 +77,11 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
     return write_tables(
         folder,
         csm_reps=[
-            (rep, pick(NAMES), pick([None, "", "EMEA", "EMEA", "emea", "West"]), pick([None, "Enterprise", "Enterprise", "Mid-Market"]))
+            (rep, pick(NAMES), pick(REGIONS), pick(SEGMENTS))
             for rep in reps
         ],
         accounts=with_repeats(
-            [(account, pick(NAMES), pick([None, "", "Software", "Software", "software "]), any_rep()) for account in [*accounts, "IDLE", None]]
+            [(account, pick(NAMES), pick(INDUSTRIES), any_rep()) for account in [*accounts, "IDLE", None]]
         ),
         contracts=[
             (f"C{number}", account, *term(), pick(AMOUNTS), pick(COMMITMENTS))
@@ -82,16 +89,20 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         ],
         daily_usage_logs=with_repeats(list(usage.values())),
         health_snapshots=with_repeats(
-            [(pick(["Green"] * 4 + ["Yellow", "Red", "green", None]), any_account(), any_day(), pick(CREDITS)) for _ in range(900)]
+            [(pick(COLORS), any_account(), any_day(), pick(CREDITS)) for _ in range(900)]
         ),
         usage_csv_lines=[line(number) for number in range(400)],
         product_purchases=with_repeats([(any_account(), pick(products), any_day(0.2)) for _ in range(150)]),
         support_tickets=[
-            (f"T{number}", any_account(), pick([None, 1, 2, 3, 4]), any_day(), any_day(0.2), pick([*NAMES, "Urgent: export fails"]))
+            (f"T{number}", any_account(), pick([None, 1, 2, 3, 4]), any_day(), any_day(0.2), pick(TICKET_TEXTS))
             for number in range(250)
         ],
-        book_assignments=with_repeats([(any_rep(), any_day()) for _ in range(30)] + [("R0", "2025-07-05"), ("R0", "2025-07-06")]),
+        book_assignments=with_repeats(
+            [(any_rep(), any_day()) for _ in range(30)] + [("R0", "2025-07-05"), ("R0", "2025-07-06")]
+        ),
         expert_reviews=with_repeats([(any_account(), any_day(), pick([None, True, False])) for _ in range(250)]),
         renewals=with_repeats([(any_account(), any_day(), pick([None, True, True, False])) for _ in range(400)]),
-        csm_actions=with_repeats([(any_rep(), any_account(), any_day(), pick([None, "acted", "dismissed"])) for _ in range(250)]),
+        csm_actions=with_repeats(
+            [(any_rep(), any_account(), any_day(), pick([None, "acted", "dismissed"])) for _ in range(250)]
+        ),
     )

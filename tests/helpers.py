@@ -104,7 +104,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names and types, and equal rows in any order; doubles may differ in their last digits."""
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     actual_rows, expected_rows = (
         sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key) for table in (actual, expected)
     )

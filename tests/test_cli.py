@@ -38,7 +38,8 @@ def test_from_the_gate_through_late_usage_to_the_dashboard(spark, tmp_path):
     assert run("publish", data_dir, store) == CHECK_FAILED
     assert run("publish", data_dir, store, "--drop-quarantined") == 0
     assert run("merge-late", late, store) == run("merge-late", f"{late}/", store) == 0
-    assert tuples(ScoreStore(spark, str(store)).account_scores(), "month_start", "consumption_score")[0] == ("2025-01-01", 100)
+    published = ScoreStore(spark, str(store)).account_scores()
+    assert tuples(published, "month_start", "consumption_score")[0] == ("2025-01-01", 100)
     assert run("export", data_dir, store, tmp_path / "site") == 0
     assert len(list(tmp_path.glob("site/*/month_start=*"))) == 36
     assert run("stream", "upsert", data_dir, late, tmp_path / "stream") == 0

@@ -15,7 +15,9 @@ def test_a_period_may_cross_a_year_end_and_a_leap_day():
     assert period.first_months(9) == period
 
 
-@pytest.mark.parametrize("start, end", [("2025-01-02", "2025-12-31"), ("2025-01-01", "2025-12-30"), ("2025-03-01", "2025-02-28")])
+@pytest.mark.parametrize(
+    "start, end", [("2025-01-02", "2025-12-31"), ("2025-01-01", "2025-12-30"), ("2025-03-01", "2025-02-28")]
+)
 def test_a_period_consists_of_whole_months(start, end):
     with pytest.raises(ValueError, match="whole months"):
         Period(day(start), day(end))

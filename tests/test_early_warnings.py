@@ -1,6 +1,5 @@
 """Weekly scores, ticket wording and written briefs. All tickets and companies here are made up."""
 
-from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -21,13 +20,16 @@ def test_a_weekly_warning_comes_in_the_first_week_without_usage(spark):
         spark,
         csm_reps=[("E", None, None, "Enterprise"), ("M", None, None, "Mid-Market")],
         accounts=[("large", None, None, "E"), ("small", None, None, "E"), ("mid-market", None, None, "M")],
-        contracts=[(name, name, *YEAR, arr, 300) for name, arr in (("large", 10**6), ("small", 999_999), ("mid-market", 10**7))],
+        contracts=[
+            (name, name, *YEAR, arr, 300) for name, arr in (("large", 10**6), ("small", 999_999), ("mid-market", 10**7))
+        ],
         daily_usage_logs=[("L", "large", used_on, 11) for used_on in days],
     )
     weeks = weekly.weekly_scores(sources, DEFAULT_CONFIG)
     assert tuples(weeks.groupBy("account_id").agg(F.count("*"), F.min("week_start"))) == [("large", 51, "2025-01-06")]
     around_the_stop = weeks.where(F.col("week_start").between("2025-05-26", "2025-06-02"))
-    assert tuples(around_the_stop, "week_start", "consumption_score", "deployment_score", "score_change", "early_warning") == [
+    columns = ("week_start", "consumption_score", "deployment_score", "score_change", "early_warning")
+    assert tuples(around_the_stop, *columns) == [
         ("2025-05-26", 100, 100, 0, False),
         ("2025-06-02", 75, 75, -12.5, True),
     ]
@@ -36,13 +38,14 @@ def test_a_weekly_warning_comes_in_the_first_week_without_usage(spark):
 def test_weekly_scores_ignore_everything_later(spark, typical_dir):
     sources = read_sources(spark, typical_dir)
     sunday = day("2025-06-29")
-    known_then = replace(
-        sources,
+    known_then = sources.replace(
         daily_usage_logs=sources.daily_usage_logs.where(F.col("usage_date") <= sunday),
         health_snapshots=sources.health_snapshots.where(F.col("snapshot_date") <= sunday),
         contracts=sources.contracts.where(F.col("start_date") <= sunday),
     )
-    then, now = (weekly.weekly_scores(s, DEFAULT_CONFIG).where(F.col("week_start") < sunday) for s in (known_then, sources))
+    then, now = (
+        weekly.weekly_scores(s, DEFAULT_CONFIG).where(F.col("week_start") < sunday) for s in (known_then, sources)
+    )
     assert tuples(then) == tuples(now) != []
 
 
@@ -63,7 +66,9 @@ WORDINGS = {
 
 def test_ticket_wording(spark):
     tickets = frame(spark, "original string, ticket_text string", [(text, text) for text in WORDINGS])
-    found = tuples(ticket_text.with_text_signals(tickets), "original", "sentiment", "urgency", "churn_language", "recurring_issue")
+    found = tuples(
+        ticket_text.with_text_signals(tickets), "original", "sentiment", "urgency", "churn_language", "recurring_issue"
+    )
     assert {row[0]: row[1:] for row in found} == WORDINGS
 
 
@@ -77,8 +82,12 @@ def test_every_signal_shows_its_evidence_and_the_phrases_can_be_replaced(spark):
 
 
 def test_only_open_tickets_lower_stability_by_their_wording(spark):
-    active = contracts.active_contracts(frame(spark, "contracts", [("C", "A", "2025-01-01", "2025-02-28")]), REPORTING_YEAR)
-    tickets = [("T1", "A", 3, "2025-01-10", "2025-02-28", "Urgent, or we cancel our contract"), ("T2", "A", 2, "2025-02-01")]
+    active = contracts.active_contracts(
+        frame(spark, "contracts", [("C", "A", "2025-01-01", "2025-02-28")]), REPORTING_YEAR
+    )
+    tickets = [
+        ("T1", "A", 3, "2025-01-10", "2025-02-28", "Urgent, or we cancel our contract"), ("T2", "A", 2, "2025-02-01")
+    ]
     adjusted = ticket_text.text_adjusted_stability(active, frame(spark, "support_tickets", tickets), REPORTING_YEAR)
     assert tuples(adjusted, "month_start", "stability_score", "adjusted_stability_score") == [
         ("2025-01-01", 90, 50),
@@ -88,7 +97,8 @@ def test_only_open_tickets_lower_stability_by_their_wording(spark):
 
 def test_wording_starts_from_the_priority_based_stability(spark, awkward_dir):
     columns = ("account_id", "month_start", "weighted_tickets", "stability_score")
-    assert tuples(signals.text_adjusted_stability(spark, awkward_dir), *columns) == tuples(signals.ticket_stability(spark, awkward_dir), *columns)
+    adjusted = signals.text_adjusted_stability(spark, awkward_dir)
+    assert tuples(adjusted, *columns) == tuples(signals.ticket_stability(spark, awkward_dir), *columns)
     assert signals.ticket_text_signals(spark, awkward_dir).select("ticket_id").distinct().count() == 250
 
 

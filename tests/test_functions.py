@@ -62,16 +62,16 @@ def test_variance_counts_missing_values_as_zero_and_survives_huge_ones(spark, va
 
 def test_the_trend_of_an_account_with_trillions_of_rows_does_not_overflow(spark):
     copies, points = 10**12, [(0, 1000), (150, 2000), (300, 3000)]
-    sums = [copies * sum(term(x, y) for x, y in points) for term in (
-        lambda x, y: 1, lambda x, y: x, lambda x, y: x * x, lambda x, y: y, lambda x, y: x * y
-    )]
+    sums = [copies * sum(terms) for terms in zip(*((1, x, x * x, y, x * y) for x, y in points))]
     line = frame(spark, "points long, sum_x long, sum_xx long, sum_y decimal(38,2), sum_xy decimal(38,2)", [sums])
     slope, score = line.withColumns(regression.growth()).select(regression.slope(), regression.trend_band()).first()
     assert (slope, score) == (pytest.approx(1000 / 150), 75)
 
 
 def test_month_ranges_match_their_definitions(spark):
-    edges = [day(text) + timedelta(shift) for text in ("2025-01-01", "2025-03-01", "2026-01-01") for shift in (-40, -1, 0, 1)]
+    edges = [
+        day(text) + timedelta(shift) for text in ("2025-01-01", "2025-03-01", "2026-01-01") for shift in (-40, -1, 0, 1)
+    ]
     months = [Period.month_of(day(f"2025-{number:02}-01")) for number in range(1, 13)]
     rows = frame(spark, "a date, b date", product(edges, [*edges, None])).select(
         "*",
@@ -88,7 +88,9 @@ def test_month_ranges_match_their_definitions(spark):
 @given(st.lists(st.sets(st.integers(0, 364), min_size=1), min_size=1, max_size=10))
 @example([{0}, {364}, {63, 64, 127, 128}, set(range(365))])
 def test_gaps_of_a_bit_set(spark, sets):
-    rows = frame(spark, "id int, member int", [(number, member) for number, members in enumerate(sets) for member in members])
+    rows = frame(
+        spark, "id int, member int", [(number, member) for number, members in enumerate(sets) for member in members]
+    )
     collected = rows.groupBy("id").agg(bitsets.collect(F.col("member"), 365).alias("members"))
     runs = [
         (number, list(run))
@@ -96,11 +98,16 @@ def test_gaps_of_a_bit_set(spark, sets):
         for present, run in groupby(range(365), members.__contains__)
         if not present
     ]
-    found = tuples(collected.select("id", F.inline(bitsets.gaps(F.col("members"), 365))))
-    assert found == [(number, run[0], run[-1]) for number, run in runs]
+    for min_length in (1, 30):
+        found = tuples(collected.select("id", F.inline(bitsets.gaps(F.col("members"), 365, min_length))))
+        assert found == [(number, run[0], run[-1]) for number, run in runs if len(run) >= min_length]
+    for number, longest in tuples(collected.select("id", bitsets.longest_gap(F.col("members"), 365))):
+        assert longest == max((len(run) for owner, run in runs if owner == number), default=0)
 
 
 def test_weighted_count_of_a_word(spark):
     squares = [position**2 for position in range(32)]
     words = frame(spark, "word long", [(0,), (0b1010,), (2**31,), (2**32 - 1,)])
-    assert tuples(words.select(bitsets.weighted_count(F.col("word"), squares))) == [(0,), (10,), (961,), (sum(squares),)]
+    assert tuples(words.select(bitsets.weighted_count(F.col("word"), squares))) == [
+        (0,), (10,), (961,), (sum(squares),)
+    ]

@@ -45,7 +45,8 @@ def test_forest_scores_equal_a_walk_down_each_tree_also_for_unseen_accounts(spar
         return walk(point, tree, 2 * node + (2 if goes_right else 1))
 
     unseen = {"centre": (0.0, 0.0), "edge": (2.0, 0.0), "far": (9.0, 9.0)}
-    found = dict(tuples(isolation_forest.score(frame(spark, POINTS, [(name, *point) for name, point in unseen.items()]), forest)))
+    newcomers = frame(spark, POINTS, [(name, *point) for name, point in unseen.items()])
+    found = dict(tuples(isolation_forest.score(newcomers, forest)))
     paths = {name: np.mean([walk(point, tree) for tree in range(100)]) for name, point in unseen.items()}
     assert found == pytest.approx({name: 2 ** (-path / 10.2448) for name, path in paths.items()}, rel=1e-4)
     assert found["centre"] < 0.45 < found["edge"] < 0.7 < found["far"]
@@ -145,7 +146,8 @@ def test_the_backtest_has_no_model_without_both_earlier_outcomes(spark):
 def test_estimated_active_accounts_are_close_and_rows_exact(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     seen = defaultdict(list)
-    for account, used_on, product in tuples(usage.clean_usage(spark, data_dir), "account_id", "usage_date", "product_id"):
+    counted = usage.clean_usage(spark, data_dir)
+    for account, used_on, product in tuples(counted, "account_id", "usage_date", "product_id"):
         for label in (used_on[:7], used_on[:4]) if product is not None else ():
             seen[product, label].append(account)
     estimates = tuples(usage.approx_active_accounts(spark, data_dir))
@@ -156,7 +158,9 @@ def test_estimated_active_accounts_are_close_and_rows_exact(spark, request, tabl
 
 def test_the_sketch_stays_close_for_many_accounts(spark):
     rows = spark.range(600_000).selectExpr(
-        "string(id % 250000) as account_id", "'P' as product_id", "date_add(date '2025-01-01', int(id / 2000)) as usage_date"
+        "string(id % 250000) as account_id",
+        "'P' as product_id",
+        "date_add(date '2025-01-01', int(id / 2000)) as usage_date",
     )
     estimates = dict(tuples(sketches.active_accounts(rows, REPORTING_YEAR), "period_label", "active_accounts"))
     assert (estimates["2025"], estimates["2025-01"]) == pytest.approx((250_000, 62_000), rel=0.03)
@@ -166,7 +170,8 @@ def test_the_sketch_stays_close_for_many_accounts(spark):
 def test_estimated_percentiles_are_within_one_percent_of_rank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     values = defaultdict(list)
-    for month, *metrics in tuples(ScoringPlan(read_sources(spark, data_dir)).book, "month_start", *sketches.PORTFOLIO_METRICS):
+    book = ScoringPlan(read_sources(spark, data_dir)).book
+    for month, *metrics in tuples(book, "month_start", *sketches.PORTFOLIO_METRICS):
         for metric, value in zip(sketches.PORTFOLIO_METRICS, metrics):
             if value is not None:
                 values[month, metric].append(value)

@@ -8,6 +8,7 @@ import pytest
 from account_pulse import QualityRules, read_sources
 from account_pulse.config import DEFAULT_RULES, REPORTING_YEAR
 from account_pulse.operators import quality
+from account_pulse.operators.verdicts import judge
 from account_pulse.plans import quality_runs
 from tests.helpers import frame, make_sources, tuples
 
@@ -51,8 +52,9 @@ def sources_with(spark, usage=(), contracts=(), accounts=(), snapshots=()):
 def test_verdicts(spark, rows, expected):
     sources = sources_with(spark, **rows)
     findings = quality.usage_findings(sources, REPORTING_YEAR, DEFAULT_RULES)
-    verdicts = quality.verdicts(findings, sources, REPORTING_YEAR, DEFAULT_RULES).collect()
-    assert {row.test_name: (row.status, row.finding_count) for row in verdicts} == dict.fromkeys(quality.CHECKS, ("PASS", 0)) | expected
+    verdicts = judge(findings, sources, REPORTING_YEAR, DEFAULT_RULES).as_table(spark).collect()
+    found = {row.test_name: (row.status, row.finding_count) for row in verdicts}
+    assert found == dict.fromkeys(quality.CHECKS, ("PASS", 0)) | expected
     assert {row.safe_to_run for row in verdicts} == {all(status != "FAIL" for status, _ in expected.values())}
 
 
@@ -68,7 +70,8 @@ def test_the_two_overlap_checks_compare_with_different_contracts(spark):
             ("C5", "twins", "2025-01-01", "2025-12-31", 100),
         ],
     )
-    assert tuples(quality.non_growing_contracts(terms, REPORTING_YEAR), "contract_id", "prior_contract_arr") == [("C3", 200)]
+    shrinking = quality.non_growing_contracts(terms, REPORTING_YEAR)
+    assert tuples(shrinking, "contract_id", "prior_contract_arr") == [("C3", 200)]
     assert tuples(quality.unexplained_overlaps(terms, REPORTING_YEAR), "contract_id") == [("C4",), ("C5",)]
 
 
@@ -85,7 +88,7 @@ def test_cleaning_twice_removes_nothing_more(spark, awkward_dir):
 
 def test_sources_without_their_quarantined_rows_fail_no_check(spark, awkward_dir, tmp_path):
     repaired = quality.without_quarantined(read_sources(spark, awkward_dir), REPORTING_YEAR)
-    assert quality_runs.run_quality_suite(repaired, str(tmp_path), RUN_AT).failed_checks == []
+    assert quality_runs.run_quality_suite(repaired, str(tmp_path), RUN_AT).verdicts.failed_checks == []
 
 
 def test_the_suite_writes_a_log_and_a_report_and_a_rerun_replaces_both(spark, tmp_path):
@@ -106,7 +109,9 @@ def test_the_suite_writes_a_log_and_a_report_and_a_rerun_replaces_both(spark, tm
 
 def test_assertions_store_each_failing_row_with_its_reason(spark, tmp_path):
     results = quality_runs.run_assertions(sources_with(spark, [GHOST, REFUND], accounts=[(None,)]), str(tmp_path))
-    assert tuples(results.where("not passed"), "test_name", "failing_rows") == [(quality.NEGATIVE, 1), (quality.NULL_ID, 1)]
+    assert tuples(results.where("not passed"), "test_name", "failing_rows") == [
+        (quality.NEGATIVE, 1), (quality.NULL_ID, 1)
+    ]
     stored = spark.read.parquet(str(tmp_path / quality_runs.FAILURES_TABLE))
     assert tuples(stored, "source_table", "record_id", "failure_reason") == [
         ("accounts", None, "The row has no account id"),

@@ -1,7 +1,6 @@
 """The jobs that store scores: reruns, restarts after a stop, the quality gate and late usage."""
 
 import json
-from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -96,13 +95,15 @@ def test_a_release_is_invisible_until_all_its_tables_are_written(spark, tmp_path
 
 
 @pytest.mark.parametrize("trend_method, stop_at", [("monthly", "releases"), ("daily", "account_scores_monthly")])
-def test_merging_late_usage_equals_scoring_everything_despite_stops_and_repeats(spark, awkward_dir, tmp_path, trend_method, stop_at):
+def test_merging_late_usage_equals_scoring_everything_despite_stops_and_repeats(
+    spark, awkward_dir, tmp_path, trend_method, stop_at
+):
     config = ScoringConfig(trend=trend_method)
     sources = read_sources(spark, awkward_dir)
     lot = F.pmod(F.xxhash64("log_id"), F.lit(40))
     first, second = (sources.daily_usage_logs.where(lot == number) for number in (0, 1))
     store = ScoreStore(spark, str(tmp_path))
-    store.publish(replace(sources, daily_usage_logs=sources.daily_usage_logs.where(lot > 1)), config)
+    store.publish(sources.replace(daily_usage_logs=sources.daily_usage_logs.where(lot > 1)), config)
 
     with stop_before_marker(stop_at), pytest.raises(Stop):
         store.merge_late_usage("first", first, config)
@@ -129,7 +130,9 @@ def test_the_export_holds_ordered_records_with_nulls_and_a_rerun_drops_stale_mon
 
     def export(last_day):
         terms = [(f"C{account}", account, "2025-01-01", last_day, 1000, 100) for account in ids]
-        sources = make_sources(spark, csm_reps=[("R",)], accounts=[(account, name, None, "R") for account in ids], contracts=terms)
+        sources = make_sources(
+            spark, csm_reps=[("R",)], accounts=[(account, name, None, "R") for account in ids], contracts=terms
+        )
         dashboard_export.score_and_export(sources, str(tmp_path))
 
     export("2025-12-31")
@@ -139,4 +142,6 @@ def test_the_export_holds_ordered_records_with_nulls_and_a_rerun_drops_stale_mon
     ]
     parts = sorted(tmp_path.glob("account_detail/*/part-*"))
     records = [json.loads(line) for part in parts for line in part.read_text(encoding="utf-8").splitlines()]
-    assert [(record["account_id"], record["company_name"], record["industry"]) for record in records] == [(account, name, None) for account in ids]
+    assert [(record["account_id"], record["company_name"], record["industry"]) for record in records] == [
+        (account, name, None) for account in ids
+    ]

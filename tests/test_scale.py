@@ -10,7 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from account_pulse.operators import joins, ranking
+from account_pulse import read_sources
+from account_pulse.config import DEFAULT_RULES, REPORTING_YEAR
+from account_pulse.operators import joins, quality, ranking
 from account_pulse.operators.partitioning import spread_small_scan
 from account_pulse.queries import catalog
 from tests.helpers import final_plan, frame, tuples
@@ -19,13 +21,17 @@ from tests.helpers import final_plan, frame, tuples
 def skewed_facts(spark, hot_key):
     """60,000 rows in 24 partitions, half of them identical copies with the hot key."""
     key = F.when(F.col("id") % 2 == 0, F.lit(hot_key).cast("string")).otherwise((F.col("id") % 3000).cast("string"))
-    return spark.range(60_000, numPartitions=24).select(key.alias("account_id"))
+    return spark.range(60_000, numPartitions=24).select(key.alias("account_id"), F.lit(1).alias("day"))
 
 
 def lookup_table(spark):
     return frame(spark, "account_id string, note int", [("hot", -1), *((str(n), n) for n in range(2000))])
 
 
+def join_by_account(facts, lookup, how):
+    return joins.join_facts(facts, lookup, how, spread_by="day")
+
+
 def largest_task_share(rows):
     sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), *rows.columns).collect())
     return max(sizes.values()) / sum(sizes.values())
@@ -35,19 +41,24 @@ def largest_task_share(rows):
 @pytest.mark.parametrize("hot_key", ["hot", "unknown", None])
 def test_a_salted_join_equals_a_plain_one(spark, at_scale, how, hot_key):
     facts, lookup = skewed_facts(spark, hot_key), lookup_table(spark)
-    assert tuples(joins.join_facts(facts, lookup, ["account_id"], how)) == tuples(facts.join(lookup, "account_id", how))
+    assert tuples(join_by_account(facts, lookup, how)) == tuples(facts.join(lookup, "account_id", how))
 
 
 @pytest.mark.parametrize("hot_key", ["hot", None])
 def test_a_salted_join_spreads_the_hot_key(spark, at_scale, hot_key):
     facts, lookup = skewed_facts(spark, hot_key), lookup_table(spark)
     assert largest_task_share(facts.join(lookup, "account_id", "left")) > 0.5
-    assert largest_task_share(joins.join_facts(facts, lookup, ["account_id"], "left")) < 0.25
+    assert largest_task_share(join_by_account(facts, lookup, "left")) < 0.25
+
+
+def test_a_salted_join_also_spreads_a_hot_key_that_comes_in_one_partition(spark, at_scale):
+    facts = spark.range(20_000, numPartitions=1).select(F.lit("hot").alias("account_id"), F.col("id").alias("day"))
+    assert largest_task_share(join_by_account(facts, lookup_table(spark), "left")) < 0.3
 
 
 def test_only_a_measured_small_table_is_broadcast(spark, monkeypatch):
     def plan():
-        return final_plan(joins.join_facts(skewed_facts(spark, "hot"), lookup_table(spark), ["account_id"], "left"))
+        return final_plan(join_by_account(skewed_facts(spark, "hot"), lookup_table(spark), "left"))
 
     assert "_salt" not in plan()
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
@@ -57,7 +68,9 @@ def test_only_a_measured_small_table_is_broadcast(spark, monkeypatch):
 def test_running_totals_continue_across_ranges_and_spread_a_hot_group(spark, at_scale):
     random = Random(3)
     rows = [(random.choice(["hot", "hot", None, f"g{n % 90}"]), n, random.randint(-5, 9)) for n in range(6000)]
-    totals = ranking.running_total(frame(spark, "team string, n int, w int", rows), "so_far", F.col("w"), ["n"], ["team"])
+    totals = ranking.running_total(
+        frame(spark, "team string, n int, w int", rows), "so_far", F.col("w"), ["n"], ["team"]
+    )
     expected = {}
     for team in {row[0] for row in rows}:
         members = [row for row in rows if row[0] == team]
@@ -69,16 +82,26 @@ def test_running_totals_continue_across_ranges_and_spread_a_hot_group(spark, at_
 @pytest.mark.parametrize("fraction", ["0", "0.5", "0.95", "1"])
 def test_percentiles_are_exact_with_ties_and_nulls(spark, at_scale, fraction):
     random = Random(5)
-    groups = {"ties": [float(random.randint(0, 3)) for _ in range(500)], None: [random.random() for _ in range(400)], "one": [7.0]}
-    rows = frame(spark, "team string, v double", [(team, v) for team, values in groups.items() for v in [*values, None]])
+    groups = {
+        "ties": [float(random.randint(0, 3)) for _ in range(500)],
+        None: [random.random() for _ in range(400)],
+        "one": [7.0],
+    }
+    rows = frame(
+        spark, "team string, v double", [(team, v) for team, values in groups.items() for v in [*values, None]]
+    )
     found = dict(tuples(ranking.percentile(rows, "v", Decimal(fraction), "p", ["team"])))
     assert found == pytest.approx({team: np.quantile(values, float(fraction)) for team, values in groups.items()})
 
 
-@pytest.mark.parametrize("forward, expected", [(False, [None, "early", "early", "late"]), (True, ["early", "early", "late", None])])
+@pytest.mark.parametrize(
+    "forward, expected", [(False, [None, "early", "early", "late"]), (True, ["early", "early", "late", None])]
+)
 def test_an_as_of_join_includes_the_same_day(spark, forward, expected):
     probes = frame(spark, "account_id string, asked int", [("A", 1), ("A", 2), ("A", 3), ("A", 9), ("B", 10)])
-    history = frame(spark, "account_id string, since int, note string", [("A", 2, "early"), ("A", 5, "late"), ("C", 1, "other")])
+    history = frame(
+        spark, "account_id string, since int, note string", [("A", 2, "early"), ("A", 5, "late"), ("C", 1, "other")]
+    )
     matched = tuples(joins.join_as_of(probes, history, "asked", "since", forward), "asked", "note")
     assert [note for _, note in matched] == [*expected, None]
 
@@ -90,19 +113,30 @@ def test_only_a_scan_with_too_few_tasks_is_spread(spark):
     assert spread_small_scan(spark.range(100, numPartitions=1), "id").rdd.getNumPartitions() == cores
 
 
+def assert_one_narrow_usage_scan(rows):
+    plan = final_plan(rows)
+    assert re.findall(r"FileScan parquet \[[^]]*usage_date[^]]*]", re.sub(r"#\d+", "", plan)) == [
+        "FileScan parquet [account_id,usage_date,compute_credits_consumed]"
+    ]
+    assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan)
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
 @pytest.mark.parametrize(
     "name",
     ["dimension_scores", "account_scores_monthly", "rep_scores_monthly", "score_profile", "status_transitions",
-     "expert_disagreement", "inherited_book_delta", "renewal_scores", "derive_health_snapshots", "dq_verdicts"],
+     "expert_disagreement", "inherited_book_delta", "renewal_scores", "derive_health_snapshots"],
 )
 def test_the_usage_log_is_scanned_once_inside_the_jvm(spark, settings, small_dir, name, broadcast_limit):
     settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
-    plan = final_plan(catalog.reports()[name](spark, small_dir))
-    assert re.findall(r"FileScan parquet \[[^]]*usage_date[^]]*]", re.sub(r"#\d+", "", plan)) == [
-        "FileScan parquet [account_id,usage_date,compute_credits_consumed]"
-    ]
-    assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan)
+    assert_one_narrow_usage_scan(catalog.reports()[name](spark, small_dir))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_all_usage_checks_are_counted_in_one_scan(spark, settings, small_dir, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    findings = quality.usage_findings(read_sources(spark, small_dir), REPORTING_YEAR, DEFAULT_RULES)
+    assert_one_narrow_usage_scan(findings.groupBy("test_name", "expected").count())
 
 
 def test_the_period_and_the_month_reach_the_scans(spark, settings, small_dir):

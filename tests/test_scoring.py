@@ -1,7 +1,5 @@
 """Scores worked out by hand, and properties that every scoring run must have."""
 
-from dataclasses import replace
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,7 +26,8 @@ def test_one_day_of_a_contract_counts_as_the_whole_month(spark):
         ("C3", "reversed", "2025-06-20", "2025-06-10"),
         ("C4", "undated", None, "2025-12-31"),
     ]
-    assert tuples(contracts.contract_months(frame(spark, "contracts", terms), REPORTING_YEAR), "account_id", "month_start") == [
+    months = contracts.contract_months(frame(spark, "contracts", terms), REPORTING_YEAR)
+    assert tuples(months, "account_id", "month_start") == [
         ("edges", "2025-01-01"),
         ("edges", "2025-02-01"),
         ("edges", "2025-03-01"),
@@ -51,7 +50,9 @@ def test_consumption_is_capped_and_then_penalised(spark):
         contracts=[(f"C{n}", f"A{n}", *YEAR, 1000, commitment) for n, (_, commitment) in enumerate(cases)],
         daily_usage_logs=[(f"L{n}", f"A{n}", JANUARY, credits) for n, (credits, _) in enumerate(cases)],
     )
-    assert scored == [(50, False), (90.91, False), (100, False), (100, False), (85, True), (-10, False), (0, None), (0, None)]
+    assert scored == [
+        (50, False), (90.91, False), (100, False), (100, False), (85, True), (-10, False), (0, None), (0, None)
+    ]
 
 
 def test_the_largest_possible_refund_does_not_stop_the_run(spark):
@@ -81,7 +82,9 @@ def test_unused_accounts_churn_whatever_their_snapshots(spark):
         contracts=[(f"C{n}", f"A{n}", *YEAR, 1000, 100) for n in range(len(colors))],
         health_snapshots=[(color, f"A{n}", JANUARY) for n, seen in enumerate(colors) for color in seen],
     )
-    assert scored == [(86.67, 34.83, "Churning"), (60, 29.5, "Churning"), (20, 21.5, "Churning"), (50, 27.5, "Churning")]
+    assert scored == [
+        (86.67, 34.83, "Churning"), (60, 29.5, "Churning"), (20, 21.5, "Churning"), (50, 27.5, "Churning")
+    ]
 
 
 def test_trend_bands_are_strict_and_a_spike_halves_them(spark):
@@ -95,13 +98,21 @@ def test_trend_bands_are_strict_and_a_spike_halves_them(spark):
         "exactly seventy percent at first": ({1: 70, 12: 30}, 25),
         "one month": ({3: 100}, 0),
     }
-    rows = [("L", name, f"2025-{month:02}-15", used) for name, (months, _) in cases.items() for month, used in months.items()]
+    rows = [
+        ("L", name, f"2025-{month:02}-15", used)
+        for name, (months, _) in cases.items()
+        for month, used in months.items()
+    ]
     plan = ScoringPlan(make_sources(spark, accounts=[(name,) for name in cases], daily_usage_logs=rows))
-    assert dict(tuples(plan.engagement_trend, "account_id", "trend_score")) == {name: score for name, (_, score) in cases.items()}
+    assert dict(tuples(plan.engagement_trend, "account_id", "trend_score")) == {
+        name: score for name, (_, score) in cases.items()
+    }
 
 
 def test_the_daily_trend_needs_seven_rows(spark):
-    rows = [("L", name, f"2025-01-0{n + 1}", 10 * n) for name, count in (("six", 6), ("seven", 7)) for n in range(count)]
+    rows = [
+        ("L", name, f"2025-01-0{n + 1}", 10 * n) for name, count in (("six", 6), ("seven", 7)) for n in range(count)
+    ]
     fitted = trend.daily_trend(usage.monthly_totals(frame(spark, "daily_usage_logs", rows), REPORTING_YEAR))
     assert tuples(fitted, "account_id", "slope_per_day", "raw_trend_score") == [("seven", 10, 100), ("six", 0, 50)]
 
@@ -109,7 +120,9 @@ def test_the_daily_trend_needs_seven_rows(spark):
 def test_the_status_comes_from_the_unrounded_score(spark):
     schema = ", ".join(f"{name} decimal(5,2)" for name in scoring.DIMENSION_SCORES)
     dimensions = frame(spark, schema, [(90.91, 54.84, 86.67, 66.67, 75), (69.98, 100, 100, 66.67, 50)])
-    assert tuples(scoring.with_health(dimensions, DEFAULT_CONFIG), *scoring.HEALTH) == [(75.02, "Monitor"), (80, "Monitor")]
+    assert tuples(scoring.with_health(dimensions, DEFAULT_CONFIG), *scoring.HEALTH) == [
+        (75.02, "Monitor"), (80, "Monitor")
+    ]
     lower_bar = ScoringConfig(bands=StatusBands(healthy=76))
     assert tuples(scoring.with_health(dimensions, lower_bar), "health_status") == [("Healthy",), ("Monitor",)]
 
@@ -143,7 +156,9 @@ def test_stray_rows_row_order_and_session_settings_change_nothing(spark, setting
     expected = tuples(ScoringPlan(sources).account_scores)
     log = sources.daily_usage_logs
     strays = log.withColumn("account_id", F.lit("nobody")).union(log.withColumn("usage_date", F.lit(day("2026-01-01"))))
-    noisy = replace(sources, daily_usage_logs=log.union(strays).repartition(7), accounts=sources.accounts.union(sources.accounts))
+    noisy = sources.replace(
+        daily_usage_logs=log.union(strays).repartition(7), accounts=sources.accounts.union(sources.accounts)
+    )
     settings({"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "America/Santiago"})
     assert tuples(ScoringPlan(noisy).account_scores) == expected
 
@@ -169,11 +184,15 @@ def test_a_fiscal_year_is_scored_from_its_own_first_month(spark):
     assert (months[0], months[7]) == (("2023-07-01", 3.23, True), ("2024-02-01", 3.45, True))
 
 
-@pytest.mark.parametrize("trend_method, anomaly_method", [("daily", "rule"), ("monthly", "forest"), ("daily", "forest")])
+@pytest.mark.parametrize(
+    "trend_method, anomaly_method", [("daily", "rule"), ("monthly", "forest"), ("daily", "forest")]
+)
 def test_other_methods_change_only_the_trend(spark, small_dir, trend_method, anomaly_method):
     sources = read_sources(spark, small_dir)
     book = ScoringPlan(sources, ScoringConfig(trend=trend_method, anomaly=anomaly_method)).book
-    untouched = ("account_id", "month_start", "consumption_score", "deployment_score", "stability_score", "expansion_score")
+    untouched = (
+        "account_id", "month_start", "consumption_score", "deployment_score", "stability_score", "expansion_score"
+    )
     assert tuples(book, *untouched) == tuples(ScoringPlan(sources).book, *untouched)
     trends = tuples(book, "raw_trend_score", "anomaly_flag", "trend_score")
     assert any(flagged for _, flagged, _ in trends)
@@ -183,11 +202,12 @@ def test_other_methods_change_only_the_trend(spark, small_dir, trend_method, ano
 def test_point_in_time_scores_ignore_everything_later(spark, small_dir):
     sources = read_sources(spark, small_dir)
     end = day("2025-06-30")
-    known_in_june = replace(
-        sources,
+    known_in_june = sources.replace(
         daily_usage_logs=sources.daily_usage_logs.where(F.col("usage_date") <= end),
         health_snapshots=sources.health_snapshots.where(F.col("snapshot_date") <= end),
         contracts=sources.contracts.where(F.col("start_date") <= end),
     )
-    then, now = (score_variants.point_in_time_scores(s).where(F.col("month_start") <= end) for s in (known_in_june, sources))
+    then, now = (
+        score_variants.point_in_time_scores(s).where(F.col("month_start") <= end) for s in (known_in_june, sources)
+    )
     assert tuples(then) == tuples(now)

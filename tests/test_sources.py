@@ -1,6 +1,5 @@
 """Files and tables give back exactly what was put in. All company names and lines here are made up."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -40,17 +39,23 @@ def test_loading_a_delivery_twice_gives_the_original_tables(spark, awkward_dir,
         write_csv(rows, str(tmp_path / "delivery"), table)
     for _ in range(2):
         loaded = loads.load_csv_sources(spark, str(tmp_path / "delivery"), str(tmp_path / "data")).by_name()
-    assert {table: tuples(rows) for table, rows in loaded.items()} == {table: tuples(rows) for table, rows in original.items()}
+    assert {table: tuples(rows) for table, rows in loaded.items()} == {
+        table: tuples(rows) for table, rows in original.items()
+    }
 
 
 def test_the_compact_layout_is_read_with_the_declared_columns(spark, tmp_path):
-    (tmp_path / "Daily_Usage_Logs.csv").write_bytes(b'log_id,account_id,date,compute_credits_consumed\r\nL1,A,2025-01-02,1.5\r\nL2,"","",""\r\n')
+    (tmp_path / "Daily_Usage_Logs.csv").write_bytes(
+        b'log_id,account_id,date,compute_credits_consumed\r\nL1,A,2025-01-02,1.5\r\nL2,"","",""\r\n'
+    )
     (tmp_path / "CSM_rep.csv").write_bytes(b'csm_id,name,region,segment\r\nR,"Lee, Sam",West,Enterprise\r\n')
     assert tuples(read_csv_source(spark, str(tmp_path), "daily_usage_logs", COMPACT_LAYOUT)) == [
         ("L1", "A", "2025-01-02", 1.5, None, None),
         ("L2", None, None, None, None, None),
     ]
-    assert tuples(read_csv_source(spark, str(tmp_path), "csm_reps", COMPACT_LAYOUT), "csm_name", "segment") == [("Lee, Sam", "Enterprise")]
+    assert tuples(read_csv_source(spark, str(tmp_path), "csm_reps", COMPACT_LAYOUT), "csm_name", "segment") == [
+        ("Lee, Sam", "Enterprise")
+    ]
 
 
 @pytest.mark.parametrize(
@@ -79,8 +84,12 @@ def test_bad_lines_are_set_aside_with_their_text(spark, tmp_path):
     texts = [*cases, None, "", "\r", "log_id,account_id,date,compute_credits_consumed"]
     lines = frame(spark, "usage_csv_lines", [(number, "f.csv", text) for number, text in enumerate(texts)])
     ingested = loads.ingest_usage_lines(lines, str(tmp_path))
-    assert tuples(ingested.records) == [(0, "f.csv", "L1", 'A, "B"', "2024-02-29", -1.5), (1, "f.csv", None, None, None, None)]
-    assert dict(tuples(ingested.rejects, "line_text", "outcome")) == {text: why for text, why in cases.items() if why != "ok"}
+    assert tuples(ingested.records) == [
+        (0, "f.csv", "L1", 'A, "B"', "2024-02-29", -1.5), (1, "f.csv", None, None, None, None)
+    ]
+    assert dict(tuples(ingested.rejects, "line_text", "outcome")) == {
+        text: why for text, why in cases.items() if why != "ok"
+    }
 
 
 def test_sources_can_come_from_a_catalog(spark, small_dir):
@@ -125,10 +134,3 @@ def test_a_cluster_must_name_its_shared_folder():
     assert workspace.shared_folder(session_like("yarn", "hdfs:///shared")) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(session_like("yarn", None))
-
-
-def test_a_temporary_folder_lasts_as_long_as_its_block(spark):
-    with workspace.temporary_folder(spark) as folder:
-        path = Path(folder.removeprefix("file:"))
-        assert folder.startswith(workspace.shared_folder(spark)) and path.is_dir()
-    assert not path.exists()

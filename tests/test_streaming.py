@@ -92,7 +92,9 @@ def test_late_rows_are_totalled_apart_and_kept(spark, deliver, folder, log):
 
 
 def test_overage_alerts_match_a_row_by_row_replay(deliver, folder, sources, log):
-    commitments = {(row.account_id, row.month_start): row.committed_monthly_credits for row in ScoringPlan(sources).book.collect()}
+    commitments = {
+        (row.account_id, row.month_start): row.committed_monthly_credits for row in ScoringPlan(sources).book.collect()
+    }
     log = sorted(log, key=lambda row: row.received_at)
     totals, expected = defaultdict(Decimal), {}
     for instant, rows in groupby(of_the_year(log), key=lambda row: row.received_at):
