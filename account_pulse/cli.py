@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
@@ -31,7 +30,7 @@ from account_pulse.queries import catalog
 from account_pulse.session import build_session
 from account_pulse.sources.csv_files import COMPACT_LAYOUT, STANDARD_LAYOUT, write_csv
 from account_pulse.sources.schemas import SCHEMAS
-from account_pulse.sources.tables import read_source, read_sources, read_table, write_table
+from account_pulse.sources.tables import read_sources, read_table, write_table
 from account_pulse.streaming.alerts import OverageAlertStream, SilentAccountStream
 from account_pulse.streaming.consumption import DailyUsageStream, MonthlyConsumptionStream
 from account_pulse.streaming.intake import UsageUpsertStream, UsageValidationStream
@@ -43,7 +42,14 @@ CHECK_FAILED = 1
 
 _LAYOUTS = {"standard": STANDARD_LAYOUT, "compact": COMPACT_LAYOUT}
 _WRITERS = {"parquet": write_table, "csv": write_csv}
-_STREAMS = ("monthly-consumption", "daily-usage", "validation", "upsert", "overage-alerts", "silent-accounts")
+_STREAMS = {
+    "monthly-consumption": MonthlyConsumptionStream,
+    "daily-usage": DailyUsageStream,
+    "validation": UsageValidationStream,
+    "upsert": UsageUpsertStream,
+    "overage-alerts": OverageAlertStream,
+    "silent-accounts": SilentAccountStream,
+}
 _FILTERS = ("region", "segment", "status", "industry")
 _SHOWN_ROWS = 40
 
@@ -114,18 +120,8 @@ def _load_files(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Process the usage files that land in a folder, resuming where the last run stopped."""
-    folder, period = args.output_folder, args.period
-    accounts, contracts = (read_source(spark, args.data_dir, table) for table in ("accounts", "contracts"))
-    jobs = (
-        MonthlyConsumptionStream(folder, accounts, period),
-        DailyUsageStream(folder, spark, period),
-        UsageValidationStream(folder, accounts, contracts, period),
-        UsageUpsertStream(folder, spark),
-        OverageAlertStream(folder, accounts, contracts, period),
-        SilentAccountStream(folder, accounts, period),
-    )
-    usage = read_usage_stream(spark, args.landing_folder, args.files_per_batch)
-    dict(zip(_STREAMS, jobs))[args.job].start(usage, args.interval).awaitTermination()
+    job = _STREAMS[args.job](spark, args.output_folder, read_sources(spark, args.data_dir), args.period)
+    job.start(read_usage_stream(spark, args.landing_folder, args.files_per_batch), args.interval).awaitTermination()
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -137,6 +133,7 @@ def _report(spark: SparkSession, args: Namespace) -> None:
         "rules": _rules(args),
         "seed": args.seed,
         "month": args.month,
+        "scores_folder": args.scores_folder,
         "output_folder": args.output_folder,
         **{name: getattr(args, name) for name in _FILTERS},
     }
@@ -199,7 +196,7 @@ def _parser() -> ArgumentParser:
 
     def command(name: str, run: Callable[[SparkSession, Namespace], int | None], *paths: str) -> ArgumentParser:
         options = commands.add_parser(
-            name, help=run.__doc__, description=run.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
+            name, help=run.__doc__, description=run.__doc__, formatter_class=RawDescriptionHelpFormatter
         )
         options.set_defaults(run=run)
         for path in paths:
@@ -238,6 +235,7 @@ def _parser() -> ArgumentParser:
     report.add_argument("--output-folder", help="write the report, and whatever else it stores, here")
     report.add_argument("--format", choices=_WRITERS, default="parquet")
     report.add_argument("--month", type=month, help="of a dashboard view, such as 2025-06; default: the last")
+    report.add_argument("--scores-folder", help="serve a dashboard view from the output of the score command")
     for name in _FILTERS:
         report.add_argument(f"--{name}", help="filter of a dashboard view")
     _scoring_options(report)

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from account_pulse.config import DEFAULT_CONFIG, DEFAULT_RULES, QualityRules, ScoringConfig
+from account_pulse.functions.exact import total
 from account_pulse.operators import rollups, usage
-from account_pulse.operators.joins import ACCOUNT_MONTH, account_ids
-from account_pulse.operators.scoring import ACCOUNT_SCORE_COLUMNS
+from account_pulse.operators.joins import ACCOUNT_MONTH, account_ids, side_by_side
+from account_pulse.operators.scoring import ACCOUNT_SCORE_COLUMNS, HEALTH
 from account_pulse.plans.quality_runs import QualityRun, run_quality_suite
 from account_pulse.plans.scoring import ScoringPlan, needed_totals, rescore
 from account_pulse.sources import files
 from account_pulse.sources.batch_tables import LatestTable
-from account_pulse.sources.tables import Sources
+from account_pulse.sources.tables import Sources, summary_table
 from account_pulse.sources.workspace import checkpointed
 
 log = logging.getLogger(__name__)
@@ -41,7 +42,8 @@ class ScoreStore:
     """The published account and rep scores in a folder.
 
     A release becomes visible only when all its tables are written. Readers therefore never see account
-    scores of one run with rep scores of another, and a run that stops midway changes nothing.
+    scores of one run with rep scores of another, and a run that stops midway changes nothing. There
+    must be only one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -71,6 +73,16 @@ class ScoreStore:
         """The rep scores of the latest or the given release."""
         return self._rep_scores.read(before=self._end_of(release))
 
+    def control_totals(self) -> DataFrame:
+        """One row on what is published now: account rows, rep rows and the sum of the account scores."""
+        if not self.releases():
+            return summary_table(self._spark, [(0, 0, 0.0)], "account_rows bigint, rep_rows bigint, score_total double")
+        accounts = self.account_scores().agg(
+            F.count("*").alias("account_rows"), total("health_score").cast("double").alias("score_total")
+        )
+        reps = self.rep_scores().agg(F.count("*").alias("rep_rows"))
+        return side_by_side(accounts, reps).select("account_rows", "rep_rows", "score_total")
+
     def publish(self, sources: Sources, config: ScoringConfig = DEFAULT_CONFIG) -> Release:
         """Score the sources and replace everything that was published."""
         number = len(self.releases())
@@ -128,6 +140,27 @@ class ScoreStore:
         return release
 
 
+def refresh_scores(
+    store: ScoreStore, delivery: str, late_usage: DataFrame, config: ScoringConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Merge late usage into the store, and return every stored score beside the one published before.
+
+    ``refreshed`` marks all months of the accounts that the delivery touched.
+    """
+    release = store.merge_late_usage(delivery, late_usage, config).number
+    previous = store.account_scores(release - 1).select(
+        *ACCOUNT_MONTH, F.col("health_score").alias("previous_score"), F.col("health_status").alias("previous_status")
+    )
+    touched = account_ids(usage.usage_in_period(late_usage, config.period)).withColumn("refreshed", F.lit(True))
+    return (
+        store.account_scores(release)
+        .select(*ACCOUNT_MONTH, *HEALTH)
+        .join(previous, ACCOUNT_MONTH, "left")
+        .join(touched, "account_id", "left")
+        .fillna(False, "refreshed")
+    )
+
+
 class QualityGateError(RuntimeError):
     """A quality check failed, so nothing was scored. ``run`` holds the verdicts and the quarantine log."""
 
@@ -153,3 +186,24 @@ def run_gated_scoring(
         raise QualityGateError(run)
     ScoreStore(sources.accounts.sparkSession, folder).publish(sources, config)
     return run
+
+
+def attempt_gated_scoring(
+    sources: Sources,
+    folder: str,
+    run_at: datetime,
+    config: ScoringConfig = DEFAULT_CONFIG,
+    rules: QualityRules = DEFAULT_RULES,
+) -> DataFrame:
+    """:func:`run_gated_scoring` for a run history: one row instead of an error.
+
+    It counts the verdicts, tells whether the scores were ``published``, and describes the store afterwards.
+    """
+    spark = sources.accounts.sparkSession
+    try:
+        run = run_gated_scoring(sources, folder, run_at, config, rules)
+    except QualityGateError as halt:
+        log.warning("%s", halt)
+        run = halt.run
+    decision = run.verdicts.gate(spark).withColumnRenamed("safe_to_run", "published")
+    return side_by_side(decision, ScoreStore(spark, folder).control_totals())

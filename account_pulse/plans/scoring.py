@@ -22,12 +22,13 @@ def needed_totals(totals: DataFrame, config: ScoringConfig) -> DataFrame:
 def account_trend(totals: DataFrame, config: ScoringConfig) -> DataFrame:
     """Each account's trend score and anomaly flag by the configured methods, from its monthly totals."""
     monthly = trend.engagement_trend(usage.monthly_consumption(totals), config.period)
+    if config.uses_standard_methods:
+        return monthly
     fitted = trend.daily_trend(totals) if config.trend == "daily" else monthly
-    if config.anomaly == "forest":
-        flags = isolation_forest.flag_anomalies(anomaly.monthly_features(totals), config.seed)
-    else:
-        flags = monthly
-    return fitted if flags is fitted else trend.with_anomaly_flags(fitted, flags)
+    if config.anomaly == "rule":
+        return trend.with_anomaly_flags(fitted, monthly)
+    flags = isolation_forest.flag_anomalies(anomaly.monthly_features(totals), config.seed)
+    return trend.with_anomaly_flags(fitted, flags)
 
 
 def rescore(book: DataFrame, totals: DataFrame, config: ScoringConfig) -> DataFrame:
@@ -126,8 +127,13 @@ class ScoringPlan:
     @cached_property
     def _consumption(self) -> DataFrame:
         if self._scored_months == self.config.period:
-            return usage.monthly_consumption(self.usage_totals)
-        return usage.monthly_consumption(usage.monthly_totals(self.sources.daily_usage_logs, self._scored_months))
+            totals = self.usage_totals
+        elif self._given_totals is None:
+            # A second scan that skips the other months is cheaper than a second read of the period's shuffle.
+            totals = usage.monthly_totals(self.sources.daily_usage_logs, self._scored_months)
+        else:
+            totals = usage.totals_in_period(self._given_totals, self._scored_months)
+        return usage.monthly_consumption(totals)
 
     @cached_property
     def _trend(self) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from account_pulse.config import DEFAULT_CONFIG, ScoringConfig
 from account_pulse.operators import profiles, rollups, scoring, snapshots, trend
@@ -85,6 +87,17 @@ def store_stages(
     return stored
 
 
+class StoredScores:
+    """One month of the score tables that a run stored. Only that month's partition is read."""
+
+    def __init__(self, spark: SparkSession, output_folder: str, month: date) -> None:
+        def read(table: str) -> DataFrame:
+            return spark.read.parquet(f"{output_folder}/{table}").where(F.col("month_start") == month.replace(day=1))
+
+        self.account_scores = read("account_scores_monthly")
+        self.rep_scores = read("rep_scores_monthly")
+
+
 def control_totals(stored: dict[str, DataFrame]) -> DataFrame:
     """One row per stored table: its rows, its distinct ids and a control sum."""
     return union_all(profiles.control_totals(table, rows, *CONTROLS[table]) for table, rows in stored.items())

@@ -1,6 +1,6 @@
-"""The dashboard's views of one month, by default the last of the period, computed straight from the sources.
+"""The dashboard's views of one ``month``, by default the last of the period.
 
-To serve stored scores instead, hand them to :mod:`account_pulse.operators.views`.
+They score the sources on the spot, unless ``scores_folder`` names the output of a warehouse run.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from account_pulse.config import CHURNING, DEFAULT_CONFIG, ScoringConfig
 from account_pulse.operators import views
 from account_pulse.operators.contracts import largest_contract_arr
-from account_pulse.plans import dashboard_export as export
+from account_pulse.plans.dashboard_export import export_manifest, score_and_export
 from account_pulse.plans.scoring import ScoringPlan
+from account_pulse.plans.warehouse_run import StoredScores
 from account_pulse.queries.report import report
 from account_pulse.sources.tables import read_sources
 from account_pulse.sources.workspace import new_folder
@@ -21,53 +22,86 @@ from account_pulse.sources.workspace import new_folder
 _MONTH = "month_start"
 
 
-def _month_plan(spark: SparkSession, data_dir: str, config: ScoringConfig, month: date | None) -> ScoringPlan:
-    return ScoringPlan(read_sources(spark, data_dir), config, month or config.period.last_month)
+class _Month:
+    """What the views of one month are made from."""
 
+    def __init__(
+        self, spark: SparkSession, data_dir: str, config: ScoringConfig, month: date | None, scores_folder: str | None
+    ) -> None:
+        month = month or config.period.last_month
+        self._period = config.period
+        self._sources = read_sources(spark, data_dir)
+        self.scores = (
+            StoredScores(spark, scores_folder, month) if scores_folder else ScoringPlan(self._sources, config, month)
+        )
 
-def _detail(plan: ScoringPlan) -> DataFrame:
-    largest_arr = largest_contract_arr(plan.sources.contracts, plan.config.period)
-    return views.account_detail(plan.account_scores, plan.sources.accounts, largest_arr).drop(_MONTH)
+    def detail(self) -> DataFrame:
+        largest_arr = largest_contract_arr(self._sources.contracts, self._period)
+        return views.account_detail(self.scores.account_scores, self._sources.accounts, largest_arr).drop(_MONTH)
 
 
 @report
 def account_detail(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT_CONFIG, month: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    config: ScoringConfig = DEFAULT_CONFIG,
+    month: date | None = None,
+    scores_folder: str | None = None,
 ) -> DataFrame:
     """Every account's score, dimensions, flags and largest contract in the month, in order of account id."""
-    return _detail(_month_plan(spark, data_dir, config, month)).orderBy("account_id")
+    return _Month(spark, data_dir, config, month, scores_folder).detail().orderBy("account_id")
 
 
 @report
 def rep_leaderboard(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT_CONFIG, month: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    config: ScoringConfig = DEFAULT_CONFIG,
+    month: date | None = None,
+    scores_folder: str | None = None,
 ) -> DataFrame:
     """The month's reps, numbered from the weakest book so that those who need help come first."""
-    return views.rep_leaderboard(_month_plan(spark, data_dir, config, month).rep_scores).drop(_MONTH)
+    scores = _Month(spark, data_dir, config, month, scores_folder).scores
+    return views.rep_leaderboard(scores.rep_scores).drop(_MONTH)
 
 
 @report
 def portfolio_by_status(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT_CONFIG, month: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    config: ScoringConfig = DEFAULT_CONFIG,
+    month: date | None = None,
+    scores_folder: str | None = None,
 ) -> DataFrame:
     """The month's accounts and their mean score per health status."""
-    return views.portfolio_by_status(_month_plan(spark, data_dir, config, month).account_scores).drop(_MONTH)
+    scores = _Month(spark, data_dir, config, month, scores_folder).scores
+    return views.portfolio_by_status(scores.account_scores).drop(_MONTH)
 
 
 @report
 def portfolio_kpis(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT_CONFIG, month: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    config: ScoringConfig = DEFAULT_CONFIG,
+    month: date | None = None,
+    scores_folder: str | None = None,
 ) -> DataFrame:
     """The month's headline: accounts, portfolio score, accounts below 65 and churning accounts."""
-    return views.portfolio_kpis(_month_plan(spark, data_dir, config, month).account_scores)
+    scores = _Month(spark, data_dir, config, month, scores_folder).scores
+    return views.portfolio_kpis(scores.account_scores)
 
 
 @report
 def regional_summary(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT_CONFIG, month: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    config: ScoringConfig = DEFAULT_CONFIG,
+    month: date | None = None,
+    scores_folder: str | None = None,
 ) -> DataFrame:
     """The month's mean rep score, revenue and risk per region, numbered from the best."""
-    return views.regional_summary(_month_plan(spark, data_dir, config, month).rep_scores).drop(_MONTH)
+    scores = _Month(spark, data_dir, config, month, scores_folder).scores
+    return views.regional_summary(scores.rep_scores).drop(_MONTH)
 
 
 @report
@@ -76,12 +110,13 @@ def filter_leaderboard(
     data_dir: str,
     config: ScoringConfig = DEFAULT_CONFIG,
     month: date | None = None,
+    scores_folder: str | None = None,
     region: str | None = "EMEA",
     segment: str | None = "Enterprise",
 ) -> DataFrame:
     """The leaderboard of one region and segment; ``None`` lifts a filter."""
-    reps = _month_plan(spark, data_dir, config, month).rep_scores
-    return views.filter_leaderboard(reps, region, segment).drop(_MONTH)
+    scores = _Month(spark, data_dir, config, month, scores_folder).scores
+    return views.filter_leaderboard(scores.rep_scores, region, segment).drop(_MONTH)
 
 
 @report
@@ -90,20 +125,25 @@ def filter_accounts(
     data_dir: str,
     config: ScoringConfig = DEFAULT_CONFIG,
     month: date | None = None,
+    scores_folder: str | None = None,
     status: str | None = CHURNING,
     industry: str | None = "Software",
 ) -> DataFrame:
     """The first page of the accounts in one status and industry; ``None`` lifts a filter."""
-    return views.filter_accounts(_detail(_month_plan(spark, data_dir, config, month)), status, industry)
+    return views.filter_accounts(_Month(spark, data_dir, config, month, scores_folder).detail(), status, industry)
 
 
 @report
 def filter_options(
-    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT_CONFIG, month: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    config: ScoringConfig = DEFAULT_CONFIG,
+    month: date | None = None,
+    scores_folder: str | None = None,
 ) -> DataFrame:
     """The regions and industries that the month's filters offer."""
-    plan = _month_plan(spark, data_dir, config, month)
-    return views.filter_options(plan.account_scores, plan.rep_scores).drop(_MONTH)
+    scores = _Month(spark, data_dir, config, month, scores_folder).scores
+    return views.filter_options(scores.account_scores, scores.rep_scores).drop(_MONTH)
 
 
 @report
@@ -112,4 +152,4 @@ def dashboard_export(
 ) -> DataFrame:
     """Write the three views of every month as JSON records, and summarise the written files per view and month."""
     folder = output_folder or new_folder(spark, "dashboard")
-    return export.export_manifest(export.score_and_export(read_sources(spark, data_dir), folder, config))
+    return export_manifest(score_and_export(read_sources(spark, data_dir), folder, config))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from account_pulse.config import REPORTING_YEAR, Period
 from account_pulse.functions.choices import filled
 from account_pulse.operators import alerts
 from account_pulse.operators.contracts import active_contracts
@@ -13,6 +15,8 @@ from account_pulse.operators.joins import ACCOUNT_MONTH, of_known_accounts
 from account_pulse.sources.batch_tables import LatestTable
 from account_pulse.streaming.job import UsageStreamJob
 
+_COMMITMENT = "committed_monthly_credits"
+
 
 class OverageAlertStream(UsageStreamJob):
     """One alert per account and month, at the moment its running use passes 120% of the commitment.
@@ -21,46 +25,49 @@ class OverageAlertStream(UsageStreamJob):
     in a table rather than in per-key state, which would hand a dominant account's rows to one task.
     """
 
-    def __init__(self, folder: str, accounts: DataFrame, contracts: DataFrame, period: Period = REPORTING_YEAR) -> None:
-        super().__init__(folder)
-        self._period = period
-        committed = active_contracts(contracts, period).select(*ACCOUNT_MONTH, "committed_monthly_credits")
-        self._commitments = of_known_accounts(committed.where(F.col("committed_monthly_credits") > 0), accounts)
-        self.watch = LatestTable(accounts.sparkSession, f"{folder}/overage_watch", ACCOUNT_MONTH)
+    @property
+    def watch(self) -> LatestTable:
+        return LatestTable(self.spark, f"{self.folder}/overage_watch", ACCOUNT_MONTH)
 
     def store(self, batch: DataFrame, number: int) -> None:
+        committed = active_contracts(self.sources.contracts, self.period).select(*ACCOUNT_MONTH, _COMMITMENT)
+        commitments = of_known_accounts(committed.where(F.col(_COMMITMENT) > 0), self.sources.accounts)
         started = self.watch.live_batches(before=number)
-        watch = self.watch.read(before=number) if started else alerts.empty_overage_watch(self.watch.spark)
-        self.watch.upsert(alerts.advance_overage_watch(watch, batch, self._commitments, self._period), number)
+        watch = self.watch.read(before=number) if started else alerts.empty_overage_watch(self.spark)
+        self.watch.upsert(alerts.advance_overage_watch(watch, batch, commitments, self.period), number)
 
     def result(self) -> DataFrame:
         raised = self.watch.read().where(filled("alert_at"))
-        return raised.select(*ACCOUNT_MONTH, "committed_monthly_credits", "alert_at", "credits_at_alert")
+        return raised.select(*ACCOUNT_MONTH, _COMMITMENT, "alert_at", "credits_at_alert")
 
 
+@dataclass(frozen=True)
 class SilentAccountStream(UsageStreamJob):
     """The long silences of known accounts, revised whenever a late row shortens, splits or ends one.
 
     The state is one bit per account and day. Silences are measured against the whole period, so one that
-    has not ``resumed`` runs to the period's end.
+    has not ``resumed`` runs to the period's end; :meth:`dark_on` is the view for a period under way.
     """
 
-    def __init__(
-        self, folder: str, accounts: DataFrame, period: Period = REPORTING_YEAR, min_days: int = alerts.SILENCE_DAYS
-    ) -> None:
-        super().__init__(folder)
-        self._accounts = accounts
-        self._period = period
-        self._min_days = min_days
-        # All silences of an account share one row, so that an upsert can also withdraw them.
-        self.silences = LatestTable(accounts.sparkSession, f"{folder}/silences", ["account_id"])
+    min_days: int = alerts.SILENCE_DAYS
+
+    @property
+    def silences(self) -> LatestTable:
+        """All silences of an account share one row, so that an upsert can also withdraw them."""
+        return LatestTable(self.spark, f"{self.folder}/silences", ["account_id"])
 
     def transform(self, usage: DataFrame) -> DataFrame:
-        live = of_known_accounts(alerts.live_days(usage, self._period), self._accounts)
-        return alerts.silences(live, self._period, self._min_days)
+        live = of_known_accounts(alerts.live_days(usage, self.period), self.sources.accounts)
+        return alerts.silences(live, self.period, self.min_days)
 
     def store(self, batch: DataFrame, number: int) -> None:
         self.silences.upsert(batch, number)
 
     def result(self) -> DataFrame:
         return self.silences.read().select("account_id", F.inline("silences"))
+
+    def dark_on(self, day: date) -> DataFrame:
+        """The accounts that had been silent for long enough by the end of ``day``, and since when."""
+        days_so_far = (F.datediff(F.lit(day), "silent_from") + 1).cast("long")
+        ongoing = self.result().where((days_so_far >= self.min_days) & (F.col("silent_to") >= day))
+        return ongoing.select("account_id", "silent_from", days_so_far.alias("silent_days"))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from account_pulse.config import REPORTING_YEAR, Period
 from account_pulse.functions.exact import total
 from account_pulse.operators.joins import ACCOUNT_MONTH, of_known_accounts
 from account_pulse.operators.usage import CREDITS, monthly_consumption, monthly_totals, usage_in_period
@@ -23,14 +24,12 @@ class MonthlyConsumptionStream(UsageStreamJob):
     day mask per account and month.
     """
 
-    def __init__(self, folder: str, accounts: DataFrame, period: Period = REPORTING_YEAR) -> None:
-        super().__init__(folder)
-        self._accounts = accounts
-        self._period = period
-        self.totals = LatestTable(accounts.sparkSession, f"{folder}/monthly_consumption", ACCOUNT_MONTH)
+    @property
+    def totals(self) -> LatestTable:
+        return LatestTable(self.spark, f"{self.folder}/monthly_consumption", ACCOUNT_MONTH)
 
     def transform(self, usage: DataFrame) -> DataFrame:
-        return of_known_accounts(monthly_consumption(monthly_totals(usage, self._period)), self._accounts)
+        return of_known_accounts(monthly_consumption(monthly_totals(usage, self.period)), self.sources.accounts)
 
     def store(self, batch: DataFrame, number: int) -> None:
         self.totals.upsert(batch, number)
@@ -39,6 +38,7 @@ class MonthlyConsumptionStream(UsageStreamJob):
         return self.totals.read()
 
 
+@dataclass(frozen=True)
 class DailyUsageStream(UsageStreamJob):
     """Rows and credits per account and day, apart for those received in time and after the day closed.
 
@@ -46,24 +46,25 @@ class DailyUsageStream(UsageStreamJob):
     and would discard the late rows, which are kept in ``late_rows`` instead.
     """
 
-    def __init__(
-        self, folder: str, spark: SparkSession, period: Period = REPORTING_YEAR, grace_days: int = GRACE_DAYS
-    ) -> None:
-        super().__init__(folder)
-        self._period = period
-        self._grace_days = grace_days
-        self.totals = TotalsTable(spark, f"{folder}/daily_usage", ["account_id", "usage_date"])
-        self.late_rows = AppendTable(spark, f"{folder}/late_usage")
+    grace_days: int = GRACE_DAYS
+
+    @property
+    def totals(self) -> TotalsTable:
+        return TotalsTable(self.spark, f"{self.folder}/daily_usage", ["account_id", "usage_date"])
+
+    @property
+    def late_rows(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/late_usage")
 
     def transform(self, usage: DataFrame) -> DataFrame:
-        return usage_in_period(usage, self._period)
+        return usage_in_period(usage, self.period)
 
     def store(self, batch: DataFrame, number: int) -> None:
         def tally(name: str, counts: Column) -> list[Column]:
             credits = total(F.when(counts, F.col(CREDITS)))
             return [F.count_if(counts).alias(f"{name}_rows"), credits.alias(f"{name}_credits")]
 
-        is_late = F.datediff(F.col("received_at").cast("date"), "usage_date") > self._grace_days
+        is_late = F.datediff(F.col("received_at").cast("date"), "usage_date") > self.grace_days
         self.late_rows.append(batch.where(is_late), number)
         additions = batch.groupBy(*self.totals.key).agg(*tally("on_time", ~is_late), *tally("late", is_late))
         self.totals.upsert(additions, number)

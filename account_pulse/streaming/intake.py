@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from account_pulse.config import REPORTING_YEAR, Period
 from account_pulse.functions.exact import total
 from account_pulse.operators.quality import ACCEPTED, with_outcome
 from account_pulse.operators.usage import CREDITS
@@ -17,17 +16,17 @@ from account_pulse.streaming.job import UsageStreamJob
 class UsageValidationStream(UsageStreamJob):
     """Routes each usage row to the ``clean`` table, or to the ``quarantine`` with the check that it failed."""
 
-    def __init__(self, folder: str, accounts: DataFrame, contracts: DataFrame, period: Period = REPORTING_YEAR) -> None:
-        super().__init__(folder)
-        self._accounts = accounts
-        self._contracts = contracts
-        self._period = period
-        self.clean = AppendTable(accounts.sparkSession, f"{folder}/clean_usage")
-        self.quarantine = AppendTable(accounts.sparkSession, f"{folder}/quarantined_usage")
+    @property
+    def clean(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/clean_usage")
+
+    @property
+    def quarantine(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/quarantined_usage")
 
     def store(self, batch: DataFrame, number: int) -> None:
         accepted = F.col("outcome") == ACCEPTED
-        with cached(with_outcome(batch, self._accounts, self._contracts, self._period)) as checked:
+        with cached(with_outcome(batch, self.sources.accounts, self.sources.contracts, self.period)) as checked:
             self.clean.append(checked.where(accepted).drop("outcome"), number)
             self.quarantine.append(checked.where(~accepted), number)
 
@@ -47,9 +46,9 @@ class UsageUpsertStream(UsageStreamJob):
     The row with the latest ``received_at`` wins, whichever batch brings it.
     """
 
-    def __init__(self, folder: str, spark: SparkSession) -> None:
-        super().__init__(folder)
-        self.usage = LatestTable(spark, f"{folder}/usage", ["log_id"], version="received_at")
+    @property
+    def usage(self) -> LatestTable:
+        return LatestTable(self.spark, f"{self.folder}/usage", ["log_id"], version="received_at")
 
     def store(self, batch: DataFrame, number: int) -> None:
         self.usage.upsert(self.usage.newest(batch), number)

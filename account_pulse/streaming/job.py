@@ -3,30 +3,41 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from account_pulse.config import REPORTING_YEAR, Period
 from account_pulse.sources.schemas import SCHEMAS
+from account_pulse.sources.tables import Sources
+
+# By default Spark silently skips a file that was written a week before the newest one, such as a backfill.
+_MAX_FILE_AGE = "36500d"
 
 
 def read_usage_stream(spark: SparkSession, landing_folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The usage in the Parquet files that land in a folder or below it, oldest files first."""
-    reader = spark.readStream.schema(SCHEMAS["daily_usage_logs"]).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(SCHEMAS["daily_usage_logs"])
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=_MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing_folder)
 
 
+@dataclass(frozen=True)
 class UsageStreamJob(ABC):
     """A stream of usage rows into the tables of one folder, which also holds the stream's checkpoint.
 
     After a stop Spark replays the unfinished batch under its old number, and the tables replace what
-    they hold under that number. So a restart neither loses nor doubles a row.
+    they hold under that number. So a restart neither loses nor doubles a row. Of the ``sources``
+    a job reads at most the accounts and contracts, as static tables.
     """
 
-    def __init__(self, folder: str) -> None:
-        self.folder = folder
+    spark: SparkSession
+    folder: str
+    sources: Sources
+    period: Period = REPORTING_YEAR
 
     def transform(self, usage: DataFrame) -> DataFrame:
         """The part of the job that Spark runs incrementally, keeping its state in the checkpoint."""

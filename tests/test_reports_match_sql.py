@@ -32,3 +32,8 @@ def test_on_empty_tables(spark, empty_dir, name):
 @pytest.mark.parametrize("name", [name for name in catalog.reports() if name not in STATED_REPORTS])
 def test_the_other_reports_are_empty_on_empty_tables(spark, empty_dir, name):
     assert catalog.reports()[name](spark, empty_dir).collect() == []
+
+
+def test_account_detail_arrives_in_order_of_account_id(spark, at_scale, awkward_dir):
+    ids = [row.account_id for row in catalog.reports()["account_detail"](spark, awkward_dir).collect()]
+    assert len(ids) > 10 and ids == sorted(ids)

@@ -1,6 +1,7 @@
 """The jobs that store scores: reruns, restarts after a stop, the quality gate and late usage."""
 
 import json
+import re
 from datetime import datetime
 
 import pytest
@@ -8,9 +9,26 @@ from pyspark.sql import functions as F
 
 from account_pulse import ScoringConfig, ScoringPlan, Weights, read_sources
 from account_pulse.plans import dashboard_export, file_run, warehouse_run
-from account_pulse.plans.publishing import QualityGateError, ScoreStore, run_gated_scoring
+from account_pulse.plans.publishing import (
+    QualityGateError,
+    ScoreStore,
+    attempt_gated_scoring,
+    refresh_scores,
+    run_gated_scoring,
+)
+from account_pulse.queries import dashboard
 from account_pulse.sources.csv_files import write_csv
-from tests.helpers import Stop, frame, make_sources, stop_before_marker, tuples, write_tables
+from tests.helpers import (
+    Stop,
+    assert_same_table,
+    day,
+    final_plan,
+    frame,
+    make_sources,
+    stop_before_marker,
+    tuples,
+    write_tables,
+)
 
 RUN_AT = datetime(2026, 1, 3)
 
@@ -49,6 +67,14 @@ def test_changed_sources_or_settings_leave_no_stale_rows(spark, tmp_path):
     assert tuples(reps, "health_score") == [(50,)] * 6
 
 
+def test_views_of_stored_scores_read_one_month_and_equal_those_of_fresh_ones(spark, small_dir, tmp_path):
+    warehouse_run.run_warehouse_scoring(spark, small_dir, str(tmp_path))
+    for view in (dashboard.account_detail, dashboard.rep_leaderboard, dashboard.portfolio_by_status):
+        stored = view(spark, small_dir, month=day("2025-06-01"), scores_folder=str(tmp_path))
+        assert_same_table(stored.toArrow(), view(spark, small_dir, month=day("2025-06-01")).toArrow())
+    assert re.search(r"PartitionFilters: \[[^]]*= 2025-06-01", final_plan(stored))
+
+
 def test_the_file_run_writes_what_the_plan_computes_and_a_rerun_replaces_it(spark, small_dir, tmp_path):
     sources = read_sources(spark, small_dir)
     delivery, output = str(tmp_path / "delivery"), tmp_path / "output"
@@ -80,6 +106,24 @@ def test_a_failed_check_halts_scoring_but_is_still_reported(spark, tmp_path):
     assert (tuples(store.account_scores()), tuples(store.rep_scores())) == published
 
 
+def test_an_attempt_is_recorded_whether_or_not_it_publishes(spark, tmp_path):
+    def attempt(**changes):
+        sources = make_sources(spark, **{**ONE_ACCOUNT, "daily_usage_logs": [], **changes})
+        return tuples(attempt_gated_scoring(sources, str(tmp_path), RUN_AT))
+
+    assert attempt(accounts=[(None,)]) == [(5, 0, 1, False, 0, 0, 0)]
+    assert attempt() == [(6, 0, 0, True, 12, 12, 12 * 27.5)]
+
+
+def test_a_refresh_shows_each_score_beside_the_previous_one(spark, tmp_path):
+    terms = [(name, name, "2025-01-01", "2025-02-28", 1000, 100) for name in "AB"]
+    store = ScoreStore(spark, str(tmp_path))
+    store.publish(make_sources(spark, accounts=[("A",), ("B",)], contracts=terms))
+    late = frame(spark, "daily_usage_logs", [("L1", "A", "2025-12-31", 1), ("L2", "B", "2026-01-01", 1)])
+    compared = tuples(refresh_scores(store, "late", late), "account_id", "previous_score", "health_score", "refreshed")
+    assert compared == [("A", 27.5, 20, True)] * 2 + [("B", 27.5, 27.5, False)] * 2
+
+
 def test_a_release_is_invisible_until_all_its_tables_are_written(spark, tmp_path):
     store = ScoreStore(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError, match="nothing has been published"):

@@ -166,7 +166,8 @@ def test_stray_rows_row_order_and_session_settings_change_nothing(spark, setting
 def test_one_month_scores_as_it_does_within_the_year(spark, awkward_dir):
     sources = read_sources(spark, awkward_dir)
     june = ScoringPlan(sources).account_scores.where(F.month("month_start") == 6)
-    assert tuples(ScoringPlan(sources, month=day("2025-06-01")).account_scores) == tuples(june)
+    for totals in (None, ScoringPlan(sources).usage_totals):
+        assert tuples(ScoringPlan(sources, month=day("2025-06-01"), usage_totals=totals).account_scores) == tuples(june)
     with pytest.raises(ValueError, match="outside the period"):
         ScoringPlan(sources, month=day("2026-01-01"))
 

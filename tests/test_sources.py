@@ -92,6 +92,16 @@ def test_bad_lines_are_set_aside_with_their_text(spark, tmp_path):
     }
 
 
+def test_a_source_table_is_opened_only_when_it_is_used(spark, tmp_path):
+    frame(spark, "contracts", [("C",)]).write.parquet(str(tmp_path / "contracts.parquet"))
+    sources = read_sources(spark, str(tmp_path)).replace(accounts=frame(spark, "accounts"))
+    assert (sources.contracts.count(), sources.accounts.count()) == (1, 0)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        sources.by_name()
+    with pytest.raises(TypeError, match="not among the source tables"):
+        sources.replace(usage=sources.contracts)
+
+
 def test_sources_can_come_from_a_catalog(spark, small_dir):
     stored = read_sources(spark, small_dir)
     for table, rows in stored.by_name().items():

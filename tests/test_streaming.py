@@ -1,5 +1,6 @@
 """The streams give the same result whatever the batches, and across a stop in the middle of one."""
 
+import os
 from collections import defaultdict
 from datetime import timedelta
 from decimal import Decimal
@@ -16,7 +17,7 @@ from account_pulse.streaming.alerts import OverageAlertStream, SilentAccountStre
 from account_pulse.streaming.consumption import DailyUsageStream, MonthlyConsumptionStream
 from account_pulse.streaming.intake import UsageUpsertStream, UsageValidationStream
 from account_pulse.streaming.job import read_usage_stream
-from tests.helpers import frame, make_sources, plain_rows, stop_before_marker, tuples
+from tests.helpers import day, frame, make_sources, plain_rows, stop_before_marker, tuples
 
 
 @pytest.fixture
@@ -61,37 +62,37 @@ def of_the_year(log):
     return [row for row in log if row.account_id is not None and row.usage_date and row.usage_date in REPORTING_YEAR]
 
 
-def test_monthly_consumption_ends_up_as_the_batch_stage(deliver, folder, sources, log):
-    job = MonthlyConsumptionStream(folder, sources.accounts)
+def test_monthly_consumption_ends_up_as_the_batch_stage(spark, deliver, folder, sources, log):
+    job = MonthlyConsumptionStream(spark, folder, sources)
     assert in_four_deliveries(deliver, job, log) == tuples(ScoringPlan(sources).monthly_consumption)
 
 
-def test_validation_routes_every_row_exactly_once(deliver, folder, sources, log):
-    job = UsageValidationStream(folder, sources.accounts, sources.contracts)
+def test_validation_routes_every_row_exactly_once(spark, deliver, folder, sources, log):
+    job = UsageValidationStream(spark, folder, sources)
     assert sum(rows for _, _, rows, _ in in_four_deliveries(deliver, job, log)) == len(log)
     strict = quality.strict_clean_usage(sources.daily_usage_logs, sources.accounts, sources.contracts, REPORTING_YEAR)
     assert tuples(job.clean.read()) == tuples(strict)
     assert tuples(job.clean.read().union(job.quarantine.read().drop("outcome"))) == plain_rows(log)
 
 
-def test_an_older_version_never_overwrites_a_newer_one(spark, deliver, folder, log):
+def test_an_older_version_never_overwrites_a_newer_one(spark, deliver, folder, sources, log):
     newest = {row.log_id: row for row in sorted(log, key=lambda row: row.received_at)}
-    assert in_four_deliveries(deliver, UsageUpsertStream(folder, spark), log) == plain_rows(newest.values())
+    assert in_four_deliveries(deliver, UsageUpsertStream(spark, folder, sources), log) == plain_rows(newest.values())
 
 
-def test_late_rows_are_totalled_apart_and_kept(spark, deliver, folder, log):
+def test_late_rows_are_totalled_apart_and_kept(spark, deliver, folder, sources, log):
     expected, late_rows = defaultdict(lambda: [0, 0, 0, 0]), []
     for row in of_the_year(log):
         late = row.received_at.date() > row.usage_date + timedelta(7)
         late_rows += [row] * late
         expected[row.account_id, row.usage_date][2 * late] += 1
         expected[row.account_id, row.usage_date][2 * late + 1] += row.compute_credits_consumed or 0
-    job = DailyUsageStream(folder, spark)
+    job = DailyUsageStream(spark, folder, sources)
     assert in_four_deliveries(deliver, job, log) == plain_rows((*key, *sums) for key, sums in expected.items())
     assert tuples(job.late_rows.read()) == plain_rows(late_rows)
 
 
-def test_overage_alerts_match_a_row_by_row_replay(deliver, folder, sources, log):
+def test_overage_alerts_match_a_row_by_row_replay(spark, deliver, folder, sources, log):
     commitments = {
         (row.account_id, row.month_start): row.committed_monthly_credits for row in ScoringPlan(sources).book.collect()
     }
@@ -103,7 +104,7 @@ def test_overage_alerts_match_a_row_by_row_replay(deliver, folder, sources, log)
         for key, so_far in totals.items():
             if so_far > Decimal("1.2") * (commitments.get(key) or 0) > 0:
                 expected.setdefault(key, (*key, commitments[key], instant, so_far))
-    job = OverageAlertStream(folder, sources.accounts, sources.contracts)
+    job = OverageAlertStream(spark, folder, sources)
     assert expected
     assert in_four_deliveries(deliver, job, log) == plain_rows(expected.values())
 
@@ -112,7 +113,7 @@ def test_rows_of_one_instant_count_together_even_across_batches(spark, deliver,
     names = ("raised", "refunded at once", "refunded later")
     terms = [(name, name, "2025-01-01", "2025-01-31", 1000, 100) for name in names]
     sources = make_sources(spark, accounts=[(name,) for name in names], contracts=terms)
-    job = OverageAlertStream(folder, sources.accounts, sources.contracts)
+    job = OverageAlertStream(spark, folder, sources)
 
     def used(account, credits, hour):
         return "L", account, "2025-01-05", credits, None, f"2025-01-06T{hour}:00"
@@ -122,28 +123,45 @@ def test_rows_of_one_instant_count_together_even_across_batches(spark, deliver,
     assert tuples(alerts, "account_id", "credits_at_alert") == [("raised", 125), ("refunded later", 121)]
 
 
-def test_silences_match_a_day_by_day_walk(deliver, folder, sources, log):
+def test_silences_match_a_day_by_day_walk(spark, deliver, folder, sources, log):
     live = {(row.account_id, row.usage_date) for row in log if (row.compute_credits_consumed or 0) > 0}
     year = [REPORTING_YEAR.start + timedelta(number) for number in range(365)]
     expected = []
     for account in {row.account_id for row in sources.accounts.collect()} - {None}:
-        for is_live, run in groupby(year, key=lambda day: (account, day) in live):
+        for is_live, run in groupby(year, key=lambda used_on: (account, used_on) in live):
             days = list(run)
             if not is_live and days[0] > year[0] and len(days) >= 30:
                 expected.append((account, days[0], days[-1], len(days), days[-1] < year[-1]))
-    assert in_four_deliveries(deliver, SilentAccountStream(folder, sources.accounts), log) == plain_rows(expected)
+    assert in_four_deliveries(deliver, SilentAccountStream(spark, folder, sources), log) == plain_rows(expected)
 
 
 def test_a_late_row_withdraws_a_silence(spark, deliver, folder):
-    job = SilentAccountStream(folder, frame(spark, "accounts", [("A",)]))
+    job = SilentAccountStream(spark, folder, make_sources(spark, accounts=[("A",)]))
     assert tuples(deliver(job, [("L1", "A", "2025-12-01", 1)])) == [("A", "2025-12-02", "2025-12-31", 30, False)]
     assert deliver(job, [("L2", "A", "2025-12-15", 1)]).isEmpty()
 
 
+def test_an_account_is_dark_from_the_thirtieth_idle_day_until_it_resumes(spark, deliver, folder):
+    job = SilentAccountStream(spark, folder, make_sources(spark, accounts=[("A",)]))
+    deliver(job, [("L1", "A", "2025-03-01", 1), ("L2", "A", "2025-05-01", 1)])
+    dark = [tuples(job.dark_on(day(text))) for text in ("2025-03-30", "2025-03-31", "2025-05-01")]
+    assert dark == [[], [("A", "2025-03-02", 30)], []]
+
+
+def test_a_file_written_long_ago_still_counts_when_it_lands(spark, deliver, folder, sources, tmp_path):
+    job = UsageUpsertStream(spark, folder, sources)
+    deliver(job, [("L1", "A", "2025-03-01", 1, None, "2025-03-02")])
+    backfill = tmp_path / "landing" / "backfill"
+    frame(spark, "daily_usage_logs", [("L2", "A", "2025-01-01", 1, None, "2025-01-02")]).write.parquet(str(backfill))
+    for path in backfill.iterdir():
+        os.utime(path, (10**9, 10**9))
+    assert tuples(deliver(job, []), "log_id") == [("L1",), ("L2",)]
+
+
 def test_a_stream_can_keep_running_one_file_at_a_time(spark, folder, sources, tmp_path):
     landing = str(tmp_path / "landing")
     sources.daily_usage_logs.repartition(3, F.col("log_id")).write.parquet(landing)
-    job = MonthlyConsumptionStream(folder, sources.accounts)
+    job = MonthlyConsumptionStream(spark, folder, sources)
     query = job.start(read_usage_stream(spark, landing, files_per_batch=1), interval="1 second")
     try:
         query.processAllAvailable()
