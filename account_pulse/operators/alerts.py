@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from account_pulse.config import Period
 from account_pulse.functions import bitsets
+from account_pulse.functions.choices import filled
 from account_pulse.functions.dates import day_at, day_index, month_of
-from account_pulse.functions.exact import total
+from account_pulse.functions.exact import or_zero, total
 from account_pulse.functions.scores import is_overage
 from account_pulse.operators.joins import ACCOUNT_MONTH, join_aggregates, join_facts, union_all
 from account_pulse.operators.ranking import running_total
@@ -20,6 +21,7 @@ from account_pulse.sources.workspace import checkpointed
 SILENCE_DAYS = 30
 
 _COMMITMENT = "committed_monthly_credits"
+_COMMITTED_MONTH = [*ACCOUNT_MONTH, _COMMITMENT]
 _ALERT = ("alert_at", "credits_at_alert")
 _WATCH_SCHEMA = (
     "account_id string, month_start date, committed_monthly_credits bigint, credits decimal(38,2), "
@@ -40,49 +42,43 @@ def advance_overage_watch(watch: DataFrame, usage: DataFrame, commitments: DataF
     overage. Rows of one instant count together, and more of them may follow. So an alert is final only
     when a later instant has been seen, and until then it is worked out again.
     """
-    fresh = usage_in_period(usage, period).select(
-        "account_id",
-        month_of("usage_date").alias("month_start"),
-        "received_at",
-        F.col(CREDITS).alias("credits"),
-        F.lit(True).alias("is_new"),
+    arrivals = usage_in_period(usage, period).withColumn("month_start", month_of("usage_date"))
+    additions = arrivals.groupBy(ACCOUNT_MONTH).agg(
+        total(CREDITS).alias("added"),
+        total(F.greatest(CREDITS, F.lit(0))).alias("added_without_refunds"),
+        F.max("received_at").alias("latest_arrival"),
     )
-    # All that came before acts as a single arrival at the last instant seen.
-    is_final = F.col("alert_at") < F.col("last_received_at")
-    earlier = watch.select(
-        *ACCOUNT_MONTH,
-        F.col("last_received_at").alias("received_at"),
-        "credits",
-        *(F.when(is_final, F.col(name)).alias(name) for name in _ALERT),
-    )
-    arrivals = union_all([fresh, earlier])
-    sums = arrivals.groupBy(ACCOUNT_MONTH).agg(
-        total("credits").alias("credits"),
-        total(F.greatest("credits", F.lit(0))).alias("ceiling"),
-        F.max("received_at").alias("last_received_at"),
-        *(F.max(name).alias(name) for name in ("is_new", *_ALERT)),
+    committed = join_aggregates(additions, commitments, how="inner")
+    changed = checkpointed(committed.join(watch.drop(_COMMITMENT), ACCOUNT_MONTH, "left"))
+
+    # Only where the total without the new refunds is an overage can the running total have been one.
+    is_final = F.coalesce(F.col("alert_at") < F.col("last_received_at"), F.lit(False))
+    ceiling = or_zero("credits") + F.col("added_without_refunds")
+    suspects = changed.where(~is_final & is_overage(ceiling, F.col(_COMMITMENT)))
+    alert = F.when(is_final, F.struct(*_ALERT)).otherwise(F.col("crossing"))
+    return changed.join(_first_overages(arrivals, suspects), ACCOUNT_MONTH, "left").select(
+        *_COMMITTED_MONTH,
+        (or_zero("credits") + F.col("added")).alias("credits"),
+        F.greatest("last_received_at", "latest_arrival").alias("last_received_at"),
+        *(alert[name].alias(name) for name in _ALERT),
     )
-    changed = checkpointed(join_aggregates(sums.where("is_new"), commitments, how="inner"))
 
-    # Only where the credits without refunds are an overage can the running total have been one.
-    suspects = changed.where(F.col("alert_at").isNull() & is_overage(F.col("ceiling"), F.col(_COMMITMENT)))
-    crossings = _first_overages(arrivals, suspects.select(*ACCOUNT_MONTH, _COMMITMENT))
-    return (
-        changed.join(crossings, ACCOUNT_MONTH, "left")
-        .withColumns({name: F.coalesce(name, F.col("crossing")[name]) for name in _ALERT})
-        .select(*watch.columns)
-    )
 
-
-def _first_overages(arrivals: DataFrame, commitments: DataFrame) -> DataFrame:
-    """Per account-month, the ``crossing``: the first instant at which its running total was an overage."""
+def _first_overages(arrivals: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Per suspect account-month, the ``crossing``: the first instant at which its running total was an overage."""
+    watched = suspects.select(_COMMITTED_MONTH)
+    fresh = join_facts(arrivals, watched, "inner", spread_by="received_at", keys=ACCOUNT_MONTH)
+    # All that came before acts as a single arrival at the last instant seen.
+    earlier = suspects.where(filled("last_received_at")).select(
+        *_COMMITTED_MONTH, F.col("last_received_at").alias("received_at"), F.col("credits").alias(CREDITS)
+    )
     instants = (
-        join_facts(arrivals, commitments, "inner", spread_by="received_at", keys=ACCOUNT_MONTH)
-        .groupBy(*ACCOUNT_MONTH, _COMMITMENT, F.col("received_at").alias("alert_at"))
-        .agg(total("credits").alias("credits"))
+        union_all([earlier, fresh])
+        .groupBy(*_COMMITTED_MONTH, F.col("received_at").alias("alert_at"))
+        .agg(total(CREDITS).alias(CREDITS))
     )
     return (
-        running_total(instants, "credits_at_alert", F.col("credits"), ["alert_at"], within=ACCOUNT_MONTH)
+        running_total(instants, "credits_at_alert", F.col(CREDITS), ["alert_at"], within=ACCOUNT_MONTH)
         .where(is_overage(F.col("credits_at_alert"), F.col(_COMMITMENT)))
         .groupBy(ACCOUNT_MONTH)
         .agg(F.min(F.struct(*_ALERT)).alias("crossing"))

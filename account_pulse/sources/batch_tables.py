@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 
 from account_pulse.sources import files
 
-# A keyed table takes a new snapshot after this many change batches, or when they reach this share
-# of the last snapshot's size.
-MAX_CHANGE_BATCHES = 16
+# A keyed table folds its changes into a new snapshot once they reach this share of the last one's
+# size, and until then into a single change batch whenever there are this many.
 MAX_CHANGE_SHARE = 0.5
+MAX_CHANGE_BATCHES = 16
 
 _BATCH = "batch"
-_CHANGES_MARKER = "_CHANGES"
-_SNAPSHOT_MARKER = "_SNAPSHOT"
+_MARKER = "_COMPLETE"
 
 
 @dataclass(frozen=True)
@@ -31,24 +30,22 @@ class _BatchFolders:
     spark: SparkSession
     path: str
 
-    def live_batches(self, before: int | None = None) -> list[int]:
-        """The complete batches from the latest snapshot on. Older folders may be archived."""
-        names = (name.partition("=") for name in files.list_names(self.spark, self.path))
-        numbers = [int(number) for prefix, _, number in names if prefix == _BATCH]
-        live = []
-        for number in sorted((n for n in numbers if before is None or n < before), reverse=True):
-            if files.exists(self.spark, f"{self._folder(number)}/{_CHANGES_MARKER}"):
-                live.append(number)
-            elif files.exists(self.spark, f"{self._folder(number)}/{_SNAPSHOT_MARKER}"):
-                live.append(number)
-                break
-        return sorted(live)
-
     def _folder(self, number: int) -> str:
         return f"{self.path}/{_BATCH}={number}"
 
-    def _store(self, rows: DataFrame, number: int, marker: str) -> None:
+    def _numbers(self) -> list[int]:
+        """The batches that have a folder, complete or not."""
+        names = (name.partition("=") for name in files.list_names(self.spark, self.path))
+        return sorted(int(number) for prefix, _, number in names if prefix == _BATCH)
+
+    def _marker(self, number: int) -> str | None:
+        names = files.list_names(self.spark, self._folder(number), pattern=f"{_MARKER}*")
+        return names[0] if names else None
+
+    def _store(self, rows: DataFrame, number: int, builds_on: Sequence[int] = ()) -> None:
+        """Write a batch, and then a marker whose name lists the batches that it builds on."""
         rows.write.parquet(self._folder(number), mode="overwrite")
+        marker = ".".join([_MARKER, *map(str, builds_on)])
         files.write_text(self.spark, f"{self._folder(number)}/{marker}")
 
     def _scan(self, numbers: Sequence[int]) -> DataFrame:
@@ -61,46 +58,54 @@ class AppendTable(_BatchFolders):
     """A table to which every batch adds rows."""
 
     def append(self, rows: DataFrame, number: int) -> None:
-        self._store(rows, number, _CHANGES_MARKER)
+        self._store(rows, number)
 
     def read(self) -> DataFrame:
-        return self._scan(self.live_batches()).drop(_BATCH)
+        return self._scan([number for number in self._numbers() if self._marker(number)]).drop(_BATCH)
 
 
 @dataclass(frozen=True)
 class KeyedTable(_BatchFolders, ABC):
     """A table with one row per non-null key: a snapshot, plus the batches upserted since.
 
-    An upsert stores only the changed keys, so its cost follows the batch and not the table. Once
-    the changes have piled up, the next upsert folds them into a new snapshot.
+    An upsert stores only the changed keys, so its cost follows the batch and not the table. The
+    snapshot is rewritten only when the changes have grown to a good part of its size.
     """
 
     key: Sequence[str]
 
+    def live_batches(self, before: int | None = None) -> list[int]:
+        """The snapshot and the change batches that make up the table. Other folders may be archived."""
+        for number in reversed(self._numbers()):
+            if (before is None or number < before) and (marker := self._marker(number)):
+                return [*map(int, marker.split(".")[1:]), number]
+        return []
+
     def replace(self, rows: DataFrame, number: int) -> None:
         """Make ``rows``, one per key, the whole table as of batch ``number``."""
-        self._store(rows, number, _SNAPSHOT_MARKER)
+        self._store(rows, number)
 
     def upsert(self, rows: DataFrame, number: int) -> None:
         """Merge ``rows``, one per key, into the table as batch ``number``."""
         live = self.live_batches(before=number)
-        if not live:
-            self.replace(rows, number)
-        elif self._snapshot_due(*live):
-            incoming = rows.withColumn(_BATCH, F.lit(number))
-            self.replace(self._combine(self._scan(live).unionByName(incoming)), number)
-        else:
-            self._store(rows, number, _CHANGES_MARKER)
+        kept = self._batches_to_keep(live)
+        if folded := live[len(kept) :]:
+            rows = self._combine(self._scan(folded).unionByName(rows.withColumn(_BATCH, F.lit(number))))
+        self._store(rows, number, builds_on=kept)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before a given batch."""
         live = self.live_batches(before)
         return self._merge(live) if len(live) > 1 else self._scan(live).drop(_BATCH)
 
-    def _snapshot_due(self, snapshot: int, *changes: int) -> bool:
-        changed_bytes = sum(files.size(self.spark, self._folder(number)) for number in changes)
-        snapshot_bytes = files.size(self.spark, self._folder(snapshot))
-        return len(changes) >= MAX_CHANGE_BATCHES or changed_bytes > MAX_CHANGE_SHARE * snapshot_bytes
+    def _batches_to_keep(self, live: list[int]) -> list[int]:
+        """The leading batches that stay as they are. The others are folded into the next one."""
+        if len(live) <= 1:
+            return live
+        snapshot_bytes, *change_bytes = (files.size(self.spark, self._folder(number)) for number in live)
+        if sum(change_bytes) > MAX_CHANGE_SHARE * snapshot_bytes:
+            return []
+        return live[:1] if len(change_bytes) >= MAX_CHANGE_BATCHES else live
 
     def _merge(self, live: Sequence[int]) -> DataFrame:
         return self._combine(self._scan(live))

@@ -67,10 +67,13 @@ def sources_version(spark: SparkSession, folder: str) -> str:
 
     Only the listing is read, not the content of the files.
     """
-    listing = spark.read.load(
-        [source_path(folder, table) for table in SOURCE_TABLES], "binaryFile", recursiveFileLookup=True
+    paths = [source_path(folder, table) for table in SOURCE_TABLES]
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    count, digest = (
+        listing.coalesce(spark.sparkContext.defaultParallelism)
+        .agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+        .first()
     )
-    count, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return f"{count}x{digest}"
 
 

@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from account_pulse import read_sources
 from account_pulse.plans import loads
@@ -130,6 +131,16 @@ def test_a_keyed_table_survives_replays_half_written_batches_and_snapshots(spark
     assert dict(tuples(latest.read(before=2))) == {"own0": 1, "own1": 1, "shared": 1}
 
 
+def test_many_small_changes_are_folded_without_rewriting_a_large_snapshot(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(batch_tables, "MAX_CHANGE_BATCHES", 2)
+    table = batch_tables.TotalsTable(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(100_000).withColumn("n", F.lit(1)), 0)
+    for number in range(1, 5):
+        table.upsert(frame(spark, "id long, n int", [(7, 10)]), number)
+    assert table.live_batches() == [0, 3, 4]
+    assert tuples(table.read().groupBy("n").count()) == [(1, 99_999), (41, 1)]
+
+
 def test_a_table_without_batches_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no complete batch"):
         batch_tables.AppendTable(spark, str(tmp_path)).read()
