@@ -162,10 +162,12 @@ def _rules(args: Namespace) -> QualityRules:
 
 
 def month(text: str) -> date:
+    """The value of an option like ``2025-06``."""
     return date.fromisoformat(f"{text}-01")
 
 
 def period(text: str) -> Period:
+    """The value of an option like ``2025`` or ``2025-04:2026-03``."""
     if text.isdigit():
         return Period.year(int(text))
     first, last = text.split(":")
@@ -173,6 +175,7 @@ def period(text: str) -> Period:
 
 
 def weights(text: str) -> Weights:
+    """The value of an option like ``0.2,0.2,0.15,0.15,0.3``."""
     return Weights(**dict(zip(DIMENSIONS, map(float, text.split(",")), strict=True)))
 
 
@@ -244,6 +247,7 @@ def _parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("account_pulse").setLevel(logging.INFO)

@@ -40,6 +40,7 @@ def collect(number: Column, size: int) -> Column:
 
 
 def contains(members: Column, number: Column) -> Column:
+    """Whether a set from :func:`collect` holds the number; null for a null set."""
     word = F.get(members, (number / _WORD_BITS).cast("int"))
     return F.bit_get(word, number % _WORD_BITS) == 1
 

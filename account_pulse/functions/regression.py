@@ -53,6 +53,7 @@ def slope() -> Column:
 
 
 def mean() -> Column:
+    """The mean ``y`` of the points given by the ``LINE_SUMS`` columns."""
     return ratio(F.col("sum_y"), F.col("points"))
 
 

@@ -73,10 +73,12 @@ def expansion_score(current_arr: Column, original_arr: Column) -> Column:
 
 
 def color_points(color: Column) -> Column:
+    """The stability points of a snapshot. The colour must be spelt exactly."""
     return translated(color, COLOR_POINTS, OTHER_COLOR_POINTS)
 
 
 def or_neutral(score: Column | str) -> Column:
+    """The score, or the neutral one where there is none."""
     return F.coalesce(score, F.lit(NEUTRAL_SCORE)).cast(PERCENT)
 
 
@@ -91,13 +93,16 @@ def weighted_sum(weights: Weights) -> Column:
 
 
 def health_status(score: Column, bands: StatusBands) -> Column:
+    """The status whose band holds the score."""
     return banded(score, bands.floors(), CHURNING)
 
 
 def status_worsened(before: Column, after: Column) -> Column:
+    """Whether ``after`` is further from healthy than ``before``."""
     best_first = F.lit(list(STATUSES))
     return F.array_position(best_first, after) > F.array_position(best_first, before)
 
 
 def payout_pct(book_score: Column) -> Column:
+    """The percent of variable pay that a rep's score earns; null without a score."""
     return banded(book_score, PAYOUT_TIERS, LOWEST_PAYOUT).cast("long")

@@ -35,6 +35,7 @@ class RenewalModel:
     coefficients: dict[str, float]
 
     def probability(self) -> Column:
+        """The chance of renewal given a row's dimension scores."""
         terms = (feature * coefficient for feature, coefficient in zip(_features(), self.coefficients.values()))
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 

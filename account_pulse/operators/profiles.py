@@ -39,6 +39,7 @@ def control_totals(table: str, rows: DataFrame, id_column: str, summed_column: s
 
 
 def status_counts(scores: DataFrame) -> DataFrame:
+    """The number of account-months in each status that occurs."""
     return scores.groupBy("health_status").agg(F.count("*").alias("account_months"))
 
 

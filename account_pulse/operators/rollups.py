@@ -35,6 +35,7 @@ _SLICE_LEVELS = {0b00: "region_segment", 0b01: "region", 0b10: "segment", 0b11:
 
 
 def is_at_risk() -> Column:
+    """Whether a score counts as at risk in rollups, which is stricter than the status of that name."""
     return F.col("health_score") < RISK_SCORE
 
 

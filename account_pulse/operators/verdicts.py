@@ -26,6 +26,8 @@ FAIL = "FAIL"
 
 
 class Verdict(NamedTuple):
+    """The outcome of one check."""
+
     test_name: str
     status: str
     finding_count: int

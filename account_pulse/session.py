@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Past 2,000 shuffle partitions Spark reports average block sizes, hiding skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Sketches per product and month would fall back to sorting the usage log after only 128 groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # A long-running stream would otherwise keep the checkpointed intermediates of all its batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Stream state grows with the number of accounts, so it belongs on disk rather than on the heap.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,13 +11,17 @@ from account_pulse import build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.helpers import write_tables
 
+_OUTCOMES = {}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    settings["spark.sql.warehouse.dir"] = str(tmp_path_factory.mktemp("warehouse"))
     session = build_session("account_pulse tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -61,3 +66,19 @@ def settings(spark):
 def at_scale(settings):
     """Plan small tables as Spark plans huge ones: nothing is broadcast and no partitions are merged."""
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def in_parallel(request):
+    """Run ``check(name)`` for all selected names of a test at once, as one tiny query leaves most cores idle."""
+    outcomes = _OUTCOMES.setdefault(request.function, {})
+
+    def outcome(check, name):
+        if not outcomes:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(6) as threads:
+                for other in (case.callspec.params["name"] for case in cases):
+                    outcomes[other] = threads.submit(check, other)
+        return outcomes[name].result()
+
+    return outcome

@@ -1,5 +1,7 @@
 """Every report that SQL can state returns exactly what its SQL does."""
 
+from functools import partial
+
 import pytest
 
 from account_pulse.queries import catalog
@@ -8,25 +10,25 @@ from tests.helpers import assert_same_table, run_sql
 STATED_REPORTS = [name for name in catalog.reports() if (catalog.SQL_FOLDER / f"{name}.sql").exists()]
 
 
-def check(spark, name, data_dir):
+def check(spark, data_dir, name):
     actual = catalog.reports()[name](spark, data_dir).toArrow()
     assert_same_table(actual, run_sql(catalog.defining_sql(name), data_dir))
     return actual
 
 
 @pytest.mark.parametrize("name", STATED_REPORTS)
-def test_on_typical_tables(spark, typical_dir, name):
-    assert check(spark, name, typical_dir).num_rows > 0
+def test_on_typical_tables(spark, in_parallel, typical_dir, name):
+    assert in_parallel(partial(check, spark, typical_dir), name).num_rows > 0
 
 
 @pytest.mark.parametrize("name", STATED_REPORTS)
-def test_on_awkward_tables_with_the_plans_of_huge_ones(spark, at_scale, awkward_dir, name):
-    check(spark, name, awkward_dir)
+def test_on_awkward_tables_with_the_plans_of_huge_ones(spark, in_parallel, at_scale, awkward_dir, name):
+    in_parallel(partial(check, spark, awkward_dir), name)
 
 
 @pytest.mark.parametrize("name", STATED_REPORTS)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_on_empty_tables(spark, in_parallel, empty_dir, name):
+    in_parallel(partial(check, spark, empty_dir), name)
 
 
 @pytest.mark.parametrize("name", [name for name in catalog.reports() if name not in STATED_REPORTS])
