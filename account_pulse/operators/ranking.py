@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from account_pulse.functions.choices import filled
 from account_pulse.functions.exact import or_zero
+from account_pulse.operators.joins import join_facts
 from account_pulse.sources.workspace import checkpointed
 
 Order = Sequence[Column | str]
@@ -29,7 +30,8 @@ def running_total(rows: DataFrame, name: str, weight: Column, order: Order, with
     ranges = checkpointed(rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id()))
     so_far = Window.partitionBy("_range", *within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     in_range = F.sum(weight).over(so_far)
-    if ranges.rdd.getNumPartitions() <= 1:
+    range_count = ranges.rdd.getNumPartitions()
+    if range_count <= 1:
         # Adaptive execution found the rows few enough for one range, so there is nothing to carry.
         return ranges.coalesce(1).select(*rows.columns, in_range.alias(name))
 
@@ -43,7 +45,9 @@ def running_total(rows: DataFrame, name: str, weight: Column, order: Order, with
         .where(filled("_carried"))
     )
     return (
-        ranges.withColumns({"_piece": piece, "_in_range": in_range})
+        # Left to hash the range numbers, the window would give some tasks several ranges and others none.
+        ranges.repartitionById(range_count, "_range")
+        .withColumns({"_piece": piece, "_in_range": in_range})
         .join(F.broadcast(carried), "_piece", "left")
         .select(*rows.columns, (F.col("_in_range") + or_zero("_carried")).alias(name))
     )
@@ -69,9 +73,9 @@ def percentile(rows: DataFrame, value: str, fraction: Decimal, name: str, within
     ranked = running_total(counts, "_reached", F.col("_copies"), [value], within)
     sizes = ranked.groupBy(*within).agg(F.sum("_copies").alias("_size"))
     if within:
-        sized = ranked.withColumn("_group", F.struct(*within)).join(
-            sizes.select(F.struct(*within).alias("_group"), "_size"), "_group"
-        )
+        # A struct as the key lets a null group find its size.
+        group = F.struct(*within).alias("_group")
+        sized = join_facts(ranked.select(group, "*"), sizes.select(group, "_size"), "inner", value, keys=["_group"])
     else:
         sized = ranked.withColumn("_size", sizes.scalar())
 

@@ -76,7 +76,8 @@ def test_running_totals_continue_across_ranges_and_spread_a_hot_group(spark, at_
         members = [row for row in rows if row[0] == team]
         expected.update(zip((n for _, n, _ in members), accumulate(w for _, _, w in members)))
     assert dict(tuples(totals, "n", "so_far")) == expected
-    assert largest_task_share(totals.where("team = 'hot'")) < 0.6
+    assert largest_task_share(totals.where("team = 'hot'")) < 0.35
+    assert largest_task_share(totals) < 0.18
 
 
 @pytest.mark.parametrize("fraction", ["0", "0.5", "0.95", "1"])
