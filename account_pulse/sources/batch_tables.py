@@ -75,7 +75,7 @@ class KeyedTable(_BatchFolders, ABC):
     key: Sequence[str]
 
     def live_batches(self, before: int | None = None) -> list[int]:
-        """The snapshot and the change batches that make up the table. Other folders may be archived."""
+        """The snapshot and the change batches that make up the table."""
         for number in reversed(self._numbers()):
             if (before is None or number < before) and (marker := self._marker(number)):
                 return [*map(int, marker.split(".")[1:]), number]
