@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from account_pulse.operators.usage import CREDITS, usage_in_period
 from account_pulse.sources.tables import summary_table
 from account_pulse.sources.workspace import checkpointed
 
+log = logging.getLogger(__name__)
+
 # An account has gone dark after this many days without use.
 SILENCE_DAYS = 30
 
@@ -46,10 +50,13 @@ def advance_overage_watch(watch: DataFrame, usage: DataFrame, commitments: DataF
     additions = arrivals.groupBy(ACCOUNT_MONTH).agg(
         total(CREDITS).alias("added"),
         total(F.greatest(CREDITS, F.lit(0))).alias("added_without_refunds"),
+        F.min("received_at").alias("earliest_arrival"),
         F.max("received_at").alias("latest_arrival"),
     )
     committed = join_aggregates(additions, commitments, how="inner")
     changed = checkpointed(committed.join(watch.drop(_COMMITMENT), ACCOUNT_MONTH, "left"))
+    if disordered := changed.where(F.col("earliest_arrival") < F.col("last_received_at")).count():
+        log.warning("usage of %d account-month(s) came out of order, so their alerts may be inexact", disordered)
 
     # Only where the total without the new refunds is an overage can the running total have been one.
     is_final = F.coalesce(F.col("alert_at") < F.col("last_received_at"), F.lit(False))

@@ -123,6 +123,15 @@ def test_rows_of_one_instant_count_together_even_across_batches(spark, deliver,
     assert tuples(alerts, "account_id", "credits_at_alert") == [("raised", 125), ("refunded later", 121)]
 
 
+def test_usage_out_of_order_still_counts_and_is_warned_of(spark, deliver, folder, caplog):
+    sources = make_sources(spark, accounts=[("A",)], contracts=[("C", "A", "2025-01-01", "2025-01-31", 1000, 100)])
+    job = OverageAlertStream(spark, folder, sources)
+    deliver(job, [("L2", "A", "2025-01-05", 100, None, "2025-01-09")])
+    assert "out of order" not in caplog.text
+    assert tuples(deliver(job, [("L1", "A", "2025-01-05", 30, None, "2025-01-06")]), "credits_at_alert") == [(130,)]
+    assert "1 account-month(s) came out of order" in caplog.text
+
+
 def test_silences_match_a_day_by_day_walk(spark, deliver, folder, sources, log):
     live = {(row.account_id, row.usage_date) for row in log if (row.compute_credits_consumed or 0) > 0}
     year = [REPORTING_YEAR.start + timedelta(number) for number in range(365)]
