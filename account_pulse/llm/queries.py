@@ -7,21 +7,102 @@ Every function takes ``(spark, data_dir)``. The folder holds ``documents`` (``do
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from account_pulse.llm.bpe import BytePairTokenizer, encode_documents
+from account_pulse.llm.embedding_duplicates import embedding_duplicate_groups
+from account_pulse.llm.examples import HeldOutFold, labelled_examples
+from account_pulse.llm.licenses import license_matches
+from account_pulse.llm.near_duplicates import near_duplicate_groups
 from account_pulse.llm.packing import cut_documents, pack_pieces
+from account_pulse.llm.quality import fit_quality
+from account_pulse.llm.toxicity import fit_toxicity
 from account_pulse.llm.training_shards import write_training_shards
+from account_pulse.llm.url_filter import ALLOW, BLOCK, UrlRule, url_verdict
 from account_pulse.sources.tables import source_path
 from account_pulse.sources.workspace import new_folder
 
+# A score of at least this predicts the label 1.
+THRESHOLD = 0.5
+
+# The classifiers never see the labels of these folds, which are left for measuring them.
+TOXICITY_FOLD = HeldOutFold(folds=5, remainder=0)
+QUALITY_FOLD = HeldOutFold(folds=3, remainder=1)
+
+SITE_RULES = (
+    UrlRule(BLOCK, "net", "/"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
+# Gambling, drug and adult hosts, and pages without prose. They decide only where no site rule fits.
+SPAM_HOSTS = ("*casino*", "*poker*", "*betting*", "*-bets.*", "*pills*", "*viagra*", "*porn*", "*xxx*")
+SERVICE_PATHS = ("*/wp-admin/", "*/wp-login.php", "*/cgi-bin/", "*/checkout/")
+FALLBACK_RULES = (
+    *(UrlRule(BLOCK, host, priority=-1) for host in SPAM_HOSTS),
+    *(UrlRule(BLOCK, "*", path, priority=-1) for path in SERVICE_PATHS),
+)
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a data folder."""
     return spark.read.parquet(source_path(data_dir, table))
 
 
+def toxicity_verdict(docs: DataFrame, labels: DataFrame) -> Column:
+    """The verdict on each ``text`` by a toxicity model that is fitted outside its held-out fold."""
+    return fit_toxicity(labelled_examples(docs, labels.where(~TOXICITY_FOLD.holds()), "toxic")).verdict()
+
+
+def quality_verdict(docs: DataFrame, labels: DataFrame) -> Column:
+    """The verdict on each ``text`` by a quality model that is fitted outside its held-out fold."""
+    return fit_quality(labelled_examples(docs, labels.where(~QUALITY_FOLD.holds()), "quality")).verdict()
+
+
+def _predictions(docs: DataFrame, verdict: Column, fold: HeldOutFold) -> DataFrame:
+    judged = docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return judged.select("doc_id", fold.holds().alias("held_out"), "score", predicted, *judged.columns[2:])
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near-duplicates, and whether it is the one to keep."""
+    return near_duplicate_groups(read(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed. ``rule`` is the site rule that decided, or else ``fallback`` the wildcard."""
+    verdict = url_verdict(SITE_RULES + FALLBACK_RULES).alias("url")
+    pages = read(spark, data_dir, "pages").select("page_id", verdict).select("page_id", "url.*")
+    rule, fallback = (F.when(applies, F.col("rule")) for applies in (F.col("priority") >= 0, F.col("priority") < 0))
+    return pages.select("page_id", "host", "path", rule.alias("rule"), "verdict", fallback.alias("fallback"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, with the passages that make it so."""
+    docs = read(spark, data_dir, "documents")
+    return _predictions(docs, toxicity_verdict(docs, read(spark, data_dir, "labels")), TOXICITY_FOLD)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is good text rather than junk."""
+    docs = read(spark, data_dir, "documents")
+    return _predictions(docs, quality_verdict(docs, read(spark, data_dir, "labels")), QUALITY_FOLD)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's best-matching licence, null if it has none, and all its ``matches``."""
+    found = read(spark, data_dir, "documents").select("doc_id", license_matches().alias("matches"))
+    best = F.get("matches", 0)
+    return found.select("doc_id", best["license"].alias("license"), best["dice"].alias("dice"), "matches")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links and group at a cosine of 0.9 or more, and whether it is the one to keep."""
+    return embedding_duplicate_groups(read(spark, data_dir, "embeddings"))
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Where each piece of the documents goes. A checksum stands for the ids, which therefore are never shuffled."""
     pieces = cut_documents(docs, BytePairTokenizer.load(docs.sparkSession))
