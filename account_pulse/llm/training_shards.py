@@ -33,7 +33,7 @@ from account_pulse.llm.bpe import BytePairTokenizer
 from account_pulse.llm.tasks import ids_and_texts, map_partitions, mix
 from account_pulse.llm.vocabulary import ID
 from account_pulse.operators.partitioning import shuffle_partitions
-from account_pulse.sources.files import locate, write_text
+from account_pulse.sources import files
 
 MANIFEST = "manifest.json"
 END_OF_TEXT = "<|endoftext|>"
@@ -101,7 +101,7 @@ def write_training_shards(
     table gives a manifest without shards.
     """
     spark = docs.sparkSession
-    file_system, location = locate(spark, folder)
+    file_system, location = files.locate(spark, folder)
     folder, run = file_system.makeQualified(location).toString(), f"run-{uuid4().hex}"
     end_id = tokenizer.special_ids[END_OF_TEXT] if end_id is None else end_id
     dtype = "<u2" if max(tokenizer.size - 1, end_id) < 2**16 else "<u4"
@@ -122,7 +122,7 @@ def write_training_shards(
     index = spark.read.schema(INDEX_COLUMNS).parquet(f"{job.folder}/index")
     sequences, tokens = index.agg(F.count("*"), F.sum("n_tokens")).first()
     totals = {"run": run, "dtype": dtype, "end_id": end_id, "sequences": sequences, "tokens": tokens or 0}
-    write_text(spark, f"{folder}/{MANIFEST}", json.dumps(asdict(layout) | totals, indent=2))
+    files.write_text(spark, f"{folder}/{MANIFEST}", json.dumps(asdict(layout) | totals, indent=2))
     return index
 
 
