@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -21,6 +21,8 @@ from account_pulse.llm.vocabulary import ID, Vocabulary, require_supported
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
+_CHARACTERS_AT_ONCE = 3_000_000
+
 # A Python worker builds its tables once and keeps the words that it has met from task to task.
 _vocabulary = lru_cache(maxsize=1)(Vocabulary)
 
@@ -49,6 +51,19 @@ class BytePairTokenizer:
     def vocabulary(self) -> Vocabulary:
         return _vocabulary(self.definition.value)
 
+    def encode_rows(self, rows: Iterable[tuple]) -> Iterator[tuple]:
+        """In a task: the rows with their last value, a text, replaced by its ids."""
+        rows = iter(rows)
+        while True:
+            some, size = [], 0
+            while size < _CHARACTERS_AT_ONCE and (row := next(rows, None)):
+                some.append(row)
+                size += 100 + len(row[-1])
+            if not some:
+                return
+            for row, ids in zip(some, self.vocabulary().encode([row[-1] for row in some])):
+                yield *row[:-1], ids
+
 
 def encode_documents(
     docs: DataFrame,
@@ -65,8 +80,7 @@ def encode_documents(
 
     def encode(rows: Iterator[tuple]) -> Iterator[tuple]:
         vocabulary = tokenizer.vocabulary()
-        for doc_id, text in rows:
-            ids = vocabulary.encode(text)
+        for doc_id, ids in tokenizer.encode_rows(rows):
             encoded = (doc_id, len(ids) // ID.itemsize, ids)
             yield (*encoded, vocabulary.decode(ids)) if round_trip else encoded
 

@@ -111,9 +111,8 @@ def cut_documents(
     end = np.array([end_id], ID).tobytes()
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        vocabulary = tokenizer.vocabulary()
-        for doc_id, text in rows:
-            ids = vocabulary.encode(text) + end
+        for doc_id, ids in tokenizer.encode_rows(rows):
+            ids += end
             for piece, start in enumerate(range(0, len(ids) // ID.itemsize, capacity)):
                 part = ids[start * ID.itemsize : (start + capacity) * ID.itemsize]
                 yield doc_id, piece, start, len(part) // ID.itemsize, part

@@ -108,7 +108,7 @@ def write_training_shards(
     job = _Job(tokenizer, layout, end_id, dtype, shuffle_partitions(docs), f"{folder}/{run}")
 
     order = F.shiftrightunsigned(F.xxhash64(F.lit(layout.key), "doc_id"), 1)
-    texts = ids_and_texts(docs, id_col, text_col).withColumn("order", order)
+    texts = ids_and_texts(docs, id_col, text_col).select("doc_id", order.alias("order"), "text")
     encoded = map_partitions(texts, job.encode, "part int, order long, doc_id long, ids binary, before long, all long")
     stream = encoded.repartitionById(job.parts, "part").sortWithinPartitions("order", "doc_id", "ids")
     fragments = map_partitions(
@@ -159,10 +159,9 @@ class _Job:
 
         These tallies travel through the same shuffle and sort first, so the corpus is encoded only once.
         """
-        vocabulary, codec = self.tokenizer.vocabulary(), _Codec(self.dtype)
-        end, counts = np.array([self.end_id], ID).tobytes(), [0] * self.parts
-        for doc_id, text, order in docs:
-            ids = np.frombuffer(vocabulary.encode(text) + end, ID)
+        codec, end, counts = _Codec(self.dtype), np.array([self.end_id], ID).tobytes(), [0] * self.parts
+        for doc_id, order, encoded in self.tokenizer.encode_rows(docs):
+            ids = np.frombuffer(encoded + end, ID)
             part = order * self.parts >> 63
             counts[part] += len(ids)
             yield part, order, doc_id, codec.pack(ids), None, None

@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import json
 import math
+import string
 import struct
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Sequence
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
@@ -45,6 +47,12 @@ _WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 _find_pieces = regex.compile(_WORD_PATTERN).findall
+# Under those rules no token reaches from a letter into punctuation, other than that of the special tokens.
+_LETTER, _MARK = 1, 2
+_BYTE_KINDS = bytes(
+    _LETTER if byte in string.ascii_letters else _MARK if byte in string.punctuation and byte not in "|_" else 0
+    for byte in map(chr, range(0x100))
+)
 
 
 class _Table(dict):
@@ -76,14 +84,18 @@ class BacktrackingEncoder:
                 self._origin[merged] = (rank, left, right)
                 usable[spellings[merged]] = merged
 
-        self._matcher = ahocorasick.Automaton()
-        self._length, self._shorter = [0] * size, [None] * size
+        # Single symbols match everywhere, so the automaton need not report them.
+        self._symbols = {spelling: token for spelling, token in usable.items() if len(spelling) == 1}
+        matcher = ahocorasick.Automaton()
+        self._length, self._shorter = [1] * size, [None] * size
         for spelling, token in usable.items():
-            self._matcher.add_word(spelling, (len(spelling) - 1, token))
-            prefixes = (spelling[:end] for end in range(len(spelling) - 1, 0, -1))
-            self._length[token] = len(spelling)
-            self._shorter[token] = next((usable[prefix] for prefix in prefixes if prefix in usable), None)
-        self._matcher.make_automaton()
+            if len(spelling) > 1:
+                matcher.add_word(spelling, token)
+                prefixes = (spelling[:end] for end in range(len(spelling) - 1, 0, -1))
+                self._length[token] = len(spelling)
+                self._shorter[token] = next(usable[prefix] for prefix in prefixes if prefix in usable)
+        matcher.make_automaton()
+        self._matches = matcher.iter if len(matcher) else lambda symbols: ()
         self._compatible = _Table(lambda pair: self._seam_holds(*divmod(pair, size), math.inf), REMEMBERED_PAIRS)
 
     def _seam_holds(self, left: int, right: int, until: float) -> bool:
@@ -101,9 +113,11 @@ class BacktrackingEncoder:
 
     def encode(self, symbols: str) -> list[int]:
         """The ids of a string of at least one symbol."""
-        # Matches come in order of their ends, so the longest at each start is written last.
-        longest = {end - reach: token for end, (reach, token) in self._matcher.iter(symbols)}
         length, shorter, compatible, size = self._length, self._shorter, self._compatible, self._size
+        longest = [*map(self._symbols.__getitem__, symbols)]
+        # Matches come in order of their ends, so the longest at each start is written last.
+        for last, token in self._matches(symbols):
+            longest[last + 1 - length[token]] = token
         tokens, dead_ends, start, token = [], set(), 0, longest[0]
         while True:
             end = start + length[token]
@@ -162,11 +176,18 @@ class Vocabulary:
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(entries))]
         self._offset_table = pa.Array.from_buffers(pa.large_binary(), len(entries), buffers)
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text. Nothing is added, but a special token that the text spells out gets its id."""
-        if self._by_word:
-            return b"".join(map(self._words.__getitem__, text.encode().split()))
-        return self._encode_text(text)
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """The ids of each text. Nothing is added, but a special token that a text spells out gets its id.
+
+        Where words are encoded on their own, each distinct word of all the texts is looked up only once.
+        """
+        if not self._by_word:
+            return [self._encode_text(text) for text in texts]
+        words = _split_words(texts)
+        coded = words.flatten().view(pa.large_binary()).dictionary_encode()
+        distinct = [*map(self._words.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False))]
+        ids = pa.ListArray.from_arrays(words.offsets, pa.array(distinct, pa.large_binary()).take(coded.indices))
+        return pc.binary_join(ids, pa.scalar(b"", pa.large_binary())).to_pylist()
 
     def decode(self, ids: bytes) -> str:
         """The text of the ids, special tokens included. Ids outside the vocabulary are skipped."""
@@ -203,6 +224,17 @@ class Vocabulary:
         return letters[:-1] + chr(ord(letters[-1]) + self._word_end)
 
 
+def _split_words(texts: Sequence[str]) -> pa.ListArray:
+    """The words of each text. Punctuation is parted from the word before it, which leaves far fewer distinct ones."""
+    encoded = [text.encode() + b" " for text in texts]
+    joined, offsets = b"".join(encoded), np.cumsum([0, *map(len, encoded)], dtype=np.int64)
+    kinds = np.frombuffer(joined.translate(_BYTE_KINDS), np.uint8)
+    cuts = np.flatnonzero((kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)) + 1
+    spaced = np.insert(np.frombuffer(joined, np.uint8), cuts, ord(" "))
+    buffers = [None, pa.py_buffer(offsets + np.searchsorted(cuts, offsets)), pa.py_buffer(spaced)]
+    return pc.ascii_split_whitespace(pa.Array.from_buffers(pa.large_string(), len(texts), buffers))
+
+
 def require_supported(spec: dict) -> None:
     """Refuse a definition that this module would encode or decode differently from its own library."""
     model = spec["model"]

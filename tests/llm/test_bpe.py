@@ -25,7 +25,7 @@ def both(request, tokenizer_dir):
 
 def assert_agree(both, text):
     own, library = both
-    ids, expected = own.encode(text), library.encode(text, add_special_tokens=False).ids
+    (ids,), expected = own.encode([text]), library.encode(text, add_special_tokens=False).ids
     assert np.frombuffer(ids, ID).tolist() == expected
     assert own.decode(ids) == library.decode(expected, skip_special_tokens=False)
 
@@ -68,7 +68,7 @@ def test_forgetting_words_changes_nothing(tokenizer_dir, expected_ids, monkeypat
     monkeypatch.setattr(vocabulary, "REMEMBERED_PAIRS", 30)
     forgetful = Vocabulary(Path(tokenizer_dir, DEFAULT_FILE).read_text(encoding="utf-8"))
     for text in (prose(Random(seed), 300) for seed in range(5)):
-        assert np.frombuffer(forgetful.encode(text), ID).tolist() == expected_ids(text)
+        assert np.frombuffer(forgetful.encode([text])[0], ID).tolist() == expected_ids(text)
 
 
 def test_unknown_ids_are_skipped(both):
