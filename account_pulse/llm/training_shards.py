@@ -226,7 +226,7 @@ class _Codec:
     """Ids in transit. Spark's shuffle compression has no entropy coder and gains little on token ids."""
 
     def __init__(self, dtype: str) -> None:
-        self._dtype, self._packer, self._unpacker = dtype, zstandard.ZstdCompressor(1), zstandard.ZstdDecompressor()
+        self._dtype, self._packer, self._unpacker = dtype, zstandard.ZstdCompressor(3), zstandard.ZstdDecompressor()
 
     def pack(self, ids: np.ndarray) -> bytes:
         return self._packer.compress(ids.astype(self._dtype, copy=False).tobytes())
