@@ -95,7 +95,7 @@ def neighbouring_rows(paths: np.ndarray, forest: Forest) -> tuple[np.ndarray, np
     common = np.cumprod(paths[1:] == paths[:-1], axis=1, dtype=np.int8).sum(axis=1) - 1
     padded = np.pad(common, reach, constant_values=-1)
     node_depths = sliding_window_view(padded, reach).min(axis=1)
-    depths = np.maximum(sliding_window_view(node_depths, reach).max(axis=1), forest.least_depth)
+    depths = np.maximum(sliding_window_view(node_depths, reach + 1).max(axis=1), forest.least_depth)
 
     rows, prefix, firsts, seconds = np.arange(len(common)), common, [], []
     for distance in range(1, reach + 1):
