@@ -49,7 +49,7 @@ class Shrinkage:
     further, as if it had one more example per statistic with the pooled covariance.
     """
 
-    pooled: float = 0.05
+    pooled: float = 0.5
     sphere: float = 0.01
 
 
