@@ -76,7 +76,8 @@ def embedding_duplicate_groups(
     vector, the same of theirs in every run, and all get its result. An empty table gives an empty one.
     """
     dtype = "<f4" if embeddings.select(vector_col).dtypes[0][1] == "array<float>" else "<f8"
-    rows = embeddings.select(F.col(id_col).cast("long"), F.col(vector_col).cast("array<double>")).toDF("vec_id", "vector")
+    ids, values = F.col(id_col).cast("long"), F.col(vector_col).cast("array<double>")
+    rows = embeddings.select(ids.alias("vec_id"), values.alias("vector"))
     with scratch_tables(embeddings.sparkSession, "embedding-duplicates") as store:
         vectors = store(_usable(rows, dtype).groupBy("vec_id").agg(F.min("vector").alias("vector")))
         points = store(vectors.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
@@ -194,7 +195,7 @@ def _link(shard: pa.Table, dtype: str, search: EmbeddingSearch) -> pa.Table:
     shard, hosts = pa.concat_tables([shard.filter(at_home), shard.filter(pc.invert(at_home))]), pc.sum(at_home).as_py()
     ids, copies, exact = shard["id"].to_numpy(), shard["copies"].to_numpy(), _unit(as_matrix(shard["vector"], dtype))
     cells = pc.list_flatten(shard["cells"]).to_numpy().reshape(len(ids), -1)
-    earlier = cells < shard["cell"][0].as_py()
+    earlier = np.where(cells < shard["cell"][0].as_py(), cells, -1)
 
     lists = shard["neighbours"].combine_chunks()
     ends = pc.index_in(lists.flatten(), pa.array(ids[:hosts])).fill_null(-1).to_numpy()
@@ -212,7 +213,7 @@ def _link(shard: pa.Table, dtype: str, search: EmbeddingSearch) -> pa.Table:
     for start in range(0, len(ids), 64):
         a, b = np.nonzero(found[start : start + 64])
         a += start
-        met_earlier = np.any([(cells[a] == cells[b, k, None]).any(axis=1) & earlier[b, k] for k in range(cells.shape[1])], 0)
+        met_earlier = (cells[a][:, :, None] == earlier[b][:, None, :]).any(axis=(1, 2))
         a, b = a[~met_earlier], b[~met_earlier]
         confirmed = similarities(exact, a, exact, b) >= search.threshold
         a, b = a[confirmed], b[confirmed]

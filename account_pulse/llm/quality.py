@@ -17,7 +17,6 @@ from functools import cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from account_pulse.llm.tasks import map_partitions, per_text
 

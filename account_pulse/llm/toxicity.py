@@ -52,6 +52,10 @@ class ToxicityTraining:
     least_log_odds: float = 3.0
     max_tokens: int = 100_000
 
+    def prior_rate(self, toxic_total: float, clean_total: float) -> float:
+        """What the prior adds to a token's share of either class."""
+        return self.prior_count / min(toxic_total, clean_total)
+
 
 class Segment(NamedTuple):
     """The tokens from ``start`` up to but excluding ``end``, and the sum of their scores."""
@@ -159,8 +163,8 @@ def fit_toxicity(examples: DataFrame, training: ToxicityTraining = ToxicityTrain
         return ToxicityModel(TokenScores({}, -1.0), ExtremeValueLaw(), math.log((toxic + 0.5) / (clean + 1)), 0.0)
 
     def scores(less_toxic: int, less_clean: int) -> tuple[TokenScores, np.ndarray]:
-        toxic = _rate(np.maximum(telling["toxic"].to_numpy() - less_toxic, 0), totals[0], totals, training)
-        clean = _rate(np.maximum(telling["clean"].to_numpy() - less_clean, 0), totals[1], totals, training)
+        toxic = np.maximum(telling["toxic"].to_numpy() - less_toxic, 0) / totals[0] + training.prior_rate(*totals)
+        clean = np.maximum(telling["clean"].to_numpy() - less_clean, 0) / totals[1] + training.prior_rate(*totals)
         background = math.log(max(1 - toxic.sum(), 1e-3) / max(1 - clean.sum(), 1e-2))
         return TokenScores(dict(zip(telling["token"], np.log(toxic / clean).tolist())), min(background, -1e-4)), clean
 
@@ -213,25 +217,22 @@ def _token_counts(examples: DataFrame) -> DataFrame:
             columns = [coded.dictionary, toxic, clean, contexts.view(np.int64)]
             yield pa.record_batch(columns, ["token", "toxic", "clean", "contexts"])
 
-    partial = map_batches(examples.select("text", "label"), count, "token string, toxic long, clean long, contexts long")
+    fields = "token string, toxic long, clean long, contexts long"
+    partial = map_batches(examples.select("text", "label"), count, fields)
     # A full mask makes the estimate null, and so no limit.
     contexts = -_CONTEXT_BITS * F.log(1 - F.bit_count(F.bit_or("contexts")) / _CONTEXT_BITS)
     toxic = F.least(F.sum("toxic"), F.round(contexts))
     return partial.groupBy("token").agg(toxic.alias("toxic"), F.sum("clean").cast("double").alias("clean"))
 
 
-def _rate(count: Column | np.ndarray, total: float, totals: tuple, training: ToxicityTraining) -> Column | np.ndarray:
-    return count / total + training.prior_count / min(totals)
-
-
 def _telling_tokens(counts: DataFrame, toxic: float, clean: float, training: ToxicityTraining) -> pd.DataFrame:
     def deviance(kind: str, total: float) -> Column:
         expected = (F.col("toxic") + F.col("clean")) * total / (toxic + clean)
         return F.coalesce(2 * F.col(kind) * F.log(F.col(kind) / expected), F.lit(0.0))
 
     significance = deviance("toxic", toxic) + deviance("clean", clean)
-    rates = (_rate(F.col(kind), total, (toxic, clean), training) for kind, total in (("toxic", toxic), ("clean", clean)))
-    log_odds = F.log(next(rates) / next(rates))
+    prior = training.prior_rate(toxic, clean)
+    log_odds = F.log((F.col("toxic") / toxic + prior) / (F.col("clean") / clean + prior))
     telling = counts.where((significance >= training.least_significance) & (log_odds >= training.least_log_odds))
     return telling.orderBy(significance.desc(), "token").limit(training.max_tokens).toArrow().to_pandas()
 
@@ -254,7 +255,8 @@ def _fit_law(clean: DataFrame, tokens: TokenScores, clean_rates: np.ndarray) ->
 def _fit_curve(scanned: DataFrame, law: ExtremeValueLaw) -> tuple[float, float]:
     """Platt's logistic fit of the label on ``log(1 + evidence)``, over a histogram of the examples."""
     chance = F.log(F.greatest(F.col("tokens") * law.rate, F.lit(1.0)))
-    evidence = F.aggregate("segments", F.lit(0.0), lambda sum_, s: sum_ + F.greatest(s * law.decay - chance, F.lit(0.0)))
+    surprises = F.transform("segments", lambda score: F.greatest(score * law.decay - chance, F.lit(0.0)))
+    evidence = F.aggregate(surprises, F.lit(0.0), lambda so_far, surprise: so_far + surprise)
     histogram = (
         scanned.groupBy(F.round(F.least(evidence, F.lit(_LAST_BIN)) / _BIN).alias("bin"))
         .agg(F.sum("label"), F.sum(1 - F.col("label")))

@@ -49,7 +49,9 @@ def junk(random: Random, count: int) -> str:
     """Deliberately corrupted prose: a menu, a hail of symbols or a stutter."""
     words = prose(random, count).split()
     stutter = [word for word in words[: count // 4 + 1] for _ in range(4)]
-    return random.choice([" | ".join(words), " ".join(word + random.choice("#$*") * 3 for word in words), " ".join(stutter)])
+    return random.choice(
+        [" | ".join(words), " ".join(word + random.choice("#$*") * 3 for word in words), " ".join(stutter)]
+    )
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

@@ -4,7 +4,14 @@ from random import Random
 
 import pytest
 
-from account_pulse.llm.license_templates import APACHE_HEADER, BSD_2_CLAUSE, BSD_3_CLAUSE, MIT, TEMPLATES, LicenseTemplate
+from account_pulse.llm.license_templates import (
+    APACHE_HEADER,
+    BSD_2_CLAUSE,
+    BSD_3_CLAUSE,
+    MIT,
+    TEMPLATES,
+    LicenseTemplate,
+)
 from account_pulse.llm.licenses import license_matches
 from tests.helpers import final_plan
 from tests.llm.samples import AWKWARD_TEXTS, WORDS, column_values, documents, prose
@@ -53,7 +60,9 @@ def test_size_bounds_and_anchors_lose_no_match(spark, percent):
 
 
 def test_ties_no_templates_and_no_rows(spark):
-    twins = [LicenseTemplate("B", "same three words"), LicenseTemplate("A", "Same, three words!"), LicenseTemplate("C", "")]
+    twins = [
+        LicenseTemplate("B", "same three words"), LicenseTemplate("A", "Same, three words!"), LicenseTemplate("C", "")
+    ]
     assert column_values(spark, license_matches("text", twins)["license"], ["same three words", "three"]) == [["A"], []]
     assert column_values(spark, license_matches("text", []), [MIT]) == [[]]
     assert documents(spark, []).select(license_matches()).collect() == []

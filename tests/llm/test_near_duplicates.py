@@ -94,7 +94,8 @@ def test_components_of_a_long_chain_and_a_hub(spark, at_scale):
 
 def test_pairs_at_the_threshold_chains_boilerplate_and_odd_texts(spark):
     random = Random(2)
-    texts, passage, drifting = [*AWKWARD_TEXTS, *AWKWARD_TEXTS, "ONE", "Größe", "GRÖßE"], prose(random, 60), prose(random, 80)
+    texts = [*AWKWARD_TEXTS, *AWKWARD_TEXTS, "ONE", "Größe", "GRÖßE"]
+    passage, drifting = prose(random, 60), prose(random, 80)
     for _ in range(40):
         # The first 34 of 44 words have exactly three quarters of the shingles.
         words = random.sample(WORDS, 44)

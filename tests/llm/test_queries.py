@@ -34,7 +34,9 @@ def test_the_token_queries_account_for_every_id(spark, small_dir, expected_ids):
     assert digests == sorted((doc_id, len(own) - 1, sha256(own[:-1]).hexdigest()) for doc_id, own in ids.items())
 
     packed, total = queries.packed_sequences(spark, small_dir), sum(map(len, ids.values()))
-    pieces = [(doc_id, at, crc32(own[at : at + 4096])) for doc_id, own in ids.items() for at in range(0, len(own), 4096)]
+    pieces = [
+        (doc_id, at, crc32(own[at : at + 4096])) for doc_id, own in ids.items() for at in range(0, len(own), 4096)
+    ]
     assert tuples(packed, "doc_id", "start", "ids_crc32") == sorted(pieces)
     assert packed.select("sequence_id").distinct().count() <= total // 4096 + 2
     assert queries.training_order(spark, small_dir).agg(F.sum("n_tokens")).first()[0] == total

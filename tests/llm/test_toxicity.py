@@ -53,7 +53,9 @@ def test_passages_are_found_anywhere_in_a_very_long_text(spark, model):
     random = Random(3)
     text = f"İ 𝄞 {prose(random, 100_000)} Grolb, you SNARX vurtch! {prose(random, 100_000)} klepz klepz"
     (verdict,) = column_values(spark, model.verdict(), [text])
-    assert [text[passage.start : passage.end] for passage in verdict.passages] == ["Grolb, you SNARX vurtch", "klepz klepz"]
+    assert [text[passage.start : passage.end] for passage in verdict.passages] == [
+        "Grolb, you SNARX vurtch", "klepz klepz"
+    ]
     assert verdict.score > 0.9 and verdict.passages[0].p_value < verdict.passages[1].p_value < 0.01
 
 

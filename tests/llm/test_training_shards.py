@@ -13,7 +13,9 @@ from tests.llm.samples import AWKWARD_TEXTS, documents, prose
 
 LAYOUT = ShardLayout(sequence_length=64, sequences_per_shard=16)
 END = 60_000
-ROWS = [*enumerate([*AWKWARD_TEXTS, *(prose(Random(seed), 3 * seed) for seed in range(50))]), (3, "one"), (None, "no id")]
+ROWS = [
+    *enumerate([*AWKWARD_TEXTS, *(prose(Random(seed), 3 * seed) for seed in range(50))]), (3, "one"), (None, "no id")
+]
 
 
 def stored(folder, first_slot=0):
@@ -38,7 +40,8 @@ def test_the_shards_spell_out_every_document_and_match_their_index(spark, tokeni
     index = sorted(write_training_shards(documents(spark, ROWS), tokenizer, str(tmp_path), LAYOUT, END).collect())
     sequences = stored(tmp_path)
     assert [row.slot for row in index] == list(range(len(sequences)))
-    assert permute(np.array([row.sequence for row in index]), len(index), LAYOUT.key).tolist() == list(range(len(index)))
+    slots = permute(np.array([row.sequence for row in index]), len(index), LAYOUT.key)
+    assert slots.tolist() == [row.slot for row in index]
     shards = [path.read_bytes() for path in sorted(tmp_path.glob("run-*/shard-*.bin"))]
     assert {len(shard) for shard in shards[:-1]} == {16 * 128}
     assert all(crc32(shards[row.shard][row.byte_offset :][:128]) == row.ids_crc32 for row in index)

@@ -33,7 +33,9 @@ def test_the_first_fitting_rule_is_found_across_word_boundaries(rules, padding,
 
 def test_thousands_of_rules_and_a_glob_that_would_make_a_regular_expression_backtrack():
     rules = [UrlRule(BLOCK, "a.org", "/" + "*a" * 30 + "b"), *(UrlRule(BLOCK, f"site{n}.org") for n in range(3000))]
-    found = WildcardAutomaton(rules).first_fits(["a.org", "www.site2999.org", "site3000.org"], ["/" + "a" * 3000, "", ""])
+    found = WildcardAutomaton(rules).first_fits(
+        ["a.org", "www.site2999.org", "site3000.org"], ["/" + "a" * 3000, "", ""]
+    )
     assert found.tolist() == [3001, 3000, 3001]
 
 
@@ -62,7 +64,9 @@ def test_hosts_paths_and_the_longest_rule(spark):
 
 
 def test_priority_comes_before_length_and_a_tie_blocks(spark):
-    rules = [UrlRule(ALLOW, "a.org"), UrlRule(BLOCK, "A.org*"), UrlRule(BLOCK, "long.b.org"), UrlRule(ALLOW, "b.org", "", 1)]
+    rules = [
+        UrlRule(ALLOW, "a.org"), UrlRule(BLOCK, "A.org*"), UrlRule(BLOCK, "long.b.org"), UrlRule(ALLOW, "b.org", "", 1)
+    ]
     urls = ["x://a.org", "x://long.b.org", "x://c.org"]
     assert column_values(spark, url_verdict(rules, "text", default=BLOCK)["verdict"], urls) == [BLOCK, ALLOW, BLOCK]
 
