@@ -56,6 +56,15 @@ SCHEMAS = {
         closed_on=_DAY,
         ticket_text=_TEXT,
     ),
+    "labelled_tickets": _schema(
+        ticket_no=LongType(),
+        opened_on=_DAY,
+        ticket_text=_TEXT,
+        sentiment=_TEXT,
+        urgent=BooleanType(),
+        recurring=BooleanType(),
+        churn_threat=BooleanType(),
+    ),
     "book_assignments": _schema(csm_id=_TEXT, inherited_on=_DAY),
     "expert_reviews": _schema(account_id=_TEXT, review_date=_DAY, expert_at_risk=BooleanType()),
     "renewals": _schema(account_id=_TEXT, renewal_date=_DAY, renewed=BooleanType()),

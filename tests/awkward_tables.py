@@ -21,6 +21,7 @@ SEGMENTS = [None, "Enterprise", "Enterprise", "Mid-Market"]
 INDUSTRIES = [None, "", "Software", "Software", "software "]
 COLORS = ["Green"] * 4 + ["Yellow", "Red", "green", None]
 TICKET_TEXTS = [*NAMES, "Urgent: export fails"]
+SENTIMENTS = [None, "negative", "neutral", "positive", "Positive"]
 LINE_FIELDS = [
     ["L1", "", '"L,1"', '"L ""1"""', 'L"1', '"L1', '""', '""""', "log_id"],
     ["A1", "", " A1 ", '"A1"', '"A1"x', "Süd\r"],
@@ -105,4 +106,8 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         csm_actions=with_repeats(
             [(any_rep(), any_account(), any_day(), pick([None, "acted", "dismissed"])) for _ in range(250)]
         ),
+        labelled_tickets=[
+            (number, any_day(), pick(TICKET_TEXTS), pick(SENTIMENTS), pick([None, True, False]), None, True)
+            for number in range(120)
+        ],
     )

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -27,6 +28,11 @@ def day(text: str) -> date:
     return date.fromisoformat(text)
 
 
+def month(number: int) -> str:
+    """The first day of a month of 2025."""
+    return f"2025-{number:02}-01"
+
+
 def _arrow_table(schema: StructType, rows) -> pa.Table:
     """Rows as tuples that may stop short, with dates, times and decimals in any form that prints as one."""
 
@@ -95,9 +101,9 @@ def stop_before_marker(path_part: str):
     return patch.object(files, "write_text", write_or_stop)
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
     with duckdb.connect() as database:
-        for table in SCHEMAS:
+        for table in tables:
             database.read_parquet(source_path(data_dir, table)).create_view(table)
         return database.sql(sql).to_arrow_table()
 
@@ -123,3 +129,17 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan after the query has run."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
+def shuffled_records(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many records the jobs that ``work`` starts write to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
