@@ -29,8 +29,7 @@ from account_pulse.plans.publishing import QualityGateError, ScoreStore, run_gat
 from account_pulse.queries import catalog
 from account_pulse.session import build_session
 from account_pulse.sources.csv_files import COMPACT_LAYOUT, STANDARD_LAYOUT, write_csv
-from account_pulse.sources.schemas import SCHEMAS
-from account_pulse.sources.tables import read_sources, read_table, write_table
+from account_pulse.sources.tables import read_sources, write_table
 from account_pulse.streaming.alerts import OverageAlertStream, SilentAccountStream
 from account_pulse.streaming.consumption import DailyUsageStream, MonthlyConsumptionStream
 from account_pulse.streaming.intake import UsageUpsertStream, UsageValidationStream
@@ -51,6 +50,7 @@ _STREAMS = {
     "silent-accounts": SilentAccountStream,
 }
 _FILTERS = ("region", "segment", "status", "industry")
+_DAYS = ("as_of", "closing_day", "cut_off", "launch", "shadow_start")
 _SHOWN_ROWS = 40
 
 
@@ -80,10 +80,9 @@ def _publish(spark: SparkSession, args: Namespace) -> int | None:
 
 
 def _merge_late(spark: SparkSession, args: Namespace) -> None:
-    """Merge a Parquet delivery of late usage into published scores. The same path is merged only once."""
-    late_usage = read_table(spark, args.delivery, SCHEMAS["daily_usage_logs"])
-    release = ScoreStore(spark, args.store).merge_late_usage(args.delivery.rstrip("/"), late_usage, _config(args))
-    print(f"{args.delivery} is part of release {release.number}")
+    """Merge the Parquet files of late usage that are new at a path into published scores."""
+    release = ScoreStore(spark, args.store).merge_late_files(args.delivery, _config(args))
+    print(f"{args.delivery} is part of release {release.number}" if release else f"{args.delivery} has no new files")
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -136,6 +135,7 @@ def _report(spark: SparkSession, args: Namespace) -> None:
         "scores_folder": args.scores_folder,
         "output_folder": args.output_folder,
         **{name: getattr(args, name) for name in _FILTERS},
+        **{name: day for name in _DAYS if (day := getattr(args, name))},
     }
     accepted = inspect.signature(build).parameters
     rows = build(spark, args.data_dir, **{name: value for name, value in offered.items() if name in accepted})
@@ -241,6 +241,8 @@ def _parser() -> ArgumentParser:
     report.add_argument("--scores-folder", help="serve a dashboard view from the output of the score command")
     for name in _FILTERS:
         report.add_argument(f"--{name}", help="filter of a dashboard view")
+    for name in _DAYS:
+        report.add_argument(f"--{name.replace('_', '-')}", type=date.fromisoformat, help="a day, for reports with one")
     _scoring_options(report)
     _quality_options(report)
     return parser

@@ -18,7 +18,8 @@ from account_pulse.plans.quality_runs import QualityRun, run_quality_suite
 from account_pulse.plans.scoring import ScoringPlan, needed_totals, rescore
 from account_pulse.sources import files
 from account_pulse.sources.batch_tables import LatestTable
-from account_pulse.sources.tables import Sources, summary_table
+from account_pulse.sources.schemas import SCHEMAS
+from account_pulse.sources.tables import Sources, list_files, read_listed_files, summary_table
 from account_pulse.sources.workspace import checkpointed
 
 log = logging.getLogger(__name__)
@@ -29,6 +30,8 @@ LATE_USAGE = "late"
 # Rescoring a stored month needs its commitment, and rolling it up its revenue.
 _BOOK_COLUMNS = (*ACCOUNT_SCORE_COLUMNS, "committed_monthly_credits", "current_arr")
 
+_FILE_RECORD = "path string, version bigint"
+
 
 class Release(NamedTuple):
     """One committed state of the store. ``label`` identifies a full run's settings or a late delivery."""
@@ -53,6 +56,7 @@ class ScoreStore:
         self._usage_totals = LatestTable(spark, f"{folder}/usage_totals", ACCOUNT_MONTH)
         self._book = LatestTable(spark, f"{folder}/account_scores_monthly", ACCOUNT_MONTH)
         self._rep_scores = LatestTable(spark, f"{folder}/rep_scores_monthly", rollups.REP_MONTH)
+        self._merged_files = LatestTable(spark, f"{folder}/merged_files", ["path"])
 
     def releases(self) -> list[Release]:
         """The committed releases, oldest first."""
@@ -84,31 +88,60 @@ class ScoreStore:
         return side_by_side(accounts, reps).select("account_rows", "rep_rows", "score_total")
 
     def publish(self, sources: Sources, config: ScoringConfig = DEFAULT_CONFIG) -> Release:
-        """Score the sources and replace everything that was published."""
+        """Score the sources and replace everything that was published.
+
+        That includes merged late usage, so the record of it starts afresh and any delivery can be merged
+        again. Clear a drop folder once its rows have become part of the sources.
+        """
         number = len(self.releases())
         totals = usage.monthly_totals(sources.daily_usage_logs, config.period)
         self._usage_totals.replace(needed_totals(totals, config), number)
         plan = ScoringPlan(sources, config, usage_totals=self._usage_totals.read())
         self._book.replace(plan.book.select(*_BOOK_COLUMNS), number)
         self._rep_scores.replace(rollups.rep_scores(self._book.read(), sources.csm_reps), number)
+        self._merged_files.replace(summary_table(self._spark, [], _FILE_RECORD), number)
         return self._commit(Release(number, FULL_RUN, files.name_for(config)))
 
     def merge_late_usage(self, delivery: str, late_usage: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> Release:
-        """Add usage rows that the published scores lack. A ``delivery`` name that was merged before is skipped.
+        """Add usage rows that the published scores lack, and return the release that holds them.
 
+        A delivery is skipped only if the same rows were merged under the same name since the last full run.
         One late row can move its account's trend, so all months of the affected accounts are upserted,
         and then the scores of their reps. The stored monthly totals stand in for the log, which is not read.
         """
-        releases = self.releases()
-        settings = [release.label for release in releases if release.kind == FULL_RUN]
-        if settings[-1:] != [files.name_for(config)]:
-            raise ValueError("late usage needs scores that were published with the same settings")
-        merge = Release(len(releases), LATE_USAGE, files.name_for(delivery))
+        releases = self._since_full_run(config)
+        content = late_usage.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
+        merge = Release(releases[-1].number + 1, LATE_USAGE, files.name_for(delivery, *content))
         for release in releases:
             if (release.kind, release.label) == (merge.kind, merge.label):
                 log.info("delivery %s is already part of release %d", delivery, release.number)
                 return release
+        return self._merge(merge, late_usage, summary_table(self._spark, [], _FILE_RECORD), config)
 
+    def merge_late_files(self, path: str, config: ScoringConfig = DEFAULT_CONFIG) -> Release | None:
+        """Merge the Parquet files at or below ``path`` that have not been merged yet; None if there are none.
+
+        This suits a drop folder that gains files every day. A merged file that has changed since is an
+        error, because its earlier rows cannot be taken out again.
+        """
+        number = self._since_full_run(config)[-1].number + 1
+        recorded = summary_table(self._spark, [], _FILE_RECORD)
+        if self._merged_files.live_batches(before=number):
+            recorded = self._merged_files.read(before=number)
+        version = F.xxhash64("length", "modificationTime").alias("version")
+        found = list_files(self._spark, [path]).select("path", version)
+        found = checkpointed(found.join(recorded.withColumnRenamed("version", "merged"), "path", "left"))
+        if rewritten := found.where(F.col("version") != F.col("merged")).first():
+            raise ValueError(f"{rewritten.path} has changed since it was merged; deliver new rows in a new file")
+
+        unseen = found.where(F.col("merged").isNull()).drop("merged")
+        # Spark holds the names of all files that it reads, so these are no more than any scan needs.
+        if not (paths := [row.path for row in unseen.collect()]):
+            return None
+        late_usage = read_listed_files(self._spark, path, paths, SCHEMAS["daily_usage_logs"])
+        return self._merge(Release(number, LATE_USAGE, files.name_for(*sorted(paths))), late_usage, unseen, config)
+
+    def _merge(self, merge: Release, late_usage: DataFrame, merged_files: DataFrame, config: ScoringConfig) -> Release:
         late_totals = checkpointed(needed_totals(usage.monthly_totals(late_usage, config.period), config))
 
         def of_affected_accounts(table: LatestTable) -> DataFrame:
@@ -126,8 +159,17 @@ class ScoreStore:
             .join(rescored.select(F.col("rep_id").alias("csm_id")).distinct(), "csm_id", "left_semi")
         )
         self._rep_scores.upsert(rollups.rep_scores(self._book.read(), affected_reps), merge.number)
+        self._merged_files.upsert(merged_files, merge.number)
         return self._commit(merge)
 
+    def _since_full_run(self, config: ScoringConfig) -> list[Release]:
+        """The latest full run, which must have had these settings, and the merges after it."""
+        releases = self.releases()
+        full_runs = [release for release in releases if release.kind == FULL_RUN]
+        if not full_runs or full_runs[-1].label != files.name_for(config):
+            raise ValueError("late usage needs scores that were published with the same settings")
+        return releases[full_runs[-1].number :]
+
     def _end_of(self, release: int | None) -> int:
         """The first batch number that is not part of the given or the latest release."""
         latest = self.latest_release().number

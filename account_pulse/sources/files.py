@@ -19,6 +19,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
+def folders_holding(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """The sorted names of the folders in ``parent`` that hold a name which matches a glob pattern."""
+    file_system, location = locate(spark, f"{parent}/*/{pattern}")
+    return sorted({status.getPath().getParent().getName() for status in file_system.globStatus(location) or ()})
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in a folder that match a glob pattern; none if the folder does not exist."""
     file_system, location = locate(spark, folder)

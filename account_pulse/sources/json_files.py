@@ -9,12 +9,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from account_pulse.sources import files
+from account_pulse.sources.tables import replacing
 
 
 def write_records(rows: DataFrame, folder: str, name: str, partition_by: str) -> DataFrame:
     """Replace the JSON Lines dataset ``name`` in ``folder``, keeping null fields, and return its rows."""
     path = f"{folder}/{name}"
-    rows.write.partitionBy(partition_by).json(path, mode="overwrite", ignoreNullFields=False)
+    replacing(rows).partitionBy(partition_by).json(path, ignoreNullFields=False)
     return rows.sparkSession.read.json(path, rows.schema, mode="FAILFAST")
 
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from account_pulse.sources.concurrency import for_each_table
+from account_pulse.sources.files import is_folder
 from account_pulse.sources.schemas import SCHEMAS
 
 SOURCE_TABLES = ("csm_reps", "accounts", "contracts", "daily_usage_logs", "health_snapshots")
@@ -67,16 +69,25 @@ def sources_version(spark: SparkSession, folder: str) -> str:
 
     Only the listing is read, not the content of the files.
     """
-    paths = [source_path(folder, table) for table in SOURCE_TABLES]
-    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-    count, digest = (
-        listing.coalesce(spark.sparkContext.defaultParallelism)
-        .agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
-        .first()
-    )
+    listing = list_files(spark, [source_path(folder, table) for table in SOURCE_TABLES])
+    count, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
     return f"{count}x{digest}"
 
 
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of every data file at or below the paths."""
+    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return listing.select("path", "length", "modificationTime").coalesce(spark.sparkContext.defaultParallelism)
+
+
+def read_listed_files(spark: SparkSession, root: str, listed: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows of some of the Parquet files that :func:`list_files` found at ``root``."""
+    # The base path keeps the columns of a folder that is partitioned, say by date.
+    base = {"basePath": root} if is_folder(spark, root) else {}
+    not_globs = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in listed]
+    return spark.read.schema(schema).options(**base).parquet(*not_globs)
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet table with its columns in schema order, even if it is partitioned or empty."""
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
@@ -89,10 +100,15 @@ def summary_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataF
     return spark.createDataFrame(pa.table(columns), schema)
 
 
+def replacing(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces a whole table, also in a session that by default replaces only the partitions written."""
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table ``name`` in ``folder`` and return what is now stored."""
     path = f"{folder}/{name}"
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    replacing(rows).parquet(path, partitionBy=list(partition_by))
     return read_table(rows.sparkSession, path, rows.schema)
 
 

@@ -4,6 +4,7 @@ import json
 import re
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +42,11 @@ ONE_ACCOUNT = {
 HALF_YEAR = [("C", "A", "2025-01-01", "2025-06-30", 1000, 100)]
 
 
+@pytest.fixture(params=["static", "dynamic"])
+def any_overwrite_mode(request, settings):
+    settings({"spark.sql.sources.partitionOverwriteMode": request.param})
+
+
 def part_files(folder):
     return {path.relative_to(folder) for path in folder.rglob("part-*")}
 
@@ -57,7 +63,7 @@ def test_a_stopped_warehouse_run_continues_behind_its_last_finished_stage(spark,
         assert tuples(stored[table]) == tuples(rows)
 
 
-def test_changed_sources_or_settings_leave_no_stale_rows(spark, tmp_path):
+def test_changed_sources_or_settings_leave_no_stale_rows(spark, any_overwrite_mode, tmp_path):
     data_dir, output = write_tables(tmp_path / "data", **ONE_ACCOUNT), str(tmp_path / "output")
     assert warehouse_run.run_warehouse_scoring(spark, data_dir, output)["rep_scores_monthly"].count() == 12
     write_tables(tmp_path / "data", **{**ONE_ACCOUNT, "contracts": HALF_YEAR})
@@ -160,6 +166,40 @@ def test_merging_late_usage_equals_scoring_everything_despite_stops_and_repeats(
     assert tuples(store.rep_scores()) == tuples(everything.rep_scores)
 
 
+def january_ratio(store):
+    return tuples(store.account_scores(), "month_start", "consumption_ratio")[0][1]
+
+
+def late_credits(spark, credits):
+    return frame(spark, "daily_usage_logs", [("L9", "A", "2025-01-06", credits)])
+
+
+def test_different_rows_under_one_delivery_name_both_count_until_the_next_full_run(spark, tmp_path):
+    store, sources = ScoreStore(spark, str(tmp_path)), make_sources(spark, **ONE_ACCOUNT)
+    store.publish(sources)
+    releases = [store.merge_late_usage("daily", late_credits(spark, credits)) for credits in (10, 20, 10)]
+    assert [release.number for release in releases] == [1, 2, 1]
+    assert january_ratio(store) == 0.8
+    store.publish(sources)
+    store.merge_late_usage("daily", late_credits(spark, 10))
+    assert january_ratio(store) == 0.6
+
+
+def test_a_drop_folder_has_each_file_merged_once_and_a_rewritten_one_refused(spark, tmp_path):
+    store, drop = ScoreStore(spark, str(tmp_path / "store")), tmp_path / "drop folder"
+    store.publish(make_sources(spark, **ONE_ACCOUNT))
+    drop.mkdir()
+    for name, credits, ratio in (("monday", 10, 0.6), ("tuesday [1] 100%", 10, 0.7)):
+        pq.write_table(late_credits(spark, credits).toArrow(), drop / f"{name}.parquet")
+        assert store.merge_late_files(str(drop)) and not store.merge_late_files(f"{drop}/")
+        assert january_ratio(store) == ratio
+    pq.write_table(late_credits(spark, 30).toArrow(), drop / "monday.parquet")
+    with pytest.raises(ValueError, match="monday.parquet has changed"):
+        store.merge_late_files(str(drop))
+    store.publish(make_sources(spark, **ONE_ACCOUNT))
+    assert store.merge_late_files(str(drop / "monday.parquet")) and january_ratio(store) == 0.8
+
+
 def test_late_usage_is_refused_under_other_settings(spark, tmp_path):
     store = ScoreStore(spark, str(tmp_path))
     store.publish(make_sources(spark, **ONE_ACCOUNT))
@@ -167,7 +207,9 @@ def test_late_usage_is_refused_under_other_settings(spark, tmp_path):
         store.merge_late_usage("late", frame(spark, "daily_usage_logs"), ScoringConfig(trend="daily"))
 
 
-def test_the_export_holds_ordered_records_with_nulls_and_a_rerun_drops_stale_months(spark, tmp_path):
+def test_the_export_holds_ordered_records_with_nulls_and_a_rerun_drops_stale_months(
+    spark, any_overwrite_mode, tmp_path
+):
     # The company name is made up to hold everything that JSON must escape.
     name = 'The "Quoted"\nCompany \\ 商会'
     ids = [f"A{number:02}" for number in range(30)]
