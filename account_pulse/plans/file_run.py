@@ -13,7 +13,7 @@ from account_pulse.operators.joins import ACCOUNT_MONTH
 from account_pulse.operators.scoring import DIMENSION_SCORES, FLAGS, HEALTH
 from account_pulse.plans.audits import CountedPlan
 from account_pulse.sources.concurrency import for_each_table
-from account_pulse.sources.csv_files import STANDARD_LAYOUT, CsvLayout, read_csv_sources, write_csv
+from account_pulse.sources.csv_files import STANDARD_LAYOUT, CsvLayout, parsed_once, read_csv_sources, write_csv
 from account_pulse.sources.json_files import write_document
 from account_pulse.sources.workspace import checkpointed
 
@@ -53,7 +53,9 @@ def run_file_scoring(
 
     The report holds row counts, status shares, score ranges and flag counts.
     """
-    sources = read_csv_sources(spark, input_folder, layout)
+    # The usage is read only once as it is, straight into monthly totals.
+    reread = ("csm_reps", "accounts", "contracts", "health_snapshots")
+    sources = parsed_once(read_csv_sources(spark, input_folder, layout), reread)
     plan = CountedPlan(sources, config)
     book = checkpointed(plan.book.select(*_COLUMNS, "current_arr"))
     outputs = {

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from account_pulse.config import DEFAULT_RULES, REPORTING_YEAR, Period, QualityRules
 from account_pulse.operators import quality
 from account_pulse.operators.verdicts import Verdicts, judge
-from account_pulse.sources.csv_files import STANDARD_LAYOUT, CsvLayout, read_csv_sources, write_csv
+from account_pulse.sources.csv_files import STANDARD_LAYOUT, CsvLayout, parsed_once, read_csv_sources, write_csv
 from account_pulse.sources.json_files import write_document
 from account_pulse.sources.tables import Sources, write_table
 from account_pulse.sources.workspace import checkpointed
@@ -64,7 +64,8 @@ def run_csv_quality_suite(
     layout: CsvLayout = STANDARD_LAYOUT,
 ) -> QualityRun:
     """:func:`run_quality_suite` on a CSV delivery, before it is loaded."""
-    return run_quality_suite(read_csv_sources(spark, input_folder, layout), output_folder, run_at, period, rules)
+    sources = parsed_once(read_csv_sources(spark, input_folder, layout), ("accounts", "contracts"))
+    return run_quality_suite(sources, output_folder, run_at, period, rules)
 
 
 def run_assertions(

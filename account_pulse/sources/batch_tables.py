@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from account_pulse.sources import files
+from account_pulse.sources.tables import replacing
 
 # A keyed table folds its changes into a new snapshot once they reach this share of the last one's
 # size, and until then into a single change batch whenever there are this many.
@@ -27,8 +28,13 @@ _MARKER = "_COMPLETE"
 
 @dataclass(frozen=True)
 class _BatchFolders:
+    """With ``partition_by``, a filter on those columns skips files. An empty batch then needs the ``schema``."""
+
     spark: SparkSession
     path: str
+    _: KW_ONLY
+    partition_by: Sequence[str] = ()
+    schema: str | None = None
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/{_BATCH}={number}"
@@ -44,14 +50,15 @@ class _BatchFolders:
 
     def _store(self, rows: DataFrame, number: int, builds_on: Sequence[int] = ()) -> None:
         """Write a batch, and then a marker whose name lists the batches that it builds on."""
-        rows.write.parquet(self._folder(number), mode="overwrite")
+        replacing(rows).parquet(self._folder(number), partitionBy=list(self.partition_by))
         marker = ".".join([_MARKER, *map(str, builds_on)])
         files.write_text(self.spark, f"{self._folder(number)}/{marker}")
 
     def _scan(self, numbers: Sequence[int]) -> DataFrame:
         if not numbers:
             raise FileNotFoundError(f"no complete batch is stored in {self.path}")
-        return self.spark.read.option("basePath", self.path).parquet(*map(self._folder, numbers))
+        reader = self.spark.read.schema(f"{self.schema}, {_BATCH} int") if self.schema else self.spark.read
+        return reader.option("basePath", self.path).parquet(*map(self._folder, numbers))
 
 
 class AppendTable(_BatchFolders):
@@ -60,8 +67,10 @@ class AppendTable(_BatchFolders):
     def append(self, rows: DataFrame, number: int) -> None:
         self._store(rows, number)
 
-    def read(self) -> DataFrame:
-        return self._scan([number for number in self._numbers() if self._marker(number)]).drop(_BATCH)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table now, or as it was before a given batch."""
+        complete = (int(name.partition("=")[2]) for name in files.folders_holding(self.spark, self.path, f"{_MARKER}*"))
+        return self._scan([number for number in complete if before is None or number < before]).drop(_BATCH)
 
 
 @dataclass(frozen=True)
@@ -81,6 +90,18 @@ class KeyedTable(_BatchFolders, ABC):
                 return [*map(int, marker.split(".")[1:]), number]
         return []
 
+    def superseded_folders(self, keep_from: int | None = None) -> list[str]:
+        """The batch folders that a retention job may remove. The library itself deletes no stored batch.
+
+        What remains can still be read as of batch ``keep_from`` and later. By default that is the batch
+        before the latest, which a restarted stream may have to replay from.
+        """
+        if keep_from is None:
+            keep_from = max(self.live_batches(), default=0) - 1
+        # A batch builds only on batches that were live just before it.
+        needed = self.live_batches(before=keep_from + 1)
+        return [self._folder(number) for number in self._numbers() if number <= keep_from and number not in needed]
+
     def replace(self, rows: DataFrame, number: int) -> None:
         """Make ``rows``, one per key, the whole table as of batch ``number``."""
         self._store(rows, number)
@@ -133,11 +154,11 @@ class LatestTable(KeyedTable):
         return self.newest(rows)
 
     def _merge(self, live: Sequence[int]) -> DataFrame:
-        if self.version:
-            return super()._merge(live)
-        # Changes always win here, so a large snapshot is only filtered and need not be aggregated.
-        snapshot, changes = self._scan(live[:1]).drop(_BATCH), self._scan(live[1:])
-        return snapshot.join(changes, list(self.key), "left_anti").unionByName(self.newest(changes))
+        # Only the changed keys are aggregated. The rest of a large snapshot is just filtered.
+        snapshot, changes = self._scan(live[:1]), self._scan(live[1:])
+        unchanged, rivals = (snapshot.join(changes, list(self.key), how) for how in ("left_anti", "left_semi"))
+        contenders = changes.unionByName(rivals) if self.version else changes
+        return unchanged.drop(_BATCH).unionByName(self.newest(contenders))
 
 
 class TotalsTable(KeyedTable):

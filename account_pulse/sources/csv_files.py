@@ -5,32 +5,38 @@ Quoting follows RFC 4180. A missing value is an empty field and empty text is ``
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from account_pulse.sources.concurrency import for_each_table
 from account_pulse.sources.schemas import SCHEMAS
 from account_pulse.sources.tables import Sources
+from account_pulse.sources.workspace import checkpointed
 
 _FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# A file whose values may hold line breaks is read by a single task, so written files are kept moderate.
+# A file with a line break in a value is read by a single task, so written files are kept moderate.
 ROWS_PER_FILE = 2_000_000
 
 # Spark reads empty text as null unless its null marker is something else that never occurs.
 _IMPOSSIBLE_TEXT = chr(0xFFFF) + "null"
 
+_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
 
 @dataclass(frozen=True)
 class CsvLayout:
     """How a delivery of the five sources differs from the declared schemas.
 
     ``file_names`` maps a table to its file or folder, by default ``<table>.csv``. ``headers`` maps
-    a column to its heading, and ``absent_columns`` are read as null. A file can only be split
-    between tasks if no value contains a line break, which ``single_line_tables`` declares; other
-    large tables should arrive as folders of many files.
+    a column to its heading, and ``absent_columns`` are read as null. The ``single_line_tables`` are
+    known to have no line break in any value, which spares the scan that looks for one.
     """
 
     file_names: Mapping[str, str] = field(default_factory=dict)
@@ -61,7 +67,27 @@ COMPACT_LAYOUT = CsvLayout(
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, multi_line: bool = True, keep_empty_text: bool = True
 ) -> DataFrame:
-    """Typed rows of a CSV file or folder. A wrong heading or an unreadable value stops the job."""
+    """Typed rows of a CSV file or folder. A wrong heading or an unreadable value stops the job.
+
+    A file can only be split between tasks if each of its lines is a whole record. Unless ``multi_line``
+    is turned off, a parallel scan of the text first finds the files where that is not so, and just those
+    are read by one task each.
+    """
+    unsplittable = _files_with_broken_lines(spark, path) if multi_line else []
+    parse = partial(_parse, spark, path, schema, keep_empty_text=keep_empty_text)
+    if not unsplittable:
+        return parse(multi_line=False)
+    is_unsplittable = F.col("_metadata.file_path").isin(unsplittable)
+    return parse(multi_line=False).where(~is_unsplittable).union(parse(multi_line=True).where(is_unsplittable))
+
+
+def _files_with_broken_lines(spark: SparkSession, path: str) -> list[str]:
+    line = F.col("value")
+    broken = spark.read.text(path).where(line.contains('"') & ~line.rlike(_WHOLE_RECORD))
+    return [row.file_path for row in broken.select("_metadata.file_path").distinct().collect()]
+
+
+def _parse(spark: SparkSession, path: str, schema: StructType, multi_line: bool, keep_empty_text: bool) -> DataFrame:
     return spark.read.options(**_FORMAT).csv(
         path,
         schema,
@@ -77,7 +103,7 @@ def write_csv(rows: DataFrame, folder: str, name: str, rows_per_file: int = ROWS
     path = f"{folder}/{name}.csv"
     options = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "maxRecordsPerFile": rows_per_file}
     rows.write.options(**_FORMAT, **options).csv(path, mode="overwrite")
-    return read_csv(rows.sparkSession, path, rows.schema)
+    return _parse(rows.sparkSession, path, rows.schema, multi_line=True, keep_empty_text=True)
 
 
 def read_csv_source(spark: SparkSession, folder: str, table: str, layout: CsvLayout = STANDARD_LAYOUT) -> DataFrame:
@@ -98,3 +124,8 @@ def read_csv_source(spark: SparkSession, folder: str, table: str, layout: CsvLay
 def read_csv_sources(spark: SparkSession, folder: str, layout: CsvLayout = STANDARD_LAYOUT) -> Sources:
     """The five scoring sources of a CSV delivery."""
     return Sources(lambda table: read_csv_source(spark, folder, table, layout))
+
+
+def parsed_once(sources: Sources, tables: Sequence[str]) -> Sources:
+    """The sources with the given tables parsed now, for a job that would otherwise parse them at every use."""
+    return sources.replace(**for_each_table(sources.by_name(tables), lambda _, rows: checkpointed(rows)))

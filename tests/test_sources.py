@@ -1,5 +1,6 @@
 """Files and tables give back exactly what was put in. All company names and lines here are made up."""
 
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -24,6 +25,23 @@ def test_csv_keeps_every_text(spark, tmp_path):
         assert tuples(write_csv(accounts.repartition(partitions), str(tmp_path), "accounts")) == tuples(accounts)
 
 
+def test_a_delivery_keeps_every_text_whether_or_not_its_files_can_be_split(spark, tmp_path):
+    accounts = frame(spark, "accounts", [(text,) * 4 for text in HARD_TEXTS])
+    write_csv(accounts, str(tmp_path / "with a space"), "accounts", rows_per_file=1)
+    assert tuples(read_csv_source(spark, str(tmp_path / "with a space"), "accounts")) == tuples(accounts)
+
+
+def test_one_large_csv_file_is_read_by_several_tasks_unless_a_value_has_a_line_break(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "16k"})
+    header = "log_id,account_id,usage_date,compute_credits_consumed,product_id,received_at\n"
+    lines = "".join(f'L{number},"A, ""{number}""",2025-01-01,1.5,P,\n' for number in range(2000))
+    for last_id, splittable in (("plain", True), ("two\nlines", False)):
+        (tmp_path / "daily_usage_logs.csv").write_text(f'{header}{lines}"{last_id}",B,,,,\n')
+        usage = read_csv_source(spark, str(tmp_path), "daily_usage_logs")
+        assert (usage.rdd.getNumPartitions() > 1) == splittable
+        assert tuples(usage.agg(F.count_distinct("account_id"), F.max("log_id"))) == [(2001, last_id)]
+
+
 def test_csv_keeps_extreme_numbers_dates_and_microseconds(spark, settings, tmp_path):
     settings({"spark.sql.session.timeZone": "Europe/Berlin"})
     rows = [
@@ -155,3 +173,20 @@ def test_a_cluster_must_name_its_shared_folder():
     assert workspace.shared_folder(session_like("yarn", "hdfs:///shared")) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(session_like("yarn", None))
+
+
+def test_a_table_survives_the_removal_of_its_superseded_batches(spark, tmp_path):
+    table = batch_tables.TotalsTable(spark, str(tmp_path), ["name"])
+
+    def add(number):
+        table.upsert(frame(spark, "name string, amount long", [("A", 1), (str(number), 1)]), number)
+
+    for number in range(6):
+        add(number)
+    before = tuples(table.read())
+    superseded = table.superseded_folders()
+    assert superseded and not table.superseded_folders(keep_from=0)
+    for folder in superseded:
+        shutil.rmtree(folder)
+    add(5)
+    assert tuples(table.read()) == before and ("A", 6) in before
