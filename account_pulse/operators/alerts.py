@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,21 +14,21 @@ from account_pulse.functions.choices import filled
 from account_pulse.functions.dates import day_at, day_index, month_of
 from account_pulse.functions.exact import or_zero, total
 from account_pulse.functions.scores import is_overage
-from account_pulse.operators.joins import ACCOUNT_MONTH, join_aggregates, join_facts, union_all
+from account_pulse.operators.joins import ACCOUNT_MONTH, join_aggregates, join_facts, union_all, unique_accounts
 from account_pulse.operators.ranking import running_total
 from account_pulse.operators.usage import CREDITS, usage_in_period
 from account_pulse.sources.tables import summary_table
 from account_pulse.sources.workspace import checkpointed
 
-log = logging.getLogger(__name__)
-
 # An account has gone dark after this many days without use.
 SILENCE_DAYS = 30
 
 _COMMITMENT = "committed_monthly_credits"
 _COMMITTED_MONTH = [*ACCOUNT_MONTH, _COMMITMENT]
 _ALERT = ("alert_at", "credits_at_alert")
-_WATCH_SCHEMA = (
+
+ARRIVAL_SCHEMA = f"account_id string, received_at timestamp_ntz, {CREDITS} decimal(18,2), month_start date"
+WATCH_SCHEMA = (
     "account_id string, month_start date, committed_monthly_credits bigint, credits decimal(38,2), "
     "last_received_at timestamp_ntz, alert_at timestamp_ntz, credits_at_alert decimal(38,2)"
 )
@@ -35,28 +36,32 @@ _WATCH_SCHEMA = (
 
 def empty_overage_watch(spark: SparkSession) -> DataFrame:
     """The watch before any usage has arrived."""
-    return summary_table(spark, [], _WATCH_SCHEMA)
+    return summary_table(spark, [], WATCH_SCHEMA)
+
 
+def usage_arrivals(usage: DataFrame, period: Period) -> DataFrame:
+    """What the overage watch needs of each usage row."""
+    month = month_of("usage_date").alias("month_start")
+    return usage_in_period(usage, period).select("account_id", "received_at", CREDITS, month)
 
-def advance_overage_watch(watch: DataFrame, usage: DataFrame, commitments: DataFrame, period: Period) -> DataFrame:
-    """The rows of the overage ``watch`` that change when further usage, received no earlier, is added.
+
+def advance_overage_watch(
+    watch: DataFrame, arrivals: DataFrame, commitments: DataFrame, earlier_arrivals: Callable[[], DataFrame]
+) -> DataFrame:
+    """The rows of the overage ``watch`` that change when further :func:`usage_arrivals` are added.
 
     The watch has one row per committed account-month with usage: its ``credits`` so far, its
     ``last_received_at``, and ``alert_at`` and ``credits_at_alert`` once its running total has been an
     overage. Rows of one instant count together, and more of them may follow. So an alert is final only
-    when a later instant has been seen, and until then it is worked out again.
+    when a later instant has been seen, and until then it is worked out again. An account-month that
+    gets a row from before its last instant is replayed from ``earlier_arrivals``, which are read only then.
     """
-    arrivals = usage_in_period(usage, period).withColumn("month_start", month_of("usage_date"))
-    additions = arrivals.groupBy(ACCOUNT_MONTH).agg(
-        total(CREDITS).alias("added"),
-        total(F.greatest(CREDITS, F.lit(0))).alias("added_without_refunds"),
-        F.min("received_at").alias("earliest_arrival"),
-        F.max("received_at").alias("latest_arrival"),
-    )
-    committed = join_aggregates(additions, commitments, how="inner")
-    changed = checkpointed(committed.join(watch.drop(_COMMITMENT), ACCOUNT_MONTH, "left"))
-    if disordered := changed.where(F.col("earliest_arrival") < F.col("last_received_at")).count():
-        log.warning("usage of %d account-month(s) came out of order, so their alerts may be inexact", disordered)
+    changed = _changes(watch, arrivals, commitments)
+    disordered = changed.where(F.col("earliest_arrival") < F.col("last_received_at")).select(ACCOUNT_MONTH)
+    if not disordered.isEmpty():
+        replayed = join_facts(earlier_arrivals(), disordered, "left_semi", spread_by="received_at", keys=ACCOUNT_MONTH)
+        arrivals = arrivals.unionByName(replayed)
+        changed = _changes(watch.join(disordered, ACCOUNT_MONTH, "left_anti"), arrivals, commitments)
 
     # Only where the total without the new refunds is an overage can the running total have been one.
     is_final = F.coalesce(F.col("alert_at") < F.col("last_received_at"), F.lit(False))
@@ -71,6 +76,18 @@ def advance_overage_watch(watch: DataFrame, usage: DataFrame, commitments: DataF
     )
 
 
+def _changes(watch: DataFrame, arrivals: DataFrame, commitments: DataFrame) -> DataFrame:
+    """What the arrivals add to each committed account-month, beside its row of the watch."""
+    additions = arrivals.groupBy(ACCOUNT_MONTH).agg(
+        total(CREDITS).alias("added"),
+        total(F.greatest(CREDITS, F.lit(0))).alias("added_without_refunds"),
+        F.min("received_at").alias("earliest_arrival"),
+        F.max("received_at").alias("latest_arrival"),
+    )
+    committed = join_aggregates(additions, commitments, how="inner")
+    return checkpointed(committed.join(watch.drop(_COMMITMENT), ACCOUNT_MONTH, "left"))
+
+
 def _first_overages(arrivals: DataFrame, suspects: DataFrame) -> DataFrame:
     """Per suspect account-month, the ``crossing``: the first instant at which its running total was an overage."""
     watched = suspects.select(_COMMITTED_MONTH)
@@ -111,3 +128,18 @@ def silences(live: DataFrame, period: Period, min_days: int = SILENCE_DAYS) -> D
         ),
     )
     return live.select("account_id", described.alias("silences"))
+
+
+def dark_accounts(
+    usage: DataFrame, accounts: DataFrame, since: date, as_of: date, min_days: int = SILENCE_DAYS
+) -> DataFrame:
+    """The listed accounts that used credits on or after ``since``, but not in the ``min_days`` up to ``as_of``."""
+    return (
+        usage.where(filled("account_id") & F.col("usage_date").between(since, as_of) & (F.col(CREDITS) > 0))
+        .groupBy("account_id")
+        .agg(F.max("usage_date").alias("last_live_date"))
+        .withColumn("silent_days", F.datediff(F.lit(as_of), "last_live_date").cast("long"))
+        .where(F.col("silent_days") >= min_days)
+        .join(unique_accounts(accounts, "rep_id"), "account_id")
+        .select("account_id", "rep_id", "last_live_date", "silent_days")
+    )

@@ -7,34 +7,60 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from account_pulse.functions.choices import filled
 from account_pulse.operators import alerts
 from account_pulse.operators.contracts import active_contracts
 from account_pulse.operators.joins import ACCOUNT_MONTH, of_known_accounts
-from account_pulse.sources.batch_tables import LatestTable
+from account_pulse.sources.batch_tables import AppendTable, LatestTable
+from account_pulse.sources.tables import write_table
 from account_pulse.streaming.job import UsageStreamJob
 
+_MONTH = "month_start"
 _COMMITMENT = "committed_monthly_credits"
+_COMMITMENTS = "commitments"
+_COMMITMENTS_SCHEMA = f"account_id string, {_COMMITMENT} bigint, {_MONTH} date"
 
 
 class OverageAlertStream(UsageStreamJob):
     """One alert per account and month, at the moment its running use passes 120% of the commitment.
 
-    Batches must follow ``received_at``, though they may split an instant. The running totals are kept
-    in a table rather than in per-key state, which would hand a dominant account's rows to one task.
+    The running totals are kept in a table rather than in per-key state, which would hand a dominant
+    account's rows to one task. Batches may come in any order: the ``arrivals`` are kept, so that an
+    account-month whose rows were overtaken can be replayed. Commitments are stored whenever the stream
+    starts. All three tables are partitioned by month, and a batch reads only the months of its own rows.
     """
 
     @property
     def watch(self) -> LatestTable:
-        return LatestTable(self.spark, f"{self.folder}/overage_watch", ACCOUNT_MONTH)
+        path = f"{self.folder}/overage_watch"
+        return LatestTable(self.spark, path, ACCOUNT_MONTH, partition_by=[_MONTH], schema=alerts.WATCH_SCHEMA)
 
-    def store(self, batch: DataFrame, number: int) -> None:
+    @property
+    def arrivals(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/arrivals", partition_by=[_MONTH], schema=alerts.ARRIVAL_SCHEMA)
+
+    def start(self, usage: DataFrame, interval: str | None = None) -> StreamingQuery:
         committed = active_contracts(self.sources.contracts, self.period).select(*ACCOUNT_MONTH, _COMMITMENT)
         commitments = of_known_accounts(committed.where(F.col(_COMMITMENT) > 0), self.sources.accounts)
+        write_table(commitments, self.folder, _COMMITMENTS, partition_by=[_MONTH])
+        return super().start(usage, interval)
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        arrivals = alerts.usage_arrivals(batch, self.period)
+        self.arrivals.append(arrivals, number)
+        touched = F.col(_MONTH).isin([month for (month,) in arrivals.select(_MONTH).distinct().collect()])
+        commitments = self.spark.read.schema(_COMMITMENTS_SCHEMA).parquet(f"{self.folder}/{_COMMITMENTS}")
         started = self.watch.live_batches(before=number)
         watch = self.watch.read(before=number) if started else alerts.empty_overage_watch(self.spark)
-        self.watch.upsert(alerts.advance_overage_watch(watch, batch, commitments, self.period), number)
+        changes = alerts.advance_overage_watch(
+            watch.where(touched),
+            arrivals,
+            commitments.where(touched),
+            earlier_arrivals=lambda: self.arrivals.read(before=number).where(touched),
+        )
+        self.watch.upsert(changes, number)
 
     def result(self) -> DataFrame:
         raised = self.watch.read().where(filled("alert_at"))

@@ -5,6 +5,7 @@ from collections import defaultdict
 from datetime import timedelta
 from decimal import Decimal
 from itertools import groupby
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -92,7 +93,8 @@ def test_late_rows_are_totalled_apart_and_kept(spark, deliver, folder, sources,
     assert tuples(job.late_rows.read()) == plain_rows(late_rows)
 
 
-def test_overage_alerts_match_a_row_by_row_replay(spark, deliver, folder, sources, log):
+@pytest.mark.parametrize("order", ["received_at", "log_id"])
+def test_overage_alerts_match_a_row_by_row_replay(spark, deliver, folder, sources, log, order):
     commitments = {
         (row.account_id, row.month_start): row.committed_monthly_credits for row in ScoringPlan(sources).book.collect()
     }
@@ -106,7 +108,7 @@ def test_overage_alerts_match_a_row_by_row_replay(spark, deliver, folder, source
                 expected.setdefault(key, (*key, commitments[key], instant, so_far))
     job = OverageAlertStream(spark, folder, sources)
     assert expected
-    assert in_four_deliveries(deliver, job, log) == plain_rows(expected.values())
+    assert in_four_deliveries(deliver, job, sorted(log, key=lambda row: row[order])) == plain_rows(expected.values())
 
 
 def test_rows_of_one_instant_count_together_even_across_batches(spark, deliver, folder):
@@ -123,13 +125,30 @@ def test_rows_of_one_instant_count_together_even_across_batches(spark, deliver,
     assert tuples(alerts, "account_id", "credits_at_alert") == [("raised", 125), ("refunded later", 121)]
 
 
-def test_usage_out_of_order_still_counts_and_is_warned_of(spark, deliver, folder, caplog):
+def test_a_row_that_was_overtaken_moves_the_alert_to_its_true_moment(spark, deliver, folder):
     sources = make_sources(spark, accounts=[("A",)], contracts=[("C", "A", "2025-01-01", "2025-01-31", 1000, 100)])
     job = OverageAlertStream(spark, folder, sources)
-    deliver(job, [("L2", "A", "2025-01-05", 100, None, "2025-01-09")])
-    assert "out of order" not in caplog.text
-    assert tuples(deliver(job, [("L1", "A", "2025-01-05", 30, None, "2025-01-06")]), "credits_at_alert") == [(130,)]
-    assert "1 account-month(s) came out of order" in caplog.text
+
+    def alerts_after(credits, received_on):
+        return tuples(
+            deliver(job, [("L", "A", "2025-01-05", credits, None, received_on)]), "alert_at", "credits_at_alert"
+        )
+
+    assert alerts_after(100, "2025-01-09") == []
+    assert alerts_after(30, "2025-01-06") == [("2025-01-09 00:00:00", 130)]
+    assert alerts_after(-20, "2025-01-08") == []
+    assert alerts_after(95, "2025-01-07") == [("2025-01-07 00:00:00", 125)]
+
+
+def test_an_overage_batch_reads_only_its_own_months(spark, deliver, folder):
+    sources = make_sources(spark, accounts=[("A",)], contracts=[("C", "A", "2025-01-01", "2025-02-28", 1000, 100)])
+    job = OverageAlertStream(spark, folder, sources)
+    deliver(job, [("L", "A", used_on, 100, None, "2025-03-01") for used_on in ("2025-01-05", "2025-02-05")])
+    # January's files are corrupted on purpose: reading any of them would stop the stream.
+    january = list(Path(folder).glob("*/batch=0/month_start=2025-01-01/part-*"))
+    assert len(january) == 2 and all(part.write_bytes(b"unreadable") for part in january)
+    alerts = deliver(job, [("L", "A", "2025-02-06", 30, None, "2025-02-07")])
+    assert tuples(alerts.where("month_start = '2025-02-01'"), "credits_at_alert") == [(130,)]
 
 
 def test_silences_match_a_day_by_day_walk(spark, deliver, folder, sources, log):
