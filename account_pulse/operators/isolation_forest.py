@@ -64,17 +64,16 @@ def _lot(*parts: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*parts), 64 - _HASH_BITS) / float(2**_HASH_BITS)
 
 
-def _candidates(features: DataFrame, account_count: int, tree_count: int, sample_size: int, seed: int) -> DataFrame:
+def tree_candidates(features: DataFrame, account_count: int, tree_count: int, sample_size: int, seed: int) -> DataFrame:
     """For each ``tree``, somewhat more random accounts than it needs, each with its ``lot``.
 
-    The trees draw from a random pool of fixed size, so this step does not grow with the accounts.
+    Every account draws a lot for every tree. The draws are filtered as they are made, so only the winners
+    are shuffled, and their number does not grow with the accounts.
     """
-    pool_size = min(account_count, _OVERSAMPLING * tree_count * SAMPLE_SIZE)
     return (
-        features.where(_lot(F.lit(seed), "account_id") * account_count < pool_size)
-        .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(tree_count - 1))))
+        features.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(tree_count - 1))))
         .withColumn("lot", _lot(F.lit(seed), "account_id", "tree"))
-        .where(F.col("lot") * pool_size < _OVERSAMPLING * sample_size)
+        .where(F.col("lot") * account_count < _OVERSAMPLING * sample_size)
     )
 
 
@@ -112,7 +111,7 @@ def fit(features: DataFrame, columns: Sequence[str], seed: int = DEFAULT_SEED, t
         return pd.DataFrame([(tree, split_feature, split_value, path_length)])
 
     trees = sorted(
-        _candidates(features, account_count, tree_count, sample_size, seed)
+        tree_candidates(features, account_count, tree_count, sample_size, seed)
         .groupBy("tree")
         .applyInPandas(grow, "tree int, split_feature array<int>, split_value array<double>, path_length array<double>")
         .collect()

@@ -52,6 +52,13 @@ def test_forest_scores_equal_a_walk_down_each_tree_also_for_unseen_accounts(spar
     assert found["centre"] < 0.45 < found["edge"] < 0.7 < found["far"]
 
 
+def test_every_tree_draws_its_own_sample_from_all_accounts(spark):
+    accounts = spark.range(1_000_000).select(F.col("id").cast("string").alias("account_id"))
+    drawn = isolation_forest.tree_candidates(accounts, 1_000_000, tree_count=100, sample_size=256, seed=42)
+    draws, distinct = drawn.agg(F.count("*"), F.count_distinct("account_id")).first()
+    assert draws == pytest.approx(51_200, rel=0.03) and distinct > 0.96 * draws
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 300, 70_000])
 def test_identical_accounts_are_all_ordinary(spark, size):
     same = spark.range(size).select(F.col("id").cast("string").alias("account_id"), F.lit(1.0).alias("x"))
