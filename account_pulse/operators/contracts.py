@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from account_pulse.config import Period
+from account_pulse.functions import bitsets
 from account_pulse.functions.choices import filled
-from account_pulse.functions.dates import month_of, months_touched
+from account_pulse.functions.dates import month_of, months_ending_within, months_touched
 from account_pulse.functions.exact import or_zero, total
 from account_pulse.operators.joins import ACCOUNT_MONTH, join_facts
 from account_pulse.operators.ranking import number_rows
@@ -70,6 +73,44 @@ def latest_contract_baseline(contracts: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def daily_commitments(contracts: DataFrame, period: Period) -> DataFrame:
+    """Per account and month, its ``covered_days`` and the sum of their commitments, ``commitment_days``.
+
+    A day belongs to the covering contract that started last, in a tie to the greatest id, so an older
+    contract resumes when a newer one ends. Contracts without a commitment cover nothing. The days are
+    bits of a mask, and only the best contract per mask goes on, so the calendar bounds each window.
+    """
+    first = F.dayofmonth(F.greatest("start_date", "month_start"))
+    last = F.dayofmonth(F.least("end_date", F.last_day("month_start")))
+    newer = Window.partitionBy(ACCOUNT_MONTH).orderBy(F.desc("contract")).rowsBetween(Window.unboundedPreceding, -1)
+    won = F.bit_count(F.col("days").bitwiseAND(F.bitwise_not(or_zero(F.bit_or("days").over(newer)))))
+    commitment = F.col("contract")[_CREDITS].cast("decimal(19,0)")
+    return (
+        contract_months(contracts.where(filled(_CREDITS) & (F.col("start_date") <= F.col("end_date"))), period)
+        .groupBy(*ACCOUNT_MONTH, (bitsets.bit(last + 1) - bitsets.bit(first)).alias("days"))
+        .agg(F.max(F.struct("start_date", "contract_id", _CREDITS)).alias("contract"))
+        .withColumn("won", won)
+        .groupBy(ACCOUNT_MONTH)
+        .agg(
+            F.sum("won").cast("decimal(2,0)").alias("covered_days"),
+            F.sum(commitment * F.col("won")).cast("decimal(21,0)").alias("commitment_days"),
+        )
+    )
+
+
+def month_end_arr(contracts: DataFrame, period: Period) -> DataFrame:
+    """The ``arr`` of each account on the last day of every month that it ends under contract."""
+    months = months_ending_within(F.col("start_date"), F.date_add("end_date", 1), period)
+    dated = contracts.where(filled("account_id", "start_date", "end_date"))
+    return dated.withColumn("month_start", F.explode(months)).groupBy(ACCOUNT_MONTH).agg(total(_ARR).alias("arr"))
+
+
+def arr_on(contracts: DataFrame, day: date) -> DataFrame:
+    """The ``arr`` of each account that is under contract on a day."""
+    in_force = contracts.where((F.col("start_date") <= day) & (F.col("end_date") >= day))
+    return in_force.groupBy("account_id").agg(total(_ARR).alias("arr"))
+
+
 def outer_dates() -> list[Column]:
     """Aggregates over contracts: the first start and the last end."""
     return [F.min("start_date").alias("earliest_start"), F.max("end_date").alias("latest_end")]
@@ -187,17 +228,18 @@ def with_gap_credits(spans: DataFrame, usage: DataFrame) -> DataFrame:
     gap_start = F.date_add("span_end", 1)
     gap_end = F.date_add("span_end", F.col("gap_days").cast("int"))
     has_gap = filled("gap_days")
-    # Keyed by month, a usage row meets only the few gaps that touch its own month.
+    # Keyed by month, a daily total meets only the few gaps that touch its own month.
     months = F.sequence(month_of(gap_start), month_of(gap_end), F.expr("interval 1 month"))
     gap_months = spans.where(has_gap).select(
         "account_id", "span_start", "span_end", "gap_days", F.explode(months).alias("month_start")
     )
-    dated = usage.withColumn("month_start", month_of("usage_date"))
+    daily = usage.groupBy("account_id", "usage_date").agg(F.sum("compute_credits_consumed").alias("credits"))
     used = (
-        join_facts(dated, gap_months, "inner", spread_by="usage_date", keys=ACCOUNT_MONTH)
+        daily.withColumn("month_start", month_of("usage_date"))
+        .join(gap_months, ACCOUNT_MONTH)
         .where(F.col("usage_date").between(gap_start, gap_end))
         .groupBy("account_id", "span_start")
-        .agg(F.sum("compute_credits_consumed").alias("gap_credits"))
+        .agg(F.sum("credits").alias("gap_credits"))
     )
     return spans.join(used, ["account_id", "span_start"], "left").withColumn(
         "gap_credits", F.when(has_gap, or_zero("gap_credits"))

@@ -74,7 +74,7 @@ def join_facts(
     that varies within a key, and only their lookup rows are copied. Adaptive execution would not
     split them, because the lookup is an aggregate.
     """
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
 
     hot = F.broadcast(_hot_keys(facts, keys))
@@ -87,7 +87,7 @@ def join_facts(
     return salted.drop(*hot.columns).join(copied.drop(*hot.columns), [*keys, "_salt"], how).drop("_salt")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     """Measure the table, as Spark's estimate is far off after a join or an explode."""
     if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False

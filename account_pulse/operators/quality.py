@@ -1,7 +1,8 @@
 """The six quality checks on the sources: their failing rows, the quarantine log, and usage without them.
 
 Each check can be run alone. A whole suite uses :func:`usage_findings`, which applies all five
-checks that concern usage in one pass over the log.
+checks that concern usage in one pass over the log. The log is not shuffled to meet the account list:
+where that list is too large to broadcast, the log is first reduced to find the few suspect accounts.
 """
 
 from __future__ import annotations
@@ -16,9 +17,11 @@ from account_pulse.functions.choices import filled, first_match
 from account_pulse.functions.dates import in_period
 from account_pulse.functions.exact import or_zero
 from account_pulse.operators import contracts as terms
-from account_pulse.operators.joins import account_ids, join_facts, union_all
+from account_pulse.operators.joins import account_ids, fits_broadcast, join_aggregates, join_facts, union_all
+from account_pulse.operators.ranking import with_previous_row
 from account_pulse.operators.usage import CREDITS, usage_in_period
 from account_pulse.sources.tables import Sources
+from account_pulse.sources.workspace import checkpointed
 
 ORPHANED = "orphaned_usage_check"
 OVERLAPPING = "overlapping_contracts_check"
@@ -61,24 +64,55 @@ def _is_expected(rules: QualityRules) -> Column:
     return F.col("account_id").startswith(rules.expected_orphan_prefix)
 
 
-def _contract_fault(period: Period) -> Column:
+def _contract_fault(period: Period, date_column: str = "usage_date") -> Column:
     """Why a usage row of the period lies outside the contract bounds joined to it; null if it does not."""
-    day = F.col("usage_date")
+    day = F.col(date_column)
     faults = [
         (F.col("latest_end").isNull(), NO_CONTRACT),
         (day < F.col("earliest_start"), BEFORE_CONTRACT),
         (day > F.col("latest_end"), AFTER_CONTRACT),
     ]
-    return F.when(in_period("usage_date", period), first_match(faults))
+    return F.when(in_period(date_column, period), first_match(faults))
 
 
 def _failing(rows: DataFrame, check: str, *columns: Column | str) -> DataFrame:
     return rows.select(F.lit(check).alias("test_name"), *columns, F.lit(_REASONS[check]).alias("failure_reason"))
 
 
+def _joined(usage: DataFrame, standing: DataFrame, period: Period | None = None) -> DataFrame:
+    """Add to usage its account's ``standing``: whether it is ``listed``, its contract bounds for a period, or both.
+
+    If that table is too large to broadcast, only its suspects are joined: the accounts that are not
+    listed, or whose first or last usage in the period lies outside their contracts. The rows of all
+    other accounts get a standing that passes.
+    """
+    if fits_broadcast(standing):
+        return usage.join(F.broadcast(standing), "account_id", "left")
+
+    is_suspect = F.col("listed").isNull() if "listed" in standing.columns else F.lit(False)
+    passing, day = {"listed": True}, F.lit(None).cast("date")
+    if period:
+        is_suspect |= F.coalesce(_contract_fault(period, "first_day"), _contract_fault(period, "last_day")).isNotNull()
+        passing |= {"earliest_start": period.start, "latest_end": period.end}
+        day = F.when(in_period("usage_date", period), F.col("usage_date"))
+    spans = usage.where(filled("account_id")).groupBy("account_id")
+    spans = spans.agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+    suspects = join_aggregates(spans, standing, ["account_id"]).where(is_suspect)
+    suspects = checkpointed(suspects.select(*standing.columns, F.lit(True).alias("suspect")))
+
+    cleared = filled("account_id") & F.col("suspect").isNull()
+    names = passing.keys() & standing.columns
+    values = {name: F.when(cleared, passing[name]).otherwise(F.col(name)) for name in names}
+    return join_facts(usage, suspects, "left", spread_by="usage_date").withColumns(values).drop("suspect")
+
+
+def _with_listing(usage: DataFrame, accounts: DataFrame) -> DataFrame:
+    return _joined(usage, account_ids(accounts).withColumn("listed", F.lit(True)))
+
+
 def orphaned_usage(usage: DataFrame, accounts: DataFrame, rules: QualityRules) -> DataFrame:
     """Usage rows whose account id is not listed, and whether the id is an ``expected`` stray."""
-    orphans = join_facts(usage.where(filled("account_id")), account_ids(accounts), "left_anti", spread_by="usage_date")
+    orphans = _with_listing(usage.where(filled("account_id")), accounts).where(F.col("listed").isNull())
     return _failing(orphans, ORPHANED, *USAGE_COLUMNS, _is_expected(rules).alias("expected"))
 
 
@@ -94,7 +128,7 @@ def future_usage(usage: DataFrame, period: Period) -> DataFrame:
 
 def with_contract_fault(usage: DataFrame, contracts: DataFrame, period: Period) -> DataFrame:
     """Add ``failure_reason`` to usage: why the row lies outside its account's contracts, else null."""
-    bounded = join_facts(usage, terms.contract_bounds(contracts, period), "left", spread_by="usage_date")
+    bounded = _joined(usage, terms.contract_bounds(contracts, period), period)
     return bounded.select(*usage.columns, _contract_fault(period).alias("failure_reason"))
 
 
@@ -109,16 +143,18 @@ def usage_outside_contract(usage: DataFrame, contracts: DataFrame, period: Perio
 
 def non_growing_contracts(contracts: DataFrame, period: Period) -> DataFrame:
     """Contracts added during the period that are no larger than the account's previous one."""
-    no_larger = F.col("annual_commit_dollars") <= or_zero("prev_arr")
-    later = (F.col("contract_rank") > 1) & terms.starts_midway(period)
+    prior_arr = F.col("previous.annual_commit_dollars")
+    no_larger = F.col("annual_commit_dollars") <= or_zero(prior_arr)
+    later = filled("previous") & terms.starts_midway(period)
+    current = terms.current_contracts(contracts, period).select("account_id", *terms.CONTRACT_ORDER)
     return _failing(
-        terms.contract_sequence(contracts, period).where(later & no_larger),
+        with_previous_row(current, terms.CONTRACT_ORDER, within=["account_id"]).where(later & no_larger),
         OVERLAPPING,
         "account_id",
         "contract_id",
         "start_date",
         "annual_commit_dollars",
-        F.col("prev_arr").alias("prior_contract_arr"),
+        prior_arr.alias("prior_contract_arr"),
     )
 
 
@@ -151,7 +187,7 @@ def _with_standing(usage: DataFrame, accounts: DataFrame, contracts: DataFrame,
         .groupBy("account_id")
         .agg(F.max("listed").alias("listed"), *terms.outer_dates())
     )
-    return join_facts(usage, standing, "left", spread_by="usage_date")
+    return _joined(usage, standing, period)
 
 
 def _usage_faults(period: Period) -> dict[str, Column]:
@@ -193,6 +229,27 @@ def quarantine(findings: DataFrame, contracts: DataFrame, period: Period) -> Dat
     return union_all([usage_rows.select("dq_test", *USAGE_COLUMNS), contract_rows])
 
 
+def fault_report(findings: DataFrame, sources: Sources, period: Period) -> DataFrame:
+    """The quarantined rows and those without an id, counted per check, table and account, with their usage dates."""
+    overlaps = unexplained_overlaps(sources.contracts, period).withColumn("test_name", F.lit(OVERLAPPING))
+    failures = [
+        findings.withColumn("source_table", F.lit("daily_usage_logs")),
+        overlaps.withColumn("source_table", F.lit("contracts")),
+        other_null_ids(sources),
+    ]
+    day = F.when(F.col("test_name") != NULL_ID, F.col("usage_date"))
+    return (
+        union_all(failures)
+        .groupBy("test_name", "source_table", "account_id")
+        .agg(
+            F.count("*").alias("failing_rows"),
+            F.min(day).alias("first_date"),
+            F.max(day).alias("last_date"),
+            F.coalesce(F.max("expected"), F.lit(False)).alias("expected"),
+        )
+    )
+
+
 def assertion_failures(findings: DataFrame, sources: Sources, period: Period) -> DataFrame:
     """Every row that breaks one of the stricter warehouse assertions, which excuse only expected strays."""
     usage_rows = findings.where(~F.col("expected")).drop("expected").withColumnRenamed("log_id", "record_id")
@@ -215,8 +272,7 @@ def assertion_results(failures: DataFrame) -> DataFrame:
 
 def clean_usage(usage: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
     """The usage rows that scoring counts: those of listed accounts, dated in the period."""
-    known = join_facts(usage_in_period(usage, period), account_ids(accounts), "left_semi", spread_by="usage_date")
-    return known.select(*usage.columns)
+    return _with_listing(usage_in_period(usage, period), accounts).where("listed").select(*usage.columns)
 
 
 def with_outcome(usage: DataFrame, accounts: DataFrame, contracts: DataFrame, period: Period) -> DataFrame:

@@ -21,13 +21,17 @@ from account_pulse.sources.workspace import checkpointed
 Order = Sequence[Column | str]
 
 
+def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """Range boundaries come from a sample, so they are frozen before two branches depend on them."""
+    return checkpointed(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+
+
 def running_total(rows: DataFrame, name: str, weight: Column, order: Order, within: Sequence[str] = ()) -> DataFrame:
     """Add ``name``: the sum of ``weight`` up to and including each row of its group.
 
     ``order`` must tell the rows of a group apart. Null is a group like any other.
     """
-    # Range boundaries come from a sample, so they are frozen before two branches depend on them.
-    ranges = checkpointed(rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id()))
+    ranges = _in_ranges(rows, [*within, *order])
     so_far = Window.partitionBy("_range", *within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     in_range = F.sum(weight).over(so_far)
     range_count = ranges.rdd.getNumPartitions()
@@ -53,6 +57,23 @@ def running_total(rows: DataFrame, name: str, weight: Column, order: Order, with
     )
 
 
+def with_previous_row(rows: DataFrame, order: Sequence[str], within: Sequence[str]) -> DataFrame:
+    """Add ``previous``: the ``within`` and ``order`` columns of the row before in its group, null for the first."""
+    ranges, row = _in_ranges(rows, [*within, *order]), F.struct(*within, *order)
+    previous = F.lag(row).over(Window.partitionBy("_range").orderBy(*within, *order))
+    if (range_count := ranges.rdd.getNumPartitions()) <= 1:
+        ranges = ranges.coalesce(1)
+    else:
+        # One row per range is windowed and broadcast.
+        last_rows = ranges.groupBy("_range").agg(F.max(row).alias("_last"))
+        carried = last_rows.select("_range", F.lag("_last").over(Window.orderBy("_range")).alias("_carried"))
+        ranges = ranges.repartitionById(range_count, "_range").join(F.broadcast(carried), "_range")
+        previous = F.coalesce(previous, "_carried")
+    same_group = F.struct(*(f"previous.{name}" for name in within)) == F.struct(*within)
+    preceded = ranges.select(*rows.columns, previous.alias("previous"))
+    return preceded.withColumn("previous", F.when(same_group, F.col("previous")))
+
+
 def number_rows(rows: DataFrame, name: str, order: Order, within: Sequence[str] = ()) -> DataFrame:
     """Add ``name``: the row's position in its group, from 1."""
     return running_total(rows, name, F.lit(1), order, within)

@@ -5,7 +5,7 @@ Each step adds columns and keeps the ones it was given, so that later steps need
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from account_pulse.config import DIMENSIONS, ScoringConfig
@@ -28,6 +28,7 @@ def standing_dimensions(active: DataFrame, stability: DataFrame) -> DataFrame:
     """The contracted months with the two dimensions that do not depend on usage: stability and expansion."""
     return join_aggregates(active, stability).withColumns(
         {
+            "has_snapshots": F.col("stability_score").isNotNull(),
             "stability_score": scores.or_neutral("stability_score"),
             "expansion_score": scores.expansion_score(F.col("current_arr"), F.col("original_arr")),
             "contract_overlap_flag": F.col("has_expansion"),
@@ -37,28 +38,40 @@ def standing_dimensions(active: DataFrame, stability: DataFrame) -> DataFrame:
 
 def with_consumption(dimensions: DataFrame, consumption: DataFrame) -> DataFrame:
     """Add the two dimensions that the month's own usage decides: consumption and deployment."""
-    credits = or_zero("actual_credits_consumed")
-    commitment = F.col("committed_monthly_credits")
-    return join_aggregates(dimensions, consumption).withColumns(
-        {
-            "actual_credits_consumed": credits,
-            "consumption_score": scores.consumption_score(credits, commitment),
-            "deployment_score": scores.percent(F.col("active_days"), days_in_month("month_start")),
-            "overage_flag": scores.is_overage(credits, commitment),
-            "consumption_ratio": ratio(credits, commitment),
-        }
-    )
+    return join_aggregates(dimensions, consumption).withColumns(_consumption_columns())
 
 
 def with_trend(dimensions: DataFrame, trend: DataFrame) -> DataFrame:
-    """Give all months of an account its one trend score and anomaly flag; neutral without usage."""
-    return dimensions.join(trend.select("account_id", *_TREND_COLUMNS), "account_id", "left").withColumns(
-        {
-            "raw_trend_score": scores.or_neutral("raw_trend_score"),
-            "trend_score": scores.or_neutral("trend_score"),
-            "anomaly_flag": F.coalesce("anomaly_flag", F.lit(False)),
-        }
-    )
+    """Give all months of an account its one trend score and anomaly flag; neutral unless it ``has_usage``."""
+    trends = trend.select("account_id", *_TREND_COLUMNS)
+    return dimensions.join(trends, "account_id", "left").withColumns(_trend_columns())
+
+
+def with_month_usage(dimensions: DataFrame, usage: DataFrame) -> DataFrame:
+    """:func:`with_consumption` and :func:`with_trend` for a single month, from one row per account that has both."""
+    facts = usage.select("account_id", "actual_credits_consumed", "active_days", *_TREND_COLUMNS)
+    return dimensions.join(facts, "account_id", "left").withColumns(_consumption_columns() | _trend_columns())
+
+
+def _consumption_columns() -> dict[str, Column]:
+    credits = or_zero("actual_credits_consumed")
+    commitment = F.col("committed_monthly_credits")
+    return {
+        "actual_credits_consumed": credits,
+        "consumption_score": scores.consumption_score(credits, commitment),
+        "deployment_score": scores.percent(F.col("active_days"), days_in_month("month_start")),
+        "overage_flag": scores.is_overage(credits, commitment),
+        "consumption_ratio": ratio(credits, commitment),
+    }
+
+
+def _trend_columns() -> dict[str, Column]:
+    return {
+        "has_usage": F.col("trend_score").isNotNull(),
+        "raw_trend_score": scores.or_neutral("raw_trend_score"),
+        "trend_score": scores.or_neutral("trend_score"),
+        "anomaly_flag": F.coalesce("anomaly_flag", F.lit(False)),
+    }
 
 
 def without_usage(scored: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from account_pulse.config import Period
 from account_pulse.functions.choices import filled
 from account_pulse.functions.dates import month_of
+from account_pulse.operators.joins import of_known_accounts
+from account_pulse.operators.usage import usage_in_period
 
 # HyperLogLog with 2^14 registers has a standard error of 0.8%, so 5% is six of them.
 _REGISTER_BITS = 14
@@ -26,8 +28,8 @@ def _label(period: Period) -> str:
     return f"{period.start:%Y}" if whole_year else f"{period.start:%Y-%m}/{period.end:%Y-%m}"
 
 
-def active_accounts(clean_usage: DataFrame, period: Period) -> DataFrame:
-    """Per product, its log rows and estimated accounts in each month and in the whole period.
+def active_accounts(usage: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
+    """Per product, the log rows and estimated number of listed accounts in each month and in the whole period.
 
     The period's estimate is the union of the monthly sketches, so the log is read once.
     """
@@ -35,10 +37,16 @@ def active_accounts(clean_usage: DataFrame, period: Period) -> DataFrame:
     # The sketch would skip an empty id, but not its hash.
     sketch = F.hll_sketch_agg(F.xxhash64("account_id"), _REGISTER_BITS)
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    counts = (
+        usage_in_period(usage, period)
+        .where(filled("product_id"))
+        .groupBy("account_id", "product_id", month_of("usage_date").alias("month_start"))
+        .count()
+    )
     return (
-        clean_usage.where(filled("product_id"))
-        .groupBy("product_id", month_of("usage_date").alias("month_start"))
-        .agg(F.count("*").alias("usage_rows"), sketch.alias("sketch"))
+        of_known_accounts(counts, accounts)
+        .groupBy("product_id", "month_start")
+        .agg(F.sum("count").alias("usage_rows"), sketch.alias("sketch"))
         .withColumn("period_label", F.explode(labels))
         .groupBy("product_id", "period_label")
         .agg(F.sum("usage_rows").alias("usage_rows"), estimate.alias("active_accounts"))

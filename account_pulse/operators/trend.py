@@ -6,6 +6,7 @@ months. The trailing trend scores each month from the days before its end only.
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -28,20 +29,27 @@ MIN_LOG_ROWS = 7
 TRAILING_DAYS = 120
 
 
-def engagement_trend(consumption: DataFrame, period: Period) -> DataFrame:
+def engagement_trend(consumption: DataFrame, period: Period, keep_month: date | None = None) -> DataFrame:
     """Per account, the line through its monthly credits and its score, halved for a first-month spike.
 
-    Months without an active day are skipped rather than taken as zero.
+    Months without an active day are skipped rather than taken as zero. With ``keep_month``, that month's
+    own consumption comes along, so that scoring a single month reads the log once.
     """
     month = month_index("month_start", period)
     credits = F.col("actual_credits_consumed")
+    kept = ("actual_credits_consumed", "active_days") if keep_month else ()
     return (
         consumption.where(F.col("active_days") > 0)
         .groupBy("account_id")
-        .agg(*regression.line_sums(month, credits), F.max(F.when(month == 0, credits).otherwise(0)).alias("opening"))
+        .agg(
+            *regression.line_sums(month, credits),
+            F.max(F.when(month == 0, credits).otherwise(0)).alias("opening"),
+            *(F.max(F.when(F.col("month_start") == keep_month, F.col(name))).alias(name) for name in kept),
+        )
         .withColumns(regression.growth())
         .select(
             "account_id",
+            *kept,
             regression.slope().alias("slope_per_month"),
             regression.mean().alias("avg_monthly"),
             ratio(F.col("opening"), F.col("sum_y")).alias("m1_share"),

@@ -19,11 +19,15 @@ from account_pulse.operators.contracts import expansion_summary
 from account_pulse.operators.joins import union_all
 from account_pulse.operators.quality import FUTURE, NEGATIVE, NULL_ID, ORPHANED, OUTSIDE_CONTRACT, OVERLAPPING
 from account_pulse.sources.tables import Sources, summary_table
+from account_pulse.sources.workspace import checkpointed
 
 PASS = "PASS"
 FLAGGED = "FLAGGED"
 FAIL = "FAIL"
 
+# A failed orphan check names this many of the unexpected ids.
+NAMED_IDS = 3
+
 
 class Verdict(NamedTuple):
     """The outcome of one check."""
@@ -72,13 +76,21 @@ class Verdicts:
 
 def judge(usage_findings: DataFrame, sources: Sources, period: Period, rules: QualityRules) -> Verdicts:
     """Count the findings on usage, contracts and missing ids, and give each check its verdict."""
-    found, excused = _count_findings(usage_findings, sources, period)
+    findings = _tally(usage_findings, sources, period)
+    found, excused, without_id = Counter(), Counter(), Counter()
+    totals = findings.groupBy("test_name", "expected", "source_table").sum("count")
+    for check, expected, table, count in totals.collect():
+        (excused if expected else found)[check] += count
+        if check == NULL_ID:
+            without_id[table] += count
+    ids = ", ".join(f"'{account}'" for account in _unexpected_ids(findings)) if found[ORPHANED] else ""
+    tables = ", ".join(f"{count} in {table}" for table, count in sorted(without_id.items()))
     tolerance = rules.future_row_tolerance
     untolerated = found[FUTURE] if found[FUTURE] > tolerance else 0
     # Each check's possible outcomes, worst first. The first with a count applies.
     outcomes = {
         ORPHANED: [
-            (FAIL, found[ORPHANED], "usage row(s) of unknown accounts that are not expected strays"),
+            (FAIL, found[ORPHANED], f"usage row(s) of unknown accounts that are not expected strays, such as {ids}"),
             (FLAGGED, excused[ORPHANED], "usage row(s) of expected stray accounts"),
         ],
         OVERLAPPING: [
@@ -91,7 +103,7 @@ def judge(usage_findings: DataFrame, sources: Sources, period: Period, rules: Qu
             (FLAGGED, found[FUTURE], f"usage row(s) after {period.end}"),
         ],
         OUTSIDE_CONTRACT: [(FLAGGED, found[OUTSIDE_CONTRACT], "usage row(s) outside their account's contracts")],
-        NULL_ID: [(FAIL, found[NULL_ID], "row(s) without an account id")],
+        NULL_ID: [(FAIL, found[NULL_ID], f"row(s) without an account id: {tables}")],
     }
 
     def verdict(check: str) -> Verdict:
@@ -103,13 +115,16 @@ def judge(usage_findings: DataFrame, sources: Sources, period: Period, rules: Qu
     return Verdicts(tuple(map(verdict, quality.CHECKS)))
 
 
-def _count_findings(usage_findings: DataFrame, sources: Sources, period: Period) -> tuple[Counter, Counter]:
-    """Per check, the findings that count against it and those that are expected."""
+def _tally(usage_findings: DataFrame, sources: Sources, period: Period) -> DataFrame:
+    """The ``count`` of findings by check, table and whether they are ``expected``; for orphans also by account."""
     multi_contract_accounts = expansion_summary(sources.contracts, period).select(
         F.lit(OVERLAPPING).alias("test_name"), F.col("expanded").alias("expected")
     )
-    findings = union_all([usage_findings, multi_contract_accounts, quality.other_null_ids(sources)])
-    found, excused = Counter(), Counter()
-    for check, expected, count in findings.groupBy("test_name", "expected").count().collect():
-        (excused if expected else found)[check] += count
-    return found, excused
+    usage_rows = usage_findings.withColumn("source_table", F.lit("daily_usage_logs"))
+    findings = union_all([usage_rows, multi_contract_accounts, quality.other_null_ids(sources)])
+    stranger = F.when((F.col("test_name") == ORPHANED) & ~F.col("expected"), F.col("account_id")).alias("stranger")
+    return checkpointed(findings.groupBy("test_name", "expected", "source_table", stranger).count())
+
+
+def _unexpected_ids(tally: DataFrame) -> list[str]:
+    return [row.stranger for row in tally.select("stranger").dropna().orderBy("stranger").take(NAMED_IDS)]

@@ -94,7 +94,12 @@ class ScoringPlan:
     def book(self) -> DataFrame:
         """The account scores together with all that went into them, such as the month's ``current_arr``."""
         # Unknown accounts drop out at the end, so filtering their usage first would only cost a shuffle.
-        dimensions = self._dimensions(self._consumption, self._trend)
+        if self._scored_months != self.config.period and self.config.uses_standard_methods:
+            consumption = usage.monthly_consumption(self.usage_totals)
+            facts = trend.engagement_trend(consumption, self.config.period, keep_month=self._scored_months.start)
+            dimensions = scoring.with_month_usage(self.standing, facts)
+        else:
+            dimensions = self._dimensions(self._consumption, self._trend)
         return scoring.account_scores(dimensions, self.sources.accounts, self.config)
 
     @cached_property
@@ -128,11 +133,11 @@ class ScoringPlan:
     def _consumption(self) -> DataFrame:
         if self._scored_months == self.config.period:
             totals = self.usage_totals
-        elif self._given_totals is None:
+        elif self._given_totals is None and self.config.uses_standard_methods:
             # A second scan that skips the other months is cheaper than a second read of the period's shuffle.
             totals = usage.monthly_totals(self.sources.daily_usage_logs, self._scored_months)
         else:
-            totals = usage.totals_in_period(self._given_totals, self._scored_months)
+            totals = usage.totals_in_period(self.usage_totals, self._scored_months)
         return usage.monthly_consumption(totals)
 
     @cached_property

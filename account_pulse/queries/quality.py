@@ -103,6 +103,15 @@ def dq_gate(
     return _verdicts(spark, data_dir, period, rules).gate(spark)
 
 
+@report
+def dq_fault_report(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR, rules: QualityRules = DEFAULT_RULES
+) -> DataFrame:
+    """Where the faults behind the verdicts lie: failing rows per check, table and account, and their dates."""
+    sources = read_sources(spark, data_dir)
+    return quality.fault_report(quality.usage_findings(sources, period, rules), sources, period)
+
+
 @report
 def dq_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, repeated and conflicting keys and dangling links in each of the five source tables."""

@@ -1,5 +1,7 @@
 WITH outcomes(test_name, status, finding_count, subject) AS (
-    SELECT 'orphaned_usage_check', 'FAIL', count(*), 'usage row(s) of unknown accounts that are not expected strays.'
+    SELECT 'orphaned_usage_check', 'FAIL', count(*),
+           'usage row(s) of unknown accounts that are not expected strays, such as '''
+           || array_to_string(list_sort(list(DISTINCT account_id))[:3], ''', ''') || '''.'
     FROM $dq_orphaned_usage WHERE NOT expected
     UNION ALL SELECT 'orphaned_usage_check', 'FLAGGED', count(*), 'usage row(s) of expected stray accounts.'
     FROM $dq_orphaned_usage
@@ -17,8 +19,10 @@ WITH outcomes(test_name, status, finding_count, subject) AS (
     UNION ALL SELECT 'contract_date_usage_check', 'FLAGGED', count(*),
                      'usage row(s) outside their account''s contracts.'
     FROM $dq_usage_outside_contract
-    UNION ALL SELECT 'null_account_id_check', 'FAIL', count(*), 'row(s) without an account id.'
-    FROM $dq_null_account_ids
+    UNION ALL SELECT 'null_account_id_check', 'FAIL', coalesce(sum(n), 0)::BIGINT,
+                     'row(s) without an account id: '
+                     || string_agg(n || ' in ' || source_table, ', ' ORDER BY source_table) || '.'
+    FROM (SELECT source_table, count(*) AS n FROM $dq_null_account_ids GROUP BY ALL)
 ), decided AS (
     SELECT test_name, if(finding_count = 0, 'PASS', status) AS status, finding_count,
            finding_count || ' ' || if(finding_count = 0, 'findings.', subject) AS detail

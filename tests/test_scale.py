@@ -15,7 +15,7 @@ from account_pulse.config import DEFAULT_RULES, REPORTING_YEAR
 from account_pulse.operators import joins, quality, ranking
 from account_pulse.operators.partitioning import spread_small_scan
 from account_pulse.queries import catalog
-from tests.helpers import final_plan, frame, tuples
+from tests.helpers import final_plan, frame, shuffled_records, tuples
 
 
 def skewed_facts(spark, hot_key):
@@ -80,6 +80,12 @@ def test_running_totals_continue_across_ranges_and_spread_a_hot_group(spark, at_
     assert largest_task_share(totals) < 0.18
 
 
+def test_the_previous_row_is_found_across_ranges(spark, at_scale):
+    rows = frame(spark, "team string, n int", [(["hot", "hot", None][n % 3], n) for n in range(900)])
+    found = tuples(ranking.with_previous_row(rows, ["n"], ["team"]), "n", "previous.n")
+    assert found == [(n, before if (before := n - [2, 1, 3][n % 3]) >= 0 else None) for n in range(900)]
+
+
 @pytest.mark.parametrize("fraction", ["0", "0.5", "0.95", "1"])
 def test_percentiles_are_exact_with_ties_and_nulls(spark, at_scale, fraction):
     random = Random(5)
@@ -126,7 +132,8 @@ def assert_one_narrow_usage_scan(rows):
 @pytest.mark.parametrize(
     "name",
     ["dimension_scores", "account_scores_monthly", "rep_scores_monthly", "score_profile", "status_transitions",
-     "expert_disagreement", "inherited_book_delta", "renewal_scores", "derive_health_snapshots"],
+     "expert_disagreement", "inherited_book_delta", "renewal_scores", "derive_health_snapshots", "account_detail",
+     "portfolio_by_status", "portfolio_kpis", "rep_score_drivers", "expansion_reset_scores"],
 )
 def test_the_usage_log_is_scanned_once_inside_the_jvm(spark, settings, small_dir, name, broadcast_limit):
     settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
@@ -140,6 +147,17 @@ def test_all_usage_checks_are_counted_in_one_scan(spark, settings, small_dir, br
     assert_one_narrow_usage_scan(findings.groupBy("test_name", "expected").count())
 
 
+@pytest.mark.parametrize("name", ["dq_orphaned_usage", "dq_usage_outside_contract", "dq_verdicts", "dq_fault_report"])
+def test_the_checks_do_not_shuffle_the_log_when_the_accounts_are_too_many_to_broadcast(
+    spark, monkeypatch, typical_dir, name
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 14_000)
+    sources = read_sources(spark, typical_dir)
+    assert not joins.fits_broadcast(joins.account_ids(sources.accounts).withColumn("listed", F.lit(True)))
+    shuffled = shuffled_records(spark, lambda: catalog.reports()[name](spark, typical_dir).collect())
+    assert 0 < shuffled < sources.daily_usage_logs.count() / 10
+
+
 def test_the_period_and_the_month_reach_the_scans(spark, settings, small_dir):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(catalog.reports()["portfolio_kpis"](spark, small_dir))
