@@ -43,6 +43,18 @@ _AGENDAS = {
     "trend": "ask which workloads have slowed down or moved elsewhere, and why",
 }
 
+# The same for a dimension that has its default score because there is nothing to measure.
+_GAPS = {
+    "consumption": "no commitment is on record to compare its use with",
+    "stability": "there is no platform health data for the month, which is scored as neutral",
+    "trend": "there is no usage data to fit a trend to, which is scored as neutral",
+}
+_GAP_AGENDAS = {
+    "consumption": "confirm the committed credits and have them recorded",
+    "stability": "ask how the platform has been running, and have the missing health snapshots restored",
+    "trend": "ask whether the product is in use, and have the metering checked if it is",
+}
+
 
 def _with_lagging_dimension(scores: DataFrame, weights: Weights) -> DataFrame:
     """Add the dimension that costs the most weighted points, the first one in a tie, and those points."""
@@ -96,12 +108,13 @@ def status_transitions(scores: DataFrame) -> DataFrame:
     )
 
 
-def health_narratives(scores: DataFrame, accounts: DataFrame, config: ScoringConfig) -> DataFrame:
-    """A plain-language ``narrative`` and an ``outreach_brief`` for every month scored below healthy.
+def health_narratives(book: DataFrame, accounts: DataFrame, config: ScoringConfig) -> DataFrame:
+    """A plain-language ``narrative`` and an ``outreach_brief`` for every month of a book that is below healthy.
 
     The sentences are templates filled from the row, so they repeat exactly and never contradict the score.
+    A dimension that lags only for lack of data is described as such.
     """
-    weak = with_previous_month(scores).where(F.col("health_score") < config.bands.healthy)
+    weak = with_previous_month(book).where(F.col("health_score") < config.bands.healthy)
     named = weak.join(unique_accounts(accounts, "company_name"), "account_id")
     return _with_lagging_dimension(named, config.weights).select(
         *ACCOUNT_MONTH,
@@ -113,6 +126,17 @@ def health_narratives(scores: DataFrame, accounts: DataFrame, config: ScoringCon
     )
 
 
+def _on_lagging_dimension(measured: dict[str, str], unmeasured: dict[str, str]) -> Column:
+    lagging = F.col("lagging_dimension")
+    has_data = {
+        "consumption": F.col("consumption_ratio").isNotNull(),
+        "stability": F.col("has_snapshots"),
+        "trend": F.col("has_usage"),
+    }
+    is_measured = translated(lagging, has_data, True)
+    return F.when(is_measured, translated(lagging, measured)).otherwise(translated(lagging, unmeasured))
+
+
 def _narrative() -> Column:
     def month_name(month: str) -> Column:
         return F.date_format(month, "MMMM yyyy")
@@ -142,7 +166,7 @@ def _narrative() -> Column:
             "It loses most on %s, %s points, because %s.",
             lagging,
             F.round("points_lost", 2),
-            translated(lagging, _DIAGNOSES),
+            _on_lagging_dimension(_DIAGNOSES, _GAPS),
         ),
         F.when(
             F.col("consumption_ratio").isNotNull(),
@@ -158,7 +182,7 @@ def _outreach_brief() -> Column:
         " ",
         F.format_string("Next step: %s.", translated(status, RECOMMENDED_ACTIONS)),
         F.concat(F.lit("Involve "), translated(status, ESCALATION_CONTACTS), F.lit(".")),
-        F.format_string("On the call, %s.", translated(F.col("lagging_dimension"), _AGENDAS)),
+        F.format_string("On the call, %s.", _on_lagging_dimension(_AGENDAS, _GAP_AGENDAS)),
         F.when(F.col("overage_flag"), "Use is well over the commitment, so propose a larger contract."),
         F.when(F.col("anomaly_flag"), "Ask what lay behind the unusual usage and agree on a re-engagement plan."),
     )

@@ -1,14 +1,13 @@
 """Sentiment, urgency and churn language in support tickets, and their effect on stability.
 
 The signals come from phrase lists, so every one of them can be traced to words that a rep can read.
-The whole text is matched, inside the JVM.
+A negation cancels the phrases in the rest of its clause. The whole text is matched, inside the JVM.
+Where annotated tickets exist, ``ticket_model`` learns the same signals and is more accurate.
 """
 
 from __future__ import annotations
 
-import re
-import unicodedata
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import reduce
 from operator import add
 
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from account_pulse.config import Period
 from account_pulse.functions.choices import first_match, translated
 from account_pulse.functions.exact import or_zero, ratio, zero_filled
+from account_pulse.functions.wording import marked_words, phrases_in
 from account_pulse.operators.joins import ACCOUNT_MONTH, join_aggregates
 from account_pulse.operators.signals import (
     PRIORITY_WEIGHTS,
@@ -30,98 +30,92 @@ from account_pulse.operators.signals import (
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Comma-separated lower-case phrases for each signal, in English, German and Japanese.
+    """The phrases of each signal, in English, German, Spanish, French and Japanese.
 
-    A phrase matches whole words; a final ``*`` allows any ending. A phrase does not count directly
-    after one of the ``negations``, unless it begins with that word itself.
+    :func:`account_pulse.functions.wording.phrases_in` describes how they are written.
     """
 
     negative: str = (
-        "fail*, error*, broken, crash*, outage*, stopped, times out, timed out, timing out, timeout*, slow*, "
-        "stale, drops, dropped, dropping, data loss, blocks, blocked, blocking, not work*, not happy, unhappy, "
-        "unacceptable, frustrat*, disappoint*, störung*, fehler, ausfall, 障害, エラー"
+        "fail*|error*|bug|bugs|buggy|broken|crash*|outage*|stopped|stuck|hangs|freez*|frozen|timeout*|slow*|stale, "
+        "drops|dropped|dropping|corrupt*|wrong|incorrect|blocks|blocked|blocking|unusable|unavailable|unreachable, "
+        "times|timed|timing out, data loss, is|are|was|were|went|been|still down, locked out, "
+        "unhappy|unacceptable|frustrat*|disappoint*|dissatisf*|annoy*|angry|furious|upset|ridiculous|nightmare, "
+        "terrible|awful|horrible|useless|poor|worst|unreliable|unhelpful, fed up, tired|sick of, waste of, "
+        "thanks for nothing, ~work*|run|runs|load*|respond*|connect*|resolved|fixed|solved, ~log|sign ~in, "
+        "~happy|satisfied|pleased|impressed|acceptable|helpful|good, "
+        "störung*|fehler|ausfall|enttäusch*|unzufrieden|inakzeptabel|ärgerlich, "
+        "inaceptable|decepcion*|descontent*|falla*, inacceptable|déçu*|mécontent*|panne, 障害|エラー|不満|失望|残念"
     )
     positive: str = (
-        "thanks, thank you, appreciat*, quick help, helpful, happy, great, resolved, works again, danke, ありがとう"
+        "thanks|appreciat*|grateful|helpful|happy|pleased|satisfied|delighted|impressed|love|kudos, thank you, "
+        "great|excellent|fantastic|wonderful|brilliant|awesome|amazing|outstanding|perfect*|resolved|solved, "
+        "quick help, works again|well, well done, good job|work, "
+        "danke|zufrieden|hervorragend, vielen dank, gracias|excelente|contento*, merci|ravi*|satisfait*, ありがとう|満足|感謝"
     )
     urgent: str = (
-        "urgent*, asap, immediately, right away, today, emergency, critical, blocks, blocked, blocking, blocker, "
-        "production is down, escalat*, dringend*, sofort, größere störung, 至急, 緊急"
+        "urgent*|asap|immediate*|emergency|blocks|blocked|blocking|blocker|showstopper|escalat*|hurry|standstill, "
+        "right away|now, at once, as soon as possible, top|high|highest priority, is|business|time critical, "
+        "critical issue|problem|incident|outage|bug, call|respond|reply|answer|fix*|resolve*|need* ... today|tonight, "
+        "is|are|went|still down, locked out, can not ~wait|work|operate, ~log|sign ~in, "
+        "dringend*|sofort|notfall, größere störung, inmediat*|emergencia|urgence|immédiat*, 至急|緊急"
+    )
+    relaxed: str = (
+        "no ~hurry|rush, ~urgent|emergency|critical|dringend|urgente, low priority, workaround, at your convenience, "
+        "when|whenever you have|get ... time|chance|moment, can wait, keine ~eile, sin ~prisa, 急ぎません"
     )
-    relaxed: str = "no hurry, no rush, not urgent, low priority, when you have time, workaround, keine eile, 急ぎません"
     churn: str = (
-        "other supplier*, another supplier, other vendor*, another vendor, other provider*, another provider, "
-        "competitor*, cancel our, cancelling our, terminate our, not renew*, won't renew, not be renewing, "
-        "switching away, moving away, refund, kündig*, anderen anbieter, andere anbieter, 解約"
+        "cancel*|terminat*|end|ending|close|closing|discontinu*|drop|dropping my|our|the|this "
+        "account|contract|subscription|agreement|plan|license|licence|membership, "
+        "other|another|alternative|different supplier*|vendor*|provider*, competitor*|competition, "
+        "switch*|mov*|migrat*|go|going|look*|take|taking ... away|elsewhere, ~renew|renewing, notice period, "
+        "evaluat*|consider*|explor*|look* ... alternatives, we will|may|might|shall leave|cancel|quit, "
+        "consider*|thinking ... leaving|cancel*, we are|re leaving, "
+        "kündig*, andere* anbieter, cancelar ... contrato|suscripción, otro* proveedor*, "
+        "résili*, autre* fournisseur*, 解約"
     )
     recurring: str = (
-        "second time, third time, fourth time, fifth time, yet again, once again, happened again, "
-        "keeps happening, keeps failing, recurring, schon wieder, 再発"
+        "second|third|fourth|fifth time, yet|once again, fail*|broke*|crash*|down|happen*|stopped|occur* again, "
+        "keeps|keep happening|failing|crashing|breaking|coming|dropping|timing, repeatedly|reopen*|recurred, "
+        "same error|issue|problem|fault, recurring error|issue|problem|fault, over and over, "
+        "already|previously reported, reported ... before|already|twice, still failing|broken|happening, "
+        "schon|immer wieder, erneut, otra vez, de nuevo, encore une fois, à|de nouveau, 再発"
     )
-    negations: str = "no, not, never, without, isn't, kein, keine, nicht"
 
 
 DEFAULT_LEXICON = Lexicon()
+CUE_KINDS = tuple(field.name for field in fields(Lexicon))
 
 # Ticket weight that each signal adds to that of the priority.
 SIGNAL_WEIGHTS = {"urgent_open": 1, "recurring_open": 1, "churn_open": 3}
 
 
-def _entries(phrases: str) -> list[str]:
-    return [phrase.strip() for phrase in phrases.split(",") if phrase.strip()]
-
-
-def _negation(lexicon: Lexicon) -> str:
-    return f" ({'|'.join(map(re.escape, _entries(lexicon.negations)))}) "
-
-
-def _words(text: Column, lexicon: Lexicon) -> Column:
-    """The text as lower-case words between single spaces, with each negation tied to the word after it.
-
-    Punctuation becomes a word of its own, so neither a phrase nor a negation reaches across it.
-    """
-    lowered = F.concat(F.lit(" "), F.replace(F.lower(text), F.lit("’"), F.lit("'")), F.lit(" "))
-    unpunctuated = F.regexp_replace(lowered, r"[^\p{L}\p{N}'\s]+", " . ")
-    return F.regexp_replace(F.regexp_replace(unpunctuated, r"\s{2,}|[^\S ]", " "), _negation(lexicon), " $1_")
-
-
-def _cues(words: Column, phrases: str, lexicon: Lexicon) -> Column:
-    """The phrases that occur in the :func:`_words`."""
-
-    def needle(phrase: str) -> str:
-        # Japanese is written without spaces.
-        if unicodedata.east_asian_width(phrase[0]) == "W":
-            return phrase
-        return re.sub(_negation(lexicon), r" \1_", f" {phrase} ").replace("* ", "")
-
-    needles = F.lit([needle(phrase) for phrase in _entries(phrases)]).cast("array<string>")
-    return F.filter(needles, lambda cue: words.contains(cue))
-
-
 def with_text_signals(tickets: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
     """Replace each ticket's text by what it signals.
 
-    ``sentiment_score`` runs from -1 to 1 and ``urgency`` is high, normal or low. ``churn_language``
-    and ``recurring_issue`` are flags, and ``evidence`` lists the phrases that were found.
+    ``sentiment_score`` runs from -1 to 1; a complaint that ends in thanks is still negative. ``urgency`` is
+    high, normal or low. ``churn_language`` and ``recurring_issue`` are flags, and ``evidence`` lists the
+    phrases that were found.
     """
-    kinds = ("negative", "positive", "urgent", "relaxed", "churn", "recurring")
-    found = F.transform(F.array_distinct(F.concat(*kinds)), lambda cue: F.translate(F.trim(cue), "_", " "))
-    negative, positive, urgent, relaxed, churn, recurring = (F.size(kind) for kind in kinds)
+
+    def readable(cue: Column) -> Column:
+        return F.replace(F.regexp_replace(cue, "^~", "not "), F.lit("~"))
+
+    negative, positive, urgent, relaxed, churn, recurring = (F.size(kind) for kind in CUE_KINDS)
     balance = positive - negative
     return (
-        tickets.withColumn("ticket_text", _words(F.coalesce("ticket_text", F.lit("")), lexicon))
-        .withColumns({kind: _cues(F.col("ticket_text"), getattr(lexicon, kind), lexicon) for kind in kinds})
+        tickets.withColumn("ticket_text", marked_words(F.col("ticket_text")))
+        .withColumns({kind: phrases_in(F.col("ticket_text"), getattr(lexicon, kind)) for kind in CUE_KINDS})
         .withColumns(
             {
                 "sentiment_score": or_zero(ratio(balance, positive + negative)),
-                "sentiment": first_match([(balance < 0, "negative"), (balance > 0, "positive")], "neutral"),
+                "sentiment": first_match([(balance > 0, "positive"), (negative > 0, "negative")], "neutral"),
                 "urgency": first_match([(urgent > relaxed, "high"), (relaxed > urgent, "low")], "normal"),
                 "churn_language": churn > 0,
                 "recurring_issue": recurring > 0,
-                "evidence": F.array_join(found, ", "),
+                "evidence": F.array_join(F.transform(F.array_distinct(F.concat(*CUE_KINDS)), readable), ", "),
             }
         )
-        .drop("ticket_text", *kinds)
+        .drop("ticket_text", *CUE_KINDS)
     )
 
 

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from account_pulse.config import AT_RISK, HEALTHY, MONITOR, Period, StatusBands
 from account_pulse.functions.choices import filled, translated
 from account_pulse.functions.dates import month_of, months_ending_within, week_of
-from account_pulse.functions.exact import or_zero, ratio
+from account_pulse.functions.exact import or_zero, ratio, total
 from account_pulse.functions.scores import status_worsened
+from account_pulse.operators.contracts import arr_on, month_end_arr
 from account_pulse.operators.interventions import with_previous_month
-from account_pulse.operators.joins import ACCOUNT_MONTH, join_as_of
+from account_pulse.operators.joins import ACCOUNT_MONTH, join_aggregates, join_as_of
 from account_pulse.operators.rollups import REP_MONTH, is_at_risk
 from account_pulse.operators.scoring import DIMENSION_SCORES, HEALTH
 
@@ -153,6 +154,29 @@ def renewal_lift(labelled: DataFrame, launch: date) -> DataFrame:
     )
 
 
+def revenue_retention(point_in_time: DataFrame, contracts: DataFrame, period: Period, closing_day: date) -> DataFrame:
+    """Per month and status, what had become of the paying accounts' month-end revenue by ``closing_day``."""
+    opening, closing = F.col("opening"), or_zero("closing")
+    is_lost, decrease = closing <= 0, opening - closing
+    paying = month_end_arr(contracts, period).withColumnRenamed("arr", "opening").where(opening > 0)
+    return (
+        join_aggregates(point_in_time, paying.where(F.last_day("month_start") < closing_day), how="inner")
+        .join(arr_on(contracts, closing_day).withColumnRenamed("arr", "closing"), "account_id", "left")
+        .groupBy("month_start", "health_status")
+        .agg(
+            F.count("*").alias("account_count"),
+            F.count_if(is_lost).alias("lost_accounts"),
+            F.sum(opening).alias("opening_arr"),
+            total(F.when(decrease < 0, -decrease)).alias("expansion_arr"),
+            total(F.when((decrease > 0) & ~is_lost, decrease)).alias("contraction_arr"),
+            total(F.when(is_lost, decrease)).alias("lost_arr"),
+            F.sum(closing).alias("closing_arr"),
+            ratio(F.sum(closing), F.sum(opening)).alias("net_retention"),
+            ratio(F.count_if(is_lost), F.count("*")).alias("churn_rate"),
+        )
+    )
+
+
 def time_to_intervention(transitions: DataFrame, actions: DataFrame) -> DataFrame:
     """Per rep, the days from the month end at which an account fell below monitor to the next action on it."""
     fine = (HEALTHY, MONITOR)
@@ -174,22 +198,22 @@ def time_to_intervention(transitions: DataFrame, actions: DataFrame) -> DataFram
 
 
 def action_outcomes(point_in_time: DataFrame, actions: DataFrame) -> DataFrame:
-    """How accounts moved from one month end to the next, by their status and the reps' ``response`` in between.
+    """How accounts moved in the month after one in which they had ``previous_status`` and got a ``response``.
 
-    The response is the strongest action logged in the second month, or ``none``. Reps choose where to
-    act, so the differences describe what happened and do not prove an effect.
+    The response is the strongest action logged in that earlier month, or ``none``, so all the movement
+    follows it. Reps choose where to act, so the differences describe what happened and prove no effect.
     """
     strength = translated(F.col("action_type"), {response: rank for rank, response in enumerate(RESPONSES)})
     responses = (
         actions.where(filled("account_id", "action_date"))
-        .groupBy("account_id", month_of("action_date").alias("month_start"))
+        .groupBy("account_id", month_of("action_date").alias("previous_month"))
         .agg(F.max(strength).alias("strength"))
     )
     before, after = F.col("previous_status"), F.col("health_status")
     return (
         with_previous_month(point_in_time)
         .where(F.add_months("previous_month", 1) == F.col("month_start"))
-        .join(responses, ACCOUNT_MONTH, "left")
+        .join(responses, ["account_id", "previous_month"], "left")
         .groupBy(before, translated(F.col("strength"), dict(enumerate(RESPONSES)), "none").alias("response"))
         .agg(
             F.count("*").alias("account_months"),

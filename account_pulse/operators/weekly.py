@@ -2,6 +2,7 @@
 
 A single week is noisy, so each Monday-to-Sunday week is scored on the four weeks that end with it,
 by the monthly formulas with the commitment prorated. Nothing dated after a week enters its score.
+The first and the last week of a period may be short; they are prorated by their days inside it.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from account_pulse.config import NOMINAL_MONTH_DAYS, Period, ScoringConfig
 from account_pulse.functions import bitsets, regression, scores
 from account_pulse.functions.choices import filled
+from account_pulse.functions.dates import in_period
 from account_pulse.functions.exact import or_zero, rounded_count_ratio, total
 from account_pulse.operators.contracts import baseline_terms, current_contracts
 from account_pulse.operators.joins import join_facts, union_all, unique_accounts
@@ -36,20 +38,30 @@ WARNING_DROP = 5
 
 _ACCOUNT_WEEK = ["account_id", "week"]
 
+# Every number of days that a week can have divides this.
+_ANY_WEEK_MULTIPLE = 420
+
 
 class _Weeks:
-    """The whole Monday-to-Sunday weeks of a period, numbered from 0."""
+    """The Monday-to-Sunday weeks that touch a period, numbered from 0. Only their days inside it count."""
 
     def __init__(self, period: Period) -> None:
-        self.start: date = period.start + timedelta(days=-period.start.weekday() % 7)
-        self.end: date = period.end - timedelta(days=period.end.isoweekday() % 7)
+        self.period = period
+        self.first_monday: date = period.start - timedelta(days=period.start.weekday())
 
     def number(self, day: Column | str) -> Column:
-        return F.floor(F.datediff(day, F.lit(self.start)) / 7).cast("int")
+        return F.floor(F.datediff(day, F.lit(self.first_monday)) / 7).cast("int")
+
+    def monday(self) -> Column:
+        return F.date_add(F.lit(self.first_monday), F.col("week") * 7)
+
+    def days_in_last(self, weeks: int) -> Column:
+        """How many of the period's days lie in the ``weeks`` that end with a row's own."""
+        first = F.greatest(F.date_sub(self.monday(), 7 * (weeks - 1)), F.lit(self.period.start))
+        return F.datediff(F.least(F.date_add(self.monday(), 6), F.lit(self.period.end)), first) + 1
 
     def within(self, rows: DataFrame, day: str) -> DataFrame:
-        dated = rows.where(filled("account_id") & F.col(day).between(self.start, self.end))
-        return dated.withColumn("week", self.number(day))
+        return rows.where(filled("account_id") & in_period(day, self.period)).withColumn("week", self.number(day))
 
 
 def _watch_list(sources: Sources, period: Period, segment: str, min_arr: int) -> DataFrame:
@@ -67,8 +79,8 @@ def _watch_list(sources: Sources, period: Period, segment: str, min_arr: int) ->
 
 def _weekly_facts(sources: Sources, watched: DataFrame, weeks: _Weeks) -> DataFrame:
     """One row per watched account and week with any contract, usage or snapshot."""
-    first_day = F.greatest("start_date", F.lit(weeks.start))
-    last_day = F.least("end_date", F.lit(weeks.end))
+    first_day = F.greatest("start_date", F.lit(weeks.period.start))
+    last_day = F.least("end_date", F.lit(weeks.period.end))
     contracted = (
         sources.contracts.where(filled("account_id", "start_date", "end_date") & (first_day <= last_day))
         .withColumn("week", F.explode(F.sequence(weeks.number(first_day), weeks.number(last_day))))
@@ -102,9 +114,11 @@ def _sum_of_last(weeks: int, value: Column) -> Column:
     return until(0) - until(-weeks)
 
 
-def _with_trailing_sums(facts: DataFrame) -> DataFrame:
+def _with_trailing_sums(facts: DataFrame, weeks: _Weeks) -> DataFrame:
     """Sum the facts over the score's weeks, and fit a line to the weekly credits of the trend's weeks."""
-    point, y = filled("credits").cast("int"), F.col("credits")
+    # A short week enters the trend at its daily rate. Growth is relative, so a common factor does not show.
+    rate_factor = (_ANY_WEEK_MULTIPLE / weeks.days_in_last(1)).cast("decimal(3,0)")
+    point, y = filled("credits").cast("int"), F.col("credits") * rate_factor
     x = point * F.col("week")
     line_terms = dict(zip(regression.LINE_SUMS, (point, x, x * x, y, x * y)))
     line_sums = {name: _sum_of_last(TREND_WEEKS, term) for name, term in line_terms.items()}
@@ -115,7 +129,7 @@ def _with_trailing_sums(facts: DataFrame) -> DataFrame:
 def weekly_scores(
     sources: Sources, config: ScoringConfig, segment: str = ENTERPRISE, min_arr: int = MIN_ARR
 ) -> DataFrame:
-    """Score each whole week in which an account of the ``segment`` has at least ``min_arr`` under contract.
+    """Score each week of the period in which an account of the ``segment`` has at least ``min_arr`` under contract.
 
     ``early_warning`` marks a worse status or a sharp ``score_change`` since the previous scored week.
     The trend is neutral until two weeks have usage.
@@ -123,11 +137,11 @@ def weekly_scores(
     weeks = _Weeks(config.period)
     watched = _watch_list(sources, config.period, segment, min_arr)
 
-    days = F.least(F.col("week") + 1, F.lit(SCORE_WEEKS)) * 7
+    days = weeks.days_in_last(SCORE_WEEKS)
     credits = F.col("credits") * NOMINAL_MONTH_DAYS
     commitment = F.col("committed_monthly_credits").cast("decimal(19,0)") * days
     dimensions = (
-        _with_trailing_sums(_weekly_facts(sources, watched, weeks))
+        _with_trailing_sums(_weekly_facts(sources, watched, weeks), weeks)
         .where(F.col("current_arr") >= min_arr)
         .withColumns(regression.growth(Fraction(NOMINAL_MONTH_DAYS, 7)))
         .withColumns(
@@ -148,7 +162,7 @@ def weekly_scores(
         .join(watched, "account_id")
         .select(
             "account_id",
-            F.date_add(F.lit(weeks.start), F.col("week") * 7).alias("week_start"),
+            weeks.monday().alias("week_start"),
             "rep_id",
             "current_arr",
             *DIMENSION_SCORES,

@@ -45,7 +45,7 @@ def status_transitions(spark: SparkSession, data_dir: str, config: ScoringConfig
 def health_narratives(spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """A plain-language explanation and an outreach brief for every account-month that scores below 80."""
     sources = read_sources(spark, data_dir)
-    return interventions.health_narratives(ScoringPlan(sources, config).account_scores, sources.accounts, config)
+    return interventions.health_narratives(ScoringPlan(sources, config).book, sources.accounts, config)
 
 
 @report
@@ -84,6 +84,16 @@ def renewal_lift(
     return validation.renewal_lift(_labelled(spark, data_dir, config), launch)
 
 
+@report
+def revenue_retention_by_status(
+    spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT_CONFIG, closing_day: date | None = None
+) -> DataFrame:
+    """How much revenue the accounts of each status went on to keep, add and lose, by default until the period's end."""
+    sources = read_sources(spark, data_dir)
+    scores = point_in_time_scores(sources, config)
+    return validation.revenue_retention(scores, sources.contracts, config.period, closing_day or config.period.end)
+
+
 @report
 def time_to_intervention(spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per rep, the mean days from an account falling into risk to the next logged action; the target is under 14."""

@@ -8,9 +8,9 @@ logged AS (
            later.health_score::DECIMAL(24, 2) - earlier.health_score::DECIMAL(24, 2) AS change,
            ['Churning', 'Critical', 'At Risk', 'Monitor', 'Healthy'] AS ladder,
            list_position(ladder, later.health_status) - list_position(ladder, earlier.health_status) AS steps
-    FROM scores AS later
+    FROM scores AS earlier
     LEFT JOIN logged USING (account_id, month_start)
-    JOIN scores AS earlier
+    JOIN scores AS later
       ON earlier.account_id = later.account_id AND last_day(earlier.month_start) + 1 = later.month_start
 )
 SELECT previous_status,

@@ -1,24 +1,28 @@
--- The whole weeks of the year run from Monday 6 January to Sunday 28 December.
+-- The weeks that touch the year begin on Monday 30 December 2024. Only their days in 2025 count.
 WITH weeks AS (
-    SELECT number::INT AS week, DATE '2025-01-06' + 7 * number::INT AS week_start FROM range(51) AS numbers(number)
+    SELECT number::INT AS week, DATE '2024-12-30' + 7 * number::INT AS week_start,
+           greatest(week_start, DATE '2025-01-01') AS first_day, least(week_start + 6, DATE '2025-12-31') AS final_day
+    FROM range(53) AS numbers(number)
 ), contracted AS (
-    SELECT account_id, rep_id, week, week_start, 7 * least(week + 1, 4) AS days,
+    SELECT account_id, rep_id, week, week_start, final_day,
+           final_day - greatest(week_start - 21, DATE '2025-01-01') + 1 AS days,
            nullif(max(included_monthly_compute_credits), 0)::HUGEINT * days AS commitment,
            (sum(annual_commit_dollars) * 100)::HUGEINT AS arr_now,
            nullif(min(annual_commit_dollars)::DECIMAL(30, 2) * 100, 0)::HUGEINT AS arr_first
     FROM contracts
-    JOIN weeks ON start_date <= week_start + 6 AND end_date >= week_start AND start_date <= end_date
+    JOIN weeks ON start_date <= final_day AND end_date >= first_day AND start_date <= end_date
     JOIN $listed_accounts USING (account_id)
     WHERE rep_id IN (SELECT csm_id FROM csm_reps WHERE segment = 'Enterprise')
-    GROUP BY account_id, rep_id, week, week_start
+    GROUP BY account_id, rep_id, week, week_start, final_day
     HAVING sum(annual_commit_dollars) >= 1000000
 ), used AS (
-    SELECT account_id AS used_by, week AS x, sum(cents) AS y, count(*) AS active_days
-    FROM $daily_cents JOIN weeks ON usage_date BETWEEN week_start AND week_start + 6
+    SELECT account_id AS used_by, week AS x, sum(cents) AS week_cents, count(*) AS active_days,
+           sum(cents) * (105 // any_value(final_day - first_day + 1)) AS y
+    FROM $daily_cents JOIN weeks ON usage_date BETWEEN first_day AND final_day
     GROUP BY ALL
 ), recent_usage AS (
     SELECT account_id, week, count(y) AS n,
-           30 * coalesce(sum(y) FILTER (x > week - 4), 0) AS cents,
+           30 * coalesce(sum(week_cents) FILTER (x > week - 4), 0) AS cents,
            coalesce(sum(active_days) FILTER (x > week - 4), 0) AS days_used,
            3000 * (n * sum(x * y) - sum(x) * sum(y)) * n * sign(sum(y)) AS pct,
            7 * (n * sum(x * x) - sum(x) * sum(x)) * abs(sum(y)) AS unit
@@ -28,7 +32,7 @@ WITH weeks AS (
     SELECT account_id, week, count(*) AS snapshots,
            sum(CASE health_color WHEN 'Green' THEN 100 WHEN 'Yellow' THEN 60 ELSE 20 END) AS points
     FROM contracted JOIN health_snapshots USING (account_id)
-    WHERE snapshot_date BETWEEN week_start + 7 - days AND week_start + 6
+    WHERE snapshot_date BETWEEN final_day + 1 - days::INT AND final_day
     GROUP BY ALL
 ), dimensions AS (
     SELECT account_id, week_start, rep_id, arr_now / 100 AS current_arr,

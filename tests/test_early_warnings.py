@@ -26,7 +26,7 @@ def test_a_weekly_warning_comes_in_the_first_week_without_usage(spark):
         daily_usage_logs=[("L", "large", used_on, 11) for used_on in days],
     )
     weeks = weekly.weekly_scores(sources, DEFAULT_CONFIG)
-    assert tuples(weeks.groupBy("account_id").agg(F.count("*"), F.min("week_start"))) == [("large", 51, "2025-01-06")]
+    assert tuples(weeks.groupBy("account_id").agg(F.count("*"), F.min("week_start"))) == [("large", 53, "2024-12-30")]
     around_the_stop = weeks.where(F.col("week_start").between("2025-05-26", "2025-06-02"))
     columns = ("week_start", "consumption_score", "deployment_score", "score_change", "early_warning")
     assert tuples(around_the_stop, *columns) == [
@@ -35,6 +35,25 @@ def test_a_weekly_warning_comes_in_the_first_week_without_usage(spark):
     ]
 
 
+def test_the_short_weeks_at_both_ends_of_the_year_count(spark):
+    def weeks(*days):
+        sources = make_sources(
+            spark,
+            csm_reps=[("E", None, None, "Enterprise")],
+            accounts=[("A", None, None, "E")],
+            contracts=[("C", "A", *YEAR, 10**6, 300)],
+            daily_usage_logs=[("L", "A", used_on, 11) for used_on in days],
+        )
+        columns = ("week_start", "consumption_score", "deployment_score", "trend_score")
+        return tuples(weekly.weekly_scores(sources, DEFAULT_CONFIG), *columns)
+
+    # The first week has five days in the year, and the last four weeks have twenty-four.
+    first, *_, last = weeks("2024-12-31", "2025-01-02", "2025-12-30", "2026-01-01")
+    assert (first, last) == (("2024-12-30", 20, 20, 50), ("2025-12-29", 4.17, 4.17, 50))
+    steady = weeks(*(day("2025-01-01") + timedelta(number) for number in range(365)))
+    assert [row[1:] for row in steady] == [(100, 100, 50)] * 53
+
+
 def test_weekly_scores_ignore_everything_later(spark, typical_dir):
     sources = read_sources(spark, typical_dir)
     sunday = day("2025-06-29")
@@ -109,7 +128,7 @@ def test_a_narrative_tells_what_happened_and_what_to_do(spark):
         contracts=[("C", "A", "2025-01-01", "2025-02-28", 1000, 100)],
         daily_usage_logs=[("L", "A", "2025-01-05", 150)],
     )
-    briefs = interventions.health_narratives(ScoringPlan(sources).account_scores, sources.accounts, DEFAULT_CONFIG)
+    briefs = interventions.health_narratives(ScoringPlan(sources).book, sources.accounts, DEFAULT_CONFIG)
     january, february = briefs.orderBy("month_start").collect()
     assert "150% of its committed credits" in january.narrative and "larger contract" in january.outreach_brief
     assert february.narrative == (
@@ -122,6 +141,21 @@ def test_a_narrative_tells_what_happened_and_what_to_do(spark):
     assert february.outreach_brief.startswith("Next step: Immediate escalation. Involve the head of customer success.")
 
 
+def test_a_month_without_snapshots_is_described_as_lacking_data(spark):
+    names = ("unobserved", "yellow")
+    sources = make_sources(
+        spark,
+        accounts=[(name,) for name in names],
+        contracts=[(name, name, "2025-03-01", "2025-03-31", 1000, 250) for name in names],
+        daily_usage_logs=[("L", name, day("2025-02-28") + timedelta(n), 10) for name in names for n in range(25)],
+        health_snapshots=[("Yellow", "yellow", "2025-03-01")],
+    )
+    briefs = interventions.health_narratives(ScoringPlan(sources).book, sources.accounts, DEFAULT_CONFIG)
+    unobserved, yellow = briefs.where("lagging_dimension = 'stability'").orderBy("account_id").collect()
+    assert "no platform health data" in unobserved.narrative and "incidents" not in unobserved.outreach_brief
+    assert "not been consistently green" in yellow.narrative and "incidents" in yellow.outreach_brief
+
+
 def test_exactly_the_scores_below_80_get_a_complete_narrative(spark, awkward_dir):
     briefs = outcomes.health_narratives(spark, awkward_dir)
     weak = scores.account_scores_monthly(spark, awkward_dir).where("health_score < 80")
