@@ -43,21 +43,22 @@ def _arr_at_risk() -> Column:
     return total(F.when(is_at_risk(), F.col("current_arr")))
 
 
-def _book_score(score: str, arr: str = "current_arr") -> Column:
+def book_score(score: str, arr: str = "current_arr") -> Column:
+    """Aggregate: the mean score weighted by revenue, to 2 decimals; null without revenue."""
     return rounded_ratio(F.sum(F.col(score) * F.col(arr)), F.sum(arr), 2).cast(SCORE)
 
 
-def _per_rep(book: DataFrame, reps: DataFrame, *measures: Column) -> DataFrame:
+def per_rep(book: DataFrame, reps: DataFrame, *measures: Column) -> DataFrame:
     """The measures per month of each listed rep, with the rep's attributes."""
     return book.groupBy(F.col("rep_id").alias("csm_id"), "month_start").agg(*measures).join(reps, "csm_id")
 
 
 def rep_scores(book: DataFrame, reps: DataFrame) -> DataFrame:
     """Per rep and month: the ARR-weighted score, null without revenue, and what is at risk or up for upsell."""
-    return _per_rep(
+    return per_rep(
         book,
         reps,
-        _book_score("health_score").alias("health_score"),
+        book_score("health_score").alias("health_score"),
         F.count("*").alias("total_accounts"),
         F.count_if(is_at_risk()).alias("accounts_at_risk"),
         F.count_if(F.col("health_status") == CHURNING).alias("accounts_churning"),
@@ -81,7 +82,7 @@ def regional_weighted_score(reps: DataFrame) -> DataFrame:
 def executive_summary(book: DataFrame, reps: DataFrame) -> DataFrame:
     """Portfolio figures per month for every setting of the region and segment filters."""
     status_columns = {status.lower().replace(" ", "_"): status for status in STATUSES}
-    per_rep = _per_rep(
+    by_rep = per_rep(
         book,
         reps,
         F.count("*").alias("accounts"),
@@ -92,7 +93,7 @@ def executive_summary(book: DataFrame, reps: DataFrame) -> DataFrame:
         *(F.count_if(F.col("health_status") == status).alias(name) for name, status in status_columns.items()),
     )
     slices = [["month_start", *filters] for filters in ([], ["region"], ["segment"], ["region", "segment"])]
-    summary = per_rep.groupingSets(slices, "month_start", "region", "segment").agg(
+    summary = by_rep.groupingSets(slices, "month_start", "region", "segment").agg(
         translated(F.grouping_id(), _SLICE_LEVELS).alias("slice_level"),
         F.sum("accounts").alias("total_accounts"),
         ratio(F.sum("score_sum"), F.sum("accounts")).alias("mean_score"),
@@ -114,14 +115,14 @@ def compensation_tier(reps: DataFrame) -> DataFrame:
 def arr_floor_impact(book: DataFrame, reps: DataFrame, floor: int) -> DataFrame:
     """Each rep's score, pay and risk count now, and if accounts paying less than ``floor`` were left out."""
     arr, counted = F.col("current_arr"), F.col("current_arr") >= floor
-    return _per_rep(
+    return per_rep(
         book.withColumn("counted_arr", F.when(counted, arr)),
         reps.select("csm_id"),
         F.count_if(~counted).alias("excluded_accounts"),
         F.count_if(~counted & is_at_risk()).alias("excluded_at_risk"),
         total(F.when(~counted, arr)).alias("excluded_arr"),
-        _book_score("health_score").alias("current_score"),
-        _book_score("health_score", "counted_arr").alias("proposed_score"),
+        book_score("health_score").alias("current_score"),
+        book_score("health_score", "counted_arr").alias("proposed_score"),
     ).select("*", *_both_payouts())
 
 
@@ -132,11 +133,11 @@ def _both_payouts() -> list[Column]:
 def weight_change_impact(book: DataFrame, reps: DataFrame, proposed: Weights, config: ScoringConfig) -> DataFrame:
     """Each rep's score and pay under the current and the ``proposed`` weights, in one pass over the book."""
     current = book.withColumnsRenamed({"health_score": "current_score", "health_status": "current_status"})
-    return _per_rep(
+    return per_rep(
         with_health(current, replace(config, weights=proposed)),
         reps,
-        _book_score("current_score").alias("current_score"),
-        _book_score("health_score").alias("proposed_score"),
+        book_score("current_score").alias("current_score"),
+        book_score("health_score").alias("proposed_score"),
         F.count_if(F.col("health_status") != F.col("current_status")).alias("accounts_changing_status"),
     ).select(
         *REP_MONTH,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from account_pulse.config import DEFAULT_CONFIG, ScoringConfig
 from account_pulse.functions import scores
+from account_pulse.functions.exact import ratio
 from account_pulse.operators import contracts, quality, scoring, signals, trend, usage
 from account_pulse.operators.joins import ACCOUNT_MONTH, account_ids, join_aggregates, join_facts, of_known_accounts
 from account_pulse.operators.scoring import DIMENSION_SCORES, HEALTH
@@ -51,9 +52,9 @@ def full_signal_scores(
         stability.select(*ACCOUNT_MONTH, F.col("stability_score").alias("ticket_score")),
     ):
         months = join_aggregates(months, signal)
-    standard = scoring.account_scores(
-        scoring.with_trend(months, trend.engagement_trend(trailing, period)), sources.accounts, config
-    )
+    # The standard trend follows from the monthly figures at hand; the other methods need the log again.
+    trends = trend.engagement_trend(trailing, period) if config.uses_standard_methods else plan.engagement_trend
+    standard = scoring.account_scores(scoring.with_trend(months, trends), sources.accounts, config)
 
     dimensions = standard.withColumns(
         {
@@ -67,6 +68,27 @@ def full_signal_scores(
     return scoring.with_health(dimensions, config).select(*ACCOUNT_MONTH, *DIMENSION_SCORES, *HEALTH, "standard_score")
 
 
+def expansion_reset_scores(sources: Sources, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Account scores against the mean of the month's daily commitments, beside the ``standard_score``.
+
+    The standard score holds a whole month against its largest contract, even one that began on its last day.
+    """
+    daily = contracts.daily_commitments(sources.contracts, config.period)
+    days = F.coalesce("covered_days", F.lit(1))
+    # Both sides are multiplied by the days, so that the mean is never rounded.
+    credits = F.col("actual_credits_consumed") * days
+    commitment = F.coalesce("commitment_days", "committed_monthly_credits")
+    reset = {
+        "committed_credits": ratio(commitment, days),
+        "consumption_ratio": ratio(credits, commitment),
+        "overage_flag": scores.is_overage(credits, commitment),
+        "consumption_score": scores.consumption_score(credits, commitment),
+    }
+    standard = ScoringPlan(sources, config).book.withColumnRenamed("health_score", "standard_score")
+    rescored = scoring.with_health(join_aggregates(standard, daily).withColumns(reset), config)
+    return rescored.select(*ACCOUNT_MONTH, *reset, *HEALTH, "standard_score")
+
+
 def strict_cleaning_impact(sources: Sources, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """The account-months whose score or status moves when only strictly clean usage is scored.
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from account_pulse.config import DEFAULT_CONFIG, ScoringConfig, Weights
-from account_pulse.operators import rollups, weekly
+from account_pulse.operators import pay, rollups, weekly
 from account_pulse.plans import score_variants, warehouse_run
 from account_pulse.plans.scoring import ScoringPlan
 from account_pulse.queries.report import report
-from account_pulse.sources.tables import read_source, read_sources
+from account_pulse.sources.tables import read_source, read_sources, write_table
 from account_pulse.sources.workspace import new_folder
 
 # A proposal that doubles the weight of the trend.
@@ -85,6 +87,29 @@ def compensation_tier(spark: SparkSession, data_dir: str, config: ScoringConfig
     return rollups.compensation_tier(ScoringPlan(read_sources(spark, data_dir), config).rep_scores)
 
 
+@report
+def rep_payout_run(
+    spark: SparkSession,
+    data_dir: str,
+    config: ScoringConfig = DEFAULT_CONFIG,
+    pay_rules: pay.PayRules = pay.PayRules(),
+    shadow_start: date | None = None,
+    output_folder: str | None = None,
+) -> DataFrame:
+    """Store each rep's monthly share of variable pay, with the shadow period and inherited books allowed for."""
+    sources, assignments = read_sources(spark, data_dir), read_source(spark, data_dir, "book_assignments")
+    pay_rules = replace(pay_rules, shadow_start=shadow_start or pay_rules.shadow_start)
+    due = pay.payouts(ScoringPlan(sources, config).rep_scores, sources.csm_reps, assignments, config.period, pay_rules)
+    return write_table(due, output_folder or new_folder(spark, "payouts"), "rep_payouts")
+
+
+@report
+def rep_score_drivers(spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Why each rep's score moved from month to month: by dimension, and by changes to the book itself."""
+    sources = read_sources(spark, data_dir)
+    return pay.score_drivers(ScoringPlan(sources, config).book, sources.csm_reps, config.weights)
+
+
 @report
 def weight_change_impact(
     spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT_CONFIG, proposed: Weights = TREND_HEAVY_WEIGHTS
@@ -117,6 +142,12 @@ def full_signal_scores(spark: SparkSession, data_dir: str, config: ScoringConfig
     return score_variants.full_signal_scores(read_sources(spark, data_dir), purchases, tickets, config)
 
 
+@report
+def expansion_reset_scores(spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Account scores against a commitment that resets on the day a new contract starts, beside the standard score."""
+    return score_variants.expansion_reset_scores(read_sources(spark, data_dir), config)
+
+
 @report
 def strict_cleaning_impact(spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """The scores that would move if negative and out-of-contract usage were removed before scoring."""

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from account_pulse.config import DEFAULT_SEED, REPORTING_YEAR, Period
-from account_pulse.operators import anomaly, isolation_forest, signals, ticket_text, trend, usage
+from account_pulse.operators import alerts, anomaly, isolation_forest, signals, ticket_model, ticket_text, trend, usage
 from account_pulse.operators.contracts import active_contracts
 from account_pulse.operators.joins import of_known_accounts
 from account_pulse.operators.partitioning import spread_small_scan
@@ -13,6 +15,12 @@ from account_pulse.queries.report import report
 from account_pulse.sources.tables import read_source, read_sources
 from account_pulse.sources.workspace import checkpointed
 
+# The day for which dark accounts are listed, unless another is given.
+DARK_ACCOUNTS_DAY = date(2025, 10, 15)
+
+# The ticket model learns from the tickets opened before this day and is judged on the others.
+TICKET_CUT_OFF = date(2025, 10, 1)
+
 
 def _tickets_to_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_small_scan(read_source(spark, data_dir, "support_tickets"), "ticket_id")
@@ -90,6 +98,19 @@ def anomaly_detector_agreement(
     return anomaly.detector_agreement(by_rule, isolation_forest.flag_anomalies(features, seed))
 
 
+@report
+def dark_accounts_on_day(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = REPORTING_YEAR,
+    as_of: date = DARK_ACCOUNTS_DAY,
+    min_days: int = alerts.SILENCE_DAYS,
+) -> DataFrame:
+    """The accounts that were active in the period but, as of a given day, have been silent for thirty days or more."""
+    sources = read_sources(spark, data_dir)
+    return alerts.dark_accounts(sources.daily_usage_logs, sources.accounts, period.start, as_of, min_days)
+
+
 @report
 def product_deployment(spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR) -> DataFrame:
     """Deployment per contracted month as the share of purchased products used in the last thirty days."""
@@ -114,6 +135,13 @@ def ticket_text_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticket_text.with_text_signals(_tickets_to_read(spark, data_dir))
 
 
+@report
+def ticket_signal_backtest(spark: SparkSession, data_dir: str, cut_off: date = TICKET_CUT_OFF) -> DataFrame:
+    """Ticket signals learned from annotated tickets, beside the labels of later tickets that were held out."""
+    labelled = spread_small_scan(read_source(spark, data_dir, "labelled_tickets"), "ticket_no")
+    return ticket_model.backtest(labelled, cut_off)
+
+
 @report
 def text_adjusted_stability(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR, baseline: int = signals.TICKET_BASELINE
