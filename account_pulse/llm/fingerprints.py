@@ -22,10 +22,14 @@ from account_pulse.llm.tasks import per_text
 
 LEVELS = ("document", "section", "paragraph", "sentence")
 
+# A longer sentence is several leaves, so that an edit can also be located in text without punctuation.
+MOST_WORDS = 16
+
 _SPANS = "array<struct<start: long, end: long>>"
 _NODES = "array<struct<level: string, start: long, end: long, digest: binary>>"
+_SENTENCE = re.compile(rf"(?:[^\s。]*+(?<![.!?])\s++){{0,{MOST_WORDS - 1}}}+[^\s。]*+。?\s*+")
 # Where the children of each level end.
-_ENDS = (re.compile(r"\n(?:[^\S\n]*+\n)++"), re.compile(r"\n\s*"), re.compile(r"[.!?。](?:\s+|(?<=。))"))
+_ENDS = (re.compile(r"\n(?:[^\S\n]*+\n)++"), re.compile(r"\n\s*"), _SENTENCE)
 
 
 class Node(NamedTuple):

@@ -51,6 +51,12 @@ def test_edits_are_located_and_weighed(spark):
     assert (gone.likeness, gone.removed) == (0, [(0, len(ESSAY))])
 
 
+def test_an_edit_is_located_in_text_without_punctuation():
+    text = " ".join(map(str, range(1000)))
+    (removed,), _ = differing_leaves(merkle_tree(text), merkle_tree(text.replace(" 500 ", " D ")))
+    assert text[removed.start : removed.end].split() == [*map(str, range(496, 512))]
+
+
 def test_null_repeated_and_very_long_texts_and_an_empty_table(spark):
     texts = [*AWKWARD_TEXTS, prose(Random(1), 250_000)]
     roots = column_values(spark, fingerprint()["root"], texts * 2)
