@@ -168,6 +168,8 @@ def _block(count: str) -> Column:
 
 def _compare(sets: DataFrame, tiles: Column, rule: NearDuplicateRule) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
+        # A task that is retried must give the same links, in whatever order its rows arrive.
+        tile = tile.sort_by("doc_id")
         shingles = [np.frombuffer(value.as_buffer(), SHINGLE) for value in tile["shingles"]]
         sources, targets = spanning_links(shingles, tile["known"].to_numpy(), rule.percent)
         ids = tile["doc_id"].to_numpy()
