@@ -9,7 +9,8 @@
    twice the overlap and beam.
 
 A cluster that is too large for one task is cut into blocks with a graph each, and its points search
-every block, so nothing is capped. Pairs never leave a task: it returns counts and a spanning forest.
+every block, one block of guests per task, so nothing is capped. Pairs never leave a task: it returns
+counts and a spanning forest.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from __future__ import annotations
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -167,20 +169,23 @@ def _search(points: DataFrame, cells: Cells, dtype: str, search: EmbeddingSearch
 
     def in_shards(rows: DataFrame) -> DataFrame:
         rows = join_facts(rows.withColumn("cell", F.explode("cells")), large, "left", "id", keys=["cell"])
-        return rows.withColumn("home", F.pmod(F.xxhash64("id"), F.coalesce("blocks", F.lit(1)))).drop("blocks")
+        return rows.fillna(1, "blocks").withColumn("home", F.pmod(F.xxhash64("id"), "blocks"))
 
-    def by_shard(rows: DataFrame) -> DataFrame:
+    def for_each(rows: DataFrame, keys: list[str], work: Callable[[pa.Table], pa.Table], ddl: str) -> DataFrame:
         # Spark would size these tasks by bytes, and so give hundreds of graphs to one.
-        return rows.repartition(shuffle_partitions(rows), "cell", "block")
+        return map_groups(rows.repartition(shuffle_partitions(rows), *keys), keys, work, ddl)
 
-    members = in_shards(assigned).select("cell", F.col("home").alias("block"), "id", "vector")
-    lists = map_groups(by_shard(members), ["cell", "block"], build, "id long, neighbours array<long>")
+    members = in_shards(assigned).select("cell", "home", "id", "vector")
+    lists = for_each(members, ["cell", "home"], build, "id long, neighbours array<long>")
     united = lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
-    visits = in_shards(assigned.join(united.hint("merge"), "id"))
-    visits = visits.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), "home")))
-    return map_groups(
-        by_shard(visits), ["cell", "block"], lambda shard: _link(shard, dtype, search), "a long, b long, links long"
+    visits = (
+        in_shards(assigned.join(united.hint("merge"), "id"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"host": F.least("home", "other"), "guest": F.greatest("home", "other")})
+        .drop("blocks", "other")
     )
+    link = partial(_link, dtype=dtype, search=search)
+    return for_each(visits, ["cell", "host", "guest"], link, "a long, b long, links long")
 
 
 def _shuffled(shard: pa.Table) -> pa.Table:
@@ -189,9 +194,9 @@ def _shuffled(shard: pa.Table) -> pa.Table:
 
 
 def _link(shard: pa.Table, dtype: str, search: EmbeddingSearch) -> pa.Table:
-    """Search one block's graph for its own points and for those that visit from later blocks."""
+    """Search the graph of the host block for the points of the guest block, which may be the same one."""
     shard = _shuffled(shard)
-    at_home = pc.equal(shard["home"], shard["block"])
+    at_home = pc.equal(shard["home"], shard["host"])
     shard, hosts = pa.concat_tables([shard.filter(at_home), shard.filter(pc.invert(at_home))]), pc.sum(at_home).as_py()
     ids, copies, exact = shard["id"].to_numpy(), shard["copies"].to_numpy(), _unit(as_matrix(shard["vector"], dtype))
     cells = pc.list_flatten(shard["cells"]).to_numpy().reshape(len(ids), -1)
@@ -202,11 +207,11 @@ def _link(shard: pa.Table, dtype: str, search: EmbeddingSearch) -> pa.Table:
     edges = np.unique(pc.list_parent_indices(lists).to_numpy()[ends >= 0] * len(ids) + ends[ends >= 0])
     graph, vectors = padded_lists(*np.divmod(edges, len(ids)), len(ids)), exact.astype(np.float32)
 
-    found = np.zeros((len(ids), hosts), bool)
+    found, guests = np.zeros((len(ids), hosts), bool), np.flatnonzero(pc.equal(shard["home"], shard["guest"]))
     if hosts:
-        least = search.threshold - _SLACK
-        for part, within in range_search(vectors[:hosts], graph[:hosts], vectors, graph, least, search.graph):
-            found[part] = within
+        queries = vectors[guests], graph[guests], search.threshold - _SLACK
+        for part, within in range_search(vectors[:hosts], graph[:hosts], *queries, search.graph):
+            found[guests[part]] = within
     found[:hosts] = np.tril(found[:hosts] | found[:hosts].T, -1)
 
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
