@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from account_pulse.llm.tasks import ids_and_texts
 from account_pulse.sources.workspace import checkpointed
 
-MAX_EXAMPLES = 1_000_000
+# This many labels make a broadcast of about 32 MB.
+MAX_EXAMPLES = 500_000
 
 _DRAWS = 2**40
 
