@@ -42,14 +42,14 @@ class Lexicon:
         "unhappy|unacceptable|frustrat*|disappoint*|dissatisf*|annoy*|angry|furious|upset|ridiculous|nightmare, "
         "terrible|awful|horrible|useless|poor|worst|unreliable|unhelpful, fed up, tired|sick of, waste of, "
         "thanks for nothing, ~work*|run|runs|load*|respond*|connect*|resolved|fixed|solved, ~log|sign ~in, "
-        "~happy|satisfied|pleased|impressed|acceptable|helpful|good, "
+        "~happy|satisfied|pleased|impressed|acceptable|helpful|good, expected ... better|more, "
         "störung*|fehler|ausfall|enttäusch*|unzufrieden|inakzeptabel|ärgerlich, "
         "inaceptable|decepcion*|descontent*|falla*, inacceptable|déçu*|mécontent*|panne, 障害|エラー|不満|失望|残念"
     )
     positive: str = (
         "thanks|appreciat*|grateful|helpful|happy|pleased|satisfied|delighted|impressed|love|kudos, thank you, "
         "great|excellent|fantastic|wonderful|brilliant|awesome|amazing|outstanding|perfect*|resolved|solved, "
-        "quick help, works again|well, well done, good job|work, "
+        "quick help, works again|well, well done, good job|work, really like, enjoy*, ~bad|complaints|happier, "
         "danke|zufrieden|hervorragend, vielen dank, gracias|excelente|contento*, merci|ravi*|satisfait*, ありがとう|満足|感謝"
     )
     urgent: str = (
@@ -57,6 +57,8 @@ class Lexicon:
         "right away|now, at once, as soon as possible, top|high|highest priority, is|business|time critical, "
         "critical issue|problem|incident|outage|bug, call|respond|reply|answer|fix*|resolve*|need* ... today|tonight, "
         "is|are|went|still down, locked out, can not ~wait|work|operate, ~log|sign ~in, "
+        "total|complete|full|major outage, halted, work has stopped, losing money|orders|sales|revenue|customers, "
+        "within the|an hour, none|nobody ... can work|log, ~can ~work|access, deadline is ... today|tonight|hour*, "
         "dringend*|sofort|notfall, größere störung, inmediat*|emergencia|urgence|immédiat*, 至急|緊急"
     )
     relaxed: str = (
@@ -69,7 +71,9 @@ class Lexicon:
         "other|another|alternative|different supplier*|vendor*|provider*, competitor*|competition, "
         "switch*|mov*|migrat*|go|going|look*|take|taking ... away|elsewhere, ~renew|renewing, notice period, "
         "evaluat*|consider*|explor*|look* ... alternatives, we will|may|might|shall leave|cancel|quit, "
-        "consider*|thinking ... leaving|cancel*, we are|re leaving, "
+        "consider*|thinking ... leaving|cancel*, we are|re leaving, or we leave|quit|cancel, walk* away, lose|losing us, "
+        "replac* you, rival*, renewal is ... risk|doubt|question, unlikely|doubt* ... renew, ~justify, "
+        "cambiar de proveedor, changer de fournisseur, anbieter wechseln, "
         "kündig*, andere* anbieter, cancelar ... contrato|suscripción, otro* proveedor*, "
         "résili*, autre* fournisseur*, 解約"
     )
@@ -78,7 +82,9 @@ class Lexicon:
         "keeps|keep happening|failing|crashing|breaking|coming|dropping|timing, repeatedly|reopen*|recurred, "
         "same error|issue|problem|fault, recurring error|issue|problem|fault, over and over, "
         "already|previously reported, reported ... before|already|twice, still failing|broken|happening, "
-        "schon|immer wieder, erneut, otra vez, de nuevo, encore une fois, à|de nouveau, 再発"
+        "still not ~fixed|resolved|working, ~first ~time, last time, here we go again, kept failing|breaking, "
+        "error|issue|problem|fault is|came back, error|issue|problem|fault has returned|come, after each|every, "
+        "schon|immer wieder, erneut, otra vez, de nuevo, encore une fois, à|de nouveau, 再発|また同じ"
     )
 
 
@@ -100,11 +106,12 @@ def with_text_signals(tickets: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) ->
     def readable(cue: Column) -> Column:
         return F.replace(F.regexp_replace(cue, "^~", "not "), F.lit("~"))
 
-    negative, positive, urgent, relaxed, churn, recurring = (F.size(kind) for kind in CUE_KINDS)
+    cues = {f"_{kind}": phrases_in(F.col("ticket_text"), getattr(lexicon, kind)) for kind in CUE_KINDS}
+    negative, positive, urgent, relaxed, churn, recurring = map(F.size, cues)
     balance = positive - negative
     return (
         tickets.withColumn("ticket_text", marked_words(F.col("ticket_text")))
-        .withColumns({kind: phrases_in(F.col("ticket_text"), getattr(lexicon, kind)) for kind in CUE_KINDS})
+        .withColumns(cues)
         .withColumns(
             {
                 "sentiment_score": or_zero(ratio(balance, positive + negative)),
@@ -112,10 +119,10 @@ def with_text_signals(tickets: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) ->
                 "urgency": first_match([(urgent > relaxed, "high"), (relaxed > urgent, "low")], "normal"),
                 "churn_language": churn > 0,
                 "recurring_issue": recurring > 0,
-                "evidence": F.array_join(F.transform(F.array_distinct(F.concat(*CUE_KINDS)), readable), ", "),
+                "evidence": F.array_join(F.transform(F.array_distinct(F.concat(*cues)), readable), ", "),
             }
         )
-        .drop("ticket_text", *CUE_KINDS)
+        .drop("ticket_text", *cues)
     )
 
 

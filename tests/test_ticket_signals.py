@@ -49,7 +49,7 @@ def test_plain_sentences(spark):
         "We do not want to cancel our contract.": "",
         "Can you refund the duplicate invoice?": "",
         "I am not very happy.": "negative",
-        "Still not resolved, thanks.": "negative",
+        "Still not resolved, thanks.": "negative recurring",
         "The site is down and we cannot log in.": "negative urgent",
         "The export doesn't work.": "negative",
         "I signed up today, how do I add a user?": "",
