@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from account_pulse.config import DEFAULT_SEED
-from account_pulse.operators.ranking import percentile
+from account_pulse.operators.ranking import number_rows
 from account_pulse.sources.workspace import checkpointed
 
 TREE_COUNT = 100
@@ -42,6 +42,7 @@ class Forest:
     """
 
     features: tuple[str, ...]
+    account_count: int
     sample_size: int
     split_feature: np.ndarray
     split_value: np.ndarray
@@ -118,6 +119,7 @@ def fit(features: DataFrame, columns: Sequence[str], seed: int = DEFAULT_SEED, t
     )
     return Forest(
         features=tuple(columns),
+        account_count=account_count,
         sample_size=sample_size,
         split_feature=np.array([tree.split_feature for tree in trees]),
         split_value=np.array([tree.split_value for tree in trees]),
@@ -158,5 +160,8 @@ def flag_anomalies(features: DataFrame, seed: int = DEFAULT_SEED, contamination:
     features = checkpointed(features)
     forest = fit(features, [name for name in features.columns if name != "account_id"], seed)
     scores = checkpointed(score(features, forest))
-    cut_off = percentile(scores, "anomaly_score", 1 - contamination, "cut_off").first().cut_off
+    # A score exceeds the interpolated percentile exactly if it exceeds the score at or just below it.
+    rank = math.floor((forest.account_count - 1) * (1 - contamination)) + 1
+    ranked = number_rows(scores, "rank", ["anomaly_score", "account_id"])
+    cut_off = next((row.anomaly_score for row in ranked.where(F.col("rank") == rank).collect()), None)
     return scores.withColumn("anomaly_flag", F.col("anomaly_score") > F.lit(cut_off))
