@@ -21,7 +21,7 @@ from account_pulse.llm.vocabulary import ID, Vocabulary, require_supported
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
-_CHARACTERS_AT_ONCE = 3_000_000
+_CHARACTERS_AT_ONCE = 2_000_000
 
 # A Python worker builds its tables once and keeps the words that it has met from task to task.
 _vocabulary = lru_cache(maxsize=1)(Vocabulary)

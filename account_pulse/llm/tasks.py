@@ -75,7 +75,13 @@ def as_matrix(values: pa.Array | pa.ChunkedArray, dtype: np.dtype | str) -> np.n
 def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], ddl: str) -> DataFrame:
     """``mapInArrow`` for functions of this package."""
     supply_package(rows.sparkSession)
-    return rows.mapInArrow(transform, ddl)
+
+    def run(batches: Batches) -> Batches:
+        yield from transform(batches)
+        # The worker outlives the task, and Arrow would keep its freed buffers for as long.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, ddl)
 
 
 def map_groups(rows: DataFrame, keys: list[str], transform: Callable[[pa.Table], pa.Table], ddl: str) -> DataFrame:

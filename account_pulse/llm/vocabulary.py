@@ -22,9 +22,11 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
+from account_pulse.llm.word_table import WordTable
+
 ID = np.dtype("<u4")
 
-REMEMBERED_WORDS = 1_300_000
+REMEMBERED_BYTES = 80 * 2**20
 REMEMBERED_PAIRS = 300_000
 
 # Vocabulary files spell each byte as a visible character: these as themselves, the others from U+0100 up.
@@ -56,15 +58,14 @@ _BYTE_KINDS = bytes(
 
 
 class _Table(dict):
-    """A function's values, filled in on demand. At ``limit`` the latest third goes: common keys came early."""
+    """A function's values, filled in on demand and forgotten when there are ``limit`` of them."""
 
     def __init__(self, compute: Callable, limit: int) -> None:
         self._compute, self._limit = compute, limit
 
     def __missing__(self, key: Hashable) -> object:
         if len(self) >= self._limit:
-            for _ in range(self._limit // 3):
-                self.popitem()
+            self.clear()
         value = self[key] = self._compute(key)
         return value
 
@@ -164,7 +165,7 @@ class Vocabulary:
             and spec["pre_tokenizer"].get("pretokenizers") == _WORD_SPLITTERS
             and all(regex.fullmatch(r"<\|\w+\|>", token) for token in self._added)
         )
-        self._words = _Table(self._encode_word, REMEMBERED_WORDS)
+        self._words = WordTable(self._encode_word, REMEMBERED_BYTES)
         self._pieces = _Table(lambda piece: self._encode_piece(piece.translate(_TO_BYTE)), REMEMBERED_PAIRS)
 
         # Without a decoder, tokens are shown as the file spells them, with spaces between.
@@ -184,10 +185,9 @@ class Vocabulary:
         if not self._by_word:
             return [self._encode_text(text) for text in texts]
         words = _split_words(texts)
-        coded = words.flatten().view(pa.large_binary()).dictionary_encode()
-        distinct = [*map(self._words.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False))]
-        ids = pa.ListArray.from_arrays(words.offsets, pa.array(distinct, pa.large_binary()).take(coded.indices))
-        return pc.binary_join(ids, pa.scalar(b"", pa.large_binary())).to_pylist()
+        coded = words.flatten().view(pa.binary()).dictionary_encode()
+        ids = self._words.results(coded.dictionary).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
 
     def decode(self, ids: bytes) -> str:
         """The text of the ids, special tokens included. Ids outside the vocabulary are skipped."""
@@ -201,9 +201,7 @@ class Vocabulary:
             return self._encode_text(text)
         lowered = text.lower()
         pieces = [lowered] if lowered.isalpha() else _find_pieces(lowered)
-        if pieces == [text]:
-            return self._encode_piece(word.decode("latin-1"))
-        return b"".join([self._words[piece.encode()] for piece in pieces])
+        return b"".join([self._encode_piece(piece.encode().decode("latin-1")) for piece in pieces])
 
     def _encode_text(self, text: str) -> bytes:
         normalizer, splitter = self._text_rules.normalizer, self._text_rules.pre_tokenizer
@@ -227,12 +225,12 @@ class Vocabulary:
 def _split_words(texts: Sequence[str]) -> pa.ListArray:
     """The words of each text. Punctuation is parted from the word before it, which leaves far fewer distinct ones."""
     encoded = [text.encode() + b" " for text in texts]
-    joined, offsets = b"".join(encoded), np.cumsum([0, *map(len, encoded)], dtype=np.int64)
+    joined, offsets = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
     kinds = np.frombuffer(joined.translate(_BYTE_KINDS), np.uint8)
     cuts = np.flatnonzero((kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)) + 1
     spaced = np.insert(np.frombuffer(joined, np.uint8), cuts, ord(" "))
-    buffers = [None, pa.py_buffer(offsets + np.searchsorted(cuts, offsets)), pa.py_buffer(spaced)]
-    return pc.ascii_split_whitespace(pa.Array.from_buffers(pa.large_string(), len(texts), buffers))
+    buffers = [None, pa.py_buffer((offsets + np.searchsorted(cuts, offsets)).astype(np.int32)), pa.py_buffer(spaced)]
+    return pc.ascii_split_whitespace(pa.Array.from_buffers(pa.string(), len(texts), buffers))
 
 
 def require_supported(spec: dict) -> None:

@@ -5,13 +5,14 @@ from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from account_pulse.llm import vocabulary
+from account_pulse.llm import vocabulary, word_table
 from account_pulse.llm.bpe import DEFAULT_FILE, decode_documents, encode_documents
 from account_pulse.llm.vocabulary import ID, BacktrackingEncoder, Vocabulary
 from tests.llm.samples import AWKWARD_TEXTS, documents, prose
@@ -64,13 +65,20 @@ def test_random_merges_give_what_replaying_them_gives(seed):
 
 
 def test_forgetting_words_changes_nothing(tokenizer_dir, expected_ids, monkeypatch):
-    monkeypatch.setattr(vocabulary, "REMEMBERED_WORDS", 30)
+    monkeypatch.setattr(vocabulary, "REMEMBERED_BYTES", 10_000)
     monkeypatch.setattr(vocabulary, "REMEMBERED_PAIRS", 30)
     forgetful = Vocabulary(Path(tokenizer_dir, DEFAULT_FILE).read_text(encoding="utf-8"))
     for text in (prose(Random(seed), 300) for seed in range(5)):
         assert np.frombuffer(forgetful.encode([text])[0], ID).tolist() == expected_ids(text)
 
 
+def test_words_with_the_same_hash_are_told_apart(monkeypatch):
+    monkeypatch.setattr(word_table, "xxh3_64_intdigest", lambda word: 0)
+    table = word_table.WordTable(bytes.upper, max_bytes=1000)
+    for words in ([b"a", b"b"], [b"b", b"", b"a"], []):
+        assert table.results(pa.array(words, pa.binary())).to_pylist() == [word.upper() for word in words]
+
+
 def test_unknown_ids_are_skipped(both):
     own, library = both
     assert own.decode(np.array([5, 10**6, 6], ID).tobytes()) == library.decode([5, 10**6, 6], skip_special_tokens=False)
