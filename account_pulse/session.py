@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One scoring run generates more than the 100 classes that Spark keeps, so the next would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Past 2,000 shuffle partitions Spark reports average block sizes, hiding skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Sketches per product and month would fall back to sorting the usage log after only 128 groups.
