@@ -4,13 +4,14 @@ A licence may be a whole file or one line of a long page, so every sentence, lin
 of a text is a passage, as is the text itself. Dice is ``2 * shared / (a + b)`` for sets of ``a`` and
 ``b`` bigrams. Reaching ``t`` therefore needs ``t / (2 - t) <= a / b <= (2 - t) / t``, which rules out
 most templates by size alone. It also needs that share of a template's bigrams, so a passage must hold
-one of a few *anchor* words; texts without any are never cut up. The scan needs no shuffle.
+one of a few *anchor* bigrams; texts without any are never cut up. The scan needs no shuffle.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ from account_pulse.sources.tables import summary_table
 # The templates become part of the plan that every task receives.
 MAX_TEMPLATE_CHARACTERS = 2_000_000
 
+# Words are runs of letters and digits.
+_IN_WORD = r"\p{L}\p{N}"
+
 
 def license_matches(
     text_col: Column | str = "text",
@@ -34,7 +38,7 @@ def license_matches(
     A passage counts for its most similar template, if Dice is at least ``percent``; a tie goes to the
     first licence by name. Each licence is listed once, and not at all if its passage overlaps a longer and
     closer match, as a three-clause BSD text contains the two-clause one. A run has up to
-    ``most_paragraphs`` paragraphs and begins and ends with one that has an anchor word.
+    ``most_paragraphs`` paragraphs and begins and ends with one that has an anchor.
 
     A null, empty or one-word text gives an empty array, as does an empty list of templates. Only the
     text counts, so repeated rows get equal results.
@@ -42,11 +46,11 @@ def license_matches(
     if not 0 < percent <= 100:
         raise ValueError("the least similarity must be above 0 and at most 100 percent")
     known = _normalised(templates)
-    anchors = _constant(sorted({word for row in known for word in _anchors(row["bigrams"], percent)}), "array<string>")
-    table = _constant(known, "array<struct<license: string, bigrams: array<string>>>")
+    anchors = _any_bigram({bigram for row in known for bigram in _anchors(row["bigrams"], percent)})
+    table = F.from_json(F.lit(json.dumps(known)), "array<struct<license: string, bigrams: array<string>>>")
 
     def anchored(text: Column) -> Column:
-        return F.arrays_overlap(_words(text), anchors)
+        return _folded(text).rlike(anchors)
 
     def best(passage: Column) -> Column:
         return F.when(anchored(passage), _given(_bigrams(passage), lambda own: _closest(passage, own, table, percent)))
@@ -64,14 +68,9 @@ def _given(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _constant(value: list, ddl: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), ddl)
-
-
-def _words(text: Column) -> Column:
-    """Runs of letters and digits, without regard to case, British spelling or the scheme of a link."""
-    folded = F.replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), F.lit("https:"), F.lit("http:"))
-    return F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{N}]+"), 0)
+def _folded(text: Column) -> Column:
+    """The text without regard to case, British spelling or the scheme of a link."""
+    return F.replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), F.lit("https:"), F.lit("http:"))
 
 
 def _bigrams(text: Column) -> Column:
@@ -79,7 +78,7 @@ def _bigrams(text: Column) -> Column:
         count = F.greatest(F.size(words) - 1, F.lit(0))
         return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat(a, F.lit(" "), b))
 
-    return F.array_distinct(_given(_words(text), pairs))
+    return F.array_distinct(_given(F.regexp_extract_all(_folded(text), F.lit(rf"[{_IN_WORD}]+"), 0), pairs))
 
 
 def _normalised(templates: Sequence[LicenseTemplate]) -> list[dict]:
@@ -91,10 +90,16 @@ def _normalised(templates: Sequence[LicenseTemplate]) -> list[dict]:
 
 
 def _anchors(bigrams: list[str], percent: int) -> list[str]:
-    """A word from one more bigram than a match may lack. Long words are chosen, as they tend to be rare."""
+    """One more bigram than a match may lack. The longest are chosen, as they tend to be rare."""
     needed = -(len(bigrams) * percent // -(200 - percent))
-    longer_words = (max(bigram.split(" "), key=len) for bigram in bigrams)
-    return sorted(longer_words, key=len, reverse=True)[: len(bigrams) - needed + 1]
+    return sorted(bigrams, key=len, reverse=True)[: len(bigrams) - needed + 1]
+
+
+def _any_bigram(bigrams: set[str]) -> str:
+    """A pattern for any of the bigrams. They are grouped by initial, so that most words fail at once."""
+    by_initial = groupby(sorted(bigrams), lambda bigram: bigram[0])
+    choices = "|".join(f"{initial}(?:{'|'.join(bigram[1:] for bigram in some)})" for initial, some in by_initial)
+    return f"(?:^|[^a-z])(?:{choices or '(?!)'})".replace(" ", f"[^{_IN_WORD}]++")
 
 
 def _passages(text: Column, anchored: Callable[[Column], Column], most_paragraphs: int) -> Column:
@@ -110,7 +115,7 @@ def _passages(text: Column, anchored: Callable[[Column], Column], most_paragraph
         return _given(F.transform(paragraphs, anchored), lambda has_anchor: runs(paragraphs, has_anchor))
 
     # A line of nothing but comment marks parts paragraphs just as a blank one does.
-    paragraphs = F.split(text, r"\n[^\p{L}\p{N}\n]*+\n")
+    paragraphs = F.split(text, rf"\n[^{_IN_WORD}\n]*+\n")
     lines, sentences = F.split(text, r"\r?\n"), F.split(text, r"\r?\n|(?<=[.!?])\s+")
     return F.concat(F.array(text), _given(paragraphs, all_runs), lines, sentences)
 
