@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from account_pulse.llm.license_templates import TEMPLATES, LicenseTemplate
 from account_pulse.llm.tasks import text_of
-from account_pulse.sources.tables import summary_table
 
 # The templates become part of the plan that every task receives.
 MAX_TEMPLATE_CHARACTERS = 2_000_000
@@ -47,7 +46,7 @@ def license_matches(
         raise ValueError("the least similarity must be above 0 and at most 100 percent")
     known = _normalised(templates)
     anchors = _any_bigram({bigram for row in known for bigram in _anchors(row["bigrams"], percent)})
-    table = F.from_json(F.lit(json.dumps(known)), "array<struct<license: string, bigrams: array<string>>>")
+    table = _constant(known, "license: string, bigrams: array<string>")
 
     def anchored(text: Column) -> Column:
         return _folded(text).rlike(anchors)
@@ -85,8 +84,13 @@ def _normalised(templates: Sequence[LicenseTemplate]) -> list[dict]:
     """The templates' bigrams, made by the very expression that the texts go through."""
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"the templates may have {MAX_TEMPLATE_CHARACTERS} characters in all")
-    rows = summary_table(SparkSession.active(), templates, "license string, text string")
-    return rows.select("license", _bigrams(F.col("text")).alias("bigrams")).toArrow().to_pylist()
+    given = _constant([template._asdict() for template in templates], "license: string, text: string")
+    rows = SparkSession.active().range(1, numPartitions=1).select(F.inline(given))
+    return [row.asDict() for row in rows.select("license", _bigrams(F.col("text")).alias("bigrams")).collect()]
+
+
+def _constant(records: list[dict], fields: str) -> Column:
+    return F.from_json(F.lit(json.dumps(records)), f"array<struct<{fields}>>")
 
 
 def _anchors(bigrams: list[str], percent: int) -> list[str]:
