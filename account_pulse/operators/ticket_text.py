@@ -71,8 +71,8 @@ class Lexicon:
         "other|another|alternative|different supplier*|vendor*|provider*, competitor*|competition, "
         "switch*|mov*|migrat*|go|going|look*|take|taking ... away|elsewhere, ~renew|renewing, notice period, "
         "evaluat*|consider*|explor*|look* ... alternatives, we will|may|might|shall leave|cancel|quit, "
-        "consider*|thinking ... leaving|cancel*, we are|re leaving, or we leave|quit|cancel, walk* away, lose|losing us, "
-        "replac* you, rival*, renewal is ... risk|doubt|question, unlikely|doubt* ... renew, ~justify, "
+        "consider*|thinking ... leaving|cancel*, we are|re leaving, or we leave|quit|cancel, walk* away, "
+        "lose|losing us, replac* you, rival*, renewal is ... risk|doubt|question, unlikely|doubt* ... renew, ~justify, "
         "cambiar de proveedor, changer de fournisseur, anbieter wechseln, "
         "kündig*, andere* anbieter, cancelar ... contrato|suscripción, otro* proveedor*, "
         "résili*, autre* fournisseur*, 解約"

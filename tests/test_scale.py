@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from account_pulse import read_sources
+from account_pulse import ScoringPlan, read_sources
 from account_pulse.config import DEFAULT_RULES, REPORTING_YEAR
 from account_pulse.operators import joins, quality, ranking
 from account_pulse.operators.partitioning import spread_small_scan
@@ -158,6 +158,11 @@ def test_the_checks_do_not_shuffle_the_log_when_the_accounts_are_too_many_to_bro
     assert 0 < shuffled < sources.daily_usage_logs.count() / 10
 
 
+def test_the_rep_views_of_one_month_scan_the_usage_log_once(spark, small_dir):
+    plan = ScoringPlan(read_sources(spark, small_dir), month=REPORTING_YEAR.last_month)
+    assert_one_narrow_usage_scan(plan.rep_scores)
+
+
 def test_the_period_and_the_month_reach_the_scans(spark, settings, small_dir):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(catalog.reports()["portfolio_kpis"](spark, small_dir))
