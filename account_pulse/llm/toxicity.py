@@ -15,6 +15,7 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +32,8 @@ VERDICT_FIELDS = (
     "score double, evidence double, passages array<struct<start: long, end: long, log_odds: double, p_value: double>>"
 )
 
+STEM_LETTERS = 5
+
 _TOKEN = re.compile(r"\w+")
 _CONTEXT_BITS = 64
 # Calibration counts documents in bins of this width, up to a score beyond which all are alike.
@@ -44,7 +47,9 @@ class ToxicityTraining:
     The prior of a token's count in the smaller class is ``prior_count``, and as much more in the
     larger class as that is larger, so it pulls every token towards even odds. A token gets a score of
     its own if its G statistic reaches ``least_significance`` and its log-odds ``least_log_odds``; the
-    ``max_tokens`` most significant are the model. All other tokens share one slightly negative score.
+    ``max_tokens`` most significant are the model. The remaining tokens are pooled by their first
+    ``STEM_LETTERS`` letters and tested in the same way, which catches the rare forms of a word. All other
+    tokens share one slightly negative score.
     """
 
     prior_count: float = 0.01
@@ -88,14 +93,18 @@ def maximal_segments(scores: np.ndarray) -> list[Segment]:
 
 @dataclass(frozen=True)
 class TokenScores:
-    """Log-odds by case-folded token, and the negative ``background`` score of all others."""
+    """Log-odds by case-folded token, else by its stem, and the negative ``background`` score of all others."""
 
     log_odds: dict[str, float]
+    stem_log_odds: dict[str, float]
     background: float
 
     def scan(self, text: str) -> tuple[int, list[Segment]]:
         """The number of tokens in a text, and its maximal segments."""
-        scores = np.fromiter(map(self.log_odds.get, _tokens(text), repeat(self.background)), float)
+        tokens, otherwise = list(_tokens(text)), repeat(self.background)
+        if self.stem_log_odds:
+            otherwise = map(self.stem_log_odds.get, map(itemgetter(slice(STEM_LETTERS)), tokens), otherwise)
+        scores = np.fromiter(map(self.log_odds.get, tokens, otherwise), float)
         return len(scores), maximal_segments(scores)
 
 
@@ -160,13 +169,14 @@ def fit_toxicity(examples: DataFrame, training: ToxicityTraining = ToxicityTrain
     telling = _telling_tokens(counts, *totals, training) if all(totals) else pd.DataFrame()
     if telling.empty:
         toxic, clean = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
-        return ToxicityModel(TokenScores({}, -1.0), ExtremeValueLaw(), math.log((toxic + 0.5) / (clean + 1)), 0.0)
+        return ToxicityModel(TokenScores({}, {}, -1.0), ExtremeValueLaw(), math.log((toxic + 0.5) / (clean + 1)), 0.0)
 
     def scores(less_toxic: int, less_clean: int) -> tuple[TokenScores, np.ndarray]:
         toxic = np.maximum(telling["toxic"].to_numpy() - less_toxic, 0) / totals[0] + training.prior_rate(*totals)
         clean = np.maximum(telling["clean"].to_numpy() - less_clean, 0) / totals[1] + training.prior_rate(*totals)
         background = math.log(max(1 - toxic.sum(), 1e-3) / max(1 - clean.sum(), 1e-2))
-        return TokenScores(dict(zip(telling["token"], np.log(toxic / clean).tolist())), min(background, -1e-4)), clean
+        log_odds, is_stem = pd.Series(np.log(toxic / clean), telling["token"]), telling["is_stem"].to_numpy()
+        return TokenScores(log_odds[~is_stem].to_dict(), log_odds[is_stem].to_dict(), min(background, -1e-4)), clean
 
     tokens, clean_rates = scores(0, 0)
     left_out = examples.sparkSession.sparkContext.broadcast([scores(0, 1)[0], scores(1, 0)[0]])
@@ -226,6 +236,8 @@ def _token_counts(examples: DataFrame) -> DataFrame:
 
 
 def _telling_tokens(counts: DataFrame, toxic: float, clean: float, training: ToxicityTraining) -> pd.DataFrame:
+    """The counts of the tokens that get a score of their own, and then those of the stems."""
+
     def deviance(kind: str, total: float) -> Column:
         expected = (F.col("toxic") + F.col("clean")) * total / (toxic + clean)
         return F.coalesce(2 * F.col(kind) * F.log(F.col(kind) / expected), F.lit(0.0))
@@ -233,13 +245,16 @@ def _telling_tokens(counts: DataFrame, toxic: float, clean: float, training: Tox
     significance = deviance("toxic", toxic) + deviance("clean", clean)
     prior = training.prior_rate(toxic, clean)
     log_odds = F.log((F.col("toxic") / toxic + prior) / (F.col("clean") / clean + prior))
-    telling = counts.where((significance >= training.least_significance) & (log_odds >= training.least_log_odds))
-    return telling.orderBy(significance.desc(), "token").limit(training.max_tokens).toArrow().to_pandas()
+    is_telling = (significance >= training.least_significance) & (log_odds >= training.least_log_odds)
+    stems = counts.where(~is_telling).groupBy(F.left("token", F.lit(STEM_LETTERS))).sum("toxic", "clean")
+    both = counts.withColumn("is_stem", F.lit(False)).union(stems.withColumn("is_stem", F.lit(True)))
+    telling = both.where(is_telling).orderBy(significance.desc(), "token", "is_stem")
+    return telling.limit(training.max_tokens).toArrow().sort_by("is_stem").to_pandas()
 
 
 def _fit_law(clean: DataFrame, tokens: TokenScores, clean_rates: np.ndarray) -> ExtremeValueLaw:
     """Lambda solves ``E[exp(lambda * score)] = 1`` over clean tokens. K matches the segments seen in clean examples."""
-    scores = np.array([*tokens.log_odds.values(), tokens.background])
+    scores = np.array([*tokens.log_odds.values(), *tokens.stem_log_odds.values(), tokens.background])
     rates = np.append(clean_rates, max(1 - clean_rates.sum(), 0.0))
     low, high = 0.1, 10.0
     while high - low > 1e-9:

@@ -49,6 +49,13 @@ def test_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(model):
     assert set(model.tokens.log_odds) == set(INSULTS)
 
 
+def test_an_unseen_form_of_a_rare_insult_is_known_by_its_stem(spark):
+    random = Random(5)
+    rare_forms = [(f"{prose(random, 100)} zorgle{number} {prose(random, 20)}", 1) for number in range(40)]
+    fitted = fit_toxicity(labelled(spark, [*examples(5, 300), *rare_forms]))
+    assert list(fitted.tokens.stem_log_odds) == ["zorgl"] and fitted.judge(f"{prose(random, 100)} zorgling")[0] > 0.5
+
+
 def test_passages_are_found_anywhere_in_a_very_long_text(spark, model):
     random = Random(3)
     text = f"İ 𝄞 {prose(random, 100_000)} Grolb, you SNARX vurtch! {prose(random, 100_000)} klepz klepz"
