@@ -101,10 +101,10 @@ def stop_before_marker(path_part: str):
     return patch.object(files, "write_text", write_or_stop)
 
 
-def run_sql(sql: str, data_dir: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
+def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for table in tables:
-            database.read_parquet(source_path(data_dir, table)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
