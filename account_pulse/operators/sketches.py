@@ -28,10 +28,11 @@ def _label(period: Period) -> str:
     return f"{period.start:%Y}" if whole_year else f"{period.start:%Y-%m}/{period.end:%Y-%m}"
 
 
-def active_accounts(usage: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
-    """Per product, the log rows and estimated number of listed accounts in each month and in the whole period.
+def active_accounts(usage: DataFrame, period: Period, accounts: DataFrame | None = None) -> DataFrame:
+    """Per product, its log rows and estimated accounts in each month and in the whole period.
 
-    The period's estimate is the union of the monthly sketches, so the log is read once.
+    The period's estimate is the union of the monthly sketches, so the log is read once. With
+    ``accounts``, only listed ones count; they are joined to monthly counts rather than to the log.
     """
     labels = F.array(F.date_format("month_start", "yyyy-MM"), F.lit(_label(period)))
     # The sketch would skip an empty id, but not its hash.
@@ -44,7 +45,7 @@ def active_accounts(usage: DataFrame, accounts: DataFrame, period: Period) -> Da
         .count()
     )
     return (
-        of_known_accounts(counts, accounts)
+        (counts if accounts is None else of_known_accounts(counts, accounts))
         .groupBy("product_id", "month_start")
         .agg(F.sum("count").alias("usage_rows"), sketch.alias("sketch"))
         .withColumn("period_label", F.explode(labels))
