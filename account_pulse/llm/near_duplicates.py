@@ -6,9 +6,12 @@
    tree. A family of more than ``block_shingles`` is cut into blocks, and no task gets more than two
    blocks. Blocks are first compared along a binary tree, which connects a tight family of any size in
    linear work. Only the members then left outside its largest group are compared with every block.
+4. If those are many, the shingles that each shares with any other group are counted first. The counts
+   bound every similarity, so filled-in forms just short of the threshold, or several huge groups that
+   resemble each other, are proved apart in linear work too.
 
-Pairs are never listed: tasks return only enough links to connect what they found. A huge family in
-which almost nothing links, such as filled-in forms just short of the threshold, does take quadratic
+Pairs are never listed: tasks return only enough links to connect what they found. What neither links
+nor is proved apart, such as a huge family of texts mixed from one stock of passages, takes quadratic
 time, evenly spread; that is the price of losing no link.
 """
 
@@ -26,11 +29,14 @@ from xxhash import xxh3_128_digest
 from account_pulse.llm.components import LINK_COLUMNS, as_stars, connected_components, with_components
 from account_pulse.llm.lsh_forest import Forest, candidate_links, sketch
 from account_pulse.llm.scratch import Store, scratch_tables
-from account_pulse.llm.shingles import SHINGLE, hash_functions, shingle_set, signature, spanning_links
-from account_pulse.llm.tasks import ids_and_texts, map_groups, map_partitions
+from account_pulse.llm.shingles import SHINGLE, can_link, hash_functions, is_loose, shingle_set, signature, spanning_links
+from account_pulse.llm.tasks import Batches, ids_and_texts, map_batches, map_groups, map_partitions, slices
 from account_pulse.operators.joins import join_facts
 from account_pulse.sources.workspace import checkpointed
 
+# Comparing a family with up to this many of its blocks costs less than counting its shingles.
+_FEW_BLOCKS = 4
+
 
 @dataclass(frozen=True)
 class NearDuplicateRule:
@@ -138,23 +144,18 @@ def _resolve(sets: DataFrame, rule: NearDuplicateRule, store: Store) -> DataFram
         return groups
 
     unsettled = join_facts(sets.where("blocks > 2"), groups.toDF("doc_id", "known"), "left", "size", keys=["doc_id"])
-    unsettled = unsettled.withColumn("known", F.coalesce("known", "doc_id"))
-    cores = store(
-        unsettled.groupBy("family", "known")
-        .agg(F.sum("size").alias("size"))
-        .groupBy("family")
-        .agg(
-            F.max_by("known", F.struct("size", "known")).alias("core"),
-            F.ceil((F.sum("size") - F.max("size")) / rule.block_shingles).alias("stray_blocks"),
-            F.ceil(F.max("size") / rule.block_shingles).alias("core_blocks"),
-        )
-        .where("stray_blocks > 0")
-    )
+    unsettled = unsettled.withColumns({"known": F.coalesce("known", "doc_id"), "loose": F.lit(False)})
+    cores = store(_cores(unsettled, rule))
+    scattered = cores.where(F.col("stray_blocks") > _FEW_BLOCKS).select("family")
+    if not scattered.isEmpty():
+        inside, outside = (join_facts(unsettled, scattered, how, "doc_id", keys=["family"]) for how in ("semi", "anti"))
+        unsettled = outside.unionByName(_bounded(inside, rule, store))
+        cores = store(_cores(unsettled, rule))
     if cores.isEmpty():
         return groups
 
     # Stray blocks are numbered first. A tile is any two blocks that are not both of the core.
-    in_core, strays = F.col("known") == F.col("core"), F.col("stray_blocks")
+    in_core, strays = F.coalesce(F.col("known") == F.col("core"), "loose"), F.col("stray_blocks")
     block = F.when(in_core, strays + _block("core_blocks")).otherwise(_block("stray_blocks"))
     partners = F.sequence(F.lit(0), F.when(in_core, strays).otherwise(strays + F.col("core_blocks")) - 1)
     tiles = F.transform(F.array_remove(partners, block), lambda n: F.greatest(block, n) * strays + F.least(block, n))
@@ -162,6 +163,45 @@ def _resolve(sets: DataFrame, rule: NearDuplicateRule, store: Store) -> DataFram
     return connected_components(further.union(groups), store)
 
 
+def _cores(sets: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """Each family's largest part that has no link left to find: a ``known`` group, or null for all its loose sets."""
+    parts = F.when(F.col("loose"), F.array("known", F.lit(None))).otherwise(F.array("known"))
+    whole = F.sum(F.when(F.col("part").isNotNull(), F.col("size")))
+    return (
+        sets.select("family", "size", F.explode(parts).alias("part"))
+        .groupBy("family", "part")
+        .agg(F.sum("size").alias("size"))
+        .groupBy("family")
+        .agg(
+            F.max_by("part", F.struct("size", "part")).alias("core"),
+            F.ceil((whole - F.max("size")) / rule.block_shingles).alias("stray_blocks"),
+            F.ceil(F.max("size") / rule.block_shingles).alias("core_blocks"),
+        )
+        .where("stray_blocks > 0")
+    )
+
+
+def _bounded(sets: DataFrame, rule: NearDuplicateRule, store: Store) -> DataFrame:
+    """The sets that could link with another ``known`` group of their family, and whether each is ``loose``."""
+
+    def unpack(batches: Batches) -> Batches:
+        for batch in slices(batches):
+            owners = np.repeat(np.arange(len(batch)), batch["size"].to_numpy())
+            shingles = pa.array(np.frombuffer(b"".join(batch["shingles"].to_pylist()), np.int64))
+            yield batch.select(["family", "doc_id", "known"]).take(owners).append_column("shingle", shingles)
+
+    packed, keys = sets.select("family", "doc_id", "known", "size", "shingles"), ["family", "shingle"]
+    held = map_batches(packed, unpack, "family long, doc_id long, known long, shingle long")
+    in_several = (F.min("known") < F.max("known")).alias("in_several")
+    common = store(held.groupBy(*keys).agg(in_several).where("in_several").select(*keys))
+    counts = store(join_facts(held, common, "semi", "doc_id", keys=keys).groupBy("doc_id").count())
+
+    # The rows of a repeated id add up their counts, which only weakens their bounds.
+    figures = F.least("count", "size"), F.col("size"), rule.percent
+    counted = join_facts(sets, counts, "inner", "size", keys=["doc_id"])
+    return counted.where(can_link(*figures)).withColumn("loose", is_loose(*figures)).drop("count")
+
+
 def _block(count: str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), count)
 

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import TypeVar
 
 import numpy as np
+from pyspark.sql import Column
 from xxhash import xxh3_64_intdigest
 
 from account_pulse.llm.tasks import mix
 
 SHINGLE = np.dtype("<u8")
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 _SHINGLES_AT_ONCE = 512
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -42,20 +46,30 @@ def signature(shingles: np.ndarray, functions: np.ndarray) -> np.ndarray:
     return ((least * np.uint32(0x9E3779B1)) >> 16).astype(">u2")
 
 
+def can_link(shared: Counts, size: Counts, percent: int) -> Counts:
+    """Whether a set could link at all, if only ``shared`` of its shingles occur in any other."""
+    return 100 * shared >= percent * size
+
+
+def is_loose(shared: Counts, size: Counts, percent: int) -> Counts:
+    """Whether a set could link only with one that has fewer unshared shingles. So two loose sets never link."""
+    return 100 * shared < percent * (2 * size - shared)
+
+
 def spanning_links(sets: Sequence[np.ndarray], known: np.ndarray, percent: int) -> tuple[list[int], list[int]]:
     """Enough links of Jaccard similarity ``percent`` or more to connect the sets as all such links would.
 
     Sets with the same ``known`` value are connected already and are not compared. The search grows one
     component at a time and compares a set only with those not reached yet, so a tight group costs
-    about one pass over it.
+    about one pass over it. Loose sets are compared only while another kind is left.
     """
     sizes = np.array([len(shingles) for shingles in sets])
     _, codes, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     owners = np.repeat(np.arange(len(sets)), sizes)
     owners, codes = owners[holders[codes] > 1], codes[holders[codes] > 1]
     shared = np.split(codes, np.searchsorted(owners, np.arange(1, len(sets))))
-    # A set links to nothing if too few of its shingles occur anywhere else.
-    waiting = 100 * np.bincount(owners, minlength=len(sets)) >= percent * sizes
+    figures = np.bincount(owners, minlength=len(sets)), sizes, percent
+    waiting, tight = can_link(*figures), ~is_loose(*figures)
     marked = np.zeros(len(holders), bool)
     sources, targets = [], []
 
@@ -66,10 +80,12 @@ def spanning_links(sets: Sequence[np.ndarray], known: np.ndarray, percent: int)
         owners, codes = owners[waiting[owners]], codes[waiting[owners]]
         return reached.tolist()
 
-    while waiting.any():
-        frontier = reach(np.flatnonzero(waiting)[:1])
+    while (waiting & tight).any():
+        frontier = reach(np.flatnonzero(waiting & tight)[:1])
         while frontier and len(owners):
             source = frontier.pop()
+            if not tight[source] and not (waiting & tight).any():
+                continue
             marked[shared[source]] = True
             common = np.bincount(owners[marked[codes]], minlength=len(sets))
             marked[shared[source]] = False

@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from account_pulse.llm import near_duplicates
 from account_pulse.llm.components import connected_components
 from account_pulse.llm.lsh_forest import Forest, neighbouring_rows
 from account_pulse.llm.near_duplicates import NearDuplicateRule, drop_near_duplicates, near_duplicate_groups
@@ -116,6 +118,27 @@ def test_a_family_of_many_blocks_with_a_loose_fringe(spark, at_scale):
     assert tuples(near_duplicate_groups(documents(spark, rows), NearDuplicateRule(block_shingles=3000))) == expected
 
 
+def test_forms_just_short_of_the_threshold_are_proved_apart_without_comparing_all_blocks(spark, at_scale, monkeypatch):
+    random, compare, dealt = Random(4), near_duplicates._compare, []
+
+    def counting(sets, tiles, rule):
+        dealt.append(sets.agg(F.sum(F.size(tiles))).first()[0])
+        return compare(sets, tiles, rule)
+
+    def filled_in(words):
+        return " ".join(form + random.sample(WORDS, words))
+
+    # Two forms with 20 words filled in share 100 of 140 shingles. One with 15 links to those with 18, but not with 20.
+    form = random.sample(WORDS, 104)
+    texts = [filled_in(words) for words in [20] * 400 + [18] * 5 + [15]]
+    rows = numbered(random, [*texts, *(f"{text} signed" for text in texts[:6])])
+    expected = by_brute_force(rows)
+    assert sum(kept for *_, kept in expected) == 401
+    monkeypatch.setattr(near_duplicates, "_compare", counting)
+    assert tuples(near_duplicate_groups(documents(spark, rows), NearDuplicateRule(block_shingles=2000))) == expected
+    assert sum(dealt) < 6 * len(rows)
+
+
 def test_repeated_rows_null_ids_and_an_empty_table(spark):
     docs = documents(spark, [(2, "a b"), (2, "a b"), (3, "A  b"), (3, "A  b"), (None, "a b"), (None, "a b"), (4, None)])
     assert tuples(near_duplicate_groups(docs)) == [
