@@ -10,7 +10,8 @@
 
 A cluster that is too large for one task is cut into blocks with a graph each, and its points search
 every block, one block of guests per task, so nothing is capped. Pairs never leave a task: it returns
-counts and a spanning forest.
+counts and a spanning forest. Near copies that outnumber a shard form a *crowd*, whose links among each
+other are certain and are simply counted. They only visit the graphs, so their cost is linear.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from account_pulse.llm.components import connected_components, smallest_reachable, with_components
 from account_pulse.llm.scratch import Store, scratch_tables
 from account_pulse.llm.tasks import Batches, as_matrix, map_batches, map_groups, mix, slices
-from account_pulse.llm.vector_cells import Cells
+from account_pulse.llm.vector_cells import Cells, Crowds
 from account_pulse.llm.vector_graph import GraphShape, build_graph, padded_lists, range_search, similarities
 from account_pulse.operators.joins import join_facts
 from account_pulse.operators.partitioning import shuffle_partitions
@@ -39,6 +40,8 @@ from account_pulse.sources.workspace import checkpointed
 
 # The search runs in single precision, so it looks this much beyond the threshold.
 _SLACK = 1e-4
+# Fewer sampled points than this do not show where a crowd's centre is.
+_LEAST_SAMPLED_CROWD = 16
 
 _log = logging.getLogger(__name__)
 
@@ -47,7 +50,7 @@ _log = logging.getLogger(__name__)
 class EmbeddingSearch:
     """Vectors link at a cosine of ``threshold`` or more.
 
-    Every point is in ``overlap`` shards of about ``shard_size`` points. The clusters are fitted on
+    Every point is in ``overlap`` shards of about ``shard_size`` points. Clusters and crowds are fitted on
     ``fit_sample`` points and recall is audited on ``audit_sample`` of them; these bound all that is
     collected or broadcast. The search is widened up to ``widenings`` times to reach ``least_recall``.
     """
@@ -132,11 +135,14 @@ def _audited_links(points: DataFrame, dtype: str, search: EmbeddingSearch, store
         return points.select(*(F.col("id").alias(name) for name in ("a", "b", "links"))), 1.0
     draw = F.pmod(F.xxhash64("id"), F.lit(count))
     sample = points.where(draw < 2 * wanted + 100).orderBy(F.xxhash64("id")).limit(wanted).toArrow()
-    fitting = [vector for _, vectors in _by_length(sample[: search.fit_sample], dtype) for vector in vectors]
-    cells = Cells.fit(fitting, math.ceil(count * search.overlap / search.shard_size))
+    samples = [vectors for _, vectors in _by_length(sample[: search.fit_sample], dtype)]
+    sampled_shard = search.shard_size * sum(map(len, samples)) / count
+    crowds = Crowds.fit(samples, search.threshold, max(sampled_shard, _LEAST_SAMPLED_CROWD))
+    others = [vector for vectors in samples for vector in vectors[crowds.holding(vectors) < 0]] + crowds.centres
+    cells = Cells.fit(others, math.ceil(len(others) * search.overlap / sampled_shard))
 
     for _ in range(search.widenings + 1):
-        links = store(_search(points, cells, dtype, search, store))
+        links = store(_search(points, cells, crowds, dtype, search, store))
         recall = _audit(points, links, sample[: search.audit_sample], dtype, search.threshold)
         if recall >= search.least_recall:
             break
@@ -146,14 +152,18 @@ def _audited_links(points: DataFrame, dtype: str, search: EmbeddingSearch, store
     return links, recall
 
 
-def _search(points: DataFrame, cells: Cells, dtype: str, search: EmbeddingSearch, store: Store) -> DataFrame:
-    """For each linked point ``a`` and shard: the smallest point ``b`` that it reaches there, and its ``links``."""
-    shared = points.sparkSession.sparkContext.broadcast(cells)
+def _search(
+    points: DataFrame, cells: Cells, crowds: Crowds, dtype: str, search: EmbeddingSearch, store: Store
+) -> DataFrame:
+    """Per linked point ``a`` and shard or crowd: the smallest point ``b`` that it reaches there, and its ``links``."""
+    shared = points.sparkSession.sparkContext.broadcast((cells, crowds))
 
     def assign(batches: Batches) -> Batches:
+        cells, crowds = shared.value
         for batch in slices(batches):
             for alike, vectors in _by_length(batch, dtype):
-                yield alike.append_column("cells", pa.array(shared.value.nearest(vectors, search.overlap).tolist()))
+                alike = alike.append_column("cells", pa.array(cells.nearest(vectors, search.overlap).tolist()))
+                yield alike.append_column("crowd", pa.array(crowds.holding(vectors)))
 
     def build(shard: pa.Table) -> pa.Table:
         shard = _shuffled(shard)
@@ -162,30 +172,44 @@ def _search(points: DataFrame, cells: Cells, dtype: str, search: EmbeddingSearch
         neighbours = pa.ListArray.from_arrays(offsets, shard["id"].to_numpy()[graph[graph >= 0]])
         return pa.table({"id": shard["id"], "neighbours": neighbours})
 
-    assigned = store(map_batches(points, assign, "vector binary, id long, copies long, cells array<long>"))
-    sizes = assigned.select(F.explode("cells").alias("cell")).groupBy("cell").count()
-    blocks = F.ceil(F.col("count") / (2 * search.shard_size)).alias("blocks")
-    large = store(sizes.select("cell", blocks).where("blocks > 1"))
+    assigned = store(map_batches(points, assign, "vector binary, id long, copies long, cells array<long>, crowd long"))
+    in_crowd = F.col("crowd") >= 0
+    sizes = assigned.select(F.explode("cells").alias("cell"), "crowd").groupBy("cell")
+    blocks, crowd_blocks = (F.ceil(F.count_if(kind) / (2 * search.shard_size)) for kind in (~in_crowd, in_crowd))
+    sizes = sizes.agg(F.greatest(blocks, F.lit(1)).alias("blocks"), crowd_blocks.alias("crowd_blocks"))
+    large = store(sizes.where("blocks + crowd_blocks > 1"))
 
     def in_shards(rows: DataFrame) -> DataFrame:
         rows = join_facts(rows.withColumn("cell", F.explode("cells")), large, "left", "id", keys=["cell"])
-        return rows.fillna(1, "blocks").withColumn("home", F.pmod(F.xxhash64("id"), "blocks"))
+        # Crowd blocks are numbered last, so they are never hosts.
+        draw = F.xxhash64("id")
+        home = F.when(in_crowd, F.col("blocks") + F.pmod(draw, "crowd_blocks")).otherwise(F.pmod(draw, "blocks"))
+        return rows.fillna({"blocks": 1, "crowd_blocks": 0}).withColumn("home", home)
 
     def for_each(rows: DataFrame, keys: list[str], work: Callable[[pa.Table], pa.Table], ddl: str) -> DataFrame:
         # Spark would size these tasks by bytes, and so give hundreds of graphs to one.
         return map_groups(rows.repartition(shuffle_partitions(rows), *keys), keys, work, ddl)
 
-    members = in_shards(assigned).select("cell", "home", "id", "vector")
+    members = in_shards(assigned.where(~in_crowd)).select("cell", "home", "id", "vector")
     lists = for_each(members, ["cell", "home"], build, "id long, neighbours array<long>")
     united = lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
+    partners = F.col("blocks") + F.when(in_crowd, 0).otherwise(F.col("crowd_blocks"))
     visits = (
-        in_shards(assigned.join(united.hint("merge"), "id"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        in_shards(assigned.join(united.hint("merge"), "id", "left"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"host": F.least("home", "other"), "guest": F.greatest("home", "other")})
-        .drop("blocks", "other")
+        .drop("crowd", "blocks", "crowd_blocks", "other")
     )
     link = partial(_link, dtype=dtype, search=search)
-    return for_each(visits, ["cell", "host", "guest"], link, "a long, b long, links long")
+    found = for_each(visits, ["cell", "host", "guest"], link, "a long, b long, links long")
+    return found.union(_crowd_links(assigned.where(in_crowd))) if crowds.centres else found
+
+
+def _crowd_links(members: DataFrame) -> DataFrame:
+    """Every member links with all the others. There are fewer crowds than sampled points."""
+    totals = members.groupBy("crowd").agg(F.min("id").alias("b"), F.sum("copies").alias("all"))
+    others = (F.col("all") - F.col("copies")).alias("links")
+    return members.join(F.broadcast(totals), "crowd").select(F.col("id").alias("a"), "b", others)
 
 
 def _shuffled(shard: pa.Table) -> pa.Table:

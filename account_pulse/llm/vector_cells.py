@@ -1,4 +1,4 @@
-"""Overlapping clusters of unit vectors, as many as a corpus of any size needs."""
+"""Overlapping clusters of unit vectors, as many as a corpus of any size needs, and its crowds of near copies."""
 
 from __future__ import annotations
 
@@ -12,6 +12,9 @@ from account_pulse.llm.vector_graph import spherical_k_means
 
 _CENTROIDS_PER_BOOK = 1024
 _LENGTH_BITS = 20
+_CROWD_SEEDS = 512
+# Far more than the rounding of a cosine in double precision.
+_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -46,5 +49,41 @@ class Cells:
         return cells << _LENGTH_BITS | np.array([[len(vector)] for vector in vectors])
 
 
+@dataclass(frozen=True)
+class Crowds:
+    """Balls of half the linking angle around the densest spots, whose links are known without a search.
+
+    By the triangle inequality all vectors of one crowd link with each other. The centres are more than
+    twice the angle apart, so no vector links with one of another crowd.
+    """
+
+    centres: list[np.ndarray]
+    least_cosine: float
+
+    @classmethod
+    def fit(cls, samples: Sequence[np.ndarray], threshold: float, least_size: float) -> Crowds:
+        """The crowds that hold ``least_size`` rows of the samples, a matrix in random order for each vector length."""
+        angle, centres = math.acos(threshold), []
+        inside, apart = math.cos(angle / 2) + _MARGIN, math.cos(min(2 * angle, math.pi)) - _MARGIN
+        for vectors in samples:
+            chosen = vectors[:0]
+            linked = np.vstack([seeds @ vectors.T >= threshold for seeds in np.array_split(vectors[:_CROWD_SEEDS], 8)])
+            for near in sorted(linked[linked.sum(axis=1) >= least_size], key=np.sum, reverse=True):
+                centre = vectors[near].sum(axis=0)
+                centre /= np.linalg.norm(centre)
+                if (chosen @ centre < apart).all() and (vectors @ centre >= inside).sum() >= least_size:
+                    chosen = np.vstack([chosen, centre])
+            centres.extend(chosen)
+        return cls(centres, inside)
+
+    def holding(self, vectors: np.ndarray) -> np.ndarray:
+        """The number of each vector's crowd, or -1."""
+        numbers = np.full(len(vectors), -1)
+        for number, centre in enumerate(self.centres):
+            if len(centre) == vectors.shape[1]:
+                numbers[vectors @ centre >= self.least_cosine] = number
+        return numbers
+
+
 def _of_width(vectors: Sequence[np.ndarray], width: int) -> np.ndarray:
     return np.array([vector if len(vector) == width else np.resize(vector, width) for vector in vectors], np.float32)

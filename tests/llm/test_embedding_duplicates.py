@@ -7,7 +7,7 @@ import pytest
 
 from account_pulse.llm.components import smallest_reachable
 from account_pulse.llm.embedding_duplicates import EmbeddingSearch, embedding_duplicate_groups
-from account_pulse.llm.vector_cells import Cells
+from account_pulse.llm.vector_cells import Cells, Crowds
 from account_pulse.llm.vector_graph import GraphShape, build_graph, range_search, robust_prune
 from tests.helpers import frame, tuples
 from tests.llm.samples import with_clashing_columns
@@ -70,6 +70,30 @@ def test_pairs_around_the_threshold_and_a_cluster_too_large_for_one_shard(spark,
     assert n_links.sum() >= 0.99 * true_links.sum() and (roots[-900:] == 1199).all() and recall >= 0.95
 
 
+def test_a_crowd_links_throughout_and_never_with_another():
+    random = np.random.default_rng(5)
+    spots = unit(random.normal(size=(2, 48)))
+    spots = np.vstack([spots, at_cosine(random, spots[:1], 0.85)])
+    vectors = np.vstack([at_cosine(random, spots[[0, 0, 1, 2] * 40], cosine) for cosine in (0.999, 0.976, 0.97, 0.93)])
+    vectors = random.permutation(vectors)
+    numbers = Crowds.fit([vectors, unit(random.normal(size=(50, 8)))], 0.9, least_size=30).holding(vectors)
+    members, numbers = vectors[numbers >= 0], numbers[numbers >= 0]
+    assert set(numbers) == {0, 1} and len(members) > 200
+    assert ((members @ members.T >= 0.9) == (numbers[:, None] == numbers)).all()
+
+
+@pytest.mark.parametrize("cosine, size", [(0.99, 3000), (0.96, 500)], ids=["a crowd", "too wide for a crowd"])
+def test_near_copies_that_fill_many_shards_keep_their_links_and_their_fringe(spark, at_scale, cosine, size):
+    random = np.random.default_rng(6)
+    scattered = unit(random.normal(size=(1000, 48)))
+    fringe, copies = at_cosine(random, scattered[[0] * 30], 0.91), at_cosine(random, scattered[[0] * size], cosine)
+    vectors = np.vstack([scattered, fringe, copies, copies[:10]])
+    n_links, roots, recall, true_links, true_roots = found_and_true(spark, vectors, EmbeddingSearch(shard_size=150))
+    assert (n_links <= true_links).all() and (true_roots[roots] == true_roots).all() and (roots[1030:] == 0).all()
+    assert n_links[1000:1030].sum() >= 0.9 * true_links[1000:1030].sum() > 0
+    assert n_links.sum() >= 0.95 * true_links.sum() and recall >= 0.95
+
+
 def test_the_audit_measures_a_poor_search_and_widening_mends_it(spark, caplog):
     random = np.random.default_rng(4)
     scattered = unit(random.normal(size=(500, 48)))
