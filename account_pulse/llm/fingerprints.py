@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column
 
-from account_pulse.llm.tasks import per_text
+from account_pulse.llm.tasks import per_row, per_text
 
 LEVELS = ("document", "section", "paragraph", "sentence")
 
@@ -26,6 +26,7 @@ LEVELS = ("document", "section", "paragraph", "sentence")
 MOST_WORDS = 16
 
 _SPANS = "array<struct<start: long, end: long>>"
+_COMPARISON = f"old_root string, new_root string, likeness double, removed {_SPANS}, added {_SPANS}"
 _NODES = "array<struct<level: string, start: long, end: long, digest: binary>>"
 _SENTENCE = re.compile(rf"(?:[^\s。]*+(?<![.!?])\s++){{0,{MOST_WORDS - 1}}}+[^\s。]*+。?\s*+")
 # Where the children of each level end.
@@ -96,8 +97,20 @@ def _describe(text: str) -> tuple:
     return tree.digest.hex(), list(_walk(tree))
 
 
-def _compare(old_text: str, new_text: str) -> tuple:
-    old, new = merkle_tree(old_text), merkle_tree(new_text)
+def _restore(stored: dict | None) -> Node:
+    if stored is None:
+        return merkle_tree("")
+    path: list[Node] = []
+    for entry in stored["nodes"]:
+        node = Node(entry["digest"], entry["start"], entry["end"], [])
+        del path[LEVELS.index(entry["level"]) :]
+        if path:
+            path[-1].children.append(node)
+        path.append(node)
+    return path[0]
+
+
+def _compare(old: Node, new: Node) -> tuple:
     removed, added = map(_spans, differing_leaves(old, new))
     changed = sum(end - start for start, end in removed + added)
     return old.digest.hex(), new.digest.hex(), 1 - changed / max(old.end + new.end, 1), removed, added
@@ -120,5 +133,12 @@ def compare_versions(old_col: Column | str, new_col: Column | str) -> Column:
     texts, also two null or empty ones, and 0 if no sentence is shared. Text that only moved changes the
     root but is in no span.
     """
-    fields = f"old_root string, new_root string, likeness double, removed {_SPANS}, added {_SPANS}"
-    return per_text(_compare, fields, old_col, new_col)
+    return per_text(lambda old, new: _compare(merkle_tree(old), merkle_tree(new)), _COMPARISON, old_col, new_col)
+
+
+def compare_fingerprints(old_col: Column | str, new_col: Column | str) -> Column:
+    """What :func:`compare_versions` gives, from two :func:`fingerprint` columns alone. A null one is the empty text's.
+
+    So a new crawl can be held against the stored fingerprints of the last, whose texts need not be kept.
+    """
+    return per_row(lambda old, new: _compare(_restore(old), _restore(new)), _COMPARISON, old_col, new_col)

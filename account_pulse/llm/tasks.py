@@ -114,16 +114,21 @@ def map_partitions(rows: DataFrame, transform: Callable[[Iterator[tuple]], Itera
 
 def per_text(describe: Callable[..., tuple], ddl: str, *columns: Column | str) -> Column:
     """A struct column that holds ``describe(text, ...)`` for every row. It needs no shuffle and no join."""
+    return per_row(describe, ddl, *map(text_of, columns))
+
+
+def per_row(describe: Callable[..., tuple], ddl: str, *columns: Column | str) -> Column:
+    """:func:`per_text` for columns of any type. Nulls arrive as None and structs as dicts."""
     supply_package(SparkSession.active())
     fields = StructType.fromDDL(ddl)
     struct = pa.struct(to_arrow_schema(fields))
 
-    def run(*texts):
-        parts = slices([pa.record_batch(list(texts), names=[str(place) for place in range(len(texts))])])
+    def run(*values):
+        parts = slices([pa.record_batch(list(values), names=[str(place) for place in range(len(values))])])
         described = [pa.array([describe(*row) for row in _tuples(part)], struct) for part in parts]
         return pa.concat_arrays(described or [pa.array([], struct)])
 
-    return F.arrow_udf(run, fields)(*map(text_of, columns))
+    return F.arrow_udf(run, fields)(*columns)
 
 
 def _tuples(batch: pa.RecordBatch) -> Iterator[tuple]:

@@ -8,7 +8,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from account_pulse.llm.fingerprints import compare_versions, differing_leaves, fingerprint, merkle_tree
+from account_pulse.llm.fingerprints import (
+    compare_fingerprints,
+    compare_versions,
+    differing_leaves,
+    fingerprint,
+    merkle_tree,
+)
 from tests.llm.samples import AWKWARD_TEXTS, column_values, documents, prose
 
 TEXTS = st.text("ab. \n\r。𝄞", max_size=30)
@@ -51,6 +57,16 @@ def test_edits_are_located_and_weighed(spark):
     assert (gone.likeness, gone.removed) == (0, [(0, len(ESSAY))])
 
 
+def test_stored_fingerprints_locate_the_same_edits_as_the_texts(spark, tmp_path):
+    versions = [ESSAY, "𝄞 New. " + ESSAY, ESSAY.replace("Five", "5"), *AWKWARD_TEXTS]
+    old, new = fingerprint(F.lit(ESSAY)), F.when(F.col("text").isNotNull(), fingerprint())
+    crawl = documents(spark, enumerate(versions)).select("doc_id", old.alias("old"), new.alias("new"))
+    crawl.write.parquet(str(tmp_path / "crawl"))
+    compared = spark.read.parquet(str(tmp_path / "crawl")).select("doc_id", compare_fingerprints("old", "new"))
+    expected = column_values(spark, compare_versions(F.lit(ESSAY), "text"), versions)
+    assert dict(compared.collect()) == dict(enumerate(expected))
+
+
 def test_an_edit_is_located_in_text_without_punctuation():
     text = " ".join(map(str, range(1000)))
     (removed,), _ = differing_leaves(merkle_tree(text), merkle_tree(text.replace(" 500 ", " D ")))
