@@ -138,8 +138,8 @@ def _audited_links(points: DataFrame, dtype: str, search: EmbeddingSearch, store
     samples = [vectors for _, vectors in _by_length(sample[: search.fit_sample], dtype)]
     sampled_shard = search.shard_size * sum(map(len, samples)) / count
     crowds = Crowds.fit(samples, search.threshold, max(sampled_shard, _LEAST_SAMPLED_CROWD))
-    others = [vector for vectors in samples for vector in vectors[crowds.holding(vectors) < 0]] + crowds.centres
-    cells = Cells.fit(others, math.ceil(len(others) * search.overlap / sampled_shard))
+    fitting = crowds.thinned(samples)
+    cells = Cells.fit(fitting, math.ceil(len(fitting) * search.overlap / sampled_shard))
 
     for _ in range(search.widenings + 1):
         links = store(_search(points, cells, crowds, dtype, search, store))

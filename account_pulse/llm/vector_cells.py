@@ -58,30 +58,38 @@ class Crowds:
     """
 
     centres: list[np.ndarray]
-    least_cosine: float
+    angle: float
 
     @classmethod
     def fit(cls, samples: Sequence[np.ndarray], threshold: float, least_size: float) -> Crowds:
-        """The crowds that hold ``least_size`` rows of the samples, a matrix in random order for each vector length."""
+        """The spots where a row links with ``least_size`` others. A sample is one length's vectors in random order."""
         angle, centres = math.acos(threshold), []
-        inside, apart = math.cos(angle / 2) + _MARGIN, math.cos(min(2 * angle, math.pi)) - _MARGIN
+        apart = math.cos(min(2 * angle, math.pi)) - _MARGIN
         for vectors in samples:
             chosen = vectors[:0]
             linked = np.vstack([seeds @ vectors.T >= threshold for seeds in np.array_split(vectors[:_CROWD_SEEDS], 8)])
             for near in sorted(linked[linked.sum(axis=1) >= least_size], key=np.sum, reverse=True):
                 centre = vectors[near].sum(axis=0)
                 centre /= np.linalg.norm(centre)
-                if (chosen @ centre < apart).all() and (vectors @ centre >= inside).sum() >= least_size:
+                if (chosen @ centre < apart).all():
                     chosen = np.vstack([chosen, centre])
             centres.extend(chosen)
-        return cls(centres, inside)
+        return cls(centres, angle)
 
     def holding(self, vectors: np.ndarray) -> np.ndarray:
         """The number of each vector's crowd, or -1."""
+        return self._centre_within(vectors, self.angle / 2)
+
+    def thinned(self, samples: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """The samples with a centre in place of each crowd and its fringe, which clusters would else tear apart."""
+        clear = (vectors[self._centre_within(vectors, self.angle) < 0] for vectors in samples)
+        return [vector for vectors in clear for vector in vectors] + self.centres
+
+    def _centre_within(self, vectors: np.ndarray, angle: float) -> np.ndarray:
         numbers = np.full(len(vectors), -1)
         for number, centre in enumerate(self.centres):
             if len(centre) == vectors.shape[1]:
-                numbers[vectors @ centre >= self.least_cosine] = number
+                numbers[vectors @ centre >= math.cos(angle) + _MARGIN] = number
         return numbers
 
 

@@ -135,23 +135,28 @@ def range_search(
     """For one slice of the queries after another, a matrix that marks the nodes found at similarity ``least`` or more.
 
     A greedy search from the medoids and from the query's ``hints`` reaches the range. From there the
-    search expands through every node within it, so its results are not limited by the beam.
+    search expands through every node within it, so its results are not limited by the beam. It follows
+    edges both ways there, as pruning leaves none that lead from a dense clump to an outlier beside it.
     """
-    medoids = find_medoids(vectors, shape)
+    medoids, size = find_medoids(vectors, shape), len(vectors)
+    owners, ends = np.nonzero(graph >= 0)[0], graph[graph >= 0]
+    targets, sources = np.divmod(np.sort(np.append(owners * size + ends, ends * size + owners)), size)
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         part = slice(start, start + _QUERIES_AT_ONCE)
         some = queries[part]
         starts = [np.tile(medoids, (len(some), 1)), hints[part]]
         nodes, nearness = greedy_search(vectors, graph, some, starts, shape.beam)
         rows, nodes = np.nonzero(nearness >= least)[0], nodes[nearness >= least]
-        within, seen = np.zeros((2, len(some), len(vectors) + 1), bool)
-        seen[:, -1] = True
+        within, seen = np.zeros((2, size, len(some)), bool)
         while len(rows):
-            within[rows, nodes] = seen[rows, nodes] = True
-            before = seen.copy()
-            for edges in graph.T:
-                seen[rows, edges[nodes]] = True
-            rows, nodes = np.nonzero(seen & ~before)
-            near = similarities(some, rows, vectors, nodes) >= least
-            rows, nodes = rows[near], nodes[near]
-        yield part, within[:, :-1]
+            within[nodes, rows] = seen[nodes, rows] = True
+            followed = np.isin(sources, nodes, kind="table")
+            reached, firsts = np.unique(targets[followed], return_index=True)
+            # An edge carries the queries of its source, one bit each, to its target.
+            arrived = np.bitwise_or.reduceat(np.packbits(within, axis=1)[sources[followed]], firsts)
+            fresh = np.unpackbits(arrived, axis=1, count=len(some)).view(bool) & ~seen[reached]
+            seen[reached] |= fresh
+            places, rows = np.divmod(np.flatnonzero(fresh), len(some))
+            near = similarities(some, rows, vectors, reached[places]) >= least
+            rows, nodes = rows[near], reached[places[near]]
+        yield part, within.T

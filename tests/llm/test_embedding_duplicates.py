@@ -82,7 +82,7 @@ def test_a_crowd_links_throughout_and_never_with_another():
     assert ((members @ members.T >= 0.9) == (numbers[:, None] == numbers)).all()
 
 
-@pytest.mark.parametrize("cosine, size", [(0.99, 3000), (0.96, 500)], ids=["a crowd", "too wide for a crowd"])
+@pytest.mark.parametrize("cosine, size", [(0.99, 3000), (0.96, 1500)], ids=["a crowd", "too wide for a crowd"])
 def test_near_copies_that_fill_many_shards_keep_their_links_and_their_fringe(spark, at_scale, cosine, size):
     random = np.random.default_rng(6)
     scattered = unit(random.normal(size=(1000, 48)))
@@ -94,6 +94,12 @@ def test_near_copies_that_fill_many_shards_keep_their_links_and_their_fringe(spa
     assert n_links.sum() >= 0.95 * true_links.sum() and recall >= 0.95
 
 
+def test_a_table_that_is_nothing_but_one_crowd(spark):
+    vectors = at_cosine(np.random.default_rng(7), np.eye(16)[[0] * 200], 0.999)
+    found = embedding_duplicate_groups(embeddings(spark, enumerate(vectors.tolist())), EmbeddingSearch(shard_size=20))
+    assert tuples(found) == [(vec_id, 199, 0, vec_id == 0, 1) for vec_id in range(200)]
+
+
 def test_the_audit_measures_a_poor_search_and_widening_mends_it(spark, caplog):
     random = np.random.default_rng(4)
     scattered = unit(random.normal(size=(500, 48)))
