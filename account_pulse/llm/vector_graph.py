@@ -14,6 +14,9 @@ import numpy as np
 _QUERIES_AT_ONCE = 256
 _VALUES_AT_ONCE = 2**16
 _EXPANSIONS_PER_STEP = 4
+# A beam entry is one integer, so that a plain sort orders the beam: 32 bits of distance, the node, and a
+# bit that marks it as expanded. A vacant entry is node -1, infinitely far and expanded.
+_VACANT = np.int64(np.float32(np.inf).view(np.int32)) << 32 | 0xFFFFFFFF
 
 
 @dataclass(frozen=True)
@@ -68,11 +71,11 @@ def robust_prune(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray,
     order = np.argsort(np.where(candidates >= 0, distances, np.inf), axis=1)
     candidates, distances = np.take_along_axis(candidates, order, 1), np.take_along_axis(distances, order, 1)
     points = vectors[candidates]
-    stands_in = shape.alpha**2 * (2 - 2 * points @ points.transpose(0, 2, 1)) <= distances[:, None, :]
+    stands_in = np.triu(points @ points.transpose(0, 2, 1) >= (1 - distances / (2 * shape.alpha**2))[:, None, :], 1)
 
     kept = candidates >= 0
-    for place in range(candidates.shape[1] - 1):
-        kept[:, place + 1 :] &= ~(kept[:, place, None] & stands_in[:, place, place + 1 :])
+    for place in np.flatnonzero(stands_in.any(axis=0).any(axis=1)):
+        kept &= ~(kept[:, place, None] & stands_in[:, place])
     places = np.cumsum(kept, axis=1) - 1
     kept &= places < shape.degree
     edges = np.full((len(nodes), shape.degree), -1)
@@ -84,30 +87,30 @@ def greedy_search(
     vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, starts: list[np.ndarray], beam: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each query's nearest nodes found, and their similarities. ``starts`` holds matrices of distinct first nodes."""
-    count, every = len(queries), np.arange(len(queries))[:, None]
-    nodes, nearness = np.full((count, beam), -1), np.full((count, beam), -np.inf, vectors.dtype)
-    unexpanded, seen = np.zeros((count, beam), bool), np.zeros((count, len(vectors) + 1), bool)
-    # The extra column makes the padding count as seen.
-    seen[:, -1] = True
-    while True:
+    beams, active = np.full((len(queries), beam), _VACANT), np.arange(len(queries))
+    # An extra last node stands for the padding. It has no edges and every query has seen it.
+    graph, width = np.pad(graph, [(0, 1), (0, 0)], constant_values=-1), len(vectors) + 1
+    seen = np.tile(np.arange(width) == len(vectors), len(queries))
+    while len(active):
         fresh = []
         for some in starts:
-            fresh.append(~seen[every, some])
-            seen[every, some] = True
-        fresh, reached = np.hstack(fresh), np.hstack(starts)
-        scores = np.full(fresh.shape, -np.inf, vectors.dtype)
-        scores[fresh] = similarities(queries, np.nonzero(fresh)[0], vectors, reached[fresh])
-
-        nearness = np.hstack([nearness, scores])
-        best = np.argsort(-nearness, axis=1, kind="stable")[:, :beam]
-        nodes, nearness = np.hstack([nodes, reached])[every, best], nearness[every, best]
-        unexpanded = np.hstack([unexpanded, fresh])[every, best]
-        if not unexpanded.any():
-            return nodes, nearness
-        places = np.argsort(~unexpanded, axis=1, kind="stable")[:, :_EXPANSIONS_PER_STEP]
-        chosen, usable = nodes[every, places].T, unexpanded[every, places].T
-        starts = [np.where(use[:, None], graph[some], -1) for some, use in zip(chosen, usable)]
-        unexpanded[every, places] = False
+            marks = active[:, None] * width + some
+            fresh.append(~seen.take(marks))
+            seen[marks] = True
+        fresh, reached = np.flatnonzero(np.hstack(fresh)), np.hstack(starts)
+        nodes, entries = reached.take(fresh), np.full(reached.shape, _VACANT)
+        distances = np.maximum(1 - similarities(queries, active[fresh // reached.shape[1]], vectors, nodes), 0)
+        entries.ravel()[fresh] = distances.astype(np.float32).view(np.int32).astype(np.int64) << 32 | nodes << 1
+
+        best = np.sort(np.hstack([beams[active], entries]), axis=1)[:, :beam]
+        unexpanded = (best & 1) == 0
+        turns = np.cumsum(unexpanded, axis=1)
+        expanding = unexpanded & (turns <= _EXPANSIONS_PER_STEP)
+        beams[active] = best | expanding
+        chosen, going = np.full((_EXPANSIONS_PER_STEP, len(active)), -1), turns[:, -1] > 0
+        chosen[turns[expanding] - 1, np.nonzero(expanding)[0]] = best[expanding].astype(np.int32) >> 1
+        active, starts = active[going], list(graph.take(chosen[:, going], axis=0))
+    return beams.astype(np.int32) >> 1, 1 - (beams >> 32).astype(np.int32).view(np.float32)
 
 
 def build_graph(vectors: np.ndarray, shape: GraphShape) -> np.ndarray:
