@@ -29,7 +29,15 @@ from xxhash import xxh3_128_digest
 from account_pulse.llm.components import LINK_COLUMNS, as_stars, connected_components, with_components
 from account_pulse.llm.lsh_forest import Forest, candidate_links, sketch
 from account_pulse.llm.scratch import Store, scratch_tables
-from account_pulse.llm.shingles import SHINGLE, can_link, hash_functions, is_loose, shingle_set, signature, spanning_links
+from account_pulse.llm.shingles import (
+    SHINGLE,
+    can_link,
+    hash_functions,
+    is_loose,
+    shingle_set,
+    signature,
+    spanning_links,
+)
 from account_pulse.llm.tasks import Batches, ids_and_texts, map_batches, map_groups, map_partitions, slices
 from account_pulse.operators.joins import join_facts
 from account_pulse.sources.workspace import checkpointed
