@@ -5,6 +5,8 @@ the tree is then a run of adjacent rows, and a document's most similar peers are
 the longest common prefix. No band width is fixed: where few documents share a prefix, a short one
 makes them candidates; where boilerplate or a family of copies crowds a region, it takes a longer one.
 Trees are cut into even ranges, so a crowded region is spread over many tasks.
+
+Neighbours are not all the pairs of a crowded node, so such a node is also reported whole, to be resolved exactly.
 """
 
 from __future__ import annotations
@@ -19,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from account_pulse.llm.components import LINK_COLUMNS, as_stars
-from account_pulse.llm.tasks import Batches, as_matrix, gathered, map_batches
+from account_pulse.llm.tasks import Batches, as_matrix, gathered, map_batches, mix
 from account_pulse.operators.partitioning import shuffle_partitions
 
-# A cut between ranges parts a pair in one tree only. Ranges this long make even that rare.
+# The nodes at a cut between ranges count as crowded. Ranges this long make them few.
 _LEAST_ROWS_PER_RANGE = 50_000
 # A candidate is dropped if its sketches agree this many standard deviations less than those of a link would.
 _SKETCH_MARGIN = 5.0
@@ -53,7 +55,11 @@ def sketch(signature: np.ndarray) -> bytes:
 
 
 def candidate_links(signed: DataFrame, forest: Forest, percent: int) -> DataFrame:
-    """Links ``a``-``b`` that connect all candidates among rows of ``doc_id``, ``signature`` and ``sketch``."""
+    """Links ``a``-``b`` that connect all candidates among rows of ``doc_id``, ``signature`` and ``sketch``.
+
+    The ``crowded`` links connect all rows of each crowded node, through a number that stands for the node
+    in every range. Should it equal an id, that only adds candidates. The others connect similar neighbours.
+    """
     key_bytes = 2 * forest.depth
     leaves = signed.select("*", F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1))).alias("tree")).select(
         "tree", F.substring("signature", F.col("tree") * key_bytes + 1, key_bytes).alias("key"), "doc_id", "sketch"
@@ -71,18 +77,39 @@ def candidate_links(signed: DataFrame, forest: Forest, percent: int) -> DataFram
     )
 
     def scan(batches: Batches) -> Batches:
-        earlier = []
         for rows in gathered(batches, _LEAST_ROWS_PER_RANGE):
-            rows = pa.concat_tables([*earlier, rows])
-            first, second = neighbouring_rows(as_matrix(rows["path"], "u2"), forest)
+            paths = as_matrix(rows["path"], "u2")
+            first, second = neighbouring_rows(paths, forest)
             sketches = as_matrix(rows["sketch"], "u1").reshape(len(rows), 2, -1)
             unlike = sketches[first] ^ sketches[second]
             plausible = np.bitwise_count(unlike[:, 0] | unlike[:, 1]).sum(axis=1) <= most_differing
             ids = rows["doc_id"].to_numpy()
-            yield as_stars(ids[first[plausible]], ids[second[plausible]])
-            earlier = [rows.slice(max(0, len(rows) - 2 * forest.neighbours))]
+            members, nodes = crowded_rows(paths, forest)
+            yield _marked(as_stars(ids[first[plausible]], ids[second[plausible]]), crowded=False)
+            yield _marked(as_stars(ids[members], nodes), crowded=True)
+
+    trees = leaves.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    return map_batches(trees, scan, f"{LINK_COLUMNS}, crowded boolean")
+
 
-    return map_batches(leaves.repartitionByRange(ranges, *order).sortWithinPartitions(*order), scan, LINK_COLUMNS)
+def _marked(links: pa.RecordBatch, crowded: bool) -> pa.RecordBatch:
+    return links.append_column("crowded", pa.array(np.full(len(links), crowded)))
+
+
+def crowded_rows(paths: np.ndarray, forest: Forest) -> tuple[np.ndarray, np.ndarray]:
+    """Among sorted paths, the rows whose node of ``least_depth`` holds more than ``neighbours``, and its hash.
+
+    The first and the last node may go on beyond these paths, so they count whatever their size.
+    """
+    prefixes = paths[:, : forest.least_depth + 1]
+    places = np.append(0, np.cumsum((prefixes[1:] != prefixes[:-1]).any(axis=1)))
+    crowded = np.bincount(places) > forest.neighbours
+    crowded[[0, -1]] = True
+    rows = np.flatnonzero(crowded[places])
+    nodes = np.zeros(len(rows), np.uint64)
+    for values in prefixes[rows].T:
+        nodes = mix(nodes + values)
+    return rows, nodes.view(np.int64)
 
 
 def neighbouring_rows(paths: np.ndarray, forest: Forest) -> tuple[np.ndarray, np.ndarray]:

@@ -9,6 +9,9 @@
 4. If those are many, the shingles that each shares with any other group are counted first. The counts
    bound every similarity, so filled-in forms just short of the threshold, or several huge groups that
    resemble each other, are proved apart in linear work too.
+5. In a crowded node, such as that of a passage which many texts carry, a pair may lie far apart. So whole
+   crowded nodes form families as well, which are resolved in the same way. They come second because the
+   groups known by then leave little but the passage shared, and the counts dismiss most of its carriers.
 
 Pairs are never listed: tasks return only enough links to connect what they found. What neither links
 nor is proved apart, such as a huge family of texts mixed from one stock of passages, takes quadratic
@@ -84,9 +87,15 @@ def near_duplicate_groups(
         rows = rows.withColumn("original", F.coalesce("original", "doc_id"))
         originals = rows.where(F.col("digest").isNotNull() & (F.col("doc_id") == F.col("original")))
 
-        candidates = candidate_links(originals.select("doc_id", "signature", "sketch"), rule.forest, rule.percent)
-        families = connected_components(candidates, store)
-        groups = _resolve(store(_shingle_sets(texts, families, rule)), rule, store)
+        leaves = originals.select("doc_id", "signature", "sketch")
+        candidates = store(candidate_links(leaves, rule.forest, rule.percent))
+        groups = families = candidates.select("a", "b").limit(0)
+        for links in (candidates.where(~F.col("crowded")), candidates.where("crowded")):
+            resolved, families = families, connected_components(links, store)
+            members = _open_members(families, resolved, linkable, store)
+            if not members.isEmpty():
+                sets = store(_shingle_sets(texts, store(_with_known(members, groups, "family")), rule))
+                groups = _resolve(sets, groups, rule, store)
         return checkpointed(with_components(rows.select("doc_id", "n_shingles", "original"), groups, "doc_id"))
 
 
@@ -124,21 +133,34 @@ def _signatures(texts: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     return map_partitions(texts, sign, "doc_id long, n_shingles long, digest binary, signature binary, sketch binary")
 
 
-def _shingle_sets(texts: DataFrame, families: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    """The full sets of family members. They outweigh the texts, so they are made again for just these documents."""
+def _open_members(families: DataFrame, resolved: DataFrame, docs: DataFrame, store: Store) -> DataFrame:
+    """The ``doc_id`` and ``family`` of the documents whose family does not lie within one ``resolved`` before."""
     members = families.toDF("doc_id", "family").union(families.select("b", "b").distinct())
+    members = members.join(docs.select("doc_id").hint("merge"), "doc_id", "semi")
+    members = store(_with_known(members, resolved, "family"))
+    divided = members.groupBy("family").agg((F.min("known") < F.max("known")).alias("divided")).where("divided")
+    return store(join_facts(members, store(divided.select("family")), "semi", "doc_id", keys=["family"]))
+
+
+def _with_known(rows: DataFrame, groups: DataFrame, spread: str) -> DataFrame:
+    rows = join_facts(rows.drop("known"), groups.toDF("doc_id", "known"), "left", spread, keys=["doc_id"])
+    return rows.withColumn("known", F.coalesce("known", "doc_id"))
+
+
+def _shingle_sets(texts: DataFrame, members: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """The full sets of family members. They outweigh the texts, so they are made again for just these documents."""
 
     def expand(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text, family in rows:
+        for doc_id, text, family, known in rows:
             if len(shingles := shingle_set(text, rule.width)):
-                yield doc_id, family, len(shingles), shingles.tobytes()
+                yield doc_id, family, known, len(shingles), shingles.tobytes()
 
-    needed = join_facts(texts, members, "inner", "text", keys=["doc_id"]).select("doc_id", "text", "family")
-    return map_partitions(needed, expand, "doc_id long, family long, size long, shingles binary")
+    needed = join_facts(texts, members, "inner", "text", keys=["doc_id"]).select("doc_id", "text", "family", "known")
+    return map_partitions(needed, expand, "doc_id long, family long, known long, size long, shingles binary")
 
 
-def _resolve(sets: DataFrame, rule: NearDuplicateRule, store: Store) -> DataFrame:
-    """The exact components within every family."""
+def _resolve(sets: DataFrame, groups: DataFrame, rule: NearDuplicateRule, store: Store) -> DataFrame:
+    """The ``groups`` known so far, joined by the exact components within every family."""
     blocks = F.ceil(F.sum("size") / rule.block_shingles)
     large = store(sets.groupBy("family").agg(blocks.alias("blocks")).where("blocks > 1"))
     sets = join_facts(sets, large, "left", "doc_id", keys=["family"]).fillna(1, "blocks")
@@ -147,12 +169,11 @@ def _resolve(sets: DataFrame, rule: NearDuplicateRule, store: Store) -> DataFram
     # Tile n holds block n and its parent. Block 0 has no parent, and needs a tile of its own only if it is alone.
     tiles = F.filter(F.array(block, 2 * block + 1, 2 * block + 2), lambda n: (n > 0) & (n < F.col("blocks")))
     tiles = F.when(F.col("blocks") > 1, tiles).otherwise(F.array(block))
-    groups = connected_components(_compare(sets.withColumn("known", F.col("doc_id")), tiles, rule), store)
+    groups = connected_components(_compare(sets, tiles, rule).union(groups), store)
     if large.where("blocks > 2").isEmpty():
         return groups
 
-    unsettled = join_facts(sets.where("blocks > 2"), groups.toDF("doc_id", "known"), "left", "size", keys=["doc_id"])
-    unsettled = unsettled.withColumns({"known": F.coalesce("known", "doc_id"), "loose": F.lit(False)})
+    unsettled = _with_known(sets.where("blocks > 2"), groups, "size").withColumn("loose", F.lit(False))
     cores = store(_cores(unsettled, rule))
     scattered = cores.where(F.col("stray_blocks") > _FEW_BLOCKS).select("family")
     if not scattered.isEmpty():

@@ -139,6 +139,16 @@ def test_forms_just_short_of_the_threshold_are_proved_apart_without_comparing_al
     assert sum(dealt) < 6 * len(rows)
 
 
+def test_a_pair_at_the_threshold_is_found_among_the_carriers_of_its_passage(spark):
+    # The first two texts share 25 of 33 shingles. The others add 18 to 30 of their own to these 25.
+    passage, doc_id = " ".join(Random(5).sample(WORDS, 29)), F.col("id")
+    places = F.sequence(F.lit(1), F.when(doc_id < 2, 4).otherwise(18 + doc_id % 13))
+    own = F.transform(places, lambda place: F.concat_ws("x", doc_id, place))
+    docs = spark.range(100_002).select(doc_id.alias("doc_id"), F.concat_ws(" ", F.lit(passage), own).alias("text"))
+    groups = near_duplicate_groups(docs)
+    assert tuples(groups.where(~F.col("kept"))) == [(1, 29, 0, False)] and groups.count() == 100_002
+
+
 def test_repeated_rows_null_ids_and_an_empty_table(spark):
     docs = documents(spark, [(2, "a b"), (2, "a b"), (3, "A  b"), (3, "A  b"), (None, "a b"), (None, "a b"), (4, None)])
     assert tuples(near_duplicate_groups(docs)) == [
