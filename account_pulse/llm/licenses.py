@@ -1,10 +1,11 @@
 """Finding licences by the Dice coefficient of word bigrams, in built-in Spark functions only.
 
-A licence may be a whole file or one line of a long page, so every sentence, line and run of paragraphs
-of a text is a passage, as is the text itself. Dice is ``2 * shared / (a + b)`` for sets of ``a`` and
-``b`` bigrams. Reaching ``t`` therefore needs ``t / (2 - t) <= a / b <= (2 - t) / t``, which rules out
-most templates by size alone. It also needs that share of a template's bigrams, so a passage must hold
-one of a few *anchor* bigrams; texts without any are never cut up. The scan needs no shuffle.
+A licence may be a whole file or any part of a long page, so every run of consecutive lines or sentences
+is a passage. Dice is ``2 * shared / (a + b)`` for sets of ``a`` and ``b`` bigrams. Reaching ``t``
+therefore needs ``t / (2 - t) <= a / b <= (2 - t) / t``, which rules out most templates by size alone and
+is the only limit on a run. It also needs that share of a template's bigrams, so a passage must hold one
+of a few *anchor* bigrams; texts without any are never cut up. The scan needs no shuffle, and its time
+is linear in the length of a text.
 """
 
 from __future__ import annotations
@@ -24,20 +25,25 @@ MAX_TEMPLATE_CHARACTERS = 2_000_000
 
 # Words are runs of letters and digits.
 _IN_WORD = r"\p{L}\p{N}"
+# The end of a line or sentence. It consumes nothing, so the pieces add up to the text.
+_PIECE_END = r"(?<=[\r\n]|[.!?]\s)"
+_SCAN_STATE = (
+    "struct<word: string, piece: int, recent: array<struct<bigram: string, piece: int>>, matches: array<struct<"
+    "minus_dice: double, minus_shared: int, license: string, minus_length: int, first: int>>>"
+)
 
 
 def license_matches(
     text_col: Column | str = "text",
     templates: Sequence[LicenseTemplate] = TEMPLATES,
     percent: int = 80,
-    most_paragraphs: int = 6,
 ) -> Column:
     """The licences in each whole text, best first: an array of ``license``, ``dice`` and the ``passage`` that matched.
 
     A passage counts for its most similar template, if Dice is at least ``percent``; a tie goes to the
     first licence by name. Each licence is listed once, and not at all if its passage overlaps a longer and
-    closer match, as a three-clause BSD text contains the two-clause one. A run has up to
-    ``most_paragraphs`` paragraphs and begins and ends with one that has an anchor.
+    closer match, as a three-clause BSD text contains the two-clause one. A run begins and ends with a line
+    or sentence that has some wording of a template, as any other could only lower its similarity.
 
     A null, empty or one-word text gives an empty array, as does an empty list of templates. Only the
     text counts, so repeated rows get equal results.
@@ -47,19 +53,16 @@ def license_matches(
     known = _normalised(templates)
     anchors = _any_bigram({bigram for row in known for bigram in _anchors(row["bigrams"], percent)})
     table = _constant(known, "license: string, bigrams: array<string>")
+    wording = _constant([{"all": sorted({bigram for row in known for bigram in row["bigrams"]})}], "all: array<string>")
 
-    def anchored(text: Column) -> Column:
-        return _folded(text).rlike(anchors)
-
-    def best(passage: Column) -> Column:
-        return F.when(anchored(passage), _given(_bigrams(passage), lambda own: _closest(passage, own, table, percent)))
-
-    def scan(text: Column) -> Column:
-        found = F.sort_array(F.array_compact(F.transform(_passages(text, anchored, most_paragraphs), best)))
-        return _given(_given(found, _first_of_each_license), _without_weaker_overlaps)
+    def scan(possible: Column) -> Column:
+        found = _given(F.split(text, _PIECE_END), lambda pieces: _matches(pieces, possible, percent))
+        return F.when(F.size(possible) > 0, found)
 
     text = text_of(text_col)
-    return F.when(anchored(text), _given(text, scan)).otherwise(F.array())
+    held = F.array_intersect(_bigrams(text), wording[0]["all"])
+    possible = _given(held, lambda bigrams: _possible(bigrams, table, percent))
+    return F.coalesce(F.when(_folded(text).rlike(anchors), _given(possible, scan)), F.array())
 
 
 def _given(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -72,12 +75,18 @@ def _folded(text: Column) -> Column:
     return F.replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), F.lit("https:"), F.lit("http:"))
 
 
-def _bigrams(text: Column) -> Column:
-    def pairs(words: Column) -> Column:
-        count = F.greatest(F.size(words) - 1, F.lit(0))
-        return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat(a, F.lit(" "), b))
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(_folded(text), F.lit(rf"[{_IN_WORD}]+"), 0)
+
 
-    return F.array_distinct(_given(F.regexp_extract_all(_folded(text), F.lit(rf"[{_IN_WORD}]+"), 0), pairs))
+def _pairs(words: Column) -> Column:
+    count = F.greatest(F.size(words) - 1, F.lit(0))
+    pairs = F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.array_distinct(pairs)
+
+
+def _bigrams(text: Column) -> Column:
+    return _given(_words(text), _pairs)
 
 
 def _normalised(templates: Sequence[LicenseTemplate]) -> list[dict]:
@@ -106,26 +115,88 @@ def _any_bigram(bigrams: set[str]) -> str:
     return f"(?:^|[^a-z])(?:{choices or '(?!)'})".replace(" ", f"[^{_IN_WORD}]++")
 
 
-def _passages(text: Column, anchored: Callable[[Column], Column], most_paragraphs: int) -> Column:
-    def runs(paragraphs: Column, has_anchor: Column) -> Column:
-        def starting_at(usable: Column, first: Column) -> Column:
-            lengths = F.sequence(F.lit(1), F.lit(most_paragraphs))
-            lengths = F.filter(lengths, lambda length: usable & F.get(has_anchor, first + length - 1))
-            return F.transform(lengths, lambda length: F.array_join(F.slice(paragraphs, first + 1, length), "\n\n"))
+def _possible(held: Column, table: Column, percent: int) -> Column:
+    """The templates of which a whole text holds as many bigrams as a matching passage needs."""
+
+    def enough(template: Column) -> Column:
+        shared = F.size(F.array_intersect(template["bigrams"], held))
+        return shared * (200 - percent) >= F.greatest(F.size(template["bigrams"]), F.lit(1)) * percent
+
+    return F.filter(table, enough)
+
+
+def _matches(pieces: Column, table: Column, percent: int) -> Column:
+    """The matches among all runs of the pieces, as ``license_matches`` gives them."""
+
+    def with_passage(match: Column) -> Column:
+        run = F.slice(pieces, match["first"] + 1, -match["minus_length"])
+        opening = F.array_position(F.transform(run, lambda piece: piece.rlike(f"[{_IN_WORD}]")), True)
+        passage = F.array_join(F.slice(run, opening.cast("int"), -match["minus_length"]), "")
+        return match.withField("passage", F.btrim(passage, F.lit(" \t\r\n")))
+
+    largest = F.array_max(F.transform(table["bigrams"], lambda bigrams: F.size(bigrams)))
+    too_many = (F.floor(largest * (200 - percent) / percent) + 1).cast("int")
+    wanted = F.struct(F.array_distinct(F.flatten(table["bigrams"])).alias("wording"), too_many.alias("too_many"))
+    best = _given(wanted, lambda given: _best_runs(pieces, table, given["wording"], given["too_many"], percent))
+    return _given(F.transform(best, with_passage), _without_weaker_overlaps)
+
+
+def _best_runs(pieces: Column, table: Column, wording: Column, too_many: Column, percent: int) -> Column:
+    """Each licence's best run, best first, in one pass over the pieces.
+
+    The pass keeps the ``recent`` distinct bigrams, each with the last piece in which it began. The bigrams
+    of any run that ends here are a head of that list, however often they repeat. A run with ``too_many``
+    fits no template, so the list need not be longer.
+    """
+
+    def ending_at(last: Column, recent: Column) -> Column:
+        def match(first: Column) -> Column:
+            bigrams = F.filter(recent, lambda entry: entry["piece"] >= first)["bigram"]
+
+            def closest(own: Column) -> Column:
+                # The run reaches back over pieces that only repeat its bigrams.
+                earliest = F.coalesce(F.get(recent, F.size(own))["piece"] + 1, F.lit(0))
+                return _closest(earliest, last, own, table, percent)
+
+            return _given(bigrams, closest)
+
+        def firsts(shared: Column) -> Column:
+            return F.array_distinct(F.filter(recent, lambda entry: F.array_contains(shared, entry["bigram"]))["piece"])
+
+        return F.array_compact(F.transform(_given(F.array_intersect(recent["bigram"], wording), firsts), match))
+
+    def entries(bigrams: Column, piece: Column) -> Column:
+        return F.transform(bigrams, lambda bigram: F.struct(bigram.alias("bigram"), piece.alias("piece")))
+
+    def advance(state: Column, piece: Column) -> Column:
+        words, number = piece["words"], piece["number"]
+
+        def with_joint(own: Column) -> Column:
+            joint = F.array_compact(F.array(F.concat(state["word"], F.lit(" "), words[0])))
+            added = F.concat(entries(own, number), entries(F.array_except(joint, own), state["piece"]))
+            return F.slice(added, 1, too_many)
+
+        def after(added: Column, bigrams: Column) -> Column:
+            def next_state(recent: Column) -> Column:
+                found = F.sort_array(F.concat(state["matches"], ending_at(number, recent)))
+                matches = F.when(F.arrays_overlap(bigrams, wording), _given(found, _first_of_each_license))
+                fields = F.element_at(words, -1), number, recent, matches.otherwise(state["matches"])
+                return F.struct(*fields).cast(_SCAN_STATE)
 
-        return F.flatten(F.transform(has_anchor, starting_at))
+            older = F.filter(state["recent"], lambda entry: ~F.array_contains(bigrams, entry["bigram"]))
+            return _given(F.slice(F.concat(added, older), 1, too_many), next_state)
 
-    def all_runs(paragraphs: Column) -> Column:
-        return _given(F.transform(paragraphs, anchored), lambda has_anchor: runs(paragraphs, has_anchor))
+        fresh = _given(_pairs(words), with_joint)
+        return _given(fresh, lambda added: _given(added["bigram"], lambda bigrams: after(added, bigrams)))
 
-    # A line of nothing but comment marks parts paragraphs just as a blank one does.
-    paragraphs = F.split(text, rf"\n[^{_IN_WORD}\n]*+\n")
-    lines, sentences = F.split(text, r"\r?\n"), F.split(text, r"\r?\n|(?<=[.!?])\s+")
-    return F.concat(F.array(text), _given(paragraphs, all_runs), lines, sentences)
+    worded = F.transform(pieces, lambda piece, number: F.struct(_words(piece).alias("words"), number.alias("number")))
+    start = F.struct(F.lit(None), F.lit(None), F.array(), F.array()).cast(_SCAN_STATE)
+    return F.aggregate(F.filter(worded, lambda piece: F.size(piece["words"]) > 0), start, advance)["matches"]
 
 
-def _closest(passage: Column, own: Column, table: Column, percent: int) -> Column:
-    """The passage's match, or null. Matches sort best first."""
+def _closest(first: Column, last: Column, own: Column, table: Column, percent: int) -> Column:
+    """The match of the run from piece ``first`` to ``last``, or null. Matches sort best first."""
+    place = (first - last - 1).alias("minus_length"), first.alias("first")
 
     def within_bounds(template: Column) -> Column:
         sizes = F.size(own), F.size(template["bigrams"])
@@ -136,7 +207,7 @@ def _closest(passage: Column, own: Column, table: Column, percent: int) -> Colum
 
         def as_match(shared: Column) -> Column:
             order = (-2 * shared / total).alias("minus_dice"), (-shared).alias("minus_shared")
-            match = F.struct(*order, template["license"].alias("license"), passage.alias("passage"))
+            match = F.struct(*order, template["license"].alias("license"), *place)
             return F.when(200 * shared >= percent * total, match)
 
         return _given(F.size(F.array_intersect(own, template["bigrams"])), as_match)
@@ -154,7 +225,10 @@ def _first_of_each_license(matches: Column) -> Column:
 def _without_weaker_overlaps(matches: Column) -> Column:
     def outdoes(other: Column, match: Column) -> Column:
         nested = other["passage"].contains(match["passage"]) | match["passage"].contains(other["passage"])
-        return (other["minus_dice"] < match["minus_dice"]) & (other["minus_shared"] <= match["minus_shared"]) & nested
+        ends = (run["first"] - run["minus_length"] for run in (other, match))
+        crossing = F.greatest(other["first"], match["first"]) < F.least(*ends)
+        stronger = (other["minus_dice"] < match["minus_dice"]) & (other["minus_shared"] <= match["minus_shared"])
+        return stronger & (crossing | nested)
 
     def shown(match: Column) -> Column:
         dice = (-match["minus_dice"]).alias("dice")

@@ -1,5 +1,6 @@
 """Licences are found whole, reworded and embedded, and pruning loses no match."""
 
+from itertools import combinations
 from random import Random
 
 import pytest
@@ -40,6 +41,42 @@ def test_licences_inside_other_text(spark):
     assert column_values(spark, license_matches()["license"], [*expected] * 2) == [*expected.values()] * 2
 
 
+@pytest.mark.parametrize("layout", ["paragraph per line", "wrapped", "one line", "word per paragraph"])
+def test_full_licences_in_a_long_page_are_found_in_any_layout(spark, layout):
+    def laid_out(text):
+        paragraphs = [" ".join(paragraph.split()) for paragraph in text.split("\n\n")]
+        return {
+            "paragraph per line": "\n".join(paragraphs),
+            "wrapped": text.replace("\n\n", "\n"),
+            "one line": f"Read on. {' '.join(paragraphs)} That is all.",
+            "word per paragraph": "\n\n".join(text.split()),
+        }[layout]
+
+    random, templates = Random(2), TEMPLATES[:13]
+    page = "\n".join(prose(random, 20) for _ in range(100))
+    found = column_values(spark, license_matches(), [f"{page}\n{laid_out(text)}\n{page}" for _, text in templates])
+    assert [[(*match[:2], match.passage.split()) for match in matches] for matches in found] == [
+        [(name, 1, text.split())] for name, text in templates
+    ]
+
+
+def test_the_best_of_all_runs_of_lines_is_found(spark):
+    random, vocabulary = Random(3), WORDS[:6]
+    wording = random.choices(vocabulary, k=12)
+    pages = [[random.choices(vocabulary, k=random.randint(0, 4)) for _ in range(25)] for _ in range(100)]
+    pages.append([wording[:6], *[wording[5:6]] * 100, wording[6:]])
+
+    def best(lines):
+        runs = (sum(lines[first:end], []) for first, end in combinations(range(len(lines) + 1), 2))
+        wanted, sets = set(zip(wording, wording[1:])), (set(zip(run, run[1:])) for run in runs)
+        dice = max(2 * len(own & wanted) / (len(own) + len(wanted)) for own in sets)
+        return [dice] if dice >= 0.6 else []
+
+    matches = license_matches("text", [LicenseTemplate("A", " ".join(wording))], 60)
+    found = column_values(spark, matches["dice"], ["\n".join(map(" ".join, lines)) for lines in pages])
+    assert found == [best(lines) for lines in pages] and [] in found and found[-1]
+
+
 @pytest.mark.parametrize("percent", [50, 80])
 def test_size_bounds_and_anchors_lose_no_match(spark, percent):
     random, vocabulary = Random(percent), WORDS[:25]
