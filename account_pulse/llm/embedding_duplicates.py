@@ -5,8 +5,8 @@
 3. A point's adjacency lists from all its shards are united into the one flat graph.
 4. Each shard runs a range-expanding greedy search for its points over its part of that graph, and
    confirms what it finds in double precision. A pair counts only in the first shard that holds both.
-5. A sample of points is compared with all points. If recall falls short, the work is repeated with
-   twice the overlap and beam.
+5. A share of the points is compared with all points. If recall falls short for those with few, with
+   many or with very many links, the work is repeated with twice the overlap and beam.
 
 A cluster that is too large for one task is cut into blocks with a graph each, and its points search
 every block, one block of guests per task, so nothing is capped. Pairs never leave a task: it returns
@@ -18,10 +18,9 @@ from __future__ import annotations
 
 import logging
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +31,7 @@ from pyspark.sql import functions as F
 from account_pulse.llm.components import connected_components, smallest_reachable, with_components
 from account_pulse.llm.scratch import Store, scratch_tables
 from account_pulse.llm.tasks import Batches, as_matrix, map_batches, map_groups, mix, slices
-from account_pulse.llm.vector_cells import Cells, Crowds
+from account_pulse.llm.vector_cells import Cells, Crowds, books_for
 from account_pulse.llm.vector_graph import GraphShape, build_graph, padded_lists, range_search, similarities
 from account_pulse.operators.joins import join_facts
 from account_pulse.operators.partitioning import shuffle_partitions
@@ -42,6 +41,7 @@ from account_pulse.sources.workspace import checkpointed
 _SLACK = 1e-4
 # Fewer sampled points than this do not show where a crowd's centre is.
 _LEAST_SAMPLED_CROWD = 16
+_COSINES_AT_ONCE = 2**20
 
 _log = logging.getLogger(__name__)
 
@@ -50,9 +50,11 @@ _log = logging.getLogger(__name__)
 class EmbeddingSearch:
     """Vectors link at a cosine of ``threshold`` or more.
 
-    Every point is in ``overlap`` shards of about ``shard_size`` points. Clusters and crowds are fitted on
-    ``fit_sample`` points and recall is audited on ``audit_sample`` of them; these bound all that is
-    collected or broadcast. The search is widened up to ``widenings`` times to reach ``least_recall``.
+    Every point is in ``overlap`` shards of about ``shard_size`` points, and in twice as many for each
+    further book that the cells need. Clusters and crowds are fitted on ``fit_sample`` points. Recall is
+    audited on ``audit_share`` of all points, or on about ``audit_sample`` if that is more, in blocks of the
+    larger sample's size; this bounds what is collected or broadcast at once. The audit's work is that share
+    of comparing all pairs. The search is widened up to ``widenings`` times to reach ``least_recall``.
     """
 
     threshold: float = 0.9
@@ -63,6 +65,7 @@ class EmbeddingSearch:
     audit_sample: int = 2_000
     least_recall: float = 0.95
     widenings: int = 2
+    audit_share: float = 0.01
 
 
 def embedding_duplicate_groups(
@@ -74,7 +77,8 @@ def embedding_duplicate_groups(
     """Per row: ``vec_id``, ``n_links``, ``component_id`` (the smallest id that links reach), ``kept`` and ``recall``.
 
     ``n_links`` counts the other vectors linked directly. No link is below the threshold. ``recall`` is
-    the audited share of true links that were found, the same in all rows; it is 1 if the audit met none.
+    the audited share of true links that were found, for the size of group that fared worst. It is the
+    same in all rows, and 1 if the audit met no link.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing, nor
     does a row without an id. Vectors of different lengths never link. Rows that repeat an id are one
@@ -139,11 +143,18 @@ def _audited_links(points: DataFrame, dtype: str, search: EmbeddingSearch, store
     sampled_shard = search.shard_size * sum(map(len, samples)) / count
     crowds = Crowds.fit(samples, search.threshold, max(sampled_shard, _LEAST_SAMPLED_CROWD))
     fitting = crowds.thinned(samples)
+    # Every further book is another chance for a pair to be parted.
+    books = books_for(math.ceil(len(fitting) * search.overlap / sampled_shard))
+    search = replace(search, overlap=search.overlap * 2 ** (books - 1))
     cells = Cells.fit(fitting, math.ceil(len(fitting) * search.overlap / sampled_shard))
 
+    audited = min(count, max(search.audit_sample, math.ceil(count * search.audit_share)))
+    blocks = (points.where(draw.between(at, min(at + wanted, audited) - 1)) for at in range(0, audited, wanted))
+    due = reduce(DataFrame.union, (_due_links(points, block, dtype, search.threshold, store) for block in blocks))
+
     for _ in range(search.widenings + 1):
         links = store(_search(points, cells, crowds, dtype, search, store))
-        recall = _audit(points, links, sample[: search.audit_sample], dtype, search.threshold)
+        recall = _audit(due, links, search)
         if recall >= search.least_recall:
             break
         search = replace(search, overlap=2 * search.overlap, graph=replace(search.graph, beam=2 * search.graph.beam))
@@ -251,27 +262,44 @@ def _link(shard: pa.Table, dtype: str, search: EmbeddingSearch) -> pa.Table:
     return pa.table({"a": ids[links > 0], "b": ids[roots][links > 0], "links": links[links > 0]})
 
 
-def _audit(points: DataFrame, links: DataFrame, sample: pa.Table, dtype: str, threshold: float) -> float:
-    """The lower of recall per link and mean recall per query, so that one large group cannot hide missed pairs."""
-    spark = points.sparkSession
-    by_length = {unit.shape[1]: (alike["id"].to_numpy(), unit) for alike, unit in _by_length(sample, dtype)}
-    queries = spark.sparkContext.broadcast(by_length)
+def _due_links(points: DataFrame, block: DataFrame, dtype: str, threshold: float, store: Store) -> DataFrame:
+    """Per linked point ``a`` of a block, by comparing it with all: its ``partners``, and its links ``due`` to them."""
+    by_length = {unit.shape[1]: (alike["id"].to_numpy(), unit) for alike, unit in _by_length(block.toArrow(), dtype)}
+    queries = points.sparkSession.sparkContext.broadcast(by_length)
 
     def count(batches: Batches) -> Batches:
-        totals = defaultdict(int)
+        totals = {length: np.zeros((2, len(ids)), np.int64) for length, (ids, _) in queries.value.items()}
         for batch in slices(batches):
             for alike, unit in _by_length(batch, dtype):
                 if unit.shape[1] not in queries.value:
                     continue
-                (ids, asked), others, copies = queries.value[unit.shape[1]], alike["id"], alike["copies"].to_numpy()
-                for start in range(0, len(unit), 512):
-                    part = slice(start, start + 512)
-                    linked = (asked @ unit[part].T >= threshold) & (ids[:, None] != others[part].to_numpy())
-                    totals[unit.shape[1]] += linked @ copies[part]
-        for length, total in totals.items():
-            yield pa.record_batch([queries.value[length][0][total > 0], total[total > 0]], ["a", "due"])
-
-    due = map_batches(points, count, "a long, due long").groupBy("a").agg(F.sum("due").alias("due"))
+                (ids, asked), (partners, due) = queries.value[unit.shape[1]], totals[unit.shape[1]]
+                others, copies = alike["id"].to_numpy(), alike["copies"].to_numpy()
+                step = max(1, _COSINES_AT_ONCE // len(ids))
+                for start in range(0, len(unit), step):
+                    part = slice(start, start + step)
+                    near = asked @ unit[part].T >= threshold
+                    rows = np.flatnonzero(near.any(axis=1))
+                    linked = near[rows] & (ids[rows, None] != others[part])
+                    partners[rows] += linked.sum(axis=1)
+                    due[rows] += linked @ copies[part]
+        for length, (partners, due) in totals.items():
+            columns = queries.value[length][0], partners, due
+            yield pa.record_batch([column[due > 0] for column in columns], ["a", "partners", "due"])
+
+    counts = map_batches(points, count, "a long, partners long, due long")
+    counts = store(counts.groupBy("a").agg(F.sum("partners").alias("partners"), F.sum("due").alias("due")))
+    queries.unpersist()
+    return counts
+
+
+def _audit(due: DataFrame, links: DataFrame, search: EmbeddingSearch) -> float:
+    """The lowest recall, per link or per query, among the points with few, many and more than a shard of partners.
+
+    Large groups are easy to find and crowds are certain, so in a common mean they would hide missed pairs.
+    """
+    sizes = F.col("partners") > search.graph.degree, F.col("partners") > search.shard_size
     found = F.least(F.coalesce("links", F.lit(0)), "due")
-    recall = F.least(F.sum(found) / F.sum("due"), F.avg(found / F.col("due")), F.lit(1.0))
-    return due.join(_link_counts(links), "a", "left").agg(recall).first()[0]
+    recall = F.least(F.sum(found) / F.sum("due"), F.avg(found / F.col("due"))).alias("recall")
+    recalls = due.join(_link_counts(links), "a", "left").groupBy(*sizes).agg(recall)
+    return recalls.agg(F.least(F.min("recall"), F.lit(1.0))).first()[0]

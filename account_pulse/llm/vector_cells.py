@@ -17,6 +17,11 @@ _CROWD_SEEDS = 512
 _MARGIN = 1e-9
 
 
+def books_for(cells: int) -> int:
+    """How many books it takes to make this many cells."""
+    return max(1, math.ceil(math.log(cells, _CENTROIDS_PER_BOOK)))
+
+
 @dataclass(frozen=True)
 class Cells:
     """A cell is one centroid from each book, and each book covers its own share of the components.
@@ -31,7 +36,7 @@ class Cells:
     def fit(cls, sample: Sequence[np.ndarray], count: int) -> Cells:
         """About ``count`` cells for vectors like those of a sample in random order."""
         width = int(np.median([len(vector) for vector in sample]))
-        books = min(width, max(1, math.ceil(math.log(count, _CENTROIDS_PER_BOOK))))
+        books = min(width, books_for(count))
         size, points = min(math.ceil(count ** (1 / books)), _CENTROIDS_PER_BOOK), _of_width(sample, width)
         return cls([spherical_k_means(points[:, book::books], size) for book in range(books)], width)
 

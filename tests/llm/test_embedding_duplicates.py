@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from account_pulse.llm import vector_cells
 from account_pulse.llm.components import smallest_reachable
 from account_pulse.llm.embedding_duplicates import EmbeddingSearch, embedding_duplicate_groups
 from account_pulse.llm.vector_cells import Cells, Crowds
@@ -110,6 +111,33 @@ def test_the_audit_measures_a_poor_search_and_widening_mends_it(spark, caplog):
     assert found_and_true(spark, vectors, EmbeddingSearch(**poor))[0].mean() >= 0.95
 
 
+def test_a_crowd_does_not_hide_missed_pairs_from_the_audit(spark):
+    random = np.random.default_rng(8)
+    scattered = unit(random.normal(size=(600, 48)))
+    pairs, crowd = at_cosine(random, scattered[:40], 0.905), at_cosine(random, scattered[[-1] * 1300], 0.999)
+    search = EmbeddingSearch(overlap=1, shard_size=25, fit_sample=300, widenings=0)
+    n_links, _, recall, *_ = found_and_true(spark, np.vstack([scattered, pairs, crowd]), search)
+    assert recall == pytest.approx(n_links[:40].mean()) and recall < 0.9
+
+
+def test_the_audit_grows_with_the_table(spark):
+    random = np.random.default_rng(9)
+    scattered = unit(random.normal(size=(2500, 48)))
+    vectors = np.vstack([scattered, at_cosine(random, scattered, 0.905)])
+    search = EmbeddingSearch(overlap=1, shard_size=250, fit_sample=20, audit_sample=1, widenings=0)
+    n_links, _, recall, *_ = found_and_true(spark, vectors, search)
+    assert recall == pytest.approx(n_links.mean(), abs=0.2)
+
+
+def test_cells_of_two_books_start_with_more_overlap(spark, monkeypatch):
+    monkeypatch.setattr(vector_cells, "_CENTROIDS_PER_BOOK", 32)
+    random = np.random.default_rng(10)
+    scattered = unit(random.normal(size=(1000, 64)))
+    vectors = np.vstack([scattered, at_cosine(random, scattered, 0.905)])
+    search = EmbeddingSearch(shard_size=40, fit_sample=200, widenings=0)
+    assert found_and_true(spark, vectors, search)[0].mean() >= 0.95
+
+
 def test_odd_vectors_and_repeated_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [
