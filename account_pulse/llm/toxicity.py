@@ -46,16 +46,13 @@ class ToxicityTraining:
 
     The prior of a token's count in the smaller class is ``prior_count``, and as much more in the
     larger class as that is larger, so it pulls every token towards even odds. A token gets a score of
-    its own if its G statistic reaches ``least_significance`` and its log-odds ``least_log_odds``; the
-    ``max_tokens`` most significant are the model. The remaining tokens are pooled by their first
-    ``STEM_LETTERS`` letters and tested in the same way, which catches the rare forms of a word. All other
-    tokens share one slightly negative score.
+    its own, however mild and of either sign, if its G statistic reaches ``least_significance``. The
+    remaining tokens are pooled by their first ``STEM_LETTERS`` letters and tested in the same way, which
+    catches the rare forms of a word. All other tokens share one slightly negative score.
     """
 
     prior_count: float = 0.01
     least_significance: float = 15.0
-    least_log_odds: float = 3.0
-    max_tokens: int = 100_000
 
     def prior_rate(self, toxic_total: float, clean_total: float) -> float:
         """What the prior adds to a token's share of either class."""
@@ -243,13 +240,10 @@ def _telling_tokens(counts: DataFrame, toxic: float, clean: float, training: Tox
         return F.coalesce(2 * F.col(kind) * F.log(F.col(kind) / expected), F.lit(0.0))
 
     significance = deviance("toxic", toxic) + deviance("clean", clean)
-    prior = training.prior_rate(toxic, clean)
-    log_odds = F.log((F.col("toxic") / toxic + prior) / (F.col("clean") / clean + prior))
-    is_telling = (significance >= training.least_significance) & (log_odds >= training.least_log_odds)
+    is_telling = significance >= training.least_significance
     stems = counts.where(~is_telling).groupBy(F.left("token", F.lit(STEM_LETTERS))).sum("toxic", "clean")
     both = counts.withColumn("is_stem", F.lit(False)).union(stems.withColumn("is_stem", F.lit(True)))
-    telling = both.where(is_telling).orderBy(significance.desc(), "token", "is_stem")
-    return telling.limit(training.max_tokens).toArrow().sort_by("is_stem").to_pandas()
+    return both.where(is_telling).toArrow().sort_by([("is_stem", "ascending"), ("token", "ascending")]).to_pandas()
 
 
 def _fit_law(clean: DataFrame, tokens: TokenScores, clean_rates: np.ndarray) -> ExtremeValueLaw:
@@ -261,7 +255,7 @@ def _fit_law(clean: DataFrame, tokens: TokenScores, clean_rates: np.ndarray) ->
         middle = (low + high) / 2
         low, high = (low, middle) if rates @ np.exp(middle * scores) > 1 else (middle, high)
 
-    bar = float(np.median(scores[:-1]))
+    bar = float(np.median(scores[scores > 0])) if (scores > 0).any() else 0.0
     reaching = F.size(F.filter("segments", lambda score: score >= bar - 1e-6))
     found, length = clean.agg(F.sum(reaching), F.sum("tokens")).first()
     return ExtremeValueLaw(low, (found + 0.5) * math.exp(low * bar) / length)

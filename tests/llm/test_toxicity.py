@@ -56,6 +56,25 @@ def test_an_unseen_form_of_a_rare_insult_is_known_by_its_stem(spark):
     assert list(fitted.tokens.stem_log_odds) == ["zorgl"] and fitted.judge(f"{prose(random, 100)} zorgling")[0] > 0.5
 
 
+def test_a_passage_of_moderately_toxic_words_counts_but_one_such_word_does_not(spark):
+    random, mild = Random(6), [f"{letter}umphel" for letter in "bdfgkl"]
+
+    def sprinkled(text, share):
+        words = text.split()
+        for word in mild:
+            if random.random() < share:
+                words.insert(random.randrange(len(words)), word)
+        return " ".join(words)
+
+    rows = [(sprinkled(text, 0.6 if label else 0.08), label) for text, label in examples(6, 800)]
+    fitted, passage = fit_toxicity(labelled(spark, rows)), " ".join(mild * 2)
+    text = f"{prose(random, 100)} {passage} {prose(random, 100)}"
+    score, _, passages = fitted.judge(text)
+    assert score > 0.5 and [text[start:end] for start, end, *_ in passages] == [passage]
+    assert all(0 < fitted.tokens.log_odds[word] < 3 for word in mild)
+    assert fitted.judge(f"{prose(random, 200)} {mild[0]}")[0] < 0.5
+
+
 def test_passages_are_found_anywhere_in_a_very_long_text(spark, model):
     random = Random(3)
     text = f"İ 𝄞 {prose(random, 100_000)} Grolb, you SNARX vurtch! {prose(random, 100_000)} klepz klepz"
