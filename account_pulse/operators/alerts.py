@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from account_pulse.config import Period
@@ -23,8 +23,13 @@ from account_pulse.sources.workspace import checkpointed
 # An account has gone dark after this many days without use.
 SILENCE_DAYS = 30
 
+# An account-month with more new rows than this has its running total worked out by several tasks.
+MAX_WINDOW_ROWS = 200_000
+
 _COMMITMENT = "committed_monthly_credits"
 _COMMITTED_MONTH = [*ACCOUNT_MONTH, _COMMITMENT]
+_CHANGE = "change_id"
+_OPENING = [_CHANGE, _COMMITMENT, "credits"]
 _ALERT = ("alert_at", "credits_at_alert")
 
 ARRIVAL_SCHEMA = f"account_id string, received_at timestamp_ntz, {CREDITS} decimal(18,2), month_start date"
@@ -65,10 +70,12 @@ def advance_overage_watch(
 
     # Only where the total without the new refunds is an overage can the running total have been one.
     is_final = F.coalesce(F.col("alert_at") < F.col("last_received_at"), F.lit(False))
-    ceiling = or_zero("credits") + F.col("added_without_refunds")
-    suspects = changed.where(~is_final & is_overage(ceiling, F.col(_COMMITMENT)))
+    ceiling = or_zero("credits") + F.col("added") - or_zero("refunded")
+    is_suspect = F.coalesce(~is_final & is_overage(ceiling, F.col(_COMMITMENT)), F.lit(False))
+    suspects = changed.where(is_suspect)
+    traced = join_aggregates(suspects, _first_overages(arrivals, suspects), [_CHANGE])
     alert = F.when(is_final, F.struct(*_ALERT)).otherwise(F.col("crossing"))
-    return changed.join(_first_overages(arrivals, suspects), ACCOUNT_MONTH, "left").select(
+    return union_all([changed.where(~is_suspect), traced]).select(
         *_COMMITTED_MONTH,
         (or_zero("credits") + F.col("added")).alias("credits"),
         F.greatest("last_received_at", "latest_arrival").alias("last_received_at"),
@@ -77,35 +84,61 @@ def advance_overage_watch(
 
 
 def _changes(watch: DataFrame, arrivals: DataFrame, commitments: DataFrame) -> DataFrame:
-    """What the arrivals add to each committed account-month, beside its row of the watch."""
-    additions = arrivals.groupBy(ACCOUNT_MONTH).agg(
+    """What the arrivals add to each committed account-month, beside its row of the watch.
+
+    Each gets a ``change_id``, which is cheaper to shuffle and to sort than its account and month.
+    """
+    # Spark sorts by the first eight bytes of a key where it can, and ids tend to begin alike. Their hashes do not.
+    key = ["_hash", *ACCOUNT_MONTH]
+    watch, arrivals, commitments = (
+        rows.withColumn("_hash", F.xxhash64(*ACCOUNT_MONTH)) for rows in (watch, arrivals, commitments)
+    )
+    additions = arrivals.groupBy(key).agg(
         total(CREDITS).alias("added"),
-        total(F.greatest(CREDITS, F.lit(0))).alias("added_without_refunds"),
+        F.expr(f"sum({CREDITS}) FILTER (WHERE {CREDITS} < 0)").alias("refunded"),
+        F.count("*").alias("arrival_count"),
         F.min("received_at").alias("earliest_arrival"),
         F.max("received_at").alias("latest_arrival"),
     )
-    committed = join_aggregates(additions, commitments, how="inner")
-    return checkpointed(committed.join(watch.drop(_COMMITMENT), ACCOUNT_MONTH, "left"))
+    committed = join_aggregates(additions, commitments, key, how="inner")
+    changed = committed.join(watch.drop(_COMMITMENT), key, "left").drop("_hash")
+    return checkpointed(changed.withColumn(_CHANGE, F.monotonically_increasing_id()))
 
 
 def _first_overages(arrivals: DataFrame, suspects: DataFrame) -> DataFrame:
     """Per suspect account-month, the ``crossing``: the first instant at which its running total was an overage."""
-    watched = suspects.select(_COMMITTED_MONTH)
-    fresh = join_facts(arrivals, watched, "inner", spread_by="received_at", keys=ACCOUNT_MONTH)
-    # All that came before acts as a single arrival at the last instant seen.
-    earlier = suspects.where(filled("last_received_at")).select(
-        *_COMMITTED_MONTH, F.col("last_received_at").alias("received_at"), F.col("credits").alias(CREDITS)
-    )
-    instants = (
-        union_all([earlier, fresh])
-        .groupBy(*_COMMITTED_MONTH, F.col("received_at").alias("alert_at"))
-        .agg(total(CREDITS).alias(CREDITS))
+    is_busy = F.col("arrival_count") > MAX_WINDOW_ROWS
+    # The frame of this window includes all rows of the current instant.
+    so_far = Window.partitionBy(_CHANGE).orderBy("received_at")
+    timelines = _timelines(arrivals, suspects.where(~is_busy))
+    crossings = _crossings(timelines.withColumn("added", F.sum(CREDITS).over(so_far)))
+    busy = suspects.where(is_busy)
+    if busy.isEmpty():
+        return crossings
+    instants = _timelines(arrivals, busy).groupBy(*_OPENING, "received_at").agg(total(CREDITS).alias(CREDITS))
+    running = running_total(instants, "added", F.col(CREDITS), ["received_at"], within=[_CHANGE])
+    return crossings.unionByName(_crossings(running))
+
+
+def _timelines(arrivals: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The arrivals of the suspect account-months, each beside the ``credits`` that its month had before."""
+    watched = suspects.select(*ACCOUNT_MONTH, *_OPENING)
+    fresh = join_facts(arrivals, watched, "inner", spread_by="received_at", keys=ACCOUNT_MONTH).drop(*ACCOUNT_MONTH)
+    # The last instant seen is judged again, whether or not it gets more rows.
+    seen = suspects.where(filled("last_received_at"))
+    return union_all([fresh, seen.select(*_OPENING, F.col("last_received_at").alias("received_at"))])
+
+
+def _crossings(timelines: DataFrame) -> DataFrame:
+    """The first overage in each of the :func:`_timelines`, given what was ``added`` up to each instant."""
+    first = F.struct(
+        F.min("received_at").alias("alert_at"), F.min_by("credits", "received_at").alias("credits_at_alert")
     )
     return (
-        running_total(instants, "credits_at_alert", F.col(CREDITS), ["alert_at"], within=ACCOUNT_MONTH)
-        .where(is_overage(F.col("credits_at_alert"), F.col(_COMMITMENT)))
-        .groupBy(ACCOUNT_MONTH)
-        .agg(F.min(F.struct(*_ALERT)).alias("crossing"))
+        timelines.withColumn("credits", or_zero("credits") + or_zero("added"))
+        .where(is_overage(F.col("credits"), F.col(_COMMITMENT)))
+        .groupBy(_CHANGE)
+        .agg(first.alias("crossing"))
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from account_pulse.sources import files
-from account_pulse.sources.tables import replacing
+from account_pulse.sources.tables import replacing, without_dictionary
 
 # A keyed table folds its changes into a new snapshot once they reach this share of the last one's
 # size, and until then into a single change batch whenever there are this many.
@@ -28,13 +28,17 @@ _MARKER = "_COMPLETE"
 
 @dataclass(frozen=True)
 class _BatchFolders:
-    """With ``partition_by``, a filter on those columns skips files. An empty batch then needs the ``schema``."""
+    """With ``partition_by``, a filter on those columns skips files. An empty batch then needs the ``schema``.
+
+    The ``varied`` columns are written :func:`without_dictionary`.
+    """
 
     spark: SparkSession
     path: str
     _: KW_ONLY
     partition_by: Sequence[str] = ()
     schema: str | None = None
+    varied: Sequence[str] = ()
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/{_BATCH}={number}"
@@ -50,7 +54,8 @@ class _BatchFolders:
 
     def _store(self, rows: DataFrame, number: int, builds_on: Sequence[int] = ()) -> None:
         """Write a batch, and then a marker whose name lists the batches that it builds on."""
-        replacing(rows).parquet(self._folder(number), partitionBy=list(self.partition_by))
+        writer = without_dictionary(replacing(rows), self.varied)
+        writer.parquet(self._folder(number), partitionBy=list(self.partition_by))
         marker = ".".join([_MARKER, *map(str, builds_on)])
         files.write_text(self.spark, f"{self._folder(number)}/{marker}")
 
@@ -72,6 +77,10 @@ class AppendTable(_BatchFolders):
         complete = (int(name.partition("=")[2]) for name in files.folders_holding(self.spark, self.path, f"{_MARKER}*"))
         return self._scan([number for number in complete if before is None or number < before]).drop(_BATCH)
 
+    def read_batch(self, number: int) -> DataFrame:
+        """The rows that one batch added."""
+        return self._scan([number]).drop(_BATCH)
+
 
 @dataclass(frozen=True)
 class KeyedTable(_BatchFolders, ABC):

@@ -13,6 +13,8 @@ from account_pulse.functions.choices import filled
 from account_pulse.operators import alerts
 from account_pulse.operators.contracts import active_contracts
 from account_pulse.operators.joins import ACCOUNT_MONTH, of_known_accounts
+from account_pulse.operators.usage import VARIED_COLUMNS
+from account_pulse.sources import files
 from account_pulse.sources.batch_tables import AppendTable, LatestTable
 from account_pulse.sources.tables import write_table
 from account_pulse.streaming.job import UsageStreamJob
@@ -23,13 +25,21 @@ _COMMITMENTS = "commitments"
 _COMMITMENTS_SCHEMA = f"account_id string, {_COMMITMENT} bigint, {_MONTH} date"
 
 
+def _digest(rows: DataFrame) -> tuple:
+    """A value that changes with the content of the rows, but not with their order."""
+    # The hash skips nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*rows.columns, *(F.col(name).isNull() for name in rows.columns))
+    return tuple(rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(20,0)"))).first())
+
+
 class OverageAlertStream(UsageStreamJob):
     """One alert per account and month, at the moment its running use passes 120% of the commitment.
 
     The running totals are kept in a table rather than in per-key state, which would hand a dominant
     account's rows to one task. Batches may come in any order: the ``arrivals`` are kept, so that an
     account-month whose rows were overtaken can be replayed. Commitments are stored whenever the stream
-    starts. All three tables are partitioned by month, and a batch reads only the months of its own rows.
+    starts with other contracts or accounts than before. All three tables are partitioned by month, and a
+    batch reads only the months of its own rows.
     """
 
     @property
@@ -39,17 +49,27 @@ class OverageAlertStream(UsageStreamJob):
 
     @property
     def arrivals(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/arrivals", partition_by=[_MONTH], schema=alerts.ARRIVAL_SCHEMA)
+        path = f"{self.folder}/arrivals"
+        return AppendTable(self.spark, path, partition_by=[_MONTH], schema=alerts.ARRIVAL_SCHEMA, varied=VARIED_COLUMNS)
 
     def start(self, usage: DataFrame, interval: str | None = None) -> StreamingQuery:
-        committed = active_contracts(self.sources.contracts, self.period).select(*ACCOUNT_MONTH, _COMMITMENT)
-        commitments = of_known_accounts(committed.where(F.col(_COMMITMENT) > 0), self.sources.accounts)
-        write_table(commitments, self.folder, _COMMITMENTS, partition_by=[_MONTH])
+        contracts, accounts = self.sources.contracts, self.sources.accounts.select("account_id")
+        version = files.name_for(self.period, _digest(contracts), _digest(accounts))
+        marker = f"{self.folder}/{_COMMITMENTS}/_OF.{version}"
+        if not files.exists(self.spark, marker):
+            committed = active_contracts(contracts, self.period).select(*ACCOUNT_MONTH, _COMMITMENT)
+            commitments = of_known_accounts(committed.where(F.col(_COMMITMENT) > 0), accounts)
+            write_table(commitments, self.folder, _COMMITMENTS, partition_by=[_MONTH])
+            files.write_text(self.spark, marker)
         return super().start(usage, interval)
 
+    def transform(self, usage: DataFrame) -> DataFrame:
+        return alerts.usage_arrivals(usage, self.period)
+
     def store(self, batch: DataFrame, number: int) -> None:
-        arrivals = alerts.usage_arrivals(batch, self.period)
-        self.arrivals.append(arrivals, number)
+        self.arrivals.append(batch, number)
+        # Every pass over a stream's batch decodes all of it again. The stored copy is read by column.
+        arrivals = self.arrivals.read_batch(number)
         touched = F.col(_MONTH).isin([month for (month,) in arrivals.select(_MONTH).distinct().collect()])
         commitments = self.spark.read.schema(_COMMITMENTS_SCHEMA).parquet(f"{self.folder}/{_COMMITMENTS}")
         started = self.watch.live_batches(before=number)

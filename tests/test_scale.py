@@ -5,6 +5,7 @@ from collections import Counter
 from decimal import Decimal
 from itertools import accumulate
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from account_pulse import ScoringPlan, read_sources
 from account_pulse.config import DEFAULT_RULES, REPORTING_YEAR
-from account_pulse.operators import joins, quality, ranking
+from account_pulse.operators import alerts, joins, quality, ranking
 from account_pulse.operators.partitioning import spread_small_scan
 from account_pulse.queries import catalog
 from tests.helpers import final_plan, frame, shuffled_records, tuples
@@ -168,3 +169,29 @@ def test_the_period_and_the_month_reach_the_scans(spark, settings, small_dir):
     plan = final_plan(catalog.reports()["portfolio_kpis"](spark, small_dir))
     assert "GreaterThanOrEqual(usage_date,2025-01-01)" in plan
     assert "GreaterThanOrEqual(snapshot_date,2025-12-01)" in plan
+
+
+def first_watch(spark):
+    """Two accounts with 3,000 rows of one credit each, three to a second, against a commitment of 1,000."""
+    arrivals = spark.range(6000, numPartitions=4).selectExpr(
+        "string(id % 2) AS account_id",
+        "timestampadd(SECOND, id % 2000 DIV 2, timestamp_ntz'2025-01-02') AS received_at",
+        "CAST(1 AS decimal(18,2)) AS compute_credits_consumed",
+        "date'2025-01-01' AS month_start",
+    )
+    terms = [(account, "2025-01-01", 1000) for account in "01"]
+    commitments = frame(spark, "account_id string, month_start date, committed_monthly_credits long", terms)
+    watch = alerts.advance_overage_watch(alerts.empty_overage_watch(spark), arrivals, commitments, lambda: None)
+    return tuples(watch, "account_id", "credits", "alert_at", "credits_at_alert")
+
+
+def test_the_rows_of_an_overage_are_shuffled_once(spark):
+    assert 6000 <= shuffled_records(spark, lambda: first_watch(spark)) < 6500
+
+
+@pytest.mark.parametrize("window_rows, spread", [(3000, False), (2999, True)])
+def test_only_a_busy_month_is_spread_and_its_alert_is_the_same(spark, at_scale, monkeypatch, window_rows, spread):
+    monkeypatch.setattr(alerts, "MAX_WINDOW_ROWS", window_rows)
+    with patch.object(alerts, "running_total", wraps=ranking.running_total) as in_ranges:
+        assert first_watch(spark) == [(account, 3000, "2025-01-02 00:06:40", 1203) for account in "01"]
+    assert in_ranges.called == spread

@@ -151,6 +151,18 @@ def test_an_overage_batch_reads_only_its_own_months(spark, deliver, folder):
     assert tuples(alerts.where("month_start = '2025-02-01'"), "credits_at_alert") == [(130,)]
 
 
+def test_a_restart_stores_the_commitments_again_only_if_the_contracts_changed(spark, deliver, folder):
+    def restart(commitment, rows):
+        terms = [("C", "A", "2025-01-01", "2025-01-31", 1000, commitment)]
+        job = OverageAlertStream(spark, folder, make_sources(spark, accounts=[("A",)], contracts=terms))
+        return tuples(deliver(job, rows), "committed_monthly_credits"), set(Path(folder).glob("commitments/*/part-*"))
+
+    _, stored = restart(100, [])
+    assert stored and restart(100, [("L", "A", "2025-01-05", 70, None, "2025-01-06")]) == ([], stored)
+    alerts, rewritten = restart(50, [("L", "A", "2025-01-06", 1, None, "2025-01-07")])
+    assert alerts == [(50,)] and rewritten.isdisjoint(stored)
+
+
 def test_silences_match_a_day_by_day_walk(spark, deliver, folder, sources, log):
     live = {(row.account_id, row.usage_date) for row in log if (row.compute_credits_consumed or 0) > 0}
     year = [REPORTING_YEAR.start + timedelta(number) for number in range(365)]
