@@ -14,6 +14,7 @@ from dataclasses import KW_ONLY, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from account_pulse.operators.keys import with_repeat_flag
 from account_pulse.sources import files
 from account_pulse.sources.tables import replacing, without_dictionary
 
@@ -115,12 +116,14 @@ class KeyedTable(_BatchFolders, ABC):
         """Make ``rows``, one per key, the whole table as of batch ``number``."""
         self._store(rows, number)
 
-    def upsert(self, rows: DataFrame, number: int) -> None:
-        """Merge ``rows``, one per key, into the table as batch ``number``."""
+    def upsert(self, rows: DataFrame, number: int, keys_repeat: bool = False) -> None:
+        """Merge ``rows``, one per key unless ``keys_repeat``, into the table as batch ``number``."""
         live = self.live_batches(before=number)
         kept = self._batches_to_keep(live)
         if folded := live[len(kept) :]:
             rows = self._combine(self._scan(folded).unionByName(rows.withColumn(_BATCH, F.lit(number))))
+        elif keys_repeat:
+            rows = self._combine(rows.withColumn(_BATCH, F.lit(number)))
         self._store(rows, number, builds_on=kept)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -155,7 +158,20 @@ class LatestTable(KeyedTable):
     version: str | None = None
 
     def newest(self, rows: DataFrame) -> DataFrame:
-        """The winning row of every key. Copies are reduced before the shuffle."""
+        """The winning row of every key.
+
+        Most keys of a versioned table, such as a log, come only once. Their rows win without being shuffled.
+        """
+        if not self.version:
+            return self._winners(rows)
+        flagged = with_repeat_flag(rows, self.key, "_repeats")
+        contested = F.col("_repeats") | F.col(self.version).isNull()
+        columns = [*self.key, *self._values(rows)]
+        single, rivals = (flagged.where(side).select(columns) for side in (~contested, contested))
+        return single.unionByName(self._winners(rivals))
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        """Copies are reduced before the shuffle."""
         winner = F.max_by(F.struct(*self._values(rows)), self.version or _BATCH)
         return rows.groupBy(*self.key).agg(winner.alias("winner")).select(*self.key, "winner.*")
 
@@ -163,11 +179,11 @@ class LatestTable(KeyedTable):
         return self.newest(rows)
 
     def _merge(self, live: Sequence[int]) -> DataFrame:
+        if self.version:
+            return self.newest(self._scan(live))
         # Only the changed keys are aggregated. The rest of a large snapshot is just filtered.
         snapshot, changes = self._scan(live[:1]), self._scan(live[1:])
-        unchanged, rivals = (snapshot.join(changes, list(self.key), how) for how in ("left_anti", "left_semi"))
-        contenders = changes.unionByName(rivals) if self.version else changes
-        return unchanged.drop(_BATCH).unionByName(self.newest(contenders))
+        return snapshot.join(changes, list(self.key), "left_anti").drop(_BATCH).unionByName(self.newest(changes))
 
 
 class TotalsTable(KeyedTable):

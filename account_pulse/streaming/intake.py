@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from account_pulse.functions.exact import total
 from account_pulse.operators.quality import ACCEPTED, with_outcome
-from account_pulse.operators.usage import CREDITS
+from account_pulse.operators.usage import CREDITS, VARIED_COLUMNS
 from account_pulse.sources.batch_tables import AppendTable, LatestTable
 from account_pulse.sources.workspace import cached
 from account_pulse.streaming.job import UsageStreamJob
@@ -48,10 +48,10 @@ class UsageUpsertStream(UsageStreamJob):
 
     @property
     def usage(self) -> LatestTable:
-        return LatestTable(self.spark, f"{self.folder}/usage", ["log_id"], version="received_at")
+        return LatestTable(self.spark, f"{self.folder}/usage", ["log_id"], version="received_at", varied=VARIED_COLUMNS)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.usage.upsert(self.usage.newest(batch), number)
+        self.usage.upsert(batch, number, keys_repeat=True)
 
     def result(self) -> DataFrame:
         return self.usage.read()

@@ -133,6 +133,11 @@ def final_plan(rows: DataFrame) -> str:
 
 def shuffled_records(spark: SparkSession, work: Callable[[], object]) -> int:
     """How many records the jobs that ``work`` starts write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stage_metrics(spark, work))
+
+
+def stage_metrics(spark: SparkSession, work: Callable[[], object]) -> list:
+    """Spark's figures for every stage of the jobs that ``work`` starts."""
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -142,4 +147,4 @@ def shuffled_records(spark: SparkSession, work: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+    return [metrics.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from account_pulse import ScoringPlan, read_sources
 from account_pulse.config import DEFAULT_RULES, REPORTING_YEAR
-from account_pulse.operators import alerts, joins, quality, ranking
+from account_pulse.operators import alerts, joins, keys, quality, ranking
 from account_pulse.operators.partitioning import spread_small_scan
 from account_pulse.queries import catalog
-from tests.helpers import final_plan, frame, shuffled_records, tuples
+from account_pulse.sources.batch_tables import LatestTable
+from account_pulse.streaming.intake import UsageUpsertStream
+from tests.helpers import final_plan, frame, make_sources, shuffled_records, stage_metrics, tuples
 
 
 def skewed_facts(spark, hot_key):
@@ -195,3 +197,38 @@ def test_only_a_busy_month_is_spread_and_its_alert_is_the_same(spark, at_scale,
     with patch.object(alerts, "running_total", wraps=ranking.running_total) as in_ranges:
         assert first_watch(spark) == [(account, 3000, "2025-01-02 00:06:40", 1203) for account in "01"]
     assert in_ranges.called == spread
+
+
+def test_an_upsert_shuffles_only_the_keys_of_rows_that_come_once(spark, tmp_path):
+    job = UsageUpsertStream(spark, str(tmp_path), make_sources(spark))
+
+    def store_three_batches():
+        for number in range(3):
+            ids = spark.range(number * 10_000, number * 10_000 + 10_010, numPartitions=2)
+            columns = ("string(id) AS log_id", "sha2(string(id), 512) AS product_id", f"{number} AS received_at")
+            job.store(ids.selectExpr(*columns), number)
+
+    shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stage_metrics(spark, store_three_batches))
+    assert tuples(job.result().groupBy("received_at").count()) == [(0, 10_000), (1, 10_000), (2, 10_010)]
+    assert job.usage.live_batches() == [2]
+    assert shuffled_bytes < 30_000 * 128 / 4
+
+
+@pytest.mark.parametrize("words", [1, keys.BITMAP_WORDS])
+def test_the_newest_version_wins_however_full_the_bitmap_is(spark, monkeypatch, tmp_path, words):
+    monkeypatch.setattr(keys, "BITMAP_WORDS", words)
+    versions = [(str(n % 900) if n % 100 else None, n) for n in range(1000)]
+    table = LatestTable(spark, str(tmp_path), ["id"], version="n")
+    newest = tuples(table.newest(frame(spark, "id string, n int", versions + versions[-5:])))
+    assert Counter(newest) == Counter(dict(versions).items())
+
+
+@pytest.mark.parametrize("hot_key", ["hot", None])
+def test_grouping_by_rare_keys_bounds_its_tasks_and_combines_a_hot_key_first(spark, monkeypatch, hot_key):
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 1000)
+    key = F.when(F.col("id") % 2 == 0, F.lit(hot_key).cast("string")).otherwise(F.col("id").cast("string"))
+    counts = keys.aggregate_by_key(spark.range(40_000).select(key.alias("key")), ["key"], F.count("*"))
+    found = []
+    assert shuffled_records(spark, lambda: found.extend(tuples(counts))) < 21_000
+    assert Counter(found) == Counter([(hot_key, 20_000), *((str(n), 1) for n in range(1, 40_000, 2))])
+    assert largest_task_share(counts) * len(found) < 1300
