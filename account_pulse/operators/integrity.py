@@ -11,6 +11,7 @@ from account_pulse.config import Period
 from account_pulse.functions.choices import filled
 from account_pulse.functions.exact import or_zero, total, totals_of, zero_filled
 from account_pulse.operators.joins import account_ids, union_all
+from account_pulse.operators.keys import aggregate_by_key
 from account_pulse.sources.tables import Sources, summary_table
 
 # The documented key of each source table. Nothing enforces it.
@@ -50,22 +51,24 @@ def _key_audit(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     # The hash skips nulls, so it is also told where they are.
     digest = F.xxhash64(*values, *(value.isNull() for value in values))
     complete = filled(*key)
-    return (
-        rows.groupBy(*key)
-        .agg(F.count("*").alias("copies"), (F.min(digest) != F.max(digest)).alias("conflicting"))
-        .agg(
-            F.sum("copies").alias("row_count"),
-            F.sum(F.when(~complete, F.col("copies"))).alias("null_key_rows"),
-            F.count_if(complete & (F.col("copies") > 1)).alias("repeated_keys"),
-            F.count_if(complete & F.col("conflicting")).alias("conflicting_keys"),
-        )
+    digests = rows.select(*key, digest.alias("digest"))
+    conflicting = F.min("digest") != F.max("digest")
+    return aggregate_by_key(digests, key, F.count("*").alias("copies"), conflicting.alias("conflicting")).agg(
+        F.sum("copies").alias("row_count"),
+        F.sum(F.when(~complete, F.col("copies"))).alias("null_key_rows"),
+        F.count_if(complete & (F.col("copies") > 1)).alias("repeated_keys"),
+        F.count_if(complete & F.col("conflicting")).alias("conflicting_keys"),
     )
 
 
 def _link_audit(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """Count the rows whose value in the single column of ``targets`` is not among them."""
+    """Count the rows whose value in the single column of ``targets`` is not among them.
+
+    Spark would move an anti join below the count, where all rows of a dominant account meet in one task.
+    """
     (link,) = targets.columns
-    unmatched = rows.where(filled(link)).groupBy(link).count().join(targets, link, "left_anti")
+    listed = targets.distinct().withColumn("listed", F.lit(True))
+    unmatched = rows.where(filled(link)).groupBy(link).count().join(listed, link, "left").where(~filled("listed"))
     return unmatched.agg(F.sum("count").alias("dangling_rows"))
 
 

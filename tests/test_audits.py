@@ -2,8 +2,9 @@
 
 import pytest
 
+from account_pulse.operators import integrity
 from account_pulse.queries import audits, quality, signals, usage
-from tests.helpers import month, tuples
+from tests.helpers import make_sources, month, shuffled_records, tuples
 
 JANUARY = ("2025-01-01", "2025-01-31")
 
@@ -34,6 +35,14 @@ def test_key_integrity(spark, tables):
     ]
 
 
+def test_the_links_of_a_dominant_account_are_counted_before_they_are_shuffled(spark, at_scale):
+    log = spark.range(50_000).selectExpr("string(id % 10) AS log_id", "if(id % 10 = 0, 'B', 'A') AS account_id")
+    sources = make_sources(spark, accounts=[("A",)] * 2).replace(daily_usage_logs=log)
+    audit = []
+    assert shuffled_records(spark, lambda: audit.extend(tuples(integrity.key_integrity(sources)))) < 5000
+    assert ("daily_usage_logs", 50_000, 0, 10, 0, 5000) in audit
+
+
 def test_stray_usage_is_counted_by_kind(spark, tables):
     rows = used(("A", "2025-12-31"), ("A", "2026-01-01"), ("a", "2026-01-01"), (None, None), (None, None))
     assert tuples(quality.stray_usage_counts(spark, tables(accounts=[("A",)] * 2, daily_usage_logs=rows))) == [
