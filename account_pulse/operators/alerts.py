@@ -14,7 +14,15 @@ from account_pulse.functions.choices import filled
 from account_pulse.functions.dates import day_at, day_index, month_of
 from account_pulse.functions.exact import or_zero, total
 from account_pulse.functions.scores import is_overage
-from account_pulse.operators.joins import ACCOUNT_MONTH, join_aggregates, join_facts, union_all, unique_accounts
+from account_pulse.operators.joins import (
+    ACCOUNT_MONTH,
+    fits_broadcast,
+    join_aggregates,
+    join_facts,
+    union_all,
+    unique_accounts,
+)
+from account_pulse.operators.keys import possibly_among
 from account_pulse.operators.ranking import running_total
 from account_pulse.operators.usage import CREDITS, usage_in_period
 from account_pulse.sources.tables import summary_table
@@ -123,6 +131,8 @@ def _first_overages(arrivals: DataFrame, suspects: DataFrame) -> DataFrame:
 def _timelines(arrivals: DataFrame, suspects: DataFrame) -> DataFrame:
     """The arrivals of the suspect account-months, each beside the ``credits`` that its month had before."""
     watched = suspects.select(*ACCOUNT_MONTH, *_OPENING)
+    if not fits_broadcast(watched):
+        arrivals = possibly_among(arrivals, watched, ACCOUNT_MONTH)
     fresh = join_facts(arrivals, watched, "inner", spread_by="received_at", keys=ACCOUNT_MONTH).drop(*ACCOUNT_MONTH)
     # The last instant seen is judged again, whether or not it gets more rows.
     seen = suspects.where(filled("last_received_at"))

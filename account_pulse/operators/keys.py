@@ -21,7 +21,7 @@ ROWS_PER_TASK = 500_000
 # The sample that plans the tasks has about this many rows for each of them.
 _SAMPLED_PER_TASK = 500
 
-# The bitmap of repeated keys has at most this many 64-bit words, so it can always be broadcast.
+# A bitmap of keys has at most this many 64-bit words, so it can always be broadcast.
 BITMAP_WORDS = 2**19
 
 
@@ -50,10 +50,25 @@ def with_repeat_flag(rows: DataFrame, key: Sequence[str], name: str) -> DataFram
     Only hashes of the keys are shuffled. The repeated ones come back as bits of a broadcast bitmap, where
     other keys may hit the same bits. The rows are read several times and must be the same each time.
     """
-    hashed = rows.withColumn("_key", F.xxhash64(*key))
+    counts = aggregate_by_key(rows.select(_hash_of(key)), ["_key"], F.count("*").alias("_copies"))
+    return _with_bitmap_flag(rows, key, counts.where(F.col("_copies") > 1), name)
+
+
+def possibly_among(rows: DataFrame, members: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Without shuffling them: all rows whose key occurs in ``members``, and a small share of the others.
+
+    The key columns must have the same types on both sides.
+    """
+    return _with_bitmap_flag(rows, key, members.select(_hash_of(key)), "_member").where("_member").drop("_member")
+
+
+def _hash_of(key: Sequence[str]) -> Column:
+    return F.xxhash64(*key).alias("_key")
+
+
+def _with_bitmap_flag(rows: DataFrame, key: Sequence[str], hashes: DataFrame, name: str) -> DataFrame:
     word = F.pmod(F.shiftright("_key", 6), F.lit(BITMAP_WORDS)).alias("_word")
     bit = bitsets.bit(F.col("_key").bitwiseAND(63).cast("int"))
-    repeated = aggregate_by_key(hashed, ["_key"], F.count("*").alias("_copies")).where(F.col("_copies") > 1)
-    bitmap = checkpointed(repeated.groupBy(word).agg(F.bit_or(bit).alias("_bits")))
-    flag = or_zero("_bits").bitwiseAND(bit) != 0
-    return hashed.select("*", word).join(F.broadcast(bitmap), "_word", "left").select(*rows.columns, flag.alias(name))
+    bitmap = checkpointed(hashes.groupBy(word).agg(F.bit_or(bit).alias("_bits")))
+    probed = rows.select("*", _hash_of(key)).select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    return probed.select(*rows.columns, (or_zero("_bits").bitwiseAND(bit) != 0).alias(name))

@@ -173,15 +173,15 @@ def test_the_period_and_the_month_reach_the_scans(spark, settings, small_dir):
     assert "GreaterThanOrEqual(snapshot_date,2025-12-01)" in plan
 
 
-def first_watch(spark):
-    """Two accounts with 3,000 rows of one credit each, three to a second, against a commitment of 1,000."""
+def first_watch(spark, committed=(1000, 1000)):
+    """Two accounts with 3,000 rows of one credit each, three to a second."""
     arrivals = spark.range(6000, numPartitions=4).selectExpr(
         "string(id % 2) AS account_id",
         "timestampadd(SECOND, id % 2000 DIV 2, timestamp_ntz'2025-01-02') AS received_at",
         "CAST(1 AS decimal(18,2)) AS compute_credits_consumed",
         "date'2025-01-01' AS month_start",
     )
-    terms = [(account, "2025-01-01", 1000) for account in "01"]
+    terms = [(account, "2025-01-01", credits) for account, credits in zip("01", committed)]
     commitments = frame(spark, "account_id string, month_start date, committed_monthly_credits long", terms)
     watch = alerts.advance_overage_watch(alerts.empty_overage_watch(spark), arrivals, commitments, lambda: None)
     return tuples(watch, "account_id", "credits", "alert_at", "credits_at_alert")
@@ -191,6 +191,10 @@ def test_the_rows_of_an_overage_are_shuffled_once(spark):
     assert 6000 <= shuffled_records(spark, lambda: first_watch(spark)) < 6500
 
 
+def test_the_rows_of_other_months_are_not_shuffled_when_the_overages_are_too_many_to_broadcast(spark, at_scale):
+    assert 6000 <= shuffled_records(spark, lambda: first_watch(spark, committed=(1000, 9000))) < 6500
+
+
 @pytest.mark.parametrize("window_rows, spread", [(3000, False), (2999, True)])
 def test_only_a_busy_month_is_spread_and_its_alert_is_the_same(spark, at_scale, monkeypatch, window_rows, spread):
     monkeypatch.setattr(alerts, "MAX_WINDOW_ROWS", window_rows)
